@@ -1,0 +1,109 @@
+"""Steps that keep viewer and follower counters current.
+
+What a user watches, and whether a pair follows, is decided by the call with the highest seq alone.
+So the state is that one call per key. A batch replaces it only with a higher seq, and the counters
+move by the difference, whatever order the calls arrive in.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallylight.functions.columns import is_true, or_zero
+from tallylight.operators import following, watching
+from tallylight.operators.calls import Lifetimes, accepted, with_op
+from tallylight.operators.common import broadcasts, existing, follow_pairs, lives
+from tallylight.operators.discovery import category_leaders
+from tallylight.snapshot import Snapshot
+from tallylight.sources.scratch import materialize
+from tallylight.sources.store import Replace, TableStore, Upsert
+
+VIEWER_COUNTS = "viewer_counts"
+VIEWER_POSITIONS = "viewer_positions"
+FOLLOWER_COUNTS = "follower_counts"
+FOLLOW_STATES = "follow_states"
+LIVE_DIRECTORY = "live_directory"
+DIRECTORY_LIVES = "directory_lives"
+DIRECTORY_POSITIONS = "directory_positions"
+
+
+def _supersede(store: TableStore, state: str, key: Sequence[str], latest: DataFrame) -> tuple[DataFrame, Upsert]:
+    """The rows of `latest` that beat the stored state, and the write that records them.
+
+    `latest` has the key, `seq`, `new` and the snapshot's value `old`, which the state overrides.
+    """
+    if state in store:
+        held = store.read(state, keys=latest.select(*key)).select(*key, F.struct("seq", "value").alias("held"))
+        first_time = F.col("held").isNull()
+        latest = (
+            latest.join(held, list(key), "left")
+            .where(first_time | (F.col("seq") > F.col("held.seq")))
+            .withColumn("old", F.when(first_time, F.col("old")).otherwise(F.col("held.value")))
+        )
+    changes = materialize(latest.select(*key, "seq", "old", "new"))
+    return changes, Upsert(changes.select(*key, "seq", F.col("new").alias("value")), key)
+
+
+def _add_steps(counters: DataFrame, steps: DataFrame, key: str, counter: str) -> DataFrame:
+    net = steps.groupBy(key).agg(F.sum("step").alias("net"))
+    return counters.join(net, key, "left").withColumn(counter, or_zero(counter) + or_zero("net")).drop("net")
+
+
+def _count(store: TableStore, table: str, initial: DataFrame, steps: DataFrame) -> Upsert:
+    """Move a table of (key, counter). The first batch writes all rows, later ones those they touch."""
+    key, counter = initial.columns
+    counters = store.read(table, keys=steps.select(key)) if table in store else initial
+    return Upsert(_add_steps(counters, steps, key, counter), [key])
+
+
+def _viewer_steps(site: Snapshot, store: TableStore, batch: DataFrame, state: str) -> tuple[DataFrame, Upsert]:
+    last = watching.last_watches(watching.judge_watch_calls(batch, Lifetimes(site)))
+    latest = last.withColumnsRenamed({"old_media_id": "old", "new_media_id": "new"})
+    changes, positions = _supersede(store, state, ["user_id"], latest)
+    return watching.viewer_steps(changes.withColumnsRenamed({"old": "old_media_id", "new": "new_media_id"})), positions
+
+
+def count_viewers(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
+    """Update (media_id, viewers) from a batch's watch calls."""
+    steps, positions = _viewer_steps(site, store, batch, VIEWER_POSITIONS)
+    counts = _count(store, VIEWER_COUNTS, broadcasts(site).select("media_id", "viewers"), steps)
+    store.commit({VIEWER_POSITIONS: positions, VIEWER_COUNTS: counts})
+
+
+def count_followers(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
+    """Update (streamer_id, followers) from a batch's follow and unfollow calls."""
+    calls = with_op(batch, *following.FOLLOW_OPS).select("seq", "op", "user_id", "peer_id")
+    latest = (
+        following.with_intent(calls, Lifetimes(site))
+        .where(F.col("follows").isNotNull())
+        .groupBy(F.col("user_id").alias("follower_id"), F.col("peer_id").alias("streamer_id"))
+        .agg(F.max("seq").alias("seq"), F.max_by("follows", "seq").alias("new"))
+        .join(follow_pairs(site).withColumn("old", F.lit(True)), following.PAIR, "left")
+    )
+    changes, states = _supersede(store, FOLLOW_STATES, following.PAIR, latest)
+    steps = changes.withColumn("step", F.col("new").cast("int") - is_true("old").cast("int"))
+    initial = site["accounts"].select(F.col("id").alias("streamer_id"), "followers")
+    store.commit({FOLLOW_STATES: states, FOLLOWER_COUNTS: _count(store, FOLLOWER_COUNTS, initial, steps)})
+
+
+def update_live_directory(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
+    """Update each category's lives, audience and leading live from watch and end_live calls.
+
+    A category's leader can change with any counter, so the media still live are rewritten whole.
+    """
+    steps, positions = _viewer_steps(site, store, batch, DIRECTORY_POSITIONS)
+    if DIRECTORY_LIVES in store:
+        listed = store.read(DIRECTORY_LIVES)
+    else:
+        listed = existing(lives(site), "category_id", site, "categories").select("media_id", "category_id", "viewers")
+    ended = accepted(watching.judge_end_calls(batch, Lifetimes(site))).select("media_id")
+    on_air = _add_steps(listed.join(ended, "media_id", "left_anti"), steps, "media_id", "viewers")
+    directory = (
+        category_leaders(on_air)
+        .select("category_id", "media_count", "audience", "media_id", "viewers")
+        .toDF("category_id", "lives", "live_viewers", "top_media_id", "top_viewers")
+    )
+    store.commit({DIRECTORY_POSITIONS: positions, DIRECTORY_LIVES: Replace(on_air), LIVE_DIRECTORY: Replace(directory)})

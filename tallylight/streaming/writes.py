@@ -1,0 +1,79 @@
+"""Steps that store calls as they arrive: the raw log, chat lines and friend requests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallylight.functions.frames import union_all
+from tallylight.operators import friend_requests
+from tallylight.operators.calls import Lifetimes, malformation, with_op
+from tallylight.operators.chat import post_messages
+from tallylight.operators.friend_requests import UNORDERED_PAIR
+from tallylight.snapshot import Snapshot
+from tallylight.sources.journal import REJECTED_CALLS, commit_change, unseen
+from tallylight.sources.scratch import materialize
+from tallylight.sources.store import Append, TableStore, Upsert
+
+ACCEPTED_CALLS = "accepted_calls"
+QUARANTINED_CALLS = "quarantined_calls"
+CHAT_VERDICTS = "chat_verdicts"
+WINNING_REQUESTS = "winning_friend_requests"
+
+_DIRECTION = ["sender_id", "receiver_id"]
+
+
+def ingest_calls(store: TableStore, batch: DataFrame) -> None:
+    """Append each new call to the accepted calls or, with a reason, to the quarantined ones."""
+    judged = batch.withColumn("reason", malformation())
+    sound = judged.where(F.col("reason").isNull()).drop("reason")
+    malformed = judged.where(F.col("reason").isNotNull())
+    arrivals = {ACCEPTED_CALLS: sound, QUARANTINED_CALLS: malformed}
+    store.commit({name: Append(unseen(rows, store, name).distinct()) for name, rows in arrivals.items()})
+
+
+def ingest_report(store: TableStore) -> DataFrame:
+    """(call_date, op, accepted, quarantined) over all calls stored so far."""
+    outcomes = {"accepted": ACCEPTED_CALLS, "quarantined": QUARANTINED_CALLS}
+    calls = union_all(store.read(table).select("ts", "op", F.lit(1).alias(name)) for name, table in outcomes.items())
+    return calls.groupBy(F.col("ts").cast("date").alias("call_date"), "op").agg(
+        *[F.count(name).alias(name) for name in outcomes]
+    )
+
+
+def gate_chat(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
+    """Judge new chat attempts, append the allowed ones to the messages, and record every verdict."""
+    attempts = unseen(with_op(batch, "post_message"), store, CHAT_VERDICTS)
+    change = post_messages(store.snapshot(site), attempts)
+    commit_change(store, change, {CHAT_VERDICTS: Append(change.report)})
+
+
+def merge_friend_requests(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
+    """Merge one pending row per newly linked pair into the friendships.
+
+    The request behind each row is remembered, so that a late one with a lower seq can take the row
+    over, and turn it about if it was sent the other way.
+    """
+    site = store.snapshot(site)
+    calls = materialize(friend_requests.with_validity(friend_requests.requests(batch).distinct(), Lifetimes(site)))
+    first = (
+        friend_requests.with_unordered_pair(calls.where("is_valid"))
+        .groupBy(*UNORDERED_PAIR)
+        .agg(*[F.min_by(name, "seq").alias(name) for name in (*_DIRECTION, "seq")])
+    )
+    winners = first.join(friend_requests.linked_pairs(site), UNORDERED_PAIR, "left_anti")
+    if WINNING_REQUESTS in store:
+        held = store.read(WINNING_REQUESTS, keys=first.select(*UNORDERED_PAIR))
+        contest = first.join(held.select(*UNORDERED_PAIR, F.col("seq").alias("held_seq")), UNORDERED_PAIR)
+        winners = winners.unionByName(contest.where(F.col("seq") < F.col("held_seq")).drop("held_seq"))
+    winners = materialize(winners.withColumn("accepted", F.lit(False)))
+
+    opposite = winners.where(F.col("low_id") != F.col("high_id")).select(*reversed(_DIRECTION)).toDF(*_DIRECTION)
+    invalid = calls.where(~F.col("is_valid")).select("seq", "op", F.lit("invalid_row").alias("reason"))
+    store.commit(
+        {
+            "friendships": Upsert(winners.select(*_DIRECTION, "accepted"), _DIRECTION, deleted=opposite),
+            WINNING_REQUESTS: Upsert(winners, UNORDERED_PAIR),
+            REJECTED_CALLS: Append(unseen(invalid, store, REJECTED_CALLS)),
+        }
+    )
