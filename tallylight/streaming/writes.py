@@ -69,10 +69,13 @@ def merge_friend_requests(site: Snapshot, store: TableStore, batch: DataFrame) -
     winners = materialize(winners.withColumn("accepted", F.lit(False)))
 
     opposite = winners.where(F.col("low_id") != F.col("high_id")).select(*reversed(_DIRECTION)).toDF(*_DIRECTION)
+    pending = winners.select(*_DIRECTION, "accepted")
+    if "friendships" not in store:
+        pending = site["friendships"].unionByName(pending)
     invalid = calls.where(~F.col("is_valid")).select("seq", "op", F.lit("invalid_row").alias("reason"))
     store.commit(
         {
-            "friendships": Upsert(winners.select(*_DIRECTION, "accepted"), _DIRECTION, deleted=opposite),
+            "friendships": Upsert(pending, _DIRECTION, deleted=opposite),
             WINNING_REQUESTS: Upsert(winners, UNORDERED_PAIR),
             REJECTED_CALLS: Append(unseen(invalid, store, REJECTED_CALLS)),
         }
