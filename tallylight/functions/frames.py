@@ -17,7 +17,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows with the keys recomputed, so that Spark does not reuse a partitioning by them.
 
     Reuse saves a shuffle, but it pins each key to one task for as long as the partitioning lasts.
@@ -33,12 +33,12 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     after which Spark broadcasts it if it measures small, and otherwise splits the hot key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(_unpartitioned(summary, keys), keys, how)
+    return rows.join(unpartitioned(summary, keys), keys, how)
 
 
 def regroup(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows by the key that they were just joined on, leaving Spark free to split that join."""
-    return _unpartitioned(rows, keys).groupBy(*keys)
+    return unpartitioned(rows, keys).groupBy(*keys)
 
 
 def restrict(rows: DataFrame, column: str, wanted: Ids) -> DataFrame:
@@ -56,7 +56,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     Spark applies the limit in every task before the shuffle, so a hot group sends `k` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return _unpartitioned(rows, keys).withColumn("place", place).where(F.col("place") <= k)
+    return unpartitioned(rows, keys).withColumn("place", place).where(F.col("place") <= k)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

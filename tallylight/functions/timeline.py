@@ -2,8 +2,8 @@
 
 `Window.partitionBy(key)` sorts all rows of a key in a single task, which fails for a bot's calls or
 the audience of one huge broadcast. A `Timeline` first counts the rows of each key. Ordinary keys get
-the plain window. A hot key is cut into slices along its order: the window runs in each slice, and
-one summary row per slice carries the result across the cuts. The result is the same either way.
+the plain window. A hot key is cut into slices along its order, and each slice is given one extra row
+that sums up the slices before or after it, so that the same window, run per slice, has the same result.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import floor_div, or_zero
+from tallylight.functions.columns import floor_div
+from tallylight.functions.frames import regroup, union_all
 from tallylight.session import HOT_KEY_ROWS
-from tallylight.sources.scratch import materialize, materialize_counted
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Slices are far smaller than a task can hold, which leaves room for bursts within a hot key.
 SLICES_PER_HOT_KEY_ROWS = 50
@@ -26,16 +27,17 @@ MAX_SLICES = 1_000_000
 
 @dataclass(frozen=True)
 class _Scan:
-    """One running aggregate: how it runs, how a slice is summarised, how two results combine."""
+    """One running aggregate, and the aggregate of (value, order) that sums up a slice for it."""
 
     running: Callable[[str], Column]
     summary: Callable[[str, Column], Column]
-    combine: Callable[[Column, Column], Column]
     backwards: bool = False
     includes_row: bool = False
 
     def over(self, value: str, keys: Sequence[str], order: str, includes_row: bool) -> Column:
-        window: WindowSpec = Window.partitionBy(*keys).orderBy(F.desc(order) if self.backwards else order)
+        # A slice's extra row has a null order, which puts it first in either direction.
+        direction = F.desc_nulls_first(order) if self.backwards else F.asc_nulls_first(order)
+        window = Window.partitionBy(*keys).orderBy(direction)
         return self.running(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1))
 
 
@@ -43,14 +45,51 @@ def _last_present(value: str) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-_BEFORE = _Scan(_last_present, F.max_by, F.coalesce)
-_AFTER = _Scan(_last_present, F.min_by, F.coalesce, backwards=True)
-_TOTAL = _Scan(F.sum, lambda value, _: F.sum(value), lambda a, b: or_zero(a) + or_zero(b), includes_row=True)
+_BEFORE = _Scan(_last_present, F.max_by)
+_AFTER = _Scan(_last_present, F.min_by, backwards=True)
+_TOTAL = _Scan(F.sum, lambda value, _: F.sum(value), includes_row=True)
+
+
+def _scan(rows: DataFrame, keys: Sequence[str], order: str, scans: Mapping[str, _Scan]) -> DataFrame:
+    """Replace each named column by its running aggregate."""
+    return rows.withColumns({name: scan.over(name, keys, order, scan.includes_row) for name, scan in scans.items()})
+
+
+def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: str, scans: Mapping[str, _Scan]) -> DataFrame:
+    """`_scan` for rows with a slice `_width`, which is null for a key that stays whole."""
+    sliced = rows.withColumn("_slice", floor_div(order, F.col("_width")))
+    summaries = [
+        scan.summary(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name, scan in scans.items()
+    ]
+    carried_in = (
+        sliced.where(F.isnotnull("_slice"))
+        .groupBy(*keys, "_slice")
+        .agg(*summaries)
+        .withColumns({name: scan.over(name, keys, "_slice", includes_row=False) for name, scan in scans.items()})
+    )
+    scanned = _scan(union_all([sliced, carried_in]), [*keys, "_slice"], order, scans)
+    return scanned.where(F.isnotnull(order)).drop("_slice", "_width")
+
+
+def _slice_width(order: str, hot_key_rows: int) -> Column:
+    """An aggregate: the stretch of `order` that one slice of these rows should cover."""
+    # Quantiles rather than minimum and maximum, so that a stray value does not widen the slices.
+    bulk = F.percentile_approx(F.col(order).cast("double"), [0.002, 0.998], 1_000)
+    slices = F.least(F.count("*") * SLICES_PER_HOT_KEY_ROWS / hot_key_rows + 2, F.lit(MAX_SLICES))
+    return F.floor((bulk[1] - bulk[0]) / slices) + 1
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Stands for a key, nulls included, in the table of widths. A collision merely shares a width."""
+    return F.xxhash64(*keys).alias("_key")
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys` and sorted by the integer column `order`, which is unique in a group."""
+    """Rows grouped by `keys` and sorted by `order`, an integer column without nulls.
+
+    Rows that tie in `order` are taken in any order.
+    """
 
     keys: tuple[str, ...]
     order: str
@@ -64,23 +103,14 @@ class Timeline:
         This only decides the layout, so `rows` may be a cheaper stand-in for the rows to annotate,
         such as the log before it is validated.
         """
-        keys = tuple(keys)
         limit = HOT_KEY_ROWS.of(rows.sparkSession)
-        sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > limit)
-        hot, hot_keys = materialize_counted(sizes.select(F.struct(*keys).alias("_key"), "_rows"))
-        if not hot_keys:
-            return cls(keys, order, keys, None)
-
-        # Quantiles rather than minimum and maximum, so that a stray value does not widen the slices.
-        ranges = (
-            rows.select(F.struct(*keys).alias("_key"), order)
-            .join(hot, "_key")
-            .groupBy("_key", "_rows")
-            .agg(F.percentile_approx(F.col(order).cast("double"), [0.002, 0.998], 1_000).alias("_range"))
-        )
-        slices = F.least(F.col("_rows") * SLICES_PER_HOT_KEY_ROWS / limit, F.lit(MAX_SLICES))
-        width = F.floor((F.col("_range")[1] - F.col("_range")[0]) / slices) + 1
-        return cls(keys, order, keys, materialize(ranges.select("_key", width.alias("_width"))))
+        hashed = rows.select(_key_hash(keys), order)
+        hot, hot_keys = materialize_counted(hashed.groupBy("_key").count().where(F.col("count") > limit))
+        widths = None
+        if hot_keys:
+            of_hot_keys = regroup(hashed.join(hot, "_key", "left_semi"), "_key")
+            widths = materialize(of_hot_keys.agg(_slice_width(order, limit).alias("_width")))
+        return cls(tuple(keys), order, tuple(keys), widths)
 
     def per(self, *keys: str) -> Timeline:
         """The same layout for finer groups, such as each user's calls about one streamer."""
@@ -94,52 +124,28 @@ class Timeline:
         after: Mapping[str, Column] | None = None,
         totals: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add named columns that look along each group.
+        """Add named columns that look along each group. Each is null where it finds no value.
 
         `before` gives the last non-null value on an earlier row, `after` the first non-null value
-        on a later row, and `totals` the sum up to and including the row, 0 if there is none.
+        on a later row, and `totals` the sum up to and including the row.
         """
         asked = ((_BEFORE, before or {}), (_TOTAL, totals or {}), (_AFTER, after or {}))
         scans = {name: scan for scan, values in asked for name in values}
-        rows = rows.withColumns({name: value for _, values in asked for name, value in values.items()})
+        inputs = {name: value for _, values in asked for name, value in values.items()}
         if self.slice_widths is None:
-            return self._scan(rows, scans, self.keys, carried=lambda name: F.lit(None))
-
-        sliced = (
-            rows.withColumn("_key", F.struct(*self.sliced_by))
-            .join(self.slice_widths, "_key", "left")
-            .withColumns({"_key": F.struct(*self.keys), "_slice": or_zero(floor_div(self.order, F.col("_width")))})
-        )
-        seeded = sliced.join(self._carries(sliced, scans), ["_key", "_slice"], "left")
-        scanned = self._scan(seeded, scans, ["_key", "_slice"], carried=lambda name: F.col("_carried")[name])
-        return scanned.select(*rows.columns)
-
-    def _scan(
-        self, rows: DataFrame, scans: Mapping[str, _Scan], keys: Sequence[str], carried: Callable[[str], Column]
-    ) -> DataFrame:
-        return rows.withColumns(
-            {
-                name: scan.combine(scan.over(name, keys, self.order, scan.includes_row), carried(name))
-                for name, scan in scans.items()
-            }
-        )
-
-    def _carries(self, sliced: DataFrame, scans: Mapping[str, _Scan]) -> DataFrame:
-        """For each slice of a hot key, what its scans inherit from the other slices."""
-        summaries = [
-            scan.summary(name, F.when(F.col(name).isNotNull(), F.col(self.order))).alias(name)
-            for name, scan in scans.items()
-        ]
-        carried = [scan.over(name, ["_key"], "_slice", False).alias(name) for name, scan in scans.items()]
-        return (
-            sliced.where(F.col("_width").isNotNull())
-            .groupBy("_key", "_slice")
-            .agg(*summaries)
-            .select("_key", "_slice", F.struct(*carried).alias("_carried"))
-        )
-
-
-def running_total(rows: DataFrame, order: str, name: str, value: Column) -> DataFrame:
-    """Add the sum of `value` over the whole table up to each row, in the order of a unique integer."""
-    rows = rows.withColumn("_all", F.lit(0))
-    return Timeline.fit(rows, ["_all"], order).annotate(rows, totals={name: value}).drop("_all")
+            return _scan(rows.withColumns(inputs), self.keys, self.order, scans)
+
+        # Slicing reads the rows twice, and whatever produced them should run only once.
+        keyed = materialize(rows).select("*", _key_hash(self.sliced_by))
+        with_widths = keyed.join(self.slice_widths, "_key", "left").drop("_key")
+        return _scan_in_slices(with_widths.withColumns(inputs), self.keys, self.order, scans)
+
+
+def number_rows(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
+    """The rows numbered from 1 by the integer column `order`, and their count. No task sees them all."""
+    width = _slice_width(order, HOT_KEY_ROWS.of(rows.sparkSession))
+    stored, measured = materialize_measured(rows, width=width, count=F.count("*"), ordered=F.count(order))
+    if measured["ordered"] < measured["count"]:
+        raise ValueError(f"rows cannot be numbered by {order}, which holds nulls")
+    ones = stored.withColumns({name: F.lit(1), "_width": F.lit(measured["width"] or 1)})
+    return _scan_in_slices(ones, [], order, {name: _TOTAL}), measured["count"]

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import lookup, union_all
 from tallylight.operators.common import existing, friend_graph, ids_of, lives
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, materialize_counted
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Label propagation writes its labels after this many steps, which bounds the work that a failure repeats.
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 5
+# A search that is still going after this many levels is walking along chains, and starts to leap.
+PLAIN_LEVELS = 16
 
 
 def _with_sizes(site: Snapshot, labels: DataFrame, name: str) -> DataFrame:
@@ -33,14 +35,15 @@ def _with_sizes(site: Snapshot, labels: DataFrame, name: str) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's `leader`: whichever of itself and its neighbours comes first in this step's shuffle."""
+    """Each node's `leader`, found by moving twice to the neighbour that comes first in this step's order."""
 
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
     nearby = edges.groupBy("node").agg(F.min_by("neighbour", priority("neighbour")).alias("best"))
     leader = F.when(priority("best") < priority("node"), F.col("best")).otherwise(F.col("node"))
-    return nearby.select("node", leader.alias("leader"))
+    moves = nearby.select("node", leader.alias("leader"))
+    return lookup(moves.toDF("node", "via"), moves.toDF("via", "leader"), "via").drop("via")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -100,27 +103,59 @@ def friend_communities(site: Snapshot, steps: int = 10) -> DataFrame:
     return _with_sizes(site, labels, "community")
 
 
+def _one_link_further(reached: DataFrame, links: DataFrame) -> DataFrame:
+    return links.join(reached, "node").selectExpr("neighbour AS node", "hops + length AS hops", "source")
+
+
+def _leap_along_chains(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Finish a search in a number of steps that is logarithmic in the length of the graph's chains.
+
+    Each step adds links twice as long as the last ones, through nodes that have just two neighbours,
+    so no step adds more links than there are edges. A node may now be reached the long way first,
+    and is passed on again when it improves.
+    """
+    links, edge_count = materialize_counted(links)
+    passages = materialize(links.groupBy("node").count().where("count = 2"))
+    leaps = links.withColumns({"second": F.col("neighbour"), "last_but_one": F.col("node")})
+    best, improved, length = frontier.withColumn("improved", F.lit(True)), 1, 1
+    while improved:
+        if length * 2 < edge_count:
+            onward = leaps.join(passages, "node", "left_semi").selectExpr("node AS neighbour", "struct(*) AS onward")
+            joined = leaps.join(onward, "neighbour").where("onward.second != last_but_one")
+            leaps, found = materialize_counted(
+                joined.selectExpr("node", "second", "onward.last_but_one", "onward.neighbour", "length * 2 AS length")
+            )
+            links, length = links.unionByName(leaps.select(*links.columns)), length * 2 if found else edge_count
+        known = best.withColumn("known", F.struct("hops", "source"))
+        best, measured = materialize_measured(
+            union_all([known, _one_link_further(best.where("improved"), links)])
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "source")).alias("best"), F.min("known").alias("known"))
+            .selectExpr("node", "best.*", "NOT best <=> known AS improved"),
+            improved=F.count_if("improved"),
+        )
+        improved = measured["improved"]
+    return best.drop("improved")
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, hops, source) for each node that a source reaches, ties to the lowest source.
 
     A breadth-first search from all sources at once. In a symmetric graph, a level can only touch the
     level before it, itself and new nodes, so no growing set of visited nodes is carried along.
     """
-    edges = materialize(edges)
-    level, size = materialize_counted(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+    links = materialize(edges).withColumn("length", F.lit(1))
+    level, size = materialize_counted(sources.selectExpr("node", "0 AS hops", "node AS source"))
     levels = [level]
-    while size:
-        onward = edges.join(level, "node").select(
-            F.col("neighbour").alias("node"), (F.col("hops") + 1).alias("hops"), "source", F.lit(True).alias("is_new")
-        )
-        level, size = materialize_counted(
-            union_all([onward, *[known.withColumn("is_new", F.lit(False)) for known in levels[-2:]]])
-            .groupBy("node")
-            .agg(*[F.min(name).alias(name) for name in ("hops", "source", "is_new")])
-            .where("is_new")
-            .drop("is_new")
-        )
+    nearest = [F.min("hops").alias("hops"), F.min("source").alias("source")]
+    while size and len(levels) <= PLAIN_LEVELS:
+        touched = union_all([_one_link_further(level, links), *levels[-2:]]).groupBy("node").agg(*nearest)
+        level, size = materialize_counted(touched.where(F.col("hops") == len(levels)))
         levels.append(level)
+    if size:
+        done = materialize(union_all(levels[:-1]).select("node"))
+        ahead = links.join(done, "node", "left_anti").join(done.toDF("neighbour"), "neighbour", "left_anti")
+        levels[-1] = _leap_along_chains(ahead, level)
     return union_all(levels)
 
 

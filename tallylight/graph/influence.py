@@ -7,67 +7,92 @@ follow and are followed, has to be iterated, and the whole follow table is read
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import or_zero, total
-from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.columns import total
+from tallylight.functions.frames import lookup
 from tallylight.operators.common import between_accounts, follow_pairs, ids_of
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, materialize_measured
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
 
+# Scores are passed along the edges this many times between two writes of the state.
+STEPS_PER_PASS = 3
+# How many past passes are blended into the start of the next one.
+BLENDED_PASSES = 6
+# Far more than any graph needs at the usual damping; the job fails rather than run on.
+MAX_PASSES = 500
 
-def _core_scores(core: DataFrame, core_total: float, edges: DataFrame, tolerance: float) -> DataFrame:
+
+def _blend(error_products: np.ndarray) -> np.ndarray:
+    """The weights, summing to 1, under which errors with these inner products cancel best."""
+    lengths = np.sqrt(np.diag(error_products))
+    cosines = error_products / np.outer(lengths, lengths) + 1e-10 * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _core_scores(core: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
     """Solve score = base + inflow over `edges`, for a `core` of (node, base), giving (node, score).
 
-    The iteration keeps the sum of the scores fixed and hands what leaks out back in proportion to
-    `base`. That is itself a PageRank, whose error shrinks by the damping factor at worst and far
-    faster on a well-mixed graph. Dividing by the share handed back gives the solution.
+    Each pass starts from the blend of earlier results whose errors cancel best (Anderson, JACM 1965),
+    which saves most of the steps that tight cycles of mutual follows would need. The state keeps
+    those results and errors per node, newest first; only their inner products leave the cluster.
     """
-    state, refill = core.withColumn("inflow", F.lit(0.0)), 1.0
-    while True:
-        scores = state.select("node", "base", "inflow", (F.col("inflow") + F.col("base") * refill).alias("score"))
-        sent = edges.join(scores, "node").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("sent")
-        )
-        step = (
-            union_all([sent, scores])
-            .groupBy("node")
-            .agg(F.max("base").alias("base"), F.max("inflow").alias("previous"), total("sent").alias("inflow"))
+    # A loop on each node that carries its base makes a step one join and one aggregation.
+    loops = core.selectExpr("node", "node AS target", "0D AS share", "base")
+    links = materialize(edges.selectExpr("node", "target", "share", "0D AS base").unionByName(loops))
+    received = F.expr("sum(score * share + base) AS score")
+
+    state = core.selectExpr("node", "array(base) AS results", "CAST(array() AS array<double>) AS errors")
+    weights, products = np.ones(1), np.zeros((0, 0))
+    for _ in range(MAX_PASSES):
+        blended = sum(F.col("results")[i] * float(weight) for i, weight in enumerate(weights))
+        state = state.withColumn("start", blended)
+        scores = state.selectExpr("node", "start AS score")
+        for _ in range(STEPS_PER_PASS):
+            scores = lookup(links, scores, "node", "inner").groupBy("target").agg(received).toDF("node", "score")
+
+        kept = min(len(products) + 1, BLENDED_PASSES)
+        state, measured = materialize_measured(
+            scores.join(state, "node").selectExpr(
+                "node",
+                f"slice(array(score) || results, 1, {kept}) AS results",
+                f"slice(array(score - start) || errors, 1, {kept}) AS errors",
+            ),
+            moved=F.expr("max(abs(errors[0]) / greatest(results[0], 1))"),
+            **{f"product_{i}": F.expr(f"sum(errors[0] * errors[{i}])") for i in range(kept)},
         )
-        moved = F.abs(F.col("inflow") - F.col("previous")) / (F.col("inflow") + F.col("base") * refill)
-        state, measured = materialize_measured(step, inflow=total("inflow"), moved=F.max(moved))
-        refill = 1 - measured["inflow"] / core_total
         if measured["moved"] <= tolerance:
-            return state.select("node", (F.col("inflow") / refill + F.col("base")).alias("score"))
+            return state.selectExpr("node", "results[0] AS score")
+        products = np.pad(products, (1, 0))[:kept, :kept]
+        products[0, :] = products[:, 0] = [measured[f"product_{i}"] for i in range(kept)]
+        weights = _blend(products)
+    raise RuntimeError(f"the scores did not settle to {tolerance} in {MAX_PASSES} passes")
 
 
-def follow_influence(site: Snapshot, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def follow_influence(site: Snapshot, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """(user_id, score) for every account, scaled to a mean of 1.
 
-    It stops when no score moves by more than `tolerance` of its size in a step.
+    It stops when no score moves by more than `tolerance` of its size in a pass.
     """
-    if not 0 <= damping < 1 or tolerance < 1e-13:
-        raise ValueError("the scores only settle for a damping in [0, 1) and a tolerance of 1e-13 or more")
-    follows = between_accounts(follow_pairs(site), site).toDF("node", "target")
+    follows = materialize(between_accounts(follow_pairs(site), site).toDF("node", "target"))
     shares = follows.groupBy("node").agg((damping / F.count("*")).alias("share"))
-    edges = materialize(lookup(follows, shares, "node"))
-
-    followed = edges.select(F.col("target").alias("node")).distinct()
-    members = followed.join(edges.select("node").distinct(), "node")
-    from_outside = lookup(edges, followed, "node", "left_anti").groupBy("target").agg(F.sum("share"))
-    core = members.join(from_outside.toDF("node", "inflow"), "node", "left")
-    core, measured = materialize_measured(
-        core.select("node", (1 + or_zero("inflow")).alias("base")), total=total("base")
-    )
+    followed = follows.select(F.col("target").alias("node"), F.lit(True).alias("in_core")).distinct()
+    senders = materialize(shares.join(followed, "node", "left").fillna(False))
+    edges = follows.join(senders, "node")
+
+    outside_inflow = total(F.when(~F.col("in_core"), F.col("share")))
+    bases = edges.groupBy("target").agg(1 + outside_inflow).toDF("node", "base")
+    core, core_size = materialize_counted(bases.join(senders.where("in_core"), "node", "left_semi"))
     scores = core.toDF("node", "score")
-    if measured["total"]:
-        inner = edges.join(core, "node", "left_semi").join(core.toDF("target", "base"), "target", "left_semi")
-        scores = _core_scores(core, measured["total"], materialize(inner), tolerance)
+    if core_size:
+        inner = edges.where("in_core").join(core.toDF("target", "base"), "target", "left_semi")
+        scores = _core_scores(core, inner, tolerance)
 
-    received = edges.join(scores, "node", "left").select(
-        F.col("target").alias("user_id"), (F.coalesce("score", F.lit(1.0)) * F.col("share")).alias("score")
-    )
+    sent = senders.join(scores, "node", "left").selectExpr("node", "coalesce(score, 1) * share AS score")
+    received = lookup(follows, sent, "node").select(F.col("target").alias("user_id"), "score")
     own = ids_of(site, "accounts", "user_id").withColumn("score", F.lit(1.0))
     unscaled, measured = materialize_measured(
         own.unionByName(received).groupBy("user_id").agg(F.sum("score").alias("score")), mean=F.avg("score")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.columns import floor_div, is_true, or_zero, time_literal
 from tallylight.functions.frames import lookup, spread, top_k, union_all
-from tallylight.functions.timeline import running_total
+from tallylight.functions.timeline import number_rows
 from tallylight.snapshot import Snapshot
 from tallylight.sources.scratch import materialize, materialize_counted
 
@@ -59,7 +59,7 @@ def _popular(users: DataFrame, streamers: DataFrame, k: int) -> DataFrame:
     """For each user, enough of the most followed streamers that `k` remain besides their own."""
     # Streamers with equally many followers are told apart by a hash, which also spreads them over slices.
     order = -F.col("followers") * 2**24 + F.pmod(F.xxhash64("streamer_id"), F.lit(2**24))
-    ranking = running_total(streamers.withColumn("order", order), "order", "rank", F.lit(1))
+    ranking, _ = number_rows(streamers.withColumn("order", order), "order", "rank")
     pages = ranking.select("streamer_id", "popularity", "rank", floor_div("rank", PAGE_RANKS).alias("page"))
     depth = F.col("following") + k + 1
     wanted = users.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(depth, PAGE_RANKS))))

@@ -45,12 +45,13 @@ def segment_viewers(site: Snapshot, segments: int = 6, seed: int = 0) -> DataFra
     Most accounts share their counts with many others, so the model iterates over the distinct
     points, weighted, rather than over the accounts.
     """
-    accounts, count = materialize_counted(activity_counts(site))
-    if not count:
-        return accounts.withColumn("segment", F.lit(0))
+    accounts = materialize(activity_counts(site))
     logs = [F.log1p(measure).alias(measure) for measure in ACTIVITY]
-    points = materialize(accounts.groupBy(*logs).agg(F.count("*").alias("accounts")))
-    estimator = KMeans(k=segments, weightCol="accounts", seed=seed, maxIter=40, tol=1e-2)
-    model = estimator.fit(as_vectors(points, list(ACTIVITY), "accounts"))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    return accounts.withColumn("segment", _nearest(centres))
+    points, count = materialize_counted(accounts.groupBy(*logs).agg(F.count("*").alias("accounts")))
+    if count <= segments:
+        centres = [list(point) for point in points.select(*ACTIVITY).collect()] or [[0.0] * len(ACTIVITY)]
+    else:
+        estimator = KMeans(k=segments, weightCol="accounts", seed=seed, maxIter=40, tol=1e-2)
+        model = estimator.fit(as_vectors(points, list(ACTIVITY), "accounts"))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return accounts.withColumn("segment", _nearest(sorted(centres, key=sum)))

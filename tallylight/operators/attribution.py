@@ -1,23 +1,24 @@
 """Crediting a follow to the broadcast that the user had just tuned in to.
 
 The credit goes to the watch call with the highest lower seq among those in the hour before the follow.
-Clocks differ, so that need not be the previous call in either order, and pairing a bot's watches with
-its follows would be quadratic. Instead, time is cut into cells of 1, 4, 16 ... seconds. A watch is
-filed in its cell of each size, a follow looks into the few cells that exactly tile its hour, and
-within a cell the previous watch by seq is the best one.
+That is the previous watch call whenever it lies in that hour. But clocks differ, so otherwise an
+earlier one may, and pairing a bot's watches with its follows to find it would be quadratic. For those
+follows, time is cut into cells of 1, 4, 16 ... seconds. A watch is filed in its cell of each size, a
+follow looks into the few cells that exactly tile its hour, and within a cell the previous watch wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import floor_div, to_seconds
+from tallylight.functions.columns import floor_div, seconds_between, to_seconds
 from tallylight.functions.frames import lookup, union_all
 from tallylight.functions.timeline import Timeline
 from tallylight.operators.calls import calls_of
 from tallylight.operators.common import broadcasts
 from tallylight.snapshot import Snapshot
+from tallylight.sources.scratch import materialize_measured
 
 CREDIT_SECONDS = 3_600
 CELL_FACTOR = 4
@@ -35,40 +36,57 @@ def tune_ins_and_follows(site: Snapshot, log: DataFrame) -> DataFrame:
     return union_all([follows, watches]).dropna(subset=_PAIR)
 
 
-def _cells_tiling(start: Column, end: Column, size: Column) -> Column:
-    """The cells of one size that lie within [start, end) while the next larger cell does not."""
-    first, last = -floor_div(-start, size), floor_div(end, size) - 1
+def _previous_watches(calls: DataFrame, timeline: Timeline) -> DataFrame:
+    """A credit for each follow to the previous watch in its group, however long ago that was."""
+    is_watch = F.col("op") == "watch"
+    return (
+        timeline.annotate(calls, before={"watch": F.when(is_watch, F.struct("seq", "media_id", "ts"))})
+        .where(~is_watch & F.col("watch").isNotNull())
+        .select(
+            F.col("seq").alias("follow_seq"),
+            *_PAIR,
+            F.col("watch.seq").alias("watch_seq"),
+            "watch.media_id",
+            seconds_between("watch.ts", "ts").alias("wait_seconds"),
+        )
+    )
 
-    def is_largest_fit(cell: Column) -> Column:
-        eldest = floor_div(cell, CELL_FACTOR) * CELL_FACTOR
-        return cell.between(first, last) & ((eldest < first) | (eldest + CELL_FACTOR - 1 > last))
 
-    near_ends = F.array_union(F.sequence(first, first + CELL_FACTOR - 2), F.sequence(last - CELL_FACTOR + 2, last))
-    return F.filter(near_ends, is_largest_fit)
+def _per_cell_size(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("second", to_seconds("ts")).withColumn("size", F.explode(F.lit(list(CELL_SECONDS))))
+
+
+def _tile_the_hour(follows: DataFrame) -> DataFrame:
+    """A row per follow and cell that lies within its hour while the next larger cell does not."""
+    second, size, first, last, nth = map(F.col, ("second", "size", "first", "last", "nth"))
+    # Such a cell is among the first or the last few of its size that fit.
+    cell = F.when(nth >= 0, first + nth).otherwise(last + 1 + nth)
+    eldest_sibling = floor_div("cell", CELL_FACTOR) * CELL_FACTOR
+    return (
+        _per_cell_size(follows)
+        .withColumns({"first": -floor_div(CREDIT_SECONDS - second, size), "last": floor_div(second + 1, size) - 1})
+        .withColumn("nth", F.explode(F.lit(list(range(1 - CELL_FACTOR, CELL_FACTOR - 1)))))
+        .withColumn("cell", cell)
+        .where(F.col("cell").between(first, last) & ~eldest_sibling.between(first, last - CELL_FACTOR + 1))
+        .drop("first", "last", "nth")
+    )
 
 
 def credit_follows(calls: DataFrame) -> DataFrame:
     """(follow_seq, user_id, streamer_id, watch_seq, media_id, wait_seconds), from `tune_ins_and_follows`."""
-    is_watch, second, size = F.col("op") == "watch", F.col("second"), F.col("size")
-    with_both = calls.groupBy(*_PAIR).agg((F.max(is_watch) & ~F.min(is_watch)).alias("has_both")).where("has_both")
-    cells = F.when(is_watch, F.array(floor_div(second, size))).otherwise(
-        _cells_tiling(second - CREDIT_SECONDS, second + 1, size)
-    )
-    filed = (
-        lookup(calls, with_both, _PAIR, "left_semi")
-        .withColumn("second", to_seconds("ts"))
-        .withColumn("size", F.explode(F.lit(list(CELL_SECONDS))))
-        .withColumn("cell", F.explode(cells))
-    )
-    return (
-        Timeline.fit(calls, _PAIR, "seq")
-        .per("size", "cell")
-        .annotate(filed, before={"watch": F.when(is_watch, F.struct("seq", "media_id", "second"))})
-        .where(~is_watch & F.col("watch").isNotNull())
-        .groupBy(F.col("seq").alias("follow_seq"), *_PAIR)
-        .agg(
-            F.max("watch.seq").alias("watch_seq"),
-            F.max_by("watch.media_id", "watch.seq").alias("media_id"),
-            F.max_by(second - F.col("watch.second"), "watch.seq").alias("wait_seconds"),
-        )
+    pairs = Timeline.fit(calls, _PAIR, "seq")
+    in_time = F.col("wait_seconds").between(0, CREDIT_SECONDS)
+    credits, measured = materialize_measured(_previous_watches(calls, pairs), open=F.count_if(~in_time))
+    if not measured["open"]:
+        return credits
+
+    still_open = credits.where(~in_time).withColumnRenamed("follow_seq", "seq")
+    follows = calls.join(still_open, "seq", "left_semi")
+    watches = lookup(calls.where(F.col("op") == "watch"), still_open.select(*_PAIR).distinct(), _PAIR, "left_semi")
+    filed = _per_cell_size(watches).withColumn("cell", floor_div("second", F.col("size")))
+    found = (
+        _previous_watches(filed.unionByName(_tile_the_hour(follows)), pairs.per("size", "cell"))
+        .groupBy("follow_seq", *_PAIR)
+        .agg(*[F.max_by(name, "watch_seq").alias(name) for name in ("watch_seq", "media_id", "wait_seconds")])
     )
+    return credits.where(in_time).unionByName(found)

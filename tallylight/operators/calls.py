@@ -88,10 +88,10 @@ class Lifetimes:
     def resolve(self, calls: DataFrame, column: str, table: str, role: str, *wanted: str) -> DataFrame:
         """Add `<role>_exists`, `<role>_deleted` and the `wanted` columns of the row that `column` names."""
         rows = self.site[table].select("id", *wanted, F.lit(True).alias("_found"))
+        deleted = F.lit(False)
         if table in self.deletions:
-            rows = rows.join(self.deletions[table], "id", "left").withColumnRenamed("id", column)
-            calls, deleted = lookup(calls, rows, column), is_true(F.col("deleted_seq") < F.col("seq"))
-        else:
-            calls, deleted = calls.join(rows.withColumnRenamed("id", column), column, "left"), F.lit(False)
+            rows = rows.join(self.deletions[table], "id", "left")
+            deleted = is_true(F.col("deleted_seq") < F.col("seq"))
         flags = {f"{role}_exists": is_true("_found") & ~deleted, f"{role}_deleted": deleted}
-        return calls.withColumns(flags).drop("_found", "deleted_seq")
+        resolved = lookup(calls, rows.withColumnRenamed("id", column), column)
+        return resolved.withColumns(flags).drop("_found", "deleted_seq")

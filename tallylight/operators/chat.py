@@ -17,12 +17,12 @@ from tallylight.operators.calls import ARGUMENT_CHARS, OK, Lifetimes, accepted,
 from tallylight.operators.inserts import assign_ids
 from tallylight.schema import TABLES, TEXT_BYTES
 from tallylight.snapshot import Change, Snapshot
-from tallylight.sources.scratch import materialize, materialize_counted
+from tallylight.sources.scratch import materialize
 
 _VIEWER = ["user_id", "streamer_id"]
 
 
-def _with_room(lines: DataFrame, lifetimes: Lifetimes) -> DataFrame:
+def _with_room(lines: DataFrame, lifetimes: Lifetimes, *more_settings: str) -> DataFrame:
     """Add the chat's settings, and since when the user follows and subscribes to its streamer."""
     site = lifetimes.site
     ties = union_all(
@@ -30,7 +30,7 @@ def _with_room(lines: DataFrame, lifetimes: Lifetimes) -> DataFrame:
         for table, since in (("user_follows", "followed_at"), ("subscriptions", "subscribed_at"))
     )
     ties = ties.groupBy(*_VIEWER).agg(*[F.max(since).alias(since) for since in ("followed_at", "subscribed_at")])
-    settings = ("streamer_id", "end_at", "chat_mode", "chat_mode_age")
+    settings = ("streamer_id", "end_at", "chat_mode", "chat_mode_age", *more_settings)
     return lookup(lifetimes.resolve(lines, "media_id", "media", "media", *settings), ties, _VIEWER)
 
 
@@ -48,13 +48,13 @@ def _room_refusal(ended: Column, sent_at: str) -> Column:
     )
 
 
-def _attempts(log: DataFrame, lifetimes: Lifetimes) -> DataFrame:
+def _attempts(log: DataFrame, lifetimes: Lifetimes, *more_settings: str) -> DataFrame:
     """Each post_message call once, with all that the gate needs to know."""
     too_long = is_true(F.length("text") > ARGUMENT_CHARS)
     # An overlong text is refused whatever it says, so it need not travel through the joins.
     measured = log.withColumns({"too_long": too_long, "text": F.when(~too_long, F.col("text"))})
     calls = calls_of(measured, "post_message", "ts", "op", "user_id", "media_id", "text", "too_long")
-    return _with_room(lifetimes.resolve(calls, "user_id", "accounts", "user"), lifetimes)
+    return _with_room(lifetimes.resolve(calls, "user_id", "accounts", "user"), lifetimes, *more_settings)
 
 
 def _verdicts(attempts: DataFrame, ended: Column) -> DataFrame:
@@ -80,7 +80,9 @@ def judge_posts_in_order(
     Attempts and follow changes are merged into one sequence per user and streamer, which finds each
     attempt's latest change without pairing the two.
     """
-    attempts = lookup(_attempts(log, lifetimes), endings.select("media_id", "first_end_seq"), "media_id")
+    site = lifetimes.site
+    closing = site["media"].join(endings.select(F.col("media_id").alias("id"), "first_end_seq"), "id", "left")
+    attempts = _attempts(log, Lifetimes(site.replace(media=closing), lifetimes.deletions), "first_end_seq")
     changes = follow_steps.select(
         "seq",
         F.col("follower_id").alias("user_id"),
@@ -102,19 +104,17 @@ def gate_report(verdicts: DataFrame) -> DataFrame:
 
 def append_messages(site: Snapshot, verdicts: DataFrame) -> Change:
     """Store the allowed lines, numbered in call order. The report has them with their `seq`."""
-    lines, count = materialize_counted(
-        accepted(verdicts).select(
-            "seq", "text", F.col("ts").alias("sent_at"), F.col("user_id").alias("sender_id"), "media_id"
-        )
+    lines = accepted(verdicts).select(
+        "seq", "text", F.col("ts").alias("sent_at"), F.col("user_id").alias("sender_id"), "media_id"
     )
-    last_id = site.last_id("messages")
-    numbered = assign_ids(lines, "seq", last_id).select("seq", *TABLES["messages"].columns)
+    numbered, last_id = assign_ids(lines, "seq", site.last_id("messages"))
+    numbered = numbered.select("seq", *TABLES["messages"].columns)
     messages = numbered.drop("seq")
     return Change(
         report=numbered,
         tables={"messages": site.once("messages").unionByName(messages)},
         inserted={"messages": messages},
-        last_ids={"messages": last_id + count},
+        last_ids={"messages": last_id},
     )
 
 

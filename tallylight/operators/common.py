@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import or_zero, seconds_between
-from tallylight.functions.frames import both_ways
+from tallylight.functions.frames import Ids, both_ways, restrict
 from tallylight.snapshot import Snapshot
 
 
@@ -66,11 +66,11 @@ def follow_pairs(site: Snapshot) -> DataFrame:
     return site["user_follows"].select("follower_id", "streamer_id").distinct()
 
 
-def friends(site: Snapshot) -> DataFrame:
-    """Each accepted friendship once from either side, as (user_id, friend_id)."""
-    accepted = site["friendships"].where("accepted")
-    pairs = accepted.select(F.col("sender_id").alias("user_id"), F.col("receiver_id").alias("friend_id"))
-    return both_ways(pairs, "user_id", "friend_id").distinct()
+def friends(site: Snapshot, users: Ids = None) -> DataFrame:
+    """Each accepted friendship of the given users once, as (user_id, friend_id), whoever sent it."""
+    pairs = site["friendships"].where("accepted").select("sender_id", "receiver_id").toDF("user_id", "friend_id")
+    # A union rather than `both_ways`, so that a filter on one user reaches the scans.
+    return restrict(pairs.unionByName(pairs.toDF("friend_id", "user_id")), "user_id", users).distinct()
 
 
 def between_accounts(pairs: DataFrame, site: Snapshot) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, time_literal, total
-from tallylight.functions.frames import lookup, spread, top_k, union_all
+from tallylight.functions.frames import lookup, top_k, union_all
 from tallylight.functions.overlap import top_partners
 from tallylight.operators.common import existing, friend_graph, friends, lives, most_watched
 from tallylight.operators.discovery import online_watchers
@@ -24,20 +24,15 @@ _FOLLOW_TABLES = {"streamer": "user_follows", "category": "category_follows"}
 
 
 def _interests(site: Snapshot, kind: str) -> DataFrame:
-    """Who follows which streamer or category: (user_id, <kind>_id, follows_<kind>)."""
-    pairs = site[_FOLLOW_TABLES[kind]].select(F.col("follower_id").alias("user_id"), f"{kind}_id").distinct()
+    """Who follows which streamer or category: (user_id, <kind>_id, follows_<kind>), repeats included."""
+    pairs = site[_FOLLOW_TABLES[kind]].select(F.col("follower_id").alias("user_id"), f"{kind}_id")
     return pairs.withColumn(f"follows_{kind}", F.lit(True))
 
 
 def _to_followers(site: Snapshot, items: DataFrame, order: list, k: int) -> DataFrame:
-    """The first `k` items of each streamer and each category, once for every follower."""
+    """The first `k` items of each streamer and each category, once for every follow row."""
     return union_all(
-        lookup(
-            spread(_interests(site, kind), "user_id", f"{kind}_id"),
-            top_k(items, [f"{kind}_id"], order, k).drop("place"),
-            f"{kind}_id",
-            "inner",
-        )
+        lookup(_interests(site, kind), top_k(items, [f"{kind}_id"], order, k).drop("place"), f"{kind}_id", "inner")
         for kind in _FOLLOW_TABLES
     )
 
@@ -52,7 +47,7 @@ def home_feed(site: Snapshot, k: int = 10) -> DataFrame:
         .groupBy("user_id", *on_air.columns)
         .agg(F.count("*").alias("friends_watching"))
     )
-    with_friends = lookup(with_friends, _interests(site, "streamer"), ["user_id", "streamer_id"])
+    with_friends = lookup(with_friends, _interests(site, "streamer").distinct(), ["user_id", "streamer_id"])
     candidates = (
         union_all([_to_followers(site, on_air, most_watched(), k), with_friends])
         .groupBy("user_id", "media_id", "category_id", "viewers")
@@ -64,7 +59,7 @@ def home_feed(site: Snapshot, k: int = 10) -> DataFrame:
     order = [F.desc("follows_streamer"), F.desc("friends_watching"), *most_watched()]
     feed = existing(top_k(candidates, ["user_id"], order, k), "user_id", site, "accounts")
     return (
-        lookup(feed, _interests(site, "category"), ["user_id", "category_id"])
+        lookup(feed, _interests(site, "category").distinct(), ["user_id", "category_id"])
         .withColumn("follows_category", is_true("follows_category"))
         .select("user_id", "place", "media_id", "follows_streamer", "follows_category", "friends_watching", "viewers")
     )
@@ -78,7 +73,8 @@ def upcoming_followed_events(site: Snapshot, now: datetime, k: int = 5) -> DataF
         .select(F.col("id").alias("event_id"), "begin_at", "streamer_id", "category_id")
     )
     order = ["begin_at", "event_id"]
-    via = F.when(F.count("*") > 1, "both").when(F.max("follows_streamer"), "streamer").otherwise("category")
+    by_streamer, by_category = F.max("follows_streamer"), F.max("follows_category")
+    via = F.when(by_streamer & by_category, "both").when(by_streamer, "streamer").otherwise("category")
     reached = _to_followers(site, events, order, k).groupBy("user_id", *order).agg(via.alias("via"))
     upcoming = existing(top_k(reached, ["user_id"], order, k), "user_id", site, "accounts")
     return upcoming.select("user_id", "place", "event_id", "begin_at", "via")

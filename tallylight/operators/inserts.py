@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.frames import lookup, union_all
-from tallylight.functions.timeline import running_total
+from tallylight.functions.timeline import number_rows
 from tallylight.operators.following import insert_follows
 from tallylight.operators.integrity import all_broken, row_rules
 from tallylight.schema import TABLES, Table
@@ -26,12 +26,13 @@ def apply_defaults(rows: DataFrame, name: str, now: datetime | None = None) -> D
     return rows.withColumns({field.name: field.default_value(now) for field in omitted})
 
 
-def assign_ids(rows: DataFrame, order: str, last_id: int = 0) -> DataFrame:
-    """Add an `id` that counts on from `last_id` in the order of the unique integer column `order`.
+def assign_ids(rows: DataFrame, order: str, last_id: int = 0) -> tuple[DataFrame, int]:
+    """Add an `id` that counts on from `last_id` by the unique integer column `order`; and the new last id.
 
     The ids do not depend on partitioning, and numbering in two runs gives the same ids as in one.
     """
-    return running_total(rows, order, "id", F.lit(1)).withColumn("id", F.col("id") + last_id)
+    numbered, count = number_rows(rows, order, "id")
+    return numbered.withColumn("id", F.col("id") + last_id), last_id + count
 
 
 def complete_rows(
@@ -39,7 +40,8 @@ def complete_rows(
 ) -> DataFrame:
     """Whole new rows of table `name`, after `order`, from inputs that each give some of its columns."""
     filled = union_all(apply_defaults(rows, name, now) for rows in inputs)
-    return assign_ids(filled, order, last_id).select(order, *TABLES[name].columns)
+    numbered, _ = assign_ids(filled, order, last_id)
+    return numbered.select(order, *TABLES[name].columns)
 
 
 def _with_violations(site: Snapshot, table: Table, offered: DataFrame, check_foreign_keys: bool) -> DataFrame:
@@ -87,7 +89,7 @@ def bulk_append(
     if last_id is not None and "id" not in rows.columns:
         if order_by is None:
             raise ValueError("rows without ids need order_by, the column to number them by")
-        rows = assign_ids(rows, order_by, last_id)
+        rows, last_id = assign_ids(rows, order_by, last_id)
     offered = rows.select(
         (F.col(batch_by) if batch_by else F.lit(0)).alias("batch"),
         *[F.col(field.name).cast(field.dtype) for field in table.fields],

@@ -58,7 +58,7 @@ def clip_chat_activity(site: Snapshot) -> DataFrame:
     sent_at = F.col("sent_at")
     activity = (
         Timeline.fit(events, ["media_id"], "position")
-        .annotate(events, before={"previous": sent_at}, after={"next": sent_at}, totals={"so_far": F.col("messages")})
+        .annotate(events, before={"previous": sent_at}, after={"next": sent_at}, totals={"so_far": or_zero("messages")})
         .where(F.col("clip_id").isNotNull())
         .groupBy("clip_id")
         .agg(
@@ -87,7 +87,7 @@ def planned_event_coverage(site: Snapshot, now: datetime) -> DataFrame:
     events = materialize(union_all([probes.withColumn("position", second * 3), edges]))
     streamers = Timeline.fit(events, ["streamer_id"], "position")
 
-    counted = streamers.annotate(events, totals={"started": F.col("starts"), "ended": F.col("ends")})
+    counted = streamers.annotate(events, totals={"started": or_zero("starts"), "ended": or_zero("ends")})
     on_air = F.col("started") - F.col("ended")
     was_on_air = on_air - or_zero("starts") + or_zero("ends")
     # Time on air is the sum of the moments of going off air, less those of going on air.

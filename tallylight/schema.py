@@ -28,6 +28,10 @@ TEXT_BYTES = 255
 NOW = object()
 
 
+class SchemaMismatch(ValueError):
+    """Data does not have the tables, columns or types that it must have."""
+
+
 @dataclass(frozen=True)
 class Field:
     """A column and its rules. The limits of a list column apply to each element.

@@ -8,15 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylight.functions.parallel import concurrently
-from tallylight.schema import EXPORTS, TABLES
+from tallylight.schema import EXPORTS, TABLES, SchemaMismatch
 from tallylight.snapshot import Snapshot
 from tallylight.sources import files
 
 
-class SchemaMismatch(ValueError):
-    """Data does not have the tables, columns or types that the schema declares."""
-
-
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(TABLES[name].struct).parquet(f"{folder}/{name}.parquet")

@@ -18,8 +18,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallylight.functions.columns import is_true
 from tallylight.functions.frames import lookup
-from tallylight.schema import BINARY, BOOLEAN, LONG, STRING, TABLES, Field
+from tallylight.schema import BINARY, BOOLEAN, LONG, STRING, TABLES, Field, Table
 from tallylight.sources.scratch import materialize, materialize_counted
 
 ROWS_PER_STATEMENT = 1_000
@@ -103,13 +104,29 @@ def write_insert_dump(rows: DataFrame, name: str, folder: str, rows_per_statemen
     )
 
 
-def _lines_with_header(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with the `header` of the statement that it stands in, empty or null if there is none.
+def _statement(header: Column, table: Table) -> Column:
+    """What a header line says to the rows under it. For any other line, that they are outside a statement."""
+    target = F.regexp_extract(header, _HEADER, 1)
+    columns = F.regexp_extract_all(F.regexp_extract(header, _HEADER, 2), F.lit(r"\w+"), 0)
+    problem = F.when(target == "", "outside_statement").when(
+        F.size(F.array_intersect(columns, F.lit(table.columns))) != F.size(columns), "bad_column_list"
+    )
+    return F.struct(
+        (~target.isin("", table.name)).alias("is_foreign"),
+        problem.alias("problem"),
+        F.size(columns).alias("width"),
+        F.array(*[F.array_position(columns, name).cast("int") for name in table.columns]).alias("places"),
+    )
+
+
+def _lines_in_statements(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Each line that should be a row, with the `statement` that it stands in, or null if none came before.
 
     Lines are ordered within the file split that they were read from, which bounds the window. A
-    statement that crosses splits gets its header from a summary with one row per split.
+    statement that crosses splits is handed on through a summary with one row per split.
     """
     line = F.col("line")
+    ends_statement = line.rlike(_STATEMENT_START) | (line.contains(";") & line.rlike(_STATEMENT_END))
     lines = (
         spark.read.text(path)
         .select(
@@ -119,7 +136,7 @@ def _lines_with_header(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line"),
         )
         .where(~line.rlike(_BLANK_OR_COMMENT))
-        .withColumn("opens", F.when(line.rlike(_STATEMENT_START), line).when(line.rlike(_STATEMENT_END), ""))
+        .withColumn("opens", F.when(ends_statement, _statement(line, table)))
     )
 
     def still_open(keys: list[str], order: str) -> Column:
@@ -127,12 +144,16 @@ def _lines_with_header(spark: SparkSession, path: str) -> DataFrame:
         return F.last("opens", ignorenulls=True).over(earlier)
 
     inherited = (
-        lines.groupBy("file", "split")
-        .agg(F.max_by("opens", F.when(F.col("opens").isNotNull(), F.col("position"))).alias("opens"))
+        lines.groupBy("file", "split", "opens")
+        .agg(F.max(F.when(F.isnotnull("opens"), F.col("position"))).alias("position"))
+        .groupBy("file", "split")
+        .agg(F.max_by("opens", "position").alias("opens"))
         .select("file", "split", still_open(["file"], "split").alias("inherited"))
     )
-    return lookup(lines, inherited, ["file", "split"]).select(
-        "file", "line", F.coalesce(still_open(["file", "split"], "position"), "inherited").alias("header")
+    return (
+        lookup(lines, inherited, ["file", "split"])
+        .select("file", "line", F.coalesce(still_open(["split", "file"], "position"), "inherited").alias("statement"))
+        .where(~line.rlike(_HEADER))
     )
 
 
@@ -143,39 +164,29 @@ def read_insert_dump(spark: SparkSession, path: str, name: str, now: datetime |
     defaults. Comments, blank lines and the rows of other tables are skipped.
     """
     table = TABLES[name]
-    line, columns, tokens = F.col("line"), F.col("_columns"), F.col("_tokens")
-    target = F.coalesce(F.regexp_extract("header", _HEADER, 1), F.lit(""))
-    tokenized = (
-        _lines_with_header(spark, path)
-        .where(~line.rlike(_HEADER))
-        .select(
-            "file",
-            "line",
-            target.alias("_target"),
-            F.regexp_extract_all(F.regexp_extract("header", _HEADER, 2), F.lit(r"\w+"), 0).alias("_columns"),
-            F.regexp_extract_all(line, F.lit(f"(?s){_VALUE}"), 0).alias("_tokens"),
-        )
-        .where(F.col("_target").isin("", name))
-    )
-
-    values, bad_values = [], []
-    for field in table.fields:
-        listed = F.array_contains(columns, field.name)
-        token = F.get(tokens, (F.array_position(columns, field.name) - 1).cast("int"))
-        values.append(F.when(listed, _value(token, field)).otherwise(field.default_value(now)).alias(field.name))
+    statement = F.col("statement")
+    tokens, values, bad_values = {}, {}, []
+    for index, field in enumerate(table.fields):
+        place, token = statement["places"][index], F.col(f"_{field.name}")
+        tokens[f"_{field.name}"] = F.get("_tokens", place - 1)
+        values[field.name] = F.when(place > 0, _value(token, field)).otherwise(field.default_value(now))
         bad_values.append(F.when(F.isnull(field.name) & ~token.isin("NULL", "null"), f"bad_value:{field.name}"))
-    known_columns = F.array_intersect(columns, F.array(*map(F.lit, table.columns)))
-    reason = (
-        F.when(~line.rlike(_ROW), "not_a_row")
-        .when(F.col("_target") == "", "outside_statement")
-        .when(F.size(known_columns) != F.size(columns), "bad_column_list")
-        .when(F.size(tokens) != F.size(columns), "wrong_value_count")
-        .otherwise(F.coalesce(*bad_values))
+    reason = F.coalesce(
+        F.when(~F.col("line").rlike(_ROW), "not_a_row").when(statement.isNull(), "outside_statement"),
+        statement["problem"],
+        F.when(F.size("_tokens") != statement["width"], "wrong_value_count"),
+        *bad_values,
+    )
+    parsed = materialize(
+        _lines_in_statements(spark, path, table)
+        .where(~is_true(statement["is_foreign"]))
+        .withColumn("_tokens", F.regexp_extract_all("line", F.lit(f"(?s){_VALUE}"), 0))
+        .withColumns(tokens)
+        .withColumns(values)
+        .withColumn("reason", reason)
+        .select(*table.columns, F.when(F.isnotnull("reason"), F.struct("file", "line", "reason")).alias("_problem"))
     )
-    parsed = tokenized.select("*", *values).withColumn("reason", reason)
-    problem = F.when(F.col("reason").isNotNull(), F.struct("file", "line", "reason"))
-    parsed = materialize(parsed.select(*table.columns, problem.alias("_problem")))
     return Dump(
-        rows=parsed.where(F.col("_problem").isNull()).drop("_problem"),
-        unreadable=parsed.where(F.col("_problem").isNotNull()).select("_problem.*"),
+        rows=parsed.where(F.isnull("_problem")).drop("_problem"),
+        unreadable=parsed.where(F.isnotnull("_problem")).select("_problem.*"),
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tallylight.sources import files
 
 _application_folders: dict[str, str] = {}
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,11 +40,15 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return a scan of the result."""
+    """Compute `rows` now, once, and return a scan of the result. Such a scan is returned as it is."""
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    scan = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(scan)
+    return scan
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tallylight.functions.frames import lookup, union_all
 from tallylight.functions.parallel import concurrently
-from tallylight.schema import SITE_TABLES
+from tallylight.schema import SITE_TABLES, SchemaMismatch
 from tallylight.snapshot import Snapshot
 from tallylight.sources import files
 from tallylight.sources.scratch import scratch_path
@@ -72,6 +72,10 @@ def replacing(tables: Mapping[str, DataFrame]) -> dict[str, Write]:
     return {name: Replace(rows) for name, rows in tables.items()}
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
 
@@ -171,6 +175,8 @@ class TableStore:
         stored = self._manifest["tables"].get(name)
         if stored is None or isinstance(write, Replace):
             rows, entry = write.rows, {"schema": write.rows.schema.jsonValue(), "parts": [part]}
+        elif (held := _column_types(StructType.fromJson(stored["schema"]))) != _column_types(write.rows.schema):
+            raise SchemaMismatch(f"table {name} holds {held}, not {_column_types(write.rows.schema)}")
         elif isinstance(write, Append):
             rows, entry = write.rows, {**stored, "parts": [*stored["parts"], part]}
         elif len(stored["parts"]) < MAX_UPSERT_PARTS:

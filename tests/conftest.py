@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallylight import build_session
-from tallylight.session import HOT_KEY_ROWS, HUB_MEMBERS
-from tests.support.compare import settings
+from tests.support.compare import EVERYTHING_IS_HOT, settings
 from tests.support.messy import messy_site
 from tests.support.rows import write_exports
 
@@ -21,9 +20,12 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        # Many small plans: compile quickly, and keep what was compiled.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # The rest only makes thousands of tiny queries quicker.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
@@ -32,8 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def everything_is_hot(spark):
-    """Lower the thresholds until a small table takes the paths made for hot keys."""
-    with settings(spark, {HOT_KEY_ROWS.key: 12, HUB_MEMBERS.key: 5}):
+    with settings(spark, EVERYTHING_IS_HOT):
         yield
 
 

@@ -11,6 +11,10 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylight.schema import CALL_LOG, EXPORTS
+from tallylight.session import HOT_KEY_ROWS, HUB_MEMBERS
+
+# Thresholds so low that a small table takes the paths made for hot keys.
+EVERYTHING_IS_HOT = {HOT_KEY_ROWS.key: 12, HUB_MEMBERS.key: 5}
 
 
 def _comparable(value):

@@ -8,27 +8,34 @@ import pytest
 
 from tallylight.plans import equivalent_sql
 from tallylight.plans.catalog import JOBS
-from tests.support.compare import assert_matches_sql
+from tests.support.ahead import run_ahead
+from tests.support.compare import EVERYTHING_IS_HOT, assert_matches_sql, settings
 
 WITH_SQL = sorted(path.name.removesuffix(".sql") for path in (resources.files("tallylight.plans") / "sql").iterdir())
+WITHOUT_SQL = sorted(set(JOBS) - {*WITH_SQL, "import_insert_dump"})
 
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_sample_exports(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), sample_dir, equivalent_sql(job))
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])
+def comparisons(request, spark):
+    folder = request.getfixturevalue(request.param)
 
+    def compare(job: str) -> None:
+        assert_matches_sql(JOBS[job](spark, folder), folder, equivalent_sql(job))
 
-@pytest.mark.usefixtures("everything_is_hot")
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_messy_rows_with_hot_keys(spark, messy_dir, job):
-    assert_matches_sql(JOBS[job](spark, messy_dir), messy_dir, equivalent_sql(job))
+    with settings(spark, EVERYTHING_IS_HOT if request.param == "messy_dir" else {}):
+        return run_ahead(request, compare)
 
 
 @pytest.mark.parametrize("job", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(JOBS[job](spark, empty_dir), empty_dir, equivalent_sql(job))
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
+
+
+@pytest.fixture(scope="module")
+def results_of_nothing(request, spark, empty_dir):
+    return run_ahead(request, lambda job: JOBS[job](spark, empty_dir).collect())
 
 
-@pytest.mark.parametrize("job", sorted(set(JOBS) - {*WITH_SQL, "import_insert_dump"}))
-def test_other_jobs_return_nothing_for_empty_tables(spark, empty_dir, job):
-    assert JOBS[job](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("job", WITHOUT_SQL)
+def test_other_jobs_return_nothing_for_empty_tables(results_of_nothing, job):
+    assert results_of_nothing[job].result() == []

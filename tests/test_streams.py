@@ -13,6 +13,7 @@ from tallylight.plans import equivalent_sql, streams
 from tallylight.plans.catalog import JOBS
 from tallylight.sources.exports import stream_table
 from tallylight.streaming import counters, runner, windows, writes
+from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_sql, assert_rows, bag
 from tests.support.rows import (
     account,
@@ -30,17 +31,26 @@ from tests.support.rows import (
 )
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
-def test_shuffled_and_repeated_deliveries_with_restarts(spark, messy, messy_dir, tmp_path, job):
-    source = "messages" if job == "stream_chat_sessions" else "call_log"
-    rows = random.Random(job).sample(messy[source], len(messy[source]))
-    data_dir = write_exports(tmp_path / "data", {**messy, source: []})
+@pytest.fixture(scope="module")
+def piecemeal_results(request, spark, messy, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
+
+    def deliver_in_pieces(job: str):
+        source = "messages" if job == "stream_chat_sessions" else "call_log"
+        rows = random.Random(job).sample(messy[source], len(messy[source]))
+        data_dir = write_exports(root / job / "data", {**messy, source: []})
+        for delivery in (rows[0::3], rows[1::3] + rows[0::6], rows[2::3] + rows[0::5]):
+            deliver(data_dir, source, delivery)
+            result = JOBS[job](spark, data_dir, root / job / "out")
+        return result
 
-    for delivery in (rows[0::3], rows[1::3] + rows[0::6], rows[2::3] + rows[0::5]):
-        deliver(data_dir, source, delivery)
-        result = JOBS[job](spark, data_dir, tmp_path / "out")
+    return run_ahead(request, deliver_in_pieces)
 
-    assert_matches_sql(result, messy_dir, equivalent_sql("post_messages" if job == "stream_chat_gate" else job))
+
+@pytest.mark.parametrize("job", [name for name in JOBS if name.startswith("stream_")])
+def test_shuffled_and_repeated_deliveries_with_restarts(piecemeal_results, messy_dir, job):
+    sql = equivalent_sql("post_messages" if job == "stream_chat_gate" else job)
+    assert_matches_sql(piecemeal_results[job].result(), messy_dir, sql)
 
 
 def test_a_batch_that_fails_after_its_commit_is_not_applied_twice(spark, tmp_path):
