@@ -41,12 +41,22 @@ def regroup(rows: DataFrame, *keys: str) -> GroupedData:
     return unpartitioned(rows, keys).groupBy(*keys)
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match `keys`, a table of some of their columns.
+
+    Use it to cut a stored table down to what a batch asks about before deduplicating or joining it.
+    When `keys` comes from a small materialized table, the stored one is then not shuffled at all.
+    """
+    found = lookup(rows, keys.distinct(), keys.columns, "left_semi")
+    return unpartitioned(found, keys.columns).select(*rows.columns)
+
+
 def restrict(rows: DataFrame, column: str, wanted: Ids) -> DataFrame:
     """The rows whose `column` is among the wanted ids."""
     if wanted is None:
         return rows
     if isinstance(wanted, DataFrame):
-        return lookup(rows, wanted.toDF(column).distinct(), column, "left_semi")
+        return matching(rows, wanted.toDF(column))
     return rows.where(F.col(column) == F.lit(wanted))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,11 @@ MAX_CONCURRENT_ACTIONS = 8
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run the actions at once, so that the cluster does not idle between them; results by name.
 
-    The threads inherit the caller's job group and scheduler pool, so cancelling works as usual.
+    The threads inherit the caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(run)) for name, run in actions.items()}
+        futures = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in futures.items()}

@@ -6,7 +6,7 @@ character, and a backslash makes the next character literal, even the closing `%
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A pattern is indexed under the widest of these that its literal text can fill.
@@ -45,13 +45,27 @@ def fits_pattern(text: Column, word: Column, regex: Column) -> Column:
     return F.when(regex.isNull(), F.contains(text, word)).otherwise(F.rlike(text, regex))
 
 
-def text_grams(text: Column) -> Column:
-    """The distinct n-grams of a text in every indexed width, and the empty string."""
-    return F.array_distinct(F.concat(*[_grams(text, width) for width in GRAM_WIDTHS], F.array(F.lit(""))))
+def join_on_grams(rows: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """Each row beside each row of `wanted` whose `gram` its `text` may hold, once.
+
+    A gram is empty or has one of the indexed widths.
+    """
+    widest = max(GRAM_WIDTHS)
+    # Padding gives every position a full window, whose prefixes are the narrower grams.
+    padded = rows.withColumn("_padded", F.concat(text, F.lit(" " * widest)))
+    return (
+        padded.select("*", F.posexplode(_grams(F.col("_padded"), widest)).alias("_offset", "_window"))
+        .withColumn("_width", F.explode(F.lit([*GRAM_WIDTHS, 0])))
+        .where("_width > 0 OR _offset = 0")
+        .withColumn("gram", F.left("_window", "_width"))
+        .join(wanted, "gram")
+        .where("instr(_padded, gram) = _offset + 1")
+        .select(*rows.columns, *wanted.columns)
+    )
 
 
 def pattern_grams(word: Column) -> Column:
-    """N-grams that are all among the `text_grams` of any text that fits the word."""
+    """N-grams that any text must hold to fit the word: the empty one, if it has no literal text."""
     escaped = _extract_all(F.concat(word, F.lit("%")), r"(?:\\.|[^%_\\])+")
     literals = F.transform(escaped, lambda literal: F.regexp_replace(literal, r"(?s)\\(.)", "$1"))
 

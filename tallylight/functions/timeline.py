@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tallylight.functions.columns import floor_div
 from tallylight.functions.frames import regroup, union_all
 from tallylight.session import HOT_KEY_ROWS
-from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
+from tallylight.sources.scratch import materialize, materialize_counted
 
 # Slices are far smaller than a task can hold, which leaves room for bursts within a hot key.
-SLICES_PER_HOT_KEY_ROWS = 50
+SLICES_PER_HOT_KEY_ROWS = 200
 # Bounds the summary rows of one key, which do meet in one task.
 MAX_SLICES = 1_000_000
 
@@ -142,10 +142,13 @@ class Timeline:
 
 
 def number_rows(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
-    """The rows numbered from 1 by the integer column `order`, and their count. No task sees them all."""
+    """The rows numbered from 1 by the integer column `order`, and their count. No task sees them all.
+
+    `rows` is read three times, so it should come from a stored table.
+    """
     width = _slice_width(order, HOT_KEY_ROWS.of(rows.sparkSession))
-    stored, measured = materialize_measured(rows, width=width, count=F.count("*"), ordered=F.count(order))
-    if measured["ordered"] < measured["count"]:
+    width, count, ordered = rows.agg(width, F.count("*"), F.count(order)).first()
+    if ordered < count:
         raise ValueError(f"rows cannot be numbered by {order}, which holds nulls")
-    ones = stored.withColumns({name: F.lit(1), "_width": F.lit(measured["width"] or 1)})
-    return _scan_in_slices(ones, [], order, {name: _TOTAL}), measured["count"]
+    ones = rows.withColumns({name: F.lit(1), "_width": F.lit(width or 1)})
+    return _scan_in_slices(ones, [], order, {name: _TOTAL}), count

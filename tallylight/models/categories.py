@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import folded_tags, is_true, time_literal
-from tallylight.functions.frames import lookup, top_k
+from tallylight.functions.frames import top_k
 from tallylight.operators.common import broadcasts, existing
 from tallylight.snapshot import Snapshot
+from tallylight.sources.scratch import small_side
 
 VOTES_PER_WORD = 3
 # Votes are integers, so that their sum does not depend on the order in which Spark adds them.
@@ -46,9 +47,9 @@ def suggest_media_category(site: Snapshot, held_out_from: datetime) -> DataFrame
     commonest = media.where(trains).groupBy("category_id").count().orderBy(F.desc("count"), "category_id").first()
     fallback = F.lit(commonest and commonest["category_id"]).cast("long")
 
-    words = media.withColumn("word", F.explode("words"))
+    words = media.withColumn("word", F.explode("words")).withColumn("word", F.xxhash64("word"))
     elected = (
-        lookup(words.select("media_id", "word"), _votes(words.where(trains)), "word", "inner")
+        words.join(small_side(_votes(words.where(trains))), "word")
         .groupBy("media_id", "suggested_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("media_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import floor_div, is_true, or_zero, time_literal
-from tallylight.functions.frames import lookup, spread, top_k, union_all
+from tallylight.functions.frames import both_ways, lookup, spread, top_k, union_all
 from tallylight.functions.timeline import number_rows
 from tallylight.snapshot import Snapshot
 from tallylight.sources.scratch import materialize, materialize_counted
@@ -21,7 +21,7 @@ from tallylight.sources.scratch import materialize, materialize_counted
 # A user's follows are dealt into baskets of about this size, so that training is linear in follows.
 BASKET_FOLLOWS = 32
 # The size of the model: affinities kept per streamer.
-AFFINITIES = 20
+AFFINITIES = 10
 # Pseudo-counts that temper the evidence of little-followed streamers and of users with few follows.
 PRIOR_PAIRS = 30
 PRIOR_FOLLOWS = 2
@@ -40,14 +40,15 @@ def _affinities(follows: DataFrame, streamers: DataFrame) -> DataFrame:
     together = (
         spread(baskets.withColumnRenamed("streamer_id", "source_id"), "user_id", "basket")
         .join(baskets, ["user_id", "basket"])
-        .where(F.col("source_id") != F.col("streamer_id"))
+        .where(F.col("source_id") < F.col("streamer_id"))
         .groupBy("source_id", "streamer_id")
         .agg(F.count("*").alias("together"))
         .where(F.col("together") > 1)
     )
     excess = F.col("together") - 1 - F.col("company") * F.col("popularity")
     scored = (
-        together.join(streamers.select("streamer_id", "popularity"), "streamer_id")
+        both_ways(together, "source_id", "streamer_id")
+        .join(streamers.select("streamer_id", "popularity"), "streamer_id")
         .join(streamers.select(F.col("streamer_id").alias("source_id"), "company"), "source_id")
         .select("source_id", "streamer_id", "popularity", (excess / (F.col("company") + PRIOR_PAIRS)).alias("affinity"))
         .where(F.col("affinity") > 0)
@@ -89,12 +90,13 @@ def recommend_streamers(site: Snapshot, held_out_from: datetime = datetime.max,
         "inner",
     ).select(*_PAIR, "popularity", (F.col("affinity") / (F.col("following") + PRIOR_FOLLOWS)).alias("taste"))
     by_popularity = _popular(follows.select("user_id", "following").distinct(), streamers, k)
+    score = F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("taste"))
     scored = (
-        union_all([by_taste, by_popularity])
+        union_all([by_taste, by_popularity, follows])
         .where(F.col("user_id") != F.col("streamer_id"))
         .groupBy(*_PAIR)
-        .agg((F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("taste"))).alias("score"))
-        .join(follows, _PAIR, "left_anti")
+        .agg(score.alias("score"), F.count("following").alias("followed"))
+        .where(F.col("followed") == 0)
     )
     return top_k(scored, ["user_id"], [F.desc("score"), "streamer_id"], k).select(
         "user_id", "place", "streamer_id", "score"

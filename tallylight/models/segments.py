@@ -51,7 +51,7 @@ def segment_viewers(site: Snapshot, segments: int = 6, seed: int = 0) -> DataFra
     if count <= segments:
         centres = [list(point) for point in points.select(*ACTIVITY).collect()] or [[0.0] * len(ACTIVITY)]
     else:
-        estimator = KMeans(k=segments, weightCol="accounts", seed=seed, maxIter=40, tol=1e-2)
+        estimator = KMeans(k=segments, weightCol="accounts", seed=seed, maxIter=20, tol=2e-2)
         model = estimator.fit(as_vectors(points, list(ACTIVITY), "accounts"))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return accounts.withColumn("segment", _nearest(sorted(centres, key=sum)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import floor_div, seconds_between, to_seconds
-from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.frames import matching, union_all
 from tallylight.functions.timeline import Timeline
 from tallylight.operators.calls import calls_of
 from tallylight.operators.common import broadcasts
@@ -82,7 +82,7 @@ def credit_follows(calls: DataFrame) -> DataFrame:
 
     still_open = credits.where(~in_time).withColumnRenamed("follow_seq", "seq")
     follows = calls.join(still_open, "seq", "left_semi")
-    watches = lookup(calls.where(F.col("op") == "watch"), still_open.select(*_PAIR).distinct(), _PAIR, "left_semi")
+    watches = matching(calls.where(F.col("op") == "watch"), still_open.select(*_PAIR))
     filed = _per_cell_size(watches).withColumn("cell", floor_div("second", F.col("size")))
     found = (
         _previous_watches(filed.unionByName(_tile_the_hour(follows)), pairs.per("size", "cell"))

@@ -11,25 +11,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, seconds_between
-from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.frames import lookup, matching, union_all
 from tallylight.functions.timeline import Timeline
-from tallylight.operators.calls import ARGUMENT_CHARS, OK, Lifetimes, accepted, calls_of, rejections
+from tallylight.operators.calls import ARGUMENT_CHARS, OK, Lifetimes, accepted, calls_of, rejections, with_op
+from tallylight.operators.common import lives
 from tallylight.operators.inserts import assign_ids
 from tallylight.schema import TABLES, TEXT_BYTES
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
 _VIEWER = ["user_id", "streamer_id"]
+_TIE_TABLES = {"followed_at": "user_follows", "subscribed_at": "subscriptions"}
 
 
-def _with_room(lines: DataFrame, lifetimes: Lifetimes, *more_settings: str) -> DataFrame:
-    """Add the chat's settings, and since when the user follows and subscribes to its streamer."""
-    site = lifetimes.site
+def _ties(site: Snapshot, lines: DataFrame) -> DataFrame:
+    """Since when each sender to a restricted chat follows its streamer, and since when they subscribe."""
+    restricted = site["media"].where(F.isnotnull("chat_mode")).select(F.col("id").alias("media_id"), "streamer_id")
     ties = union_all(
         site[table].select(F.col("follower_id").alias("user_id"), "streamer_id", F.col("begin_at").alias(since))
-        for table, since in (("user_follows", "followed_at"), ("subscriptions", "subscribed_at"))
+        for since, table in _TIE_TABLES.items()
     )
-    ties = ties.groupBy(*_VIEWER).agg(*[F.max(since).alias(since) for since in ("followed_at", "subscribed_at")])
+    senders = materialize(lines.join(restricted, "media_id").select(*_VIEWER).distinct())
+    return matching(ties, senders).groupBy(*_VIEWER).agg(*[F.max(since).alias(since) for since in _TIE_TABLES])
+
+
+def _with_room(lines: DataFrame, lifetimes: Lifetimes, ties: DataFrame, *more_settings: str) -> DataFrame:
+    """Add the chat's settings, and the sender's ties to its streamer."""
     settings = ("streamer_id", "end_at", "chat_mode", "chat_mode_age", *more_settings)
     return lookup(lifetimes.resolve(lines, "media_id", "media", "media", *settings), ties, _VIEWER)
 
@@ -48,13 +55,19 @@ def _room_refusal(ended: Column, sent_at: str) -> Column:
     )
 
 
-def _attempts(log: DataFrame, lifetimes: Lifetimes, *more_settings: str) -> DataFrame:
+def _attempts(log: DataFrame, lifetimes: Lifetimes, endings: DataFrame | None = None) -> DataFrame:
     """Each post_message call once, with all that the gate needs to know."""
     too_long = is_true(F.length("text") > ARGUMENT_CHARS)
     # An overlong text is refused whatever it says, so it need not travel through the joins.
     measured = log.withColumns({"too_long": too_long, "text": F.when(~too_long, F.col("text"))})
     calls = calls_of(measured, "post_message", "ts", "op", "user_id", "media_id", "text", "too_long")
-    return _with_room(lifetimes.resolve(calls, "user_id", "accounts", "user"), lifetimes, *more_settings)
+    calls = lifetimes.resolve(calls, "user_id", "accounts", "user")
+    site = lifetimes.site
+    ties = _ties(site, with_op(log, "post_message"))
+    if endings is None:
+        return _with_room(calls, lifetimes, ties)
+    closing = site["media"].join(endings.select(F.col("media_id").alias("id"), "first_end_seq"), "id", "left")
+    return _with_room(calls, Lifetimes(site.replace(media=closing), lifetimes.deletions), ties, "first_end_seq")
 
 
 def _verdicts(attempts: DataFrame, ended: Column) -> DataFrame:
@@ -80,9 +93,7 @@ def judge_posts_in_order(
     Attempts and follow changes are merged into one sequence per user and streamer, which finds each
     attempt's latest change without pairing the two.
     """
-    site = lifetimes.site
-    closing = site["media"].join(endings.select(F.col("media_id").alias("id"), "first_end_seq"), "id", "left")
-    attempts = _attempts(log, Lifetimes(site.replace(media=closing), lifetimes.deletions), "first_end_seq")
+    attempts = _attempts(log, lifetimes, endings)
     changes = follow_steps.select(
         "seq",
         F.col("follower_id").alias("user_id"),
@@ -102,6 +113,25 @@ def gate_report(verdicts: DataFrame) -> DataFrame:
     return verdicts.select("seq", (F.col("reason") == OK).alias("allowed"), "reason")
 
 
+def chat_refusals(site: Snapshot, log: DataFrame) -> DataFrame:
+    """For each restricted live with attempts, how many lines and people its chat rules turned away."""
+    reason = F.col("reason")
+    lacks_tie, too_recent = reason.isin("not_follower", "not_subscriber"), reason == "too_recent"
+    outcomes = (
+        judge_posts(site, log)
+        .groupBy("media_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(reason == OK).alias("allowed"),
+            F.count_if(lacks_tie).alias("not_admitted"),
+            F.count_if(too_recent).alias("too_recent"),
+            F.count_distinct(F.when(lacks_tie | too_recent, F.col("user_id"))).alias("users_turned_away"),
+        )
+    )
+    rooms = lives(site).where(F.isnotnull("chat_mode")).select("media_id", "streamer_id", "chat_mode", "chat_mode_age")
+    return rooms.join(outcomes, "media_id")
+
+
 def append_messages(site: Snapshot, verdicts: DataFrame) -> Change:
     """Store the allowed lines, numbered in call order. The report has them with their `seq`."""
     lines = accepted(verdicts).select(
@@ -120,7 +150,7 @@ def append_messages(site: Snapshot, verdicts: DataFrame) -> Change:
 
 def append_posted_messages(site: Snapshot, log: DataFrame) -> Change:
     """Judge the log's chat attempts and store the allowed ones, which the report lists."""
-    return append_messages(site, judge_posts(site, log))
+    return append_messages(site, materialize(accepted(judge_posts(site, log))))
 
 
 def post_messages(site: Snapshot, log: DataFrame) -> Change:
@@ -133,9 +163,9 @@ def audit_stored_messages(site: Snapshot) -> DataFrame:
     """The stored lines that the gate would have refused when sent: (id, media_id, sender_id, reason)."""
     sent_at = F.col("sent_at")
     lines = site["messages"].where(sent_at.isNotNull()).withColumnRenamed("sender_id", "user_id")
-    begun = {since: F.when(F.col(since) <= sent_at, F.col(since)) for since in ("followed_at", "subscribed_at")}
+    begun = {since: F.when(F.col(since) <= sent_at, F.col(since)) for since in _TIE_TABLES}
     return (
-        _with_room(lines, Lifetimes(site))
+        _with_room(lines, Lifetimes(site), _ties(site, lines))
         .withColumns(begun)
         .withColumn("reason", _room_refusal(F.col("end_at") <= sent_at, "sent_at"))
         .where(F.col("reason").isNotNull())

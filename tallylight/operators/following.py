@@ -1,6 +1,7 @@
 """Follows and unfollows, and the follower counters that move with them.
 
-A counter changes by one for each pair that is really added or removed. It is never recounted.
+A counter changes by one for each pair that is really added or removed. It is never recounted. Follow
+rows that no call changes are passed on as they are, copies included, which spares them a shuffle.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, or_zero
-from tallylight.functions.frames import lookup
+from tallylight.functions.frames import lookup, matching
 from tallylight.functions.timeline import Timeline
 from tallylight.operators.calls import (
     NO_EFFECT,
@@ -21,7 +22,6 @@ from tallylight.operators.calls import (
     user_timeline,
     with_op,
 )
-from tallylight.operators.common import follow_pairs
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
@@ -46,8 +46,10 @@ def with_intent(calls: DataFrame, lifetimes: Lifetimes) -> DataFrame:
     return resolved.select(*calls.columns, follows.alias("follows"))
 
 
-def _stored(site: Snapshot) -> DataFrame:
-    return follow_pairs(site).toDF(*_CALL_PAIR).withColumn("stored", F.lit(True))
+def stored_pairs(site: Snapshot, calls: DataFrame) -> DataFrame:
+    """(user_id, peer_id, stored) for those pairs of the calls that the follow table has."""
+    follows = site["user_follows"].select(*PAIR).toDF(*_CALL_PAIR)
+    return matching(follows, calls.select(*_CALL_PAIR)).distinct().withColumn("stored", F.lit(True))
 
 
 def judge_follow_calls(log: DataFrame, lifetimes: Lifetimes, users: Timeline) -> DataFrame:
@@ -56,8 +58,8 @@ def judge_follow_calls(log: DataFrame, lifetimes: Lifetimes, users: Timeline) ->
     A valid call leaves its pair in the state it asks for, whether or not that is a change. So the
     state that a call meets is what the pair's previous valid call asked for, or else the stored one.
     """
-    calls = calls_of(log, FOLLOW_OPS, "ts", "op", *_CALL_PAIR)
-    intents = lookup(with_intent(calls, lifetimes), _stored(lifetimes.site), _CALL_PAIR)
+    calls = materialize(calls_of(log, FOLLOW_OPS, "ts", "op", *_CALL_PAIR))
+    intents = lookup(with_intent(calls, lifetimes), stored_pairs(lifetimes.site, calls), _CALL_PAIR)
     walked = users.per("peer_id").annotate(intents, before={"followed": F.col("follows")})
     follows = F.col("follows")
     reason = (
@@ -104,16 +106,15 @@ def _change(site: Snapshot, follows: DataFrame, steps: DataFrame, **details) ->
 
 def insert_follows(site: Snapshot, rows: DataFrame, rejected: DataFrame | None = None) -> Change:
     """Add follow rows that are known to be new, and raise their streamers' counters."""
-    follows = site.once("user_follows").unionByName(rows)
+    follows = site["user_follows"].unionByName(rows)
     steps = rows.withColumn("step", F.lit(1))
     return _change(site, follows, steps, inserted={"user_follows": rows}, rejected=rejected)
 
 
 def remove_follows(site: Snapshot, pairs: DataFrame) -> Change:
     """Delete the (follower_id, streamer_id) pairs that are present, and lower their counters."""
-    named = pairs.select(*PAIR).dropna().distinct()
-    removed = materialize(lookup(site["user_follows"].select(*PAIR), named, PAIR, "left_semi").distinct())
-    follows = site.once("user_follows").join(removed, PAIR, "left_anti")
+    removed = materialize(matching(site["user_follows"].select(*PAIR), pairs.select(*PAIR)).distinct())
+    follows = site["user_follows"].join(removed, PAIR, "left_anti")
     return _change(site, follows, removed.withColumn("step", F.lit(-1)))
 
 
@@ -121,7 +122,7 @@ def merge_follow_verdicts(site: Snapshot, verdicts: DataFrame) -> Change:
     """Carry out judged follow and unfollow calls. A pair's last change decides its row."""
     steps = follow_steps(verdicts)
     last = steps.groupBy(*PAIR).agg(F.max_by("step", "seq").alias("step"), F.max_by("ts", "seq").alias("begin_at"))
-    untouched = lookup(site.once("user_follows"), last, PAIR, "left_anti")
+    untouched = lookup(site["user_follows"], last, PAIR, "left_anti")
     follows = untouched.unionByName(last.where(F.col("step") > 0).drop("step"))
     return _change(site, follows, steps, rejected=rejections(verdicts))
 
@@ -131,9 +132,9 @@ def apply_follows(site: Snapshot, log: DataFrame) -> Change:
 
     With no unfollows in between, a pair's first call is the only one that can succeed.
     """
-    calls = calls_of(log, "follow", "ts", "op", *_CALL_PAIR)
-    first = with_op(log, "follow").groupBy(*_CALL_PAIR).agg(F.min("seq").alias("seq"))
-    new = first.join(_stored(site), _CALL_PAIR, "left_anti").select("seq", F.lit(True).alias("is_new"))
+    calls = materialize(calls_of(log, "follow", "ts", "op", *_CALL_PAIR))
+    first = calls.groupBy(*_CALL_PAIR).agg(F.min("seq").alias("seq"))
+    new = first.join(stored_pairs(site, calls), _CALL_PAIR, "left_anti").select("seq", F.lit(True).alias("is_new"))
     reason = F.when(F.col("follows").isNull(), "invalid_row").when(F.col("is_new"), OK).otherwise("exists")
     verdicts = materialize(with_intent(calls.join(new, "seq", "left"), Lifetimes(site)).withColumn("reason", reason))
     added = follow_steps(verdicts).select(*PAIR, F.col("ts").alias("begin_at"))
@@ -156,4 +157,5 @@ def follows_with_counters(site: Snapshot) -> DataFrame:
     counters = site["accounts"].select(
         F.col("id").alias("streamer_id"), F.col("followers").alias("streamer_followers")
     )
-    return site["user_follows"].join(counters, "streamer_id", "left").select(*PAIR, "begin_at", "streamer_followers")
+    follows = site.once("user_follows")
+    return follows.join(counters, "streamer_id", "left").select(*follows.columns, "streamer_followers")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.operators.calls import OK, Lifetimes, accepted, rejections, with_op
+from tallylight.functions.frames import matching
+from tallylight.operators.calls import OK, Lifetimes, accepted, calls_of, rejections
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
@@ -23,11 +24,15 @@ def linked_pairs(site: Snapshot) -> DataFrame:
     return with_unordered_pair(site["friendships"]).select(*UNORDERED_PAIR).distinct()
 
 
+def unlinked(pairs: DataFrame, site: Snapshot) -> DataFrame:
+    """The rows, one per unordered pair, whose pair has no friendship row."""
+    stored = with_unordered_pair(site["friendships"]).select(*UNORDERED_PAIR)
+    return pairs.join(matching(stored, pairs.select(*UNORDERED_PAIR)).distinct(), UNORDERED_PAIR, "left_anti")
+
+
 def requests(log: DataFrame) -> DataFrame:
-    """The log's friend_request rows, repeats included, as (seq, op, sender_id, receiver_id)."""
-    return with_op(log, "friend_request").select(
-        "seq", "op", F.col("user_id").alias("sender_id"), F.col("peer_id").alias("receiver_id")
-    )
+    """Each friend_request call once."""
+    return calls_of(log, "friend_request", "op", "user_id", "peer_id").toDF("seq", "op", "sender_id", "receiver_id")
 
 
 def with_validity(calls: DataFrame, lifetimes: Lifetimes) -> DataFrame:
@@ -43,12 +48,12 @@ def send_friend_requests(site: Snapshot, log: DataFrame, lifetimes: Lifetimes |
     A request to oneself is valid, and a reverse request accepts nothing. The report has
     (seq, sender_id, receiver_id, created, reason) for every call.
     """
-    calls = requests(log)
+    calls = materialize(requests(log))
     # Accounts only ever disappear, so if a pair's first request is invalid, all of its requests are.
     first = with_unordered_pair(calls.dropna()).groupBy(*UNORDERED_PAIR).agg(F.min("seq").alias("seq"))
-    new = first.join(linked_pairs(site), UNORDERED_PAIR, "left_anti").select("seq", F.lit(True).alias("is_new"))
+    new = unlinked(first, site).select("seq", F.lit(True).alias("is_new"))
     reason = F.when(~F.col("is_valid"), "invalid_row").when(F.col("is_new"), OK).otherwise("exists")
-    judged = with_validity(calls.distinct().join(new, "seq", "left"), lifetimes or Lifetimes(site))
+    judged = with_validity(calls.join(new, "seq", "left"), lifetimes or Lifetimes(site))
     verdicts = materialize(judged.select(*calls.columns, reason.alias("reason")))
 
     pending = accepted(verdicts).select("sender_id", "receiver_id", F.lit(False).alias("accepted"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import folded_tags, is_true, or_zero
+from tallylight.functions.columns import folded_tags, is_true
 from tallylight.functions.frames import lookup, spread
-from tallylight.functions.patterns import fits_pattern, pattern_grams, pattern_regex, text_grams
+from tallylight.functions.patterns import fits_pattern, join_on_grams, pattern_grams, pattern_regex
 from tallylight.operators.calls import ARGUMENT_CHARS
 from tallylight.operators.common import is_visible
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize
+from tallylight.sources.scratch import materialize, small_side
 
 
 def search_media(site: Snapshot, words: str | DataFrame | None) -> DataFrame:
@@ -46,31 +46,20 @@ def _search_many(media: DataFrame, words: DataFrame) -> DataFrame:
     """Match many words without trying each on every title.
 
     A title can only fit a word if it holds all of the word's n-grams. So each word is joined to the
-    titles that hold its rarest n-gram, and only those pairs are tested.
+    titles on one of them, and only those pairs are tested.
     """
-    words = _searchable(words.toDF("word").distinct())
-    words = materialize(words.withColumn("grams", pattern_grams(F.col("term"))))
-    title_grams = (
-        spread(media.select("id", "title"), "id")
-        .withColumn("folded_title", F.lower("title"))
-        .withColumn("gram", F.explode(text_grams(F.col("folded_title"))))
-    )
-    by_title = title_grams.join(_rarest_grams(words, title_grams), "gram").where(_title_fits(F.col("folded_title")))
+    words = small_side(_searchable(_with_rarest_gram(words)))
+    titles = spread(media.select("id", "title"), "id").withColumn("folded_title", F.lower("title"))
+    by_title = join_on_grams(titles, "folded_title", words).where(_title_fits(F.col("folded_title")))
     # Leaving out what the title already found keeps the two parts disjoint, with no shuffle of the result.
     tagged = media.select("id", "title", F.explode(folded_tags()).alias("term"))
     by_tag = tagged.join(words, "term").where(~_title_fits(F.lower("title")))
     return by_title.select("word", "id", "title").unionByName(by_tag.select("word", "id", "title"))
 
 
-def _rarest_grams(words: DataFrame, title_grams: DataFrame) -> DataFrame:
-    """Each word with its n-gram that the fewest titles hold, unless no title holds it."""
-    word_grams = words.select("word", "term", "regex", F.explode("grams").alias("gram"))
-    titles_per_gram = title_grams.groupBy("gram").agg(F.count("*").alias("titles"))
-    return materialize(
-        lookup(word_grams, titles_per_gram, "gram")
-        .withColumn("titles", or_zero("titles"))
-        .groupBy("word", "term", "regex")
-        .agg(F.min_by("gram", "titles").alias("gram"), F.min("titles").alias("titles"))
-        .where(F.col("titles") > 0)
-        .drop("titles")
-    )
+def _with_rarest_gram(words: DataFrame) -> DataFrame:
+    """Each word once, with its `gram` that the fewest other words have, so that words do not pile up on one."""
+    grams = _searchable(words.toDF("word").distinct()).select("word", F.explode(pattern_grams(F.col("term"))))
+    grams = materialize(grams.toDF("word", "gram"))
+    popularity = grams.groupBy("gram").count()
+    return lookup(grams, popularity, "gram").groupBy("word").agg(F.min_by("gram", "count").alias("gram"))

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylight.operators import loading
 from tallylight.sources.exports import read_exports, verify_exports
 from tallylight.sources.insert_dump import read_insert_dump
-from tallylight.sources.store import Replace, TableStore, replacing
+from tallylight.sources.store import TableStore, overwrite_table, replacing
 
 REJECTED_ROWS = "rejected_rows"
-UNREADABLE_LINES = "unreadable_lines"
 
 
 def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +39,4 @@ def import_insert_dump(
 ) -> DataFrame:
     """Load one table from a folder of INSERT dumps, setting unreadable lines aside."""
     dump = read_insert_dump(spark, data_dir, table)
-    store = TableStore(spark, out_dir)
-    store.commit({table: Replace(dump.rows), UNREADABLE_LINES: Replace(dump.unreadable)})
-    return store.read(table)
+    return overwrite_table(TableStore(spark, out_dir), table, dump.rows, unreadable_lines=dump.unreadable)

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylight.operators import intervals, reports, viewing
+from tallylight.operators import chat, intervals, reports, viewing
 from tallylight.plans import EXPORTED_AT
 from tallylight.sources.exports import read_call_log, read_exports
 
@@ -51,6 +51,11 @@ def top_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_chatters(read_exports(spark, data_dir))
 
 
+def chat_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each restricted live's chat rules cost it in lines and people, to help its streamer tune them."""
+    return chat.chat_refusals(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+
+
 def chat_peak_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest minute of every broadcast's chat, and whether anyone clipped it."""
     return intervals.chat_peak_moments(read_exports(spark, data_dir))

@@ -39,18 +39,19 @@ def run_calls(
     ops: Sequence[str],
     operator: Callable[[Snapshot, DataFrame], Change],
     *,
-    exports: Sequence[str] | None = None,
+    log_dir: str | None = None,
     until_seq: int | None = None,
 ) -> Run:
     """Give `operator` the calls of `ops` that the store has not handled yet, and commit its change.
 
-    The operator sees the store's tables, and the `exports` for those that the store does not hold.
+    The operator sees the store's tables, and the exports for those that the store does not hold. The
+    log lies beside the exports, unless `log_dir` names another folder.
     """
     store = TableStore(spark, out_dir)
-    calls = with_op(read_call_log(spark, data_dir), *ops)
+    calls = with_op(read_call_log(spark, log_dir or data_dir), *ops)
     if until_seq is not None:
         calls = calls.where(F.col("seq") <= until_seq)
     calls = unseen(calls, store, HANDLED_CALLS)
-    change = operator(store.snapshot(read_exports(spark, data_dir, exports)), calls)
+    change = operator(store.snapshot(read_exports(spark, data_dir)), calls)
     commit_change(store, change, {HANDLED_CALLS: Append(calls.select("seq"))})
     return Run(store, change)

@@ -15,7 +15,7 @@ SELECT a.id AS streamer_id, username, broadcasts, lives, aired_seconds,
        (SELECT count(*) FROM tiers t WHERE t.streamer_id = a.id AND tier = '3') AS tier3,
        (SELECT count(DISTINCT chat.id) FROM chat WHERE chat.streamer_id = a.id) AS message_count,
        (SELECT count(DISTINCT sender_id) FROM chat WHERE chat.streamer_id = a.id) AS chatters,
-       (SELECT coalesce(sum(c.views), 0) FROM clips c JOIN media m ON m.id = c.media_id WHERE m.streamer_id = a.id)::BIGINT
-           AS clip_views
+       (SELECT coalesce(sum(c.views), 0)::BIGINT
+        FROM clips c JOIN media m ON m.id = c.media_id WHERE m.streamer_id = a.id) AS clip_views
 FROM accounts a
 JOIN aired ON aired.streamer_id = a.id

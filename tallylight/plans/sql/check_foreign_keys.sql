@@ -11,7 +11,8 @@ WITH holders (table_name, row_key, pointers) AS (
     UNION ALL
     SELECT 'messages', id::VARCHAR, MAP {'sender_id': sender_id, 'media_id': media_id} FROM messages
     UNION ALL
-    SELECT 'user_follows', follower_id || ':' || streamer_id, MAP {'follower_id': follower_id, 'streamer_id': streamer_id}
+    SELECT 'user_follows', follower_id || ':' || streamer_id,
+           MAP {'follower_id': follower_id, 'streamer_id': streamer_id}
     FROM user_follows
     UNION ALL
     SELECT 'subscriptions', follower_id || ':' || streamer_id,

@@ -3,7 +3,8 @@ WITH retired AS (
 ), taken_down AS (
     SELECT id FROM media WHERE category_id IN (FROM retired)
 ), counts (table_name, all_rows, deleted_rows, changed_rows) AS (
-    SELECT 'accounts', count(*), 0, count(*) FILTER (streaming_id IN (FROM taken_down) OR watching_id IN (FROM taken_down))
+    SELECT 'accounts', count(*), 0,
+           count(*) FILTER (streaming_id IN (FROM taken_down) OR watching_id IN (FROM taken_down))
     FROM accounts
     UNION ALL
     SELECT 'categories', count(*), count(*) FILTER (id IN (FROM retired)), 0 FROM categories

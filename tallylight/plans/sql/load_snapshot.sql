@@ -31,7 +31,8 @@ WITH sound_accounts AS (
                AND begin_at IS NOT NULL AND end_at IS NOT NULL)
     FROM planned_events
     UNION ALL
-    SELECT 'clips', count(*), count(views) FILTER (begin_at IS NOT NULL AND end_at IS NOT NULL AND create_at IS NOT NULL)
+    SELECT 'clips', count(*),
+           count(views) FILTER (begin_at IS NOT NULL AND end_at IS NOT NULL AND create_at IS NOT NULL)
     FROM clips
     UNION ALL SELECT 'user_follows', count(*), count(begin_at) FROM (SELECT DISTINCT * FROM user_follows)
     UNION ALL SELECT 'category_follows', count(*), count(*) FROM (SELECT DISTINCT * FROM category_follows)

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tallylight.operators import chat, following, friend_requests, replay, watching
 from tallylight.operators.calls import user_timeline, with_op
 from tallylight.plans.running import run_calls
+from tallylight.snapshot import Change
 from tallylight.sources.exports import read_call_log, read_exports
 from tallylight.sources.journal import commit_change
+from tallylight.sources.scratch import scratch_scope
 from tallylight.sources.store import Append, TableStore
 
 DAILY_FOLLOW_CHANGES = "daily_follow_changes"
@@ -70,18 +72,30 @@ def apply_follow_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def replay_call_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, until_seq: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    log_dir: str | None = None,
+    until_seq: int | None = None,
 ) -> DataFrame:
-    """Replay all write calls in order, each seeing the earlier ones, up to and including `until_seq`."""
-    return run_calls(spark, data_dir, out_dir, replay.WRITE_OPS, replay.replay, until_seq=until_seq).report
+    """Replay all write calls in order, each seeing the earlier ones.
+
+    The log may lie in a folder of its own, `log_dir`. The replay stops after `until_seq`, if given.
+    """
+    ops, operator = replay.WRITE_OPS, replay.replay
+    return run_calls(spark, data_dir, out_dir, ops, operator, log_dir=log_dir, until_seq=until_seq).report
 
 
 def replay_with_deletes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, until_seq: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    log_dir: str | None = None,
+    until_seq: int | None = None,
 ) -> DataFrame:
     """Replay the write calls with the deletes of users, media, categories, teams and tags among them."""
-    operator = partial(replay.replay, with_deletes=True)
-    return run_calls(spark, data_dir, out_dir, replay.WRITE_AND_DELETE_OPS, operator, until_seq=until_seq).report
+    ops, operator = replay.WRITE_AND_DELETE_OPS, partial(replay.replay, with_deletes=True)
+    return run_calls(spark, data_dir, out_dir, ops, operator, log_dir=log_dir, until_seq=until_seq).report
 
 
 def replay_chat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +103,18 @@ def replay_chat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.chat_verdicts(read_exports(spark, data_dir), read_call_log(spark, data_dir)).drop("reason")
 
 
+def _commit_day(store: TableStore, day: date, change: Change) -> None:
+    changes = change.report.where(F.col("gained") + F.col("lost") > 0).select(
+        F.lit(day.isoformat()).cast("date").alias("batch_date"),
+        F.col("id").alias("streamer_id"),
+        "gained",
+        "lost",
+        "followers",
+    )
+    finished = [*store.properties.get(FINISHED_DAYS, []), day.isoformat()]
+    commit_change(store, change, {DAILY_FOLLOW_CHANGES: Append(changes)}, {FINISHED_DAYS: finished})
+
+
 def resume_daily_follow_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_day: date = date.max
 ) -> DataFrame:
@@ -102,19 +128,10 @@ def resume_daily_follow_batches(
     users = user_timeline(log, *following.FOLLOW_OPS)
     call_day = F.col("ts").cast("date")
     for day in sorted(row[0] for row in log.select(call_day).distinct().collect()):
-        finished = store.properties.get(FINISHED_DAYS, [])
-        if day > last_day or day.isoformat() in finished:
-            continue
-        change = following.apply_follow_log(store.snapshot(exports), log.where(call_day == day.isoformat()), users)
-        changes = change.report.where(F.col("gained") + F.col("lost") > 0).select(
-            F.lit(day.isoformat()).cast("date").alias("batch_date"),
-            F.col("id").alias("streamer_id"),
-            "gained",
-            "lost",
-            "followers",
-        )
-        progress = {FINISHED_DAYS: [*finished, day.isoformat()]}
-        commit_change(store, change, {DAILY_FOLLOW_CHANGES: Append(changes)}, progress)
+        if day <= last_day and day.isoformat() not in store.properties.get(FINISHED_DAYS, []):
+            with scratch_scope(spark):
+                calls = log.where(call_day == day.isoformat())
+                _commit_day(store, day, following.apply_follow_log(store.snapshot(exports), calls, users))
     if DAILY_FOLLOW_CHANGES not in store:
         return spark.createDataFrame([], _DAILY_SCHEMA)
     return store.read(DAILY_FOLLOW_CHANGES)

@@ -31,7 +31,7 @@ class Setting:
 
 
 # A key with more rows than this is cut into slices before an ordered window runs over it.
-HOT_KEY_ROWS = Setting("spark.tallylight.hotKeyRows", 50_000)
+HOT_KEY_ROWS = Setting("spark.tallylight.hotKeyRows", 250_000)
 # A group with more members than this is a hub: its members are not paired with each other.
 HUB_MEMBERS = Setting("spark.tallylight.hubMembers", 1_000)
 

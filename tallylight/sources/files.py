@@ -46,10 +46,15 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under `parent` that is removed when the application exits."""
-    folder = f"{parent.rstrip('/')}/tallylight-{uuid.uuid4().hex}"
-    fs, path = _locate(spark, folder)
-    fs.mkdirs(path)
-    fs.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder under `parent`, removed at the latest when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/tallylight-{uuid.uuid4().hex}"
+        self._fs, self._path = _locate(spark, self.location)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

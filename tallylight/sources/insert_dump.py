@@ -52,19 +52,13 @@ def _quoted(text: Column) -> Column:
 
 
 def _unquoted(token: Column) -> Column:
-    def unescape(piece: Column) -> Column:
-        for letter, character in _ESCAPES.items():
-            piece = F.replace(piece, F.lit("\\" + letter), F.lit(character))
-        return F.regexp_replace(piece, r"(?s)[\\'](.)", "$1")
-
     inner = token.substr(F.lit(2), F.length(token) - 2)
-    # Cutting at escaped backslashes first keeps an escaped backslash before an n from becoming a line break.
-    unescaped = F.array_join(F.transform(F.split(inner, r"\\\\"), unescape), "\\")
-    return (
-        F.when(~token.startswith("'"), token)
-        .when(inner.contains("\\") | inner.contains("'"), unescaped)
-        .otherwise(inner)
-    )
+    text = F.regexp_replace(inner, rf"(?s)(\\[\\{''.join(_ESCAPES)}])|[\\'](.)", "$1$2")
+    # An escaped backslash waits under another name, so that it cannot combine with the letter after it.
+    steps = {"\\\\": "\\!", **{"\\" + letter: character for letter, character in _ESCAPES.items()}, "\\!": "\\"}
+    for escape, meaning in steps.items():
+        text = F.replace(text, F.lit(escape), F.lit(meaning))
+    return F.when(inner.contains("\\") | inner.contains("'"), text).otherwise(inner)
 
 
 def _literal(field: Field) -> Column:

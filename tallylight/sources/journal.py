@@ -13,8 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylight.functions.frames import lookup
 from tallylight.snapshot import Change
-from tallylight.sources.store import Append, Replace, TableStore, Write
+from tallylight.sources.store import LAST_IDS, Append, Replace, TableStore, Write
 
 HANDLED_CALLS = "handled_calls"
 REJECTED_CALLS = "rejected_calls"
@@ -29,7 +30,7 @@ def unseen(rows: DataFrame, store: TableStore, journal: str, key: str = "seq") -
         return rows
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     nearby = store.read(journal).select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return rows.join(nearby, key, "left_anti")
+    return lookup(rows, nearby.distinct(), key, "left_anti")
 
 
 def commit_change(
@@ -48,5 +49,4 @@ def commit_change(
     }
     if change.rejected is not None:
         writes[REJECTED_CALLS] = Append(change.rejected)
-    last_ids = {**store.properties.get("last_ids", {}), **change.last_ids}
-    store.commit({**writes, **(also or {})}, {"last_ids": last_ids, **(properties or {})})
+    store.commit({**writes, **(also or {})}, {LAST_IDS: {**store.last_ids, **change.last_ids}, **(properties or {})})

@@ -9,15 +9,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallylight.sources import files
+from tallylight.sources.files import TemporaryFolder
 
-_application_folders: dict[str, str] = {}
+# The most rows that `small_side` broadcasts.
+MAX_BROADCAST_ROWS = 200_000
+
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -31,12 +38,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path on shared storage. What is written there lasts until the application exits."""
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_folder.get():
+        return scoped
     shared = _shared_folder(spark)
     if shared not in _application_folders:
-        _application_folders[shared] = files.make_temporary_folder(spark, shared)
-    return f"{_application_folders[shared]}/{uuid.uuid4().hex}"
+        _application_folders[shared] = TemporaryFolder(spark, shared)
+    return _application_folders[shared]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path on shared storage. It lasts until the `scratch_scope` ends, or else the application."""
+    return f"{_current_folder(spark).location}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, so that a long-lived job does not pile them up."""
+    folder = TemporaryFolder(spark, _current_folder(spark).location)
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,3 +87,13 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize `rows`, and count them in the same pass."""
     stored, measured = materialize_measured(rows, rows_written=F.count(F.lit(1)))
     return stored, measured["rows_written"]
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """Materialize rows of bounded width for a join: broadcast if they count few, and sort-merged if not.
+
+    This is for joins to exploded rows. Spark takes those to be as small as their source, and left to
+    itself might broadcast them.
+    """
+    stored, count = materialize_counted(rows)
+    return stored.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.frames import matching, union_all
 from tallylight.functions.parallel import concurrently
 from tallylight.schema import SITE_TABLES, SchemaMismatch
 from tallylight.snapshot import Snapshot
@@ -33,6 +33,9 @@ from tallylight.sources.scratch import scratch_path
 
 # After this many upserts a table is rewritten whole, which keeps reading it cheap.
 MAX_UPSERT_PARTS = 16
+# The property that holds, per table, the highest id handed out so far.
+LAST_IDS = "last_ids"
+
 _DELETED = "_deleted"
 
 
@@ -77,7 +80,7 @@ def _column_types(schema: StructType) -> dict[str, str]:
 
 
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    return rows if keys is None else matching(rows, keys)
 
 
 def _newest(parts: Sequence[DataFrame], key: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
@@ -112,6 +115,10 @@ class TableStore:
         """Small facts that were committed along with the tables, such as a job's progress."""
         return self._manifest["properties"]
 
+    @property
+    def last_ids(self) -> Mapping[str, int]:
+        return self.properties.get(LAST_IDS, {})
+
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A table, or just its rows that match `keys`, a table of some or all of its key columns."""
         if name not in self:
@@ -122,7 +129,7 @@ class TableStore:
         """The site tables held here, with `base` supplying those that were never written."""
         stored = {table.name: self.read(table.name) for table in SITE_TABLES if table.name in self}
         tables = base.replace(**stored).tables if base else stored
-        return Snapshot(tables, self.properties.get("last_ids", {}))
+        return Snapshot(tables, self.last_ids)
 
     def commit(
         self,
@@ -188,7 +195,8 @@ class TableStore:
         return entry
 
 
-def overwrite_table(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a table's whole contents and return it as read back."""
-    store.commit({name: Replace(rows)})
+def overwrite_table(store: TableStore, name: str, rows: DataFrame, **others: DataFrame) -> DataFrame:
+    """Start a table afresh with `rows`, and any `others` in the same commit. Returns it as read back."""
+    last_ids = {table: last_id for table, last_id in store.last_ids.items() if table != name}
+    store.commit(replacing({name: rows, **others}), {LAST_IDS: last_ids})
     return store.read(name)

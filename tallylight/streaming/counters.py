@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, or_zero
 from tallylight.operators import following, watching
-from tallylight.operators.calls import Lifetimes, accepted, with_op
-from tallylight.operators.common import broadcasts, existing, follow_pairs, lives
+from tallylight.operators.calls import Lifetimes, with_op
+from tallylight.operators.common import broadcasts, existing, lives
 from tallylight.operators.discovery import category_leaders
 from tallylight.snapshot import Snapshot
 from tallylight.sources.scratch import materialize
 from tallylight.sources.store import Replace, TableStore, Upsert
+from tallylight.streaming.runner import focus
 
 VIEWER_COUNTS = "viewer_counts"
 VIEWER_POSITIONS = "viewer_positions"
@@ -60,7 +61,8 @@ def _count(store: TableStore, table: str, initial: DataFrame, steps: DataFrame)
 
 
 def _viewer_steps(site: Snapshot, store: TableStore, batch: DataFrame, state: str) -> tuple[DataFrame, Upsert]:
-    last = watching.last_watches(watching.judge_watch_calls(batch, Lifetimes(site)))
+    named, calls = focus(site, store, with_op(batch, "watch"))
+    last = watching.last_watches(watching.judge_watch_calls(calls, Lifetimes(named)))
     latest = last.withColumnsRenamed({"old_media_id": "old", "new_media_id": "new"})
     changes, positions = _supersede(store, state, ["user_id"], latest)
     return watching.viewer_steps(changes.withColumnsRenamed({"old": "old_media_id", "new": "new_media_id"})), positions
@@ -75,16 +77,17 @@ def count_viewers(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
 
 def count_followers(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
     """Update (streamer_id, followers) from a batch's follow and unfollow calls."""
-    calls = with_op(batch, *following.FOLLOW_OPS).select("seq", "op", "user_id", "peer_id")
+    named, calls = focus(site, store, with_op(batch, *following.FOLLOW_OPS))
+    pair = ["user_id", "peer_id"]
     latest = (
-        following.with_intent(calls, Lifetimes(site))
+        following.with_intent(calls, Lifetimes(named))
         .where(F.col("follows").isNotNull())
-        .groupBy(F.col("user_id").alias("follower_id"), F.col("peer_id").alias("streamer_id"))
+        .groupBy(*pair)
         .agg(F.max("seq").alias("seq"), F.max_by("follows", "seq").alias("new"))
-        .join(follow_pairs(site).withColumn("old", F.lit(True)), following.PAIR, "left")
+        .join(following.stored_pairs(site, calls).withColumnRenamed("stored", "old"), pair, "left")
     )
-    changes, states = _supersede(store, FOLLOW_STATES, following.PAIR, latest)
-    steps = changes.withColumn("step", F.col("new").cast("int") - is_true("old").cast("int"))
+    changes, states = _supersede(store, FOLLOW_STATES, pair, latest)
+    steps = changes.select("peer_id", F.col("new").cast("int") - is_true("old").cast("int")).toDF("streamer_id", "step")
     initial = site["accounts"].select(F.col("id").alias("streamer_id"), "followers")
     store.commit({FOLLOW_STATES: states, FOLLOWER_COUNTS: _count(store, FOLLOWER_COUNTS, initial, steps)})
 
@@ -99,7 +102,7 @@ def update_live_directory(site: Snapshot, store: TableStore, batch: DataFrame) -
         listed = store.read(DIRECTORY_LIVES)
     else:
         listed = existing(lives(site), "category_id", site, "categories").select("media_id", "category_id", "viewers")
-    ended = accepted(watching.judge_end_calls(batch, Lifetimes(site))).select("media_id")
+    ended = with_op(batch, "end_live").where(F.isnotnull("publish")).select("media_id").distinct()
     on_air = _add_steps(listed.join(ended, "media_id", "left_anti"), steps, "media_id", "viewers")
     directory = (
         category_leaders(on_air)

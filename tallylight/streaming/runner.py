@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylight.functions.columns import from_seconds, to_seconds
+from tallylight.functions.frames import matching
+from tallylight.snapshot import Snapshot
+from tallylight.sources.scratch import materialize, scratch_scope
 from tallylight.sources.store import TableStore
 
 Step = Callable[[TableStore, DataFrame], None]
@@ -27,9 +30,14 @@ def start(stream: DataFrame, store: TableStore, step: Step, name: str, every: st
     With an interval such as "1 minute" in `every`, the query runs until stopped. Without one, it
     works off what has arrived and ends.
     """
+
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            step(store, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: step(store, batch))
+        stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
@@ -44,6 +52,20 @@ def catch_up(stream: DataFrame, store: TableStore, step: Step, name: str) -> Dat
     return store.read(name)
 
 
+def focus(site: Snapshot, store: TableStore, calls: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """A batch's calls with their size known, and the site with just the accounts and media they name.
+
+    A small batch is then broadcast to scans of the large tables, which are never shuffled. The first
+    batch is the backlog, and is left as it is.
+    """
+    if not store.names:
+        return site, calls
+    calls = materialize(calls)
+    users = calls.select(F.explode(F.array("user_id", "peer_id")).alias("id"))
+    media = calls.select(F.col("media_id").alias("id"))
+    return site.replace(accounts=matching(site["accounts"], users), media=matching(site["media"], media)), calls
+
+
 def time_span(rows: DataFrame, time: str, margin_seconds: int = 0) -> tuple[Column, Column]:
     """The earliest and latest `time` in a batch, widened by a margin, as literals that prune a scan."""
     earliest, latest = rows.agg(to_seconds(F.min(time)), to_seconds(F.max(time))).first()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import floor_div, from_seconds, seconds_between, to_seconds, total
-from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.frames import matching, union_all
 from tallylight.operators.attribution import CREDIT_SECONDS, credit_follows, tune_ins_and_follows
 from tallylight.operators.calls import calls_of
 from tallylight.snapshot import Snapshot
@@ -120,9 +120,9 @@ def update_follow_credits(site: Snapshot, store: TableStore, batch: DataFrame) -
     calls = arrivals
     if FOLLOW_CREDIT_CALLS in store:
         earliest, latest = time_span(arrivals, "ts", CREDIT_SECONDS)
-        pairs = arrivals.select("user_id", "streamer_id").distinct()
         nearby = store.read(FOLLOW_CREDIT_CALLS).where(F.col("ts").between(earliest, latest))
         # Follows from before the batch's first call cannot change, and not all their watches are in range.
         in_play = (F.col("op") == "watch") | (seconds_between(earliest, "ts") >= CREDIT_SECONDS)
-        calls = materialize(arrivals.unionByName(lookup(nearby.where(in_play), pairs, pairs.columns, "left_semi")))
+        held = matching(nearby.where(in_play), arrivals.select("user_id", "streamer_id"))
+        calls = materialize(arrivals.unionByName(held))
     store.commit({FOLLOW_CREDITS: Upsert(credit_follows(calls), ["follow_seq"]), FOLLOW_CREDIT_CALLS: Append(arrivals)})

@@ -14,6 +14,7 @@ from tallylight.snapshot import Snapshot
 from tallylight.sources.journal import REJECTED_CALLS, commit_change, unseen
 from tallylight.sources.scratch import materialize
 from tallylight.sources.store import Append, TableStore, Upsert
+from tallylight.streaming.runner import focus
 
 ACCEPTED_CALLS = "accepted_calls"
 QUARANTINED_CALLS = "quarantined_calls"
@@ -44,7 +45,7 @@ def ingest_report(store: TableStore) -> DataFrame:
 def gate_chat(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
     """Judge new chat attempts, append the allowed ones to the messages, and record every verdict."""
     attempts = unseen(with_op(batch, "post_message"), store, CHAT_VERDICTS)
-    change = post_messages(store.snapshot(site), attempts)
+    change = post_messages(*focus(store.snapshot(site), store, attempts))
     commit_change(store, change, {CHAT_VERDICTS: Append(change.report)})
 
 
@@ -54,14 +55,14 @@ def merge_friend_requests(site: Snapshot, store: TableStore, batch: DataFrame) -
     The request behind each row is remembered, so that a late one with a lower seq can take the row
     over, and turn it about if it was sent the other way.
     """
-    site = store.snapshot(site)
-    calls = materialize(friend_requests.with_validity(friend_requests.requests(batch).distinct(), Lifetimes(site)))
+    site, batch = focus(store.snapshot(site), store, with_op(batch, "friend_request"))
+    calls = materialize(friend_requests.with_validity(friend_requests.requests(batch), Lifetimes(site)))
     first = (
         friend_requests.with_unordered_pair(calls.where("is_valid"))
         .groupBy(*UNORDERED_PAIR)
         .agg(*[F.min_by(name, "seq").alias(name) for name in (*_DIRECTION, "seq")])
     )
-    winners = first.join(friend_requests.linked_pairs(site), UNORDERED_PAIR, "left_anti")
+    winners = friend_requests.unlinked(first, site)
     if WINNING_REQUESTS in store:
         held = store.read(WINNING_REQUESTS, keys=first.select(*UNORDERED_PAIR))
         contest = first.join(held.select(*UNORDERED_PAIR, F.col("seq").alias("held_seq")), UNORDERED_PAIR)

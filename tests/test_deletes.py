@@ -74,6 +74,7 @@ def test_delete_jobs_write_what_deleting_one_row_at_a_time_leaves(spark, messy,
         (deletes.delete_media_cascade, "delete_media"),
         (deletes.delete_users_cascade, "delete_user"),
         (deletes.delete_categories_cascade, "delete_category"),
+        (deletes.delete_teams, "delete_team"),
         (deletes.delete_tags_cascade, "delete_tag"),
     ):
         job(spark, messy_dir, tmp_path)

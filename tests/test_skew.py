@@ -46,11 +46,11 @@ def test_timeline_equals_a_loop_over_each_key(spark, hot_key_rows):
 
 
 def test_no_task_gets_most_of_a_hot_key(spark):
-    rows = spark.range(180_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
+    rows = spark.range(900_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         annotated = Timeline.fit(rows, ["key"], "id").annotate(rows, totals={"nth": F.lit(1)})
         per_task = annotated.groupBy(F.spark_partition_id()).agg(F.count("nth")).collect()
-    assert max(count for _, count in per_task) < 180_000 / 5
+    assert max(count for _, count in per_task) < 900_000 / 5
 
 
 def test_spark_can_split_a_hot_key_joined_to_a_summary_and_grouped_again(spark):

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tallylight import TableStore, cli
+from tallylight.functions.parallel import concurrently
 from tallylight.plans import equivalent_sql, loading
 from tallylight.schema import EXPORTS, SITE_TABLES, SchemaMismatch
 from tallylight.sources import store as store_module
 from tallylight.sources.exports import verify_exports
-from tallylight.sources.scratch import materialize, scratch_path
+from tallylight.sources.scratch import materialize, scratch_path, scratch_scope
 from tallylight.sources.store import Append, Replace, Upsert, overwrite_table
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.rows import deliver, table
@@ -100,7 +102,8 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
 def test_upserts_keep_the_newest_row_across_a_rewrite(spark, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
     store, expected = TableStore(spark), {}
-    for rows, gone in (({1: "a", 2: "b", 3: "c"}, 9), ({2: None, 4: "d"}, 1), ({1: "e"}, 3), ({5: "f"}, 4), ({2: "g"}, 5)):
+    updates = [({1: "a", 2: "b", 3: "c"}, 9), ({2: None, 4: "d"}, 1), ({1: "e"}, 3), ({5: "f"}, 4), ({2: "g"}, 5)]
+    for rows, gone in updates:
         update = Upsert(table(spark, key=list(rows), value=list(rows.values())), ["key"], table(spark, key=[gone]))
         store.commit({"state": update})
         expected = {key: value for key, value in (expected | rows).items() if key != gone}
@@ -114,6 +117,19 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     assert materialize(stored) is stored
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def on_disk(stored) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in stored.inputFiles())
+
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = concurrently(spark, {"table": lambda: materialize(spark.range(3))})["table"]
+        assert on_disk(inside)
+
+    assert on_disk(outside)
+    assert not on_disk(inside)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
