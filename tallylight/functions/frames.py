@@ -42,15 +42,20 @@ def regroup(rows: DataFrame, *keys: str) -> GroupedData:
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match `keys`, a table of some of their columns.
-
-    Use it to cut a stored table down to what a batch asks about before deduplicating or joining it.
-    When `keys` comes from a small materialized table, the stored one is then not shuffled at all.
-    """
+    """The rows that match `keys`, a table of some of their columns. A key may be hot on either side."""
     found = lookup(rows, keys.distinct(), keys.columns, "left_semi")
     return unpartitioned(found, keys.columns).select(*rows.columns)
 
 
+def asked_for(grouped: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a stored table that was just grouped or deduplicated by the columns of `keys` down to those keys.
+
+    If `keys` is known to be small, Spark moves the cut below the grouping, and the stored table is
+    not shuffled at all. Otherwise the cut shares the grouping's shuffle, which copies never enter.
+    """
+    return grouped.join(keys.distinct(), keys.columns, "left_semi")
+
+
 def restrict(rows: DataFrame, column: str, wanted: Ids) -> DataFrame:
     """The rows whose `column` is among the wanted ids."""
     if wanted is None:

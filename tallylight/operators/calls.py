@@ -61,8 +61,8 @@ def accepted(verdicts: DataFrame) -> DataFrame:
 
 
 def rejections(verdicts: DataFrame) -> DataFrame:
-    """Each refused call once, as (seq, op, reason)."""
-    return verdicts.where(~F.col("reason").isin(OK, NO_EFFECT)).select("seq", "op", "reason").distinct()
+    """The judged calls that were refused, as (seq, op, reason)."""
+    return verdicts.where(~F.col("reason").isin(OK, NO_EFFECT)).select("seq", "op", "reason")
 
 
 def malformation() -> Column:

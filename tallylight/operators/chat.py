@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, seconds_between
-from tallylight.functions.frames import lookup, matching, union_all
+from tallylight.functions.frames import asked_for, lookup, union_all
 from tallylight.functions.timeline import Timeline
 from tallylight.operators.calls import ARGUMENT_CHARS, OK, Lifetimes, accepted, calls_of, rejections, with_op
 from tallylight.operators.common import lives
@@ -31,8 +31,9 @@ def _ties(site: Snapshot, lines: DataFrame) -> DataFrame:
         site[table].select(F.col("follower_id").alias("user_id"), "streamer_id", F.col("begin_at").alias(since))
         for since, table in _TIE_TABLES.items()
     )
-    senders = materialize(lines.join(restricted, "media_id").select(*_VIEWER).distinct())
-    return matching(ties, senders).groupBy(*_VIEWER).agg(*[F.max(since).alias(since) for since in _TIE_TABLES])
+    visits = lines.select("media_id", "user_id").distinct()
+    senders = materialize(visits.join(restricted, "media_id").select(*_VIEWER))
+    return asked_for(ties.groupBy(*_VIEWER).agg(*[F.max(since).alias(since) for since in _TIE_TABLES]), senders)
 
 
 def _with_room(lines: DataFrame, lifetimes: Lifetimes, ties: DataFrame, *more_settings: str) -> DataFrame:
@@ -162,13 +163,12 @@ def post_messages(site: Snapshot, log: DataFrame) -> Change:
 def audit_stored_messages(site: Snapshot) -> DataFrame:
     """The stored lines that the gate would have refused when sent: (id, media_id, sender_id, reason)."""
     sent_at = F.col("sent_at")
-    lines = site["messages"].where(sent_at.isNotNull()).withColumnRenamed("sender_id", "user_id")
+    lines = site["messages"].select("id", "media_id", F.col("sender_id").alias("user_id"), sent_at).dropna()
     begun = {since: F.when(F.col(since) <= sent_at, F.col(since)) for since in _TIE_TABLES}
     return (
-        _with_room(lines, Lifetimes(site), _ties(site, lines))
+        _with_room(lines.distinct(), Lifetimes(site), _ties(site, lines))
         .withColumns(begun)
         .withColumn("reason", _room_refusal(F.col("end_at") <= sent_at, "sent_at"))
         .where(F.col("reason").isNotNull())
         .select("id", "media_id", F.col("user_id").alias("sender_id"), "reason")
-        .distinct()
     )

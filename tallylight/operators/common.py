@@ -83,4 +83,4 @@ def between_accounts(pairs: DataFrame, site: Snapshot) -> DataFrame:
 def friend_graph(site: Snapshot) -> DataFrame:
     """Accepted friendships of two different accounts, once from either side, as (node, neighbour)."""
     accepted = site["friendships"].where("accepted").select("sender_id", "receiver_id")
-    return both_ways(between_accounts(accepted, site).toDF("node", "neighbour"), "node", "neighbour").distinct()
+    return between_accounts(both_ways(accepted, *accepted.columns).distinct(), site).toDF("node", "neighbour")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, or_zero
-from tallylight.functions.frames import lookup, matching
+from tallylight.functions.frames import asked_for, lookup
 from tallylight.functions.timeline import Timeline
 from tallylight.operators.calls import (
     NO_EFFECT,
@@ -22,6 +22,7 @@ from tallylight.operators.calls import (
     user_timeline,
     with_op,
 )
+from tallylight.operators.common import follow_pairs
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
@@ -48,8 +49,8 @@ def with_intent(calls: DataFrame, lifetimes: Lifetimes) -> DataFrame:
 
 def stored_pairs(site: Snapshot, calls: DataFrame) -> DataFrame:
     """(user_id, peer_id, stored) for those pairs of the calls that the follow table has."""
-    follows = site["user_follows"].select(*PAIR).toDF(*_CALL_PAIR)
-    return matching(follows, calls.select(*_CALL_PAIR)).distinct().withColumn("stored", F.lit(True))
+    follows = follow_pairs(site).toDF(*_CALL_PAIR)
+    return asked_for(follows, calls.select(*_CALL_PAIR)).withColumn("stored", F.lit(True))
 
 
 def judge_follow_calls(log: DataFrame, lifetimes: Lifetimes, users: Timeline) -> DataFrame:
@@ -113,7 +114,7 @@ def insert_follows(site: Snapshot, rows: DataFrame, rejected: DataFrame | None =
 
 def remove_follows(site: Snapshot, pairs: DataFrame) -> Change:
     """Delete the (follower_id, streamer_id) pairs that are present, and lower their counters."""
-    removed = materialize(matching(site["user_follows"].select(*PAIR), pairs.select(*PAIR)).distinct())
+    removed = materialize(asked_for(follow_pairs(site), pairs.select(*PAIR)))
     follows = site["user_follows"].join(removed, PAIR, "left_anti")
     return _change(site, follows, removed.withColumn("step", F.lit(-1)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import matching
+from tallylight.functions.frames import asked_for
 from tallylight.operators.calls import OK, Lifetimes, accepted, calls_of, rejections
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
@@ -26,8 +26,7 @@ def linked_pairs(site: Snapshot) -> DataFrame:
 
 def unlinked(pairs: DataFrame, site: Snapshot) -> DataFrame:
     """The rows, one per unordered pair, whose pair has no friendship row."""
-    stored = with_unordered_pair(site["friendships"]).select(*UNORDERED_PAIR)
-    return pairs.join(matching(stored, pairs.select(*UNORDERED_PAIR)).distinct(), UNORDERED_PAIR, "left_anti")
+    return pairs.join(asked_for(linked_pairs(site), pairs.select(*UNORDERED_PAIR)), UNORDERED_PAIR, "left_anti")
 
 
 def requests(log: DataFrame) -> DataFrame:

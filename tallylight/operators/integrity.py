@@ -6,15 +6,18 @@ Every check covers the tables that the snapshot holds and returns one row per vi
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import folded_tags
 from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.parallel import concurrently
 from tallylight.operators.common import is_live
 from tallylight.schema import TABLES, Field, Table
 from tallylight.snapshot import Snapshot
+from tallylight.sources.scratch import materialize
 
 Rules = Mapping[str, Column]
 
@@ -113,41 +116,42 @@ def check_unique(site: Snapshot) -> DataFrame:
     return union_all(found)
 
 
-def dangling_pointers(site: Snapshot) -> dict[str, DataFrame]:
-    """Per parent table, the pointers to ids that it lacks: (table_name, rule, row_key, missing_id).
-
-    All pointers to one parent share a single anti join. Repeated rows come repeated.
-    """
+def _pointers(site: Snapshot) -> dict[str, DataFrame]:
+    """Per parent table, all pointers to it as (table_name, rule, row_key, target)."""
     pointers: dict[str, list[DataFrame]] = {}
     for table in site.declared():
+        holder, row_key = F.lit(table.name), table.row_key()
         for field in table.foreign_keys:
             if field.parent in site:
-                pointers.setdefault(field.parent, []).append(
-                    site[table.name].select(
-                        F.lit(table.name).alias("table_name"),
-                        F.lit(field.name).alias("rule"),
-                        table.row_key().alias("row_key"),
-                        F.col(field.name).alias("missing_id"),
-                    )
-                )
-    return {
-        parent: union_all(frames)
-        .where(F.col("missing_id").isNotNull())
-        .join(site[parent].select(*TABLES[parent].key).toDF("missing_id"), "missing_id", "left_anti")
-        .select("table_name", "rule", "row_key", "missing_id")
-        for parent, frames in pointers.items()
-    }
+                rows = site[table.name].select(holder, F.lit(field.name), row_key, field.name)
+                pointers.setdefault(field.parent, []).append(rows.toDF("table_name", "rule", "row_key", "target"))
+    return {parent: union_all(frames) for parent, frames in pointers.items()}
+
+
+def _missing_targets(site: Snapshot, parent: str, pointers: DataFrame) -> DataFrame:
+    present = site[parent].select(*TABLES[parent].key).toDF("target")
+    return pointers.select("target").dropna().distinct().join(present, "target", "left_anti")
+
+
+def missing_parents(site: Snapshot) -> dict[str, DataFrame]:
+    """Per parent table, each key that some row points to and that it lacks."""
+    return {parent: _missing_targets(site, parent, pointers) for parent, pointers in _pointers(site).items()}
 
 
 def check_foreign_keys(site: Snapshot) -> DataFrame:
     """Pointers to rows that do not exist: (table_name, rule, row_key, missing_id).
 
-    A link to a missing tag has a null `missing_id`; its `row_key` names the tag.
+    Only the distinct targets are shuffled. The missing ones are usually few, and then a second scan
+    picks out their rows. A link to a missing tag has a null `missing_id`; its `row_key` names the tag.
     """
-    dangling = dangling_pointers(site)
-    if "tags" in dangling:
-        dangling["tags"] = dangling["tags"].withColumn("missing_id", F.lit(None).cast("long"))
-    return union_all(dangling.values()).distinct()
+
+    def dangling(parent: str, pointers: DataFrame) -> DataFrame:
+        found = pointers.join(materialize(_missing_targets(site, parent, pointers)), "target", "left_semi")
+        missing_id = F.lit(None).cast("long") if parent == "tags" else F.col("target")
+        return found.select("table_name", "rule", "row_key", missing_id.alias("missing_id"))
+
+    checks = {parent: partial(dangling, parent, pointers) for parent, pointers in _pointers(site).items()}
+    return union_all(concurrently(site.spark, checks).values()).distinct()
 
 
 def check_live_state(site: Snapshot) -> DataFrame:

@@ -128,8 +128,9 @@ def _busiest_windows(lines: DataFrame, length: int) -> DataFrame:
 
 def chat_peak_moments(site: Snapshot, window_seconds: int = 60) -> DataFrame:
     """The busiest stretch of every media's chat, with its senders and whether a clip overlaps it."""
-    dated = site["messages"].where(F.col("sent_at").isNotNull()).withColumn("second", to_seconds("sent_at"))
-    busiest = _busiest_windows(dated.select("id", "media_id", "second").distinct(), window_seconds)
+    dated = site["messages"].select("id", "media_id", "sender_id", to_seconds("sent_at").alias("second"))
+    dated = materialize(dated.dropna().distinct().drop("id"))
+    busiest = _busiest_windows(dated, window_seconds)
     peaks = materialize(busiest.join(ids_of(site, "media", "media_id"), "media_id"))
 
     start, end = F.col("start"), F.col("start") + window_seconds

@@ -43,16 +43,18 @@ def replay(site: Snapshot, log: DataFrame, with_deletes: bool = False) -> Change
     """
     doomed = Cascade.from_calls(site, log, *DELETE_OPS).doomed if with_deletes else {}
     lifetimes = Lifetimes(site, doomed)
-    ends = materialize(watching.judge_end_calls(log, lifetimes).distinct())
+    ends = materialize(watching.judge_end_calls(log, lifetimes))
     settled = concurrently(
         log.sparkSession,
         {
             "chat": lambda: _settle_follows_and_chat(log, lifetimes, ends),
-            "moves": lambda: materialize(_moves(log, lifetimes, ends)),
+            "watching": lambda: _settle_watching(log, lifetimes, ends),
             "friends": lambda: send_friend_requests(site, log, lifetimes),
         },
     )
-    (follow_verdicts, posts), moves, friends = settled["chat"], settled["moves"], settled["friends"]
+    follow_verdicts, posts = settled["chat"]
+    watches, moves = settled["watching"]
+    friends = settled["friends"]
 
     moved = site.replace(accounts=watching.accounts_after(site["accounts"], moves))
     follows = following.merge_follow_verdicts(moved, follow_verdicts)
@@ -62,12 +64,11 @@ def replay(site: Snapshot, log: DataFrame, with_deletes: bool = False) -> Change
         tables |= Cascade(site.replace(**tables), doomed).survivors()
         tables |= delete_tags(site.replace(**tables), with_op(log, "delete_tag").select("text")).tables
 
-    rejected = [rejections(watching.judge_watch_calls(log, lifetimes)), rejections(ends)]
     return Change(
         report=_media_report(Snapshot(tables), posts.report),
         tables=tables,
         inserted={} if with_deletes else {**friends.inserted, **posts.inserted},
-        rejected=union_all([*rejected, follows.rejected, friends.rejected, posts.rejected]),
+        rejected=union_all([rejections(watches), rejections(ends), follows.rejected, friends.rejected, posts.rejected]),
         last_ids=posts.last_ids,
     )
 
@@ -91,9 +92,14 @@ def _settle_follows_and_chat(log: DataFrame, lifetimes: Lifetimes, ends: DataFra
     return follows, chat.append_messages(lifetimes.site, posts).but(rejected=rejections(posts))
 
 
-def _moves(log: DataFrame, lifetimes: Lifetimes, ends: DataFrame) -> DataFrame:
+def _settle_watching(log: DataFrame, lifetimes: Lifetimes, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
+    watches = materialize(watching.judge_watch_calls(log, lifetimes).drop("ts"))
+    return watches, materialize(_moves(watches, lifetimes, ends))
+
+
+def _moves(watches: DataFrame, lifetimes: Lifetimes, ends: DataFrame) -> DataFrame:
     """Each account's net move: to the media of its last watch call, unless an ending came after it."""
-    last = watching.last_watches(watching.judge_watch_calls(log, lifetimes))
+    last = watching.last_watches(watches)
     never_called = F.col("watch_seq").isNull()
     positions = (
         watching.stored_positions(lifetimes.site)

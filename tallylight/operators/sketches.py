@@ -30,7 +30,7 @@ def daily_viewer_sketches(site: Snapshot, log: DataFrame) -> DataFrame:
     """(category_id, day, viewers), where `viewers` is a HyperLogLog sketch of the users who tuned in."""
     calls = with_op(log, "watch").select("user_id", "media_id", F.col("ts").cast("date").alias("day")).dropna()
     return (
-        _with_category(calls, site)
+        _with_category(calls.distinct(), site)
         .groupBy("category_id", "day")
         .agg(F.hll_sketch_agg("user_id", HLL_LOG_REGISTERS).alias("viewers"))
     )

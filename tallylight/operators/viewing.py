@@ -16,8 +16,7 @@ from tallylight.sources.scratch import materialize
 
 def _watch_calls(site: Snapshot, log: DataFrame, users: Timeline) -> DataFrame:
     """Each accepted watch call once, with the user's `previous` one, if any."""
-    calls = calls_of(log, "watch", "ts", "op", "user_id", "media_id")
-    valid = accepted(judge_watch_calls(calls, Lifetimes(site))).drop("op", "reason")
+    valid = accepted(judge_watch_calls(log, Lifetimes(site))).drop("op", "reason")
     return users.annotate(valid, before={"previous": F.struct("media_id")})
 
 

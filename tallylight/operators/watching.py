@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, or_zero
-from tallylight.functions.frames import regroup
-from tallylight.operators.calls import NO_EFFECT, OK, Lifetimes, accepted, rejections, with_op
+from tallylight.functions.frames import matching, regroup
+from tallylight.operators.calls import NO_EFFECT, OK, Lifetimes, accepted, calls_of, rejections
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
 
 def judge_watch_calls(log: DataFrame, lifetimes: Lifetimes) -> DataFrame:
-    """The log's watch rows, repeats included, with a `reason` and the user's stored `watching_id`.
+    """Each watch call once, with a `reason` and the user's stored `watching_id`.
 
     A null media means stop watching. Ended media can be watched, and the user's status does not matter.
     """
-    calls = with_op(log, "watch").select("seq", "ts", "op", "user_id", "media_id")
+    calls = calls_of(log, "watch", "ts", "op", "user_id", "media_id")
     judged = lifetimes.resolve(calls, "media_id", "media", "media")
     judged = lifetimes.resolve(judged, "user_id", "accounts", "user", "watching_id")
     reason = (
@@ -33,8 +33,8 @@ def judge_watch_calls(log: DataFrame, lifetimes: Lifetimes) -> DataFrame:
 
 
 def judge_end_calls(log: DataFrame, lifetimes: Lifetimes) -> DataFrame:
-    """The log's end_live rows, repeats included, with a `reason`."""
-    calls = with_op(log, "end_live").select("seq", "ts", "op", "media_id", "publish")
+    """Each end_live call once, with a `reason`."""
+    calls = calls_of(log, "end_live", "ts", "op", "media_id", "publish")
     reason = F.when(~F.col("media_exists"), NO_EFFECT).when(F.col("publish").isNull(), "invalid_row").otherwise(OK)
     return lifetimes.resolve(calls, "media_id", "media", "media").select(*calls.columns, reason.alias("reason"))
 
@@ -108,7 +108,7 @@ def stored_positions(site: Snapshot) -> DataFrame:
 
 def apply_watch_changes(site: Snapshot, log: DataFrame) -> Change:
     """Apply the log's watch calls. The report has (id, joined, departed, viewers) for every media."""
-    verdicts = judge_watch_calls(log, Lifetimes(site))
+    verdicts = materialize(judge_watch_calls(log, Lifetimes(site)).drop("ts"))
     moves = materialize(real_moves(last_watches(verdicts)))
     media = media_after(site["media"], moves)
     return Change(
@@ -124,14 +124,10 @@ def end_lives(site: Snapshot, log: DataFrame) -> Change:
     The last call per media decides its end and whether it is published. The streamer keeps their
     `streaming_id`. The report has (id, end_at, published, evicted, viewers) for every media.
     """
-    verdicts = judge_end_calls(log, Lifetimes(site))
-    ended = materialize(endings(verdicts))
-    moves = (
-        stored_positions(site)
-        .join(ended.select(F.col("media_id").alias("old_media_id")), "old_media_id", "left_semi")
-        .withColumn("new_media_id", F.lit(None).cast("long"))
-    )
-    media = media_after(site["media"], moves, ended)
+    verdicts = materialize(judge_end_calls(log, Lifetimes(site)))
+    closed = accepted(verdicts).select(F.col("media_id").alias("old_media_id"))
+    moves = matching(stored_positions(site), closed).withColumn("new_media_id", F.lit(None).cast("long"))
+    media = media_after(site["media"], moves, endings(verdicts))
     return Change(
         report=media.select("id", "end_at", "published", F.col("departed").alias("evicted"), "viewers"),
         tables={"accounts": accounts_after(site["accounts"], moves), "media": media.drop("joined", "departed")},

@@ -6,7 +6,7 @@ from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.schema import SITE_TABLES, TABLES, Table
@@ -45,6 +45,10 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    @property
+    def spark(self) -> SparkSession:
+        return self[next(iter(self.tables))].sparkSession
+
     def declared(self) -> list[Table]:
         """The declarations of the tables that are present."""
         return [table for table in SITE_TABLES if table.name in self]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, or_zero
 from tallylight.operators import following, watching
-from tallylight.operators.calls import Lifetimes, with_op
+from tallylight.operators.calls import Lifetimes, calls_of, with_op
 from tallylight.operators.common import broadcasts, existing, lives
 from tallylight.operators.discovery import category_leaders
 from tallylight.snapshot import Snapshot
@@ -80,7 +80,7 @@ def count_followers(site: Snapshot, store: TableStore, batch: DataFrame) -> None
     named, calls = focus(site, store, with_op(batch, *following.FOLLOW_OPS))
     pair = ["user_id", "peer_id"]
     latest = (
-        following.with_intent(calls, Lifetimes(named))
+        following.with_intent(calls_of(calls, following.FOLLOW_OPS, "op", *pair), Lifetimes(named))
         .where(F.col("follows").isNotNull())
         .groupBy(*pair)
         .agg(F.max("seq").alias("seq"), F.max_by("follows", "seq").alias("new"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylight.functions import overlap
-from tallylight.functions.frames import lookup, regroup, top_k
+from tallylight.functions.frames import asked_for, lookup, regroup, top_k
 from tallylight.functions.timeline import Timeline
 from tallylight.plans.catalog import JOBS
 from tallylight.session import HOT_KEY_ROWS, HUB_MEMBERS
@@ -67,6 +67,17 @@ def test_spark_can_split_a_hot_key_joined_to_a_summary_and_grouped_again(spark):
         assert "skew=true" in executed_plan(regroup(joined, "key").agg(F.max("value"), F.max("count")))
 
 
+def test_a_small_batch_cuts_a_stored_table_down_before_it_is_deduplicated(spark):
+    stored = spark.range(10**9).selectExpr("id % 1000 AS key").distinct()
+    small, large = materialize(spark.range(5).toDF("key")), spark.range(10**9).toDF("key")
+
+    def outermost_step(keys) -> str:
+        return asked_for(stored, keys)._jdf.queryExecution().optimizedPlan().nodeName()
+
+    assert outermost_step(small) == "Aggregate"
+    assert outermost_step(large) == "Join"
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     plan = executed_plan(top_k(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], 2))
     assert "row_number(), 2, Partial" in plan
