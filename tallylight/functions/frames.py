@@ -44,7 +44,8 @@ def regroup(rows: DataFrame, *keys: str) -> GroupedData:
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match `keys`, a table of some of their columns. A key may be hot on either side."""
     found = lookup(rows, keys.distinct(), keys.columns, "left_semi")
-    return unpartitioned(found, keys.columns).select(*rows.columns)
+    # Recomputing one key is enough, and filters on the others can still reach the scan.
+    return unpartitioned(found, keys.columns[:1]).select(*rows.columns)
 
 
 def asked_for(grouped: DataFrame, keys: DataFrame) -> DataFrame:
@@ -79,11 +80,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by the bytes they read, which gives too few when the work is in the output.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
     return rows.repartition(tasks, *keys)
 
 
+def join_spread(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """A many-to-many join whose keys are dealt to all tasks, however few bytes its inputs have."""
+    return spread(left, *keys).hint("merge").join(spread(right, *keys), list(keys))
+
+
 def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
     """Every row, and its mirror image with `left` and `right` swapped, in one pass."""
     mirrored = F.array(F.struct(left, right), F.struct(F.col(right).alias(left), F.col(left).alias(right)))

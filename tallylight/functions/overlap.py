@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import or_zero
-from tallylight.functions.frames import both_ways, lookup, spread, top_k, union_all
+from tallylight.functions.frames import both_ways, join_spread, lookup, spread, top_k, union_all
 from tallylight.session import HUB_MEMBERS
 from tallylight.sources.scratch import materialize, materialize_counted
 
@@ -48,7 +48,7 @@ def _pair_up(members: DataFrame, partners: DataFrame) -> DataFrame:
         *[F.col(name).alias(f"partner_{name}") for name in details],
     )
     members = members.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return spread(members, "group", "tile").join(partners, ["group", "tile"])
+    return join_spread(members, partners, "group", "tile")
 
 
 def top_partners(memberships: DataFrame, k: int, barred: DataFrame | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def top_partners(memberships: DataFrame, k: int, barred: DataFrame | None = None
         ranked = hubs.withColumn("hub", F.row_number().over(Window.orderBy(*by_size)))
         candidates = _candidates_around_hubs(memberships, materialize(ranked), k, allowed)
     else:
-        pairs = spread(memberships, "group").join(memberships.withColumnRenamed("member", "partner"), "group")
+        pairs = join_spread(memberships, memberships.withColumnRenamed("member", "partner"), "group")
         counted = pairs.where(F.col("member") < F.col("partner")).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
         candidates = both_ways(allowed(counted), *_PAIR)
     return top_k(candidates, ["member"], [F.desc("shared"), "partner"], k)
@@ -130,7 +130,8 @@ def _best_in_hubs(seats: DataFrame, k: int, allowed: Callable[[DataFrame], DataF
     classes = heads.where(F.col("place") == 1).select(*same_class, "group_size")
     contenders = _pair_up(classes, heads.drop("place")).select(*same_class, "partner", shared)
     shortlists = top_k(contenders, same_class, [F.desc("shared"), "partner"], depth)
-    offers = materialize(allowed(lookup(seats, shortlists, same_class, "inner").select(*seat, "partner", "shared")))
+    offers = lookup(spread(seats, *seat), shortlists, same_class, "inner").select(*seat, "partner", "shared")
+    offers = materialize(allowed(offers))
 
     served = offers.groupBy(*seat).agg(F.count("*").alias("offers")).where(F.col("offers") >= k)
     unserved = materialize(seats.join(served, seat, "left_anti"))

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import floor_div, is_true, or_zero, time_literal
-from tallylight.functions.frames import both_ways, lookup, spread, top_k, union_all
+from tallylight.functions.frames import both_ways, join_spread, lookup, spread, top_k, union_all
 from tallylight.functions.timeline import number_rows
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, materialize_counted
+from tallylight.sources.scratch import materialize, materialize_counted, small_side
 
 # A user's follows are dealt into baskets of about this size, so that training is linear in follows.
 BASKET_FOLLOWS = 32
@@ -38,8 +38,7 @@ def _affinities(follows: DataFrame, streamers: DataFrame) -> DataFrame:
     basket = F.pmod(F.xxhash64(*_PAIR), F.ceil(F.col("following") / BASKET_FOLLOWS))
     baskets = follows.select(*_PAIR, basket.alias("basket"))
     together = (
-        spread(baskets.withColumnRenamed("streamer_id", "source_id"), "user_id", "basket")
-        .join(baskets, ["user_id", "basket"])
+        join_spread(baskets.withColumnRenamed("streamer_id", "source_id"), baskets, "user_id", "basket")
         .where(F.col("source_id") < F.col("streamer_id"))
         .groupBy("source_id", "streamer_id")
         .agg(F.count("*").alias("together"))
@@ -64,7 +63,7 @@ def _popular(users: DataFrame, streamers: DataFrame, k: int) -> DataFrame:
     pages = ranking.select("streamer_id", "popularity", "rank", floor_div("rank", PAGE_RANKS).alias("page"))
     depth = F.col("following") + k + 1
     wanted = users.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(depth, PAGE_RANKS))))
-    return wanted.join(materialize(pages), "page").where(F.col("rank") <= depth).select(*_PAIR, "popularity")
+    return wanted.join(small_side(pages), "page").where(F.col("rank") <= depth).select(*_PAIR, "popularity")
 
 
 def recommend_streamers(site: Snapshot, held_out_from: datetime = datetime.max, k: int = 10) -> DataFrame:
@@ -83,12 +82,12 @@ def recommend_streamers(site: Snapshot, held_out_from: datetime = datetime.max,
         .withColumn("popularity", F.col("followers") / max(follow_count, 1))
     )
 
-    by_taste = lookup(
-        spread(follows, *_PAIR).withColumnRenamed("streamer_id", "source_id"),
-        _affinities(follows, streamers),
-        "source_id",
-        "inner",
-    ).select(*_PAIR, "popularity", (F.col("affinity") / (F.col("following") + PRIOR_FOLLOWS)).alias("taste"))
+    by_taste = (
+        spread(follows, *_PAIR)
+        .withColumnRenamed("streamer_id", "source_id")
+        .join(small_side(_affinities(follows, streamers)), "source_id")
+        .select(*_PAIR, "popularity", (F.col("affinity") / (F.col("following") + PRIOR_FOLLOWS)).alias("taste"))
+    )
     by_popularity = _popular(follows.select("user_id", "following").distinct(), streamers, k)
     score = F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("taste"))
     scored = (

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import lookup
+from tallylight.functions.frames import asked_for, lookup
 from tallylight.snapshot import Change
 from tallylight.sources.store import LAST_IDS, Append, Replace, TableStore, Write
 
@@ -30,7 +30,7 @@ def unseen(rows: DataFrame, store: TableStore, journal: str, key: str = "seq") -
         return rows
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     nearby = store.read(journal).select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return lookup(rows, nearby.distinct(), key, "left_anti")
+    return lookup(rows, asked_for(nearby.distinct(), rows.select(key)), key, "left_anti")
 
 
 def commit_change(

@@ -92,8 +92,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def small_side(rows: DataFrame) -> DataFrame:
     """Materialize rows of bounded width for a join: broadcast if they count few, and sort-merged if not.
 
-    This is for joins to exploded rows. Spark takes those to be as small as their source, and left to
-    itself might broadcast them.
+    Either way the other side is not broadcast. That matters when it is exploded, since Spark takes
+    exploded rows to be as small as their source.
     """
     stored, count = materialize_counted(rows)
     return stored.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")

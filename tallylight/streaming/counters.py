@@ -37,6 +37,7 @@ def _supersede(store: TableStore, state: str, key: Sequence[str], latest: DataFr
     `latest` has the key, `seq`, `new` and the snapshot's value `old`, which the state overrides.
     """
     if state in store:
+        latest = materialize(latest)
         held = store.read(state, keys=latest.select(*key)).select(*key, F.struct("seq", "value").alias("held"))
         first_time = F.col("held").isNull()
         latest = (

@@ -49,7 +49,8 @@ def update_chat_rate(store: TableStore, batch: DataFrame) -> None:
     counted = []
     if CHAT_RATE in store:
         nearby = F.col("window_start").between(*time_span(windowed, "window_start"))
-        newcomers = newcomers.join(store.read(CHAT_RATE_SENDERS).where(nearby), newcomers.columns, "left_anti")
+        known = store.read(CHAT_RATE_SENDERS, keys=newcomers).where(nearby)
+        newcomers = newcomers.join(known, newcomers.columns, "left_anti")
         counted = [store.read(CHAT_RATE, keys=windowed.select(*_WINDOW)).where(nearby)]
     additions = [windowed.withColumn("attempts", F.lit(1)), newcomers.withColumn("senders", F.lit(1))]
     windows = (
