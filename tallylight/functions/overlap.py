@@ -129,9 +129,8 @@ def _best_in_hubs(seats: DataFrame, k: int, allowed: Callable[[DataFrame], DataF
     heads = lookup(heads, _group_sizes(heads), "group")
     classes = heads.where(F.col("place") == 1).select(*same_class, "group_size")
     contenders = _pair_up(classes, heads.drop("place")).select(*same_class, "partner", shared)
-    shortlists = top_k(contenders, same_class, [F.desc("shared"), "partner"], depth)
-    offers = lookup(spread(seats, *seat), shortlists, same_class, "inner").select(*seat, "partner", "shared")
-    offers = materialize(allowed(offers))
+    shortlists = materialize(top_k(contenders, same_class, [F.desc("shared"), "partner"], depth))
+    offers = materialize(allowed(spread(seats, *seat).join(shortlists, same_class).select(*seat, "partner", "shared")))
 
     served = offers.groupBy(*seat).agg(F.count("*").alias("offers")).where(F.col("offers") >= k)
     unserved = materialize(seats.join(served, seat, "left_anti"))

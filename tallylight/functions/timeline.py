@@ -144,7 +144,8 @@ class Timeline:
 def number_rows(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
     """The rows numbered from 1 by the integer column `order`, and their count. No task sees them all.
 
-    `rows` is read three times, so it should come from a stored table.
+    `rows` is read three times, so it should come from a stored table. Spark warns of a window without
+    partitions; that one runs over the slices' summary rows only.
     """
     width = _slice_width(order, HOT_KEY_ROWS.of(rows.sparkSession))
     width, count, ordered = rows.agg(width, F.count("*"), F.count(order)).first()

@@ -20,34 +20,37 @@ STEPS_PER_CHECKPOINT = 5
 PLAIN_LEVELS = 16
 
 
-def _with_sizes(site: Snapshot, labels: DataFrame, name: str) -> DataFrame:
+def _groups(site: Snapshot, labels: DataFrame, name: str, group_id: Column) -> DataFrame:
     """(user_id, <name>_id, <name>_size) for every account. One without a label stands alone."""
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    # Nearly all rows may have one label. Against a stored summary, they need not be shuffled by it.
+    groups = materialize(labels.groupBy("label").agg(group_id.alias("group_id"), F.count("*").alias("size")))
     return (
         ids_of(site, "accounts", "node")
-        .join(lookup(labels, sizes, "label"), "node", "left")
+        .join(labels.join(groups, "label"), "node", "left")
         .select(
             F.col("node").alias("user_id"),
-            F.coalesce("label", "node").alias(f"{name}_id"),
+            F.coalesce("group_id", "node").alias(f"{name}_id"),
             F.coalesce("size", F.lit(1)).alias(f"{name}_size"),
         )
     )
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's `leader`, found by moving twice to the neighbour that comes first in this step's order."""
+    """Each node's `leader`: its best neighbour or that one's best neighbour, in this step's random order.
+
+    Looking two steps ahead merges a hub with all of its lone friends at once.
+    """
 
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    nearby = edges.groupBy("node").agg(F.min_by("neighbour", priority("neighbour")).alias("best"))
-    leader = F.when(priority("best") < priority("node"), F.col("best")).otherwise(F.col("node"))
-    moves = nearby.select("node", leader.alias("leader"))
-    return lookup(moves.toDF("node", "via"), moves.toDF("via", "leader"), "via").drop("via")
+    best = edges.groupBy("node").agg(F.min_by("neighbour", priority("neighbour")).alias("near"))
+    leader = F.when(priority("near") < priority("far"), F.col("near")).otherwise(F.col("far"))
+    return lookup(best, best.toDF("near", "far"), "near").select("node", leader.alias("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, label) for a symmetric edge list, where the label is the component's lowest node.
+    """(node, label) for a symmetric edge list, where connected nodes, and only those, share a label.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each step merges every
     node into its leader, which shrinks the graph by a constant factor whatever its shape. The number
@@ -71,13 +74,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = leaders.join(roots.toDF("leader", "root"), "leader", "left").select(
             "node", F.coalesce("root", "leader").alias("leader")
         )
-    roots = materialize(roots)
-    return lookup(roots, roots.groupBy("leader").agg(F.min("node").alias("label")), "leader").drop("leader")
+    return materialize(roots.toDF("node", "label"))
 
 
 def friend_components(site: Snapshot) -> DataFrame:
     """(user_id, component_id, component_size): accounts grouped by chains of friends of any length."""
-    return _with_sizes(site, connected_components(friend_graph(site)), "component")
+    return _groups(site, connected_components(friend_graph(site)), "component", F.min("node"))
 
 
 def friend_communities(site: Snapshot, steps: int = 10) -> DataFrame:
@@ -100,7 +102,7 @@ def friend_communities(site: Snapshot, steps: int = 10) -> DataFrame:
         )
         if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
             labels = materialize(labels)
-    return _with_sizes(site, labels, "community")
+    return _groups(site, labels, "community", F.col("label"))
 
 
 def _one_link_further(reached: DataFrame, links: DataFrame) -> DataFrame:

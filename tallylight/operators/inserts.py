@@ -14,7 +14,7 @@ from tallylight.operators.following import insert_follows
 from tallylight.operators.integrity import all_broken, row_rules
 from tallylight.schema import TABLES, Table
 from tallylight.snapshot import Change, Snapshot
-from tallylight.sources.scratch import materialize_measured
+from tallylight.sources.scratch import materialize, materialize_measured
 
 
 def apply_defaults(rows: DataFrame, name: str, now: datetime | None = None) -> DataFrame:
@@ -37,11 +37,14 @@ def assign_ids(rows: DataFrame, order: str, last_id: int = 0) -> tuple[DataFrame
 
 def complete_rows(
     inputs: Sequence[DataFrame], name: str, order: str, last_id: int = 0, now: datetime | None = None
-) -> DataFrame:
-    """Whole new rows of table `name`, after `order`, from inputs that each give some of its columns."""
-    filled = union_all(apply_defaults(rows, name, now) for rows in inputs)
-    numbered, _ = assign_ids(filled, order, last_id)
-    return numbered.select(order, *TABLES[name].columns)
+) -> tuple[DataFrame, int]:
+    """Whole new rows of table `name`, after `order`, from inputs with some of its columns; and the new last id."""
+    numbered, last_id = assign_ids(union_all(apply_defaults(rows, name, now) for rows in inputs), order, last_id)
+    return numbered.select(order, *_typed_columns(TABLES[name])), last_id
+
+
+def _typed_columns(table: Table) -> list[Column]:
+    return [F.col(field.name).cast(field.dtype) for field in table.fields]
 
 
 def _with_violations(site: Snapshot, table: Table, offered: DataFrame, check_foreign_keys: bool) -> DataFrame:
@@ -90,10 +93,7 @@ def bulk_append(
         if order_by is None:
             raise ValueError("rows without ids need order_by, the column to number them by")
         rows, last_id = assign_ids(rows, order_by, last_id)
-    offered = rows.select(
-        (F.col(batch_by) if batch_by else F.lit(0)).alias("batch"),
-        *[F.col(field.name).cast(field.dtype) for field in table.fields],
-    )
+    offered = rows.select((F.col(batch_by) if batch_by else F.lit(0)).alias("batch"), *_typed_columns(table))
     checked, measured = materialize_measured(
         _with_violations(site, table, offered, check_foreign_keys), highest_key=F.max(table.key[0])
     )
@@ -101,8 +101,8 @@ def bulk_append(
     is_bad = F.size("violations") > 0
     # Wrapped in a struct, a null batch equals itself.
     keyed = checked.withColumn("_batch", F.struct("batch"))
-    refused = keyed.where(is_bad).select("_batch").distinct()
-    appended = lookup(keyed, refused, "_batch", "left_anti").select(*table.columns)
+    refused = materialize(keyed.where(is_bad).select("_batch").distinct())
+    appended = keyed.join(refused, "_batch", "left_anti").select(*table.columns)
     change = Change(
         report=checked.groupBy("batch").agg(F.count("*").alias("offered_rows"), F.count_if(is_bad).alias("bad_rows")),
         tables={name: site[name].unionByName(appended)},

@@ -7,16 +7,19 @@ react: every loaded follow is added to its streamer's stored value.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import folded_tags, or_zero, total
-from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.frames import union_all
+from tallylight.functions.parallel import concurrently
 from tallylight.operators.following import count_followers
 from tallylight.operators.integrity import first_broken, row_rules
 from tallylight.schema import BINARY, EXPORTS, NAME_CHARS, STRING, TABLES, TAG_LINKS, Table
 from tallylight.snapshot import Change, Snapshot
+from tallylight.sources.scratch import materialize
 
 # Kept out of the record of rejected rows, which more people read than may see an account.
 _PRIVATE_COLUMNS = ("password", "profile_picture")
@@ -44,7 +47,7 @@ def profile_columns(site: Snapshot) -> DataFrame:
     return union_all(profile(table) for table in site.declared())
 
 
-def screen(rows: DataFrame, table: Table) -> DataFrame:
+def _screen(rows: DataFrame, table: Table) -> DataFrame:
     """Add `reason`: why the schema refuses a row, or null. Bad tags do not refuse their row.
 
     Among otherwise sound rows that share a unique name in any case, the lowest id keeps it.
@@ -55,21 +58,20 @@ def screen(rows: DataFrame, table: Table) -> DataFrame:
     for field in table.fields:
         if field.unique:
             value = F.lower(field.name)
-            contested = (
+            contested = materialize(
                 sound.groupBy(value.alias("_value"))
                 .agg(F.min("id").alias("_owner"), F.count("*").alias("_claims"))
                 .where(F.col("_claims") > 1)
             )
             loses = F.when(F.col("_owner") < F.col("id"), f"duplicate:{field.name}")
-            screened = lookup(screened.withColumn("_value", value), contested, "_value").select(
-                *rows.columns, F.coalesce("reason", loses).alias("reason")
-            )
+            claims = screened.withColumn("_value", value).join(contested, "_value", "left")
+            screened = claims.select(*rows.columns, F.coalesce("reason", loses).alias("reason"))
     return screened
 
 
 def _split(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """The rows that load, and the others as (table_name, row_key, reason, row)."""
-    screened = screen(rows, table)
+    screened = _screen(rows, table)
     shown = F.struct(*[name for name in table.columns if name not in _PRIVATE_COLUMNS])
     rejected = screened.where(F.col("reason").isNotNull()).select(
         F.lit(table.name).alias("table_name"),
@@ -80,13 +82,18 @@ def _split(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     return screened.where(F.col("reason").isNull()).drop("reason"), rejected
 
 
+def load_table(exports: Snapshot, name: str) -> tuple[DataFrame, DataFrame]:
+    """One export's distinct rows that the schema accepts, and those that it rejects."""
+    return _split(exports.once(name), TABLES[name])
+
+
 def _with_follows_counted(accounts: DataFrame, follows: DataFrame) -> DataFrame:
     return count_followers(accounts, follows.withColumn("step", F.lit(1)))
 
 
 def load_follows(exports: Snapshot) -> Change:
     """Load only the follow export. The report has (id, loaded_follows, followers) per account."""
-    follows, rejected = _split(exports.once("user_follows"), TABLES["user_follows"])
+    follows, rejected = load_table(exports, "user_follows")
     accounts = _with_follows_counted(exports["accounts"], follows)
     return Change(
         report=accounts.select("id", F.col("gained").alias("loaded_follows"), "followers"),
@@ -98,8 +105,9 @@ def load_follows(exports: Snapshot) -> Change:
 def load_site(exports: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
     """All 14 tables, and the rejected rows. Media and categories keep their loaded tags as a list too."""
     tables, rejected = {}, {}
-    for table in EXPORTS:
-        tables[table.name], rejected[table.name] = _split(exports.once(table.name), table)
+    splits = {table.name: partial(load_table, exports, table.name) for table in EXPORTS}
+    for name, parts in concurrently(exports.spark, splits).items():
+        tables[name], rejected[name] = parts
     tables["accounts"] = _with_follows_counted(tables["accounts"], tables["user_follows"]).drop("gained", "lost")
 
     for owner, link in TAG_LINKS.items():
@@ -125,3 +133,13 @@ def load_report(tables: Mapping[str, DataFrame], rejected: DataFrame) -> DataFra
     return loaded.join(refused, "table_name", "left").select(
         "table_name", "loaded_rows", or_zero("rejected_rows").alias("rejected_rows"), "follower_total"
     )
+
+
+def messages_by_day(messages: DataFrame) -> DataFrame:
+    """(sent_date, row_count, min_id, max_id, text_bytes), to check a loaded message table by."""
+    return messages.groupBy(F.col("sent_at").cast("date").alias("sent_date")).agg(
+        F.count("*").alias("row_count"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.sum(F.octet_length("text")).alias("text_bytes"),
+    )

@@ -34,6 +34,12 @@ def load_follows_with_counters(spark: SparkSession, data_dir: str, out_dir: str
     return change.report
 
 
+def overwrite_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the store's messages with the export's valid ones, and describe the new table by day."""
+    messages, _ = loading.load_table(read_exports(spark, data_dir), "messages")
+    return loading.messages_by_day(overwrite_table(TableStore(spark, out_dir), "messages", messages))
+
+
 def import_insert_dump(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "messages"
 ) -> DataFrame:

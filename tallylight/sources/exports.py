@@ -22,11 +22,9 @@ def read_call_log(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, folder, "call_log")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name].struct)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Read one table as a stream of its files, with its declared schema. A long backlog comes in parts."""
+    reader = spark.readStream.schema(TABLES[name].struct).option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder. A glob may match a single file as well.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from tallylight import TableStore
 from tallylight.operators.inserts import apply_defaults, assign_ids, bulk_append, complete_rows
+from tallylight.plans.inserting import append_batches, insert_rows
+from tallylight.schema import TABLES
 from tests.support.compare import assert_rows, by_key
 from tests.support.rows import account, at, follow, frame, media, message, snapshot, table
 
@@ -24,8 +27,9 @@ def test_only_omitted_columns_take_defaults(spark):
     short = table(spark, arrival=[30], username=["c"])
     long = table(spark, arrival=[20, 10], username=["b", "a"], status=[None, "online"])
 
-    rows = complete_rows([short, long], "accounts", "arrival", last_id=7)
+    rows, last_id = complete_rows([short, long], "accounts", "arrival", last_id=7)
 
+    assert last_id == 10
     assert_rows(
         rows.select("id", "username", "status", "views", "followers", "team_id"),
         [(8, "a", "online", 0, 0, None), (9, "b", None, 0, 0, None), (10, "c", "offline", 0, 0, None)],
@@ -95,3 +99,24 @@ def test_appended_follows_raise_counters_even_with_foreign_keys_off(spark, site)
 def test_unknown_columns_are_refused(spark, site):
     with pytest.raises(ValueError, match="colour"):
         bulk_append(site, "teams", table(spark, id=[1], colour=["red"]))
+
+
+def test_inserts_into_a_store_go_on_from_its_last_id(spark):
+    store = TableStore(spark)
+    insert_rows(store, "teams", [table(spark, arrival=[7, 3], name=["b", "a"])], "arrival")
+    insert_rows(store, "teams", [table(spark, arrival=[1], name=["c"], description=["late"])], "arrival")
+
+    assert store.read("teams").columns == TABLES["teams"].columns
+    assert_rows(store.read("teams"), [(1, "a", None), (2, "b", None), (3, "c", "late")])
+
+
+def test_offering_the_same_batches_again_appends_nothing(spark, site):
+    store = TableStore(spark)
+    offered = frame(spark, "messages", [message(41, at(1)), message(42, at(2), media_id=9)])
+
+    first = append_batches(store, site, "messages", offered, "media_id")
+    assert_rows(first, [(1, 1, 1, 0, 2), (9, 0, 1, 1, 0)])
+    assert_rows(store.read("refused_messages"), [(9, "42", ["orphan:media_id"])])
+
+    second = append_batches(store, site, "messages", offered, "media_id")
+    assert_rows(second, [(1, 2, 1, 1, 2), (9, 0, 1, 1, 0)])
