@@ -1,7 +1,8 @@
 """Suggesting a broadcast's category from its title and tags.
 
 The model is a table rather than a matrix, so the vocabulary can be of any size: each word votes for
-the few categories that it is most often seen in, the more strongly the more it belongs to them.
+the few categories that it makes likelier than they are anyway, by as much as it does. A word that is
+common everywhere thus says nothing, even if one category holds most broadcasts.
 """
 
 from __future__ import annotations
@@ -11,24 +12,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import folded_tags, is_true, time_literal
+from tallylight.functions.columns import folded_tags, is_true, time_literal, total
 from tallylight.functions.frames import top_k
 from tallylight.operators.common import broadcasts, existing
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import small_side
+from tallylight.sources.scratch import materialize_measured, small_side
 
 VOTES_PER_WORD = 3
 # Votes are integers, so that their sum does not depend on the order in which Spark adds them.
 FULL_VOTE = 1_000_000
 
 
-def _votes(training: DataFrame) -> DataFrame:
-    """(word, suggested_id, vote), from training rows of (word, category_id)."""
-    counts = training.groupBy("word", F.col("category_id").alias("suggested_id")).agg(F.count("*").alias("uses"))
+def _votes(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """(word, suggested_id, vote), from training rows of (word, category_id) and each category's `prior`."""
     # A word has one row per category here. The extra use keeps a word seen once from counting in full.
-    share = F.col("uses") / (F.sum("uses").over(Window.partitionBy("word")) + 1)
-    weighted = counts.withColumn("vote", F.ceil(share * FULL_VOTE))
-    return top_k(weighted, ["word"], [F.desc("uses"), "suggested_id"], VOTES_PER_WORD).drop("uses", "place")
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
+    vote = F.ceil((F.col("share") - F.col("prior")) * FULL_VOTE)
+    votes = (
+        training.groupBy("word", "category_id")
+        .count()
+        .withColumn("share", share)
+        .join(priors, "category_id")
+        .select("word", F.col("category_id").alias("suggested_id"), vote.alias("vote"))
+        .where(F.col("vote") > 0)
+    )
+    return top_k(votes, ["word"], [F.desc("vote"), "suggested_id"], VOTES_PER_WORD).drop("place")
 
 
 def suggest_media_category(site: Snapshot, held_out_from: datetime) -> DataFrame:
@@ -44,12 +52,14 @@ def suggest_media_category(site: Snapshot, held_out_from: datetime) -> DataFrame
         F.array_union(title_words, folded_tags()).alias("words"),
     )
     trains = ~F.col("held_out")
-    commonest = media.where(trains).groupBy("category_id").count().orderBy(F.desc("count"), "category_id").first()
+    sizes, measured = materialize_measured(media.where(trains).groupBy("category_id").count(), media=total("count"))
+    priors = sizes.select("category_id", (F.col("count") / max(measured["media"], 1)).alias("prior"))
+    commonest = sizes.orderBy(F.desc("count"), "category_id").first()
     fallback = F.lit(commonest and commonest["category_id"]).cast("long")
 
     words = media.withColumn("word", F.explode("words")).withColumn("word", F.xxhash64("word"))
     elected = (
-        words.join(small_side(_votes(words.where(trains))), "word")
+        words.join(small_side(_votes(words.where(trains), priors)), "word")
         .groupBy("media_id", "suggested_id")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("media_id")

@@ -70,7 +70,7 @@ def friends(site: Snapshot, users: Ids = None) -> DataFrame:
     """Each accepted friendship of the given users once, as (user_id, friend_id), whoever sent it."""
     pairs = site["friendships"].where("accepted").select("sender_id", "receiver_id").toDF("user_id", "friend_id")
     # A union rather than `both_ways`, so that a filter on one user reaches the scans.
-    return restrict(pairs.unionByName(pairs.toDF("friend_id", "user_id")), "user_id", users).distinct()
+    return restrict(pairs.unionByName(pairs.toDF("friend_id", "user_id")).distinct(), "user_id", users)
 
 
 def between_accounts(pairs: DataFrame, site: Snapshot) -> DataFrame:

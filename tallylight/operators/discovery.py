@@ -11,6 +11,7 @@ from tallylight.operators.calls import calls_of, with_op
 from tallylight.operators.common import (
     broadcasts,
     category_names,
+    follow_pairs,
     friends,
     is_live,
     lives,
@@ -85,8 +86,7 @@ def search_top_followed_live(site: Snapshot, users: Ids = None, k: int = TOP_FOL
     candidates = lives(site).select("media_id", "title", "viewers", "streamer_id")
     best = top_k(candidates, ["streamer_id"], most_watched(), k).drop("place")
     named = best.join(usernames(site, "streamer_id", "streamer_username"), "streamer_id")
-    follows = site["user_follows"].select(F.col("follower_id").alias("user_id"), "streamer_id")
-    follows = restrict(follows, "user_id", users).distinct()
+    follows = restrict(follow_pairs(site).withColumnRenamed("follower_id", "user_id"), "user_id", users)
     ranked = top_k(lookup(follows, named, "streamer_id", "inner"), ["user_id"], most_watched(), k).select(
         "user_id", "place", "streamer_username", F.col("media_id").alias("id"), "title", "viewers"
     )

@@ -75,6 +75,10 @@ def replacing(tables: Mapping[str, DataFrame]) -> dict[str, Write]:
     return {name: Replace(rows) for name, rows in tables.items()}
 
 
+def _blank_manifest(version: int) -> dict[str, Any]:
+    return {"version": version, "started_at": version, "tables": {}, "properties": {}}
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
@@ -99,7 +103,7 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
         self._commits = f"{self.root}/_commits"
-        self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "properties": {}}
+        self._manifest: dict[str, Any] = _blank_manifest(0)
         if published := files.list_names(spark, self._commits):
             self._manifest = json.loads(files.read_text(spark, f"{self._commits}/{published[-1]}"))
 
@@ -149,15 +153,20 @@ class TableStore:
         staged = concurrently(self.spark, staging)
         if verify:
             verify({name: self._read(entry) for name, entry in staged.items()})
-        kept = {"tables": {}, "properties": {}} if start_over else self._manifest
+        kept = _blank_manifest(version) if start_over else self._manifest
         manifest = {
             "version": version,
+            "started_at": kept["started_at"],
             "tables": {**kept["tables"], **staged},
             "properties": {**kept["properties"], **(properties or {})},
         }
         files.publish_text(self.spark, self._commits, f"{version:010d}.json", json.dumps(manifest))
         self._manifest = manifest
 
+    def checkpoint_location(self, stream: str) -> str:
+        """Where a stream into this store keeps its progress. When the store starts over, so does the stream."""
+        return self._path(f"_checkpoints/{self._manifest['started_at']}/{stream}")
+
     def unused_folders(self) -> list[str]:
         """Folders that the last commit does not list, for a retention job to remove."""
         used = {part for entry in self._manifest["tables"].values() for part in entry["parts"]}

@@ -38,7 +38,7 @@ def start(stream: DataFrame, store: TableStore, step: Step, name: str, every: st
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+        .option("checkpointLocation", store.checkpoint_location(name))
         .trigger(**trigger)
         .start()
     )

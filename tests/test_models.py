@@ -119,6 +119,15 @@ def test_categories_are_learned_from_training_words_only(spark):
     assert suggested == {1: 1, 2: 2, 3: 2, 4: 1, 5: 2, 6: 2}
 
 
+def test_words_common_to_all_do_not_vote_for_the_largest_category(spark):
+    common = "live now come watch"
+    large = [media(id, title=common, category_id=1, begin_at=at(-1)) for id in range(10, 30)]
+    small = [media(id, title=f"{common} rook", category_id=2, begin_at=at(id)) for id in (-2, -1, 1)]
+    site = snapshot(spark, {"media": large + small, "categories": [{"id": 1}, {"id": 2}]})
+
+    assert by_key(categories.suggest_media_category(site, at(0)), "media_id", "suggested_id")[1] == 2
+
+
 def test_predicted_views_beat_the_training_mean(spark, folder):
     rows = models.predict_video_views(spark, folder).toPandas()
     assert np.isfinite(rows.predicted_views).all() and (rows.predicted_views >= 0).all()

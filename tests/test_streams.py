@@ -90,6 +90,15 @@ def test_a_running_query_takes_files_one_batch_at_a_time(spark, tmp_path):
         query.stop()
 
 
+def test_a_stream_reads_everything_again_after_its_store_starts_over(spark, tmp_path):
+    data_dir, out_dir = write_exports(tmp_path / "data", {"messages": [message(1, at(0))]}), tmp_path / "out"
+    streams.stream_chat_sessions(spark, data_dir, out_dir)
+
+    TableStore(spark, out_dir).commit({}, start_over=True)
+
+    assert_rows(streams.stream_chat_sessions(spark, data_dir, out_dir), [(1, 1, at(0), at(0), 1)])
+
+
 def test_a_stream_without_files_gives_the_stored_counters(spark, tmp_path):
     deliver(tmp_path, "accounts", [account(1)])
     deliver(tmp_path, "media", [media(1, viewers=4)])
