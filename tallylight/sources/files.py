@@ -33,13 +33,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a new file that appears whole or not at all."""
     fs, target = _locate(spark, f"{folder}/{name}")
     _, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = fs.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if fs.exists(target) or not fs.rename(draft, target):
@@ -55,6 +55,9 @@ class TemporaryFolder:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove_child(self, name: str) -> None:
+        self._fs.delete(self._path.suffix(f"/{name}"), True)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,15 +38,22 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def _current_folder(spark: SparkSession) -> TemporaryFolder:
-    if scoped := _scoped_folder.get():
-        return scoped
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     shared = _shared_folder(spark)
     if shared not in _application_folders:
         _application_folders[shared] = TemporaryFolder(spark, shared)
     return _application_folders[shared]
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
+def application_path(spark: SparkSession) -> str:
+    """An unused path on shared storage that lasts until the application ends, even inside a `scratch_scope`."""
+    return f"{_application_folder(spark).location}/{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage. It lasts until the `scratch_scope` ends, or else the application."""
     return f"{_current_folder(spark).location}/{uuid.uuid4().hex}"
@@ -69,13 +76,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _materialized:
         return rows
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    folder, name = _current_folder(spark), uuid.uuid4().hex
+    path = f"{folder.location}/{name}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     scan = spark.read.schema(rows.schema).parquet(path)
-    _materialized.add(scan)
+    _materialized[scan] = folder, name
     return scan
 
 
+def release(*scans: DataFrame) -> None:
+    """Remove the tables behind scans that `materialize` returned, once nothing will read them again."""
+    for scan in scans:
+        folder, name = _materialized.pop(scan)
+        folder.remove_child(name)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows`, and evaluate whole-table aggregates in the same pass."""
     observation = Observation()

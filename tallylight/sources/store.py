@@ -160,7 +160,7 @@ class TableStore:
             "tables": {**kept["tables"], **staged},
             "properties": {**kept["properties"], **(properties or {})},
         }
-        files.publish_text(self.spark, self._commits, f"{version:010d}.json", json.dumps(manifest))
+        files.publish(self.spark, self._commits, f"{version:010d}.json", json.dumps(manifest).encode())
         self._manifest = manifest
 
     def checkpoint_location(self, stream: str) -> str:

@@ -104,7 +104,7 @@ def test_daily_batches_survive_a_stop_and_a_failed_commit(spark, messy_dir, tmp_
         raise OSError("made-up failure after the tables were written")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(files, "publish_text", fail)
+        patch.setattr(files, "publish", fail)
         writes.resume_daily_follow_batches(spark, messy_dir, tmp_path)
 
     for _ in range(2):
