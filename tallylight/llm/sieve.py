@@ -1,0 +1,55 @@
+"""Joining a corpus to a list of keys without shuffling the texts that the list does not concern."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A sieve has at most this many rows of 64 bits, whatever the number of keys, so it can always be broadcast.
+WORDS = 1 << 19
+
+
+def _word(key: Column) -> Column:
+    return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(WORDS))
+
+
+def _bit(key: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+
+
+class Sieve:
+    """A one-hash Bloom filter over a one-column table, built and probed with DataFrame functions alone.
+
+    It lets through every row that has one of the keys, and a few others. With very many keys it lets
+    through all rows, so whatever follows it must be exact.
+    """
+
+    def __init__(self, keys: DataFrame):
+        (self._key,) = keys.schema
+        key = F.col(self._key.name)
+        self._words = keys.groupBy(_word(key).alias("word")).agg(F.bit_or(_bit(key)).alias("bits"))
+
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return self._probe(rows, "left_semi")
+
+    def misses(self, rows: DataFrame) -> DataFrame:
+        """All other rows. None of them has one of the keys."""
+        return self._probe(rows, "left_anti")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        key, words = rows[self._key.name].cast(self._key.dataType), F.broadcast(self._words)
+        return rows.join(words, (_word(key) == words["word"]) & (words["bits"].bitwiseAND(_bit(key)) != 0), how)
+
+
+def with_texts(findings: DataFrame, docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The inner join of a stored table of findings with the documents that they name."""
+    return Sieve(findings.select(key)).hits(docs).join(findings, key)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, that have a `doc_id` and are not in the stored table `dropped`."""
+    docs, ids = docs.where(F.col("doc_id").isNotNull()), dropped.select("doc_id")
+    sieve = Sieve(ids)
+    doubtful = sieve.hits(docs)
+    return sieve.misses(docs).union(doubtful.join(ids, doubtful["doc_id"] == ids["doc_id"], "left_anti"))
