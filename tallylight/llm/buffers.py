@@ -120,11 +120,11 @@ class WideReader:
         return hashes
 
 
-def word_hashes(texts: Texts, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every maximal run of the bytes that the table `in_word` marks. Returns hashes and each text's offsets."""
+def word_slices(texts: Texts, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and lengths of all runs of the bytes that the table `in_word` marks, and each text's offsets."""
     inside = in_word.take(texts.data)
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[texts.offsets] = False
     starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    return WideReader(texts.data).hash(starts, lasts - starts + 1), np.searchsorted(starts, texts.offsets)
+    return starts, lasts - starts + 1, np.searchsorted(starts, texts.offsets)

@@ -10,16 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.llm import bpe
-from tallylight.llm.corpus import read_table, whole_text
+from tallylight.llm.corpus import held_out, identified, read_table, whole_text
 from tallylight.llm.exact_copies import find_exact_copies
+from tallylight.llm.language import identify_language, train_language_model
 from tallylight.llm.secret_scan import PATTERN_KINDS, find_secrets
+from tallylight.llm.sieve import with_texts
 from tallylight.llm.spans import listing, of_kinds
 from tallylight.llm.token_counts import count_tokens
+from tallylight.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tallylight.llm.vocabulary import load_vocabulary, tokenizer_file
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+TOXIC_FROM = 0.3
 
 
 def _n_bytes() -> Column:
@@ -34,6 +38,15 @@ def _span_report(spans: str, kinds: tuple[str, ...]) -> list[Column]:
     ]
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled = identify_language(docs, train_language_model(docs.where(~held_out())))
+    return labelled.select(
+        "doc_id", held_out().alias("held_out"), F.col("language.label").alias("lang_pred"), "language.score"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one training sequence."""
     vocabulary = load_vocabulary(tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
@@ -62,3 +75,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from the rows that are not held out. Labels of 0 only serve to estimate the share of toxic texts."""
+    texts, labels = identified(docs).where(~held_out()), labels.where(~held_out())
+    is_toxic = F.col("toxic").cast("int") == 1
+    (prior,) = labels.agg(F.avg(is_toxic.cast("int"))).first()
+    return train_toxicity_model(with_texts(labels.where(is_toxic).select("doc_id"), texts), texts, prior or 0.0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is likely enough to drop it."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, learn_toxicity(docs, read_table(spark, data_dir, "labels"))).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
