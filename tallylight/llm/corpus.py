@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylight.sources.scratch import materialize, materialize_counted
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,3 +59,9 @@ def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Store `rows`, and count them in the same pass."""
     with _freeing_shuffles(rows.sparkSession):
         return materialize_counted(rows)
+
+
+def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `rows`, and evaluate whole-table aggregates in the same pass."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize_measured(rows, **measures)

@@ -1,18 +1,24 @@
 """The corpus operators applied to a folder of tables, each as a function of `(spark, data_dir)`.
 
 The folder holds `documents.parquet` (doc_id, text, lang), `labels.parquet` (doc_id, toxic) and
-`benchmark.parquet` (item_id, text). Each query reports on every document, with digests in place of long values.
+`benchmark.parquet` (item_id, text). The reports give digests in place of long values.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.llm import bpe
 from tallylight.llm.corpus import held_out, identified, read_table, whole_text
+from tallylight.llm.decontamination import find_leaks
 from tallylight.llm.exact_copies import find_exact_copies
 from tallylight.llm.language import identify_language, train_language_model
+from tallylight.llm.near_copies import find_near_copies
+from tallylight.llm.personal_data import IDENTIFIER_KINDS, KINDS, find_personal_data
+from tallylight.llm.repeats import remove_repeats
 from tallylight.llm.secret_scan import PATTERN_KINDS, find_secrets
 from tallylight.llm.sieve import with_texts
 from tallylight.llm.spans import listing, of_kinds
@@ -26,6 +32,11 @@ TOKEN_LIMIT = 512
 TOXIC_FROM = 0.3
 
 
+def equivalent_sql(query: str) -> str:
+    """A DuckDB query over the same tables that returns the same rows as the named one."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def _n_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long").alias("n_bytes")
 
@@ -38,6 +49,27 @@ def _span_report(spans: str, kinds: tuple[str, ...]) -> list[Column]:
     ]
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: how many identifiers of each kind, and where they and disclosing terms lie."""
+    docs = read_table(spark, data_dir, "documents")
+    span = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), "start", "end", "kind")
+    found = find_personal_data(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    every = identified(docs).join(found, "doc_id", "left").withColumn("found", F.coalesce("found", F.array()))
+    return every.select("doc_id", *_span_report("found", IDENTIFIER_KINDS))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that learned from the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -47,6 +79,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard index of 0.75 or more over shingles of five words."""
+    return find_near_copies(read_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one training sequence."""
     vocabulary = load_vocabulary(tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
@@ -54,6 +91,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", _n_bytes(), "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it holds, with where and how closely."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the row of that group that stays."""
     return find_exact_copies(read_table(spark, data_dir, "documents"))

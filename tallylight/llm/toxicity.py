@@ -27,9 +27,8 @@ from tallylight.llm.corpus import store_counted, whole_text
 from tallylight.llm.workers import CHUNK_BYTES, Batches, map_batches, of_text
 
 STEM_BYTES = 5
-# A feature is counted if so many toxic texts have it, and used if that is so many deviations above chance.
-MIN_EXAMPLES, MIN_DEVIATIONS = 3, 3.5
-MAX_CANDIDATES = 1 << 18
+# Features are counted over the corpus if so many toxic texts have them, and at most so many are.
+MIN_EXAMPLES, MAX_CANDIDATES = 3, 1 << 18
 # Counts become rates per so many words. As many are added to a text's length, which steadies short texts.
 RATE_WORDS = 100
 LEARNING_RATE, SPARSITY, SHRINKAGE = 0.15, 2e-5, 2e-6
@@ -126,12 +125,12 @@ def _shares(texts: DataFrame, lexicon: _Lexicon) -> np.ndarray:
     return (counts[:total] + 0.5) / (counts[total] + 1)
 
 
-def _telling_features(toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, limit: int) -> _Lexicon:
+def _telling_features(toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, least: float, limit: int) -> _Lexicon:
     candidates, in_toxic = _candidates(toxic)
     shares = _shares(unlabelled, candidates)
     deviations = (in_toxic - n_toxic * shares) / np.sqrt(n_toxic * shares * (1 - shares))
     best = np.argsort(-deviations, kind="stable")[:limit]
-    return _Lexicon(candidates.hashes[best[deviations[best] >= MIN_DEVIATIONS]])
+    return _Lexicon(candidates.hashes[best[deviations[best] >= least]])
 
 
 def _sample(texts: DataFrame, lexicon: _Lexicon, rows: int) -> _Rates:
@@ -152,15 +151,16 @@ def _sample(texts: DataFrame, lexicon: _Lexicon, rows: int) -> _Rates:
 
 
 def risk_gradients(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the non-negative risk, under logistic loss, by the margins of both samples.
+    """The gradients of the non-negative risk by the margins of both samples.
 
-    While the estimated loss on clean texts is below zero, they lead back up to zero instead.
+    The loss is the squared error of the probability, which is bounded and keeps scores calibrated. While
+    the estimated loss on clean texts is below zero, the gradients lead back up to zero instead.
     """
-    clean_risk = np.logaddexp(0, unlabelled).mean() - prior * np.logaddexp(0, toxic).mean()
-    d_toxic, d_unlabelled = -prior * _logistic(toxic) / len(toxic), _logistic(unlabelled) / len(unlabelled)
-    if clean_risk < 0:
-        return -d_toxic, -d_unlabelled
-    return d_toxic - prior * _logistic(-toxic) / len(toxic), d_unlabelled
+    toxic, unlabelled = _logistic(toxic), _logistic(unlabelled)
+    clean_risk = (unlabelled**2).mean() - prior * (toxic**2).mean()
+    slope = 2 * prior * toxic * (1 - toxic) / len(toxic)
+    d_unlabelled = 2 * unlabelled**2 * (1 - unlabelled) / len(unlabelled)
+    return (slope * toxic, -d_unlabelled) if clean_risk < 0 else (-slope, d_unlabelled)
 
 
 def train_toxicity_model(
@@ -170,16 +170,18 @@ def train_toxicity_model(
     toxic_rows: int = 10_000,
     unlabelled_rows: int = 30_000,
     max_features: int = 2_000,
+    min_deviations: float = 3.5,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn from the `text` of confirmed `toxic` rows and of `unlabelled` ones, a share `prior` of which is toxic.
 
     The fit sees at most `toxic_rows` and `unlabelled_rows` texts, with `max_features` numbers each. Copies
-    of a text count once in it. If either table is empty, the model gives every text the score `prior`.
+    of a text count once in it. A feature must be `min_deviations` standard deviations more frequent in the
+    toxic texts than chance would have it. If either table is empty, every text gets the score `prior`.
     """
     toxic, n_toxic = store_counted(toxic.select(whole_text().alias("text")).distinct())
     unlabelled = unlabelled.select(whole_text().alias("text"))
-    lexicon = _telling_features(toxic, n_toxic, unlabelled, max_features)
+    lexicon = _telling_features(toxic, n_toxic, unlabelled, min_deviations, max_features)
     samples = _sample(toxic, lexicon, toxic_rows), _sample(unlabelled, lexicon, unlabelled_rows)
 
     prior = min(max(prior, 1e-6), 1 - 1e-6)
@@ -202,3 +204,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     too, with its other columns; one named `toxicity` is replaced. An empty table stays empty.
     """
     return docs.withColumn("toxicity", of_text(docs.sparkSession, model.score, "double"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose score is below `threshold`."""
+    return docs.where(of_text(docs.sparkSession, model.score, "double") < threshold)

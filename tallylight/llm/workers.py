@@ -8,12 +8,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylight.llm.buffers import Texts
+from tallylight.llm.buffers import Texts, changes
 from tallylight.sources import files
 from tallylight.sources.scratch import application_path
 
@@ -54,6 +55,28 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(step, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, step: Callable[[pa.RecordBatch, np.ndarray], Batches], schema: str
+) -> DataFrame:
+    """Call `step` on batches of whole groups, with the rows at which the groups begin and the last one ends.
+
+    Unlike `applyInArrow`, this takes many small groups in one call. The caller must bound a group's size.
+    """
+
+    def regroup(batches: Batches) -> Batches:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            batch = pa.concat_batches([*held, batch])
+            bounds = np.flatnonzero(changes(batch[key].to_numpy()))
+            if len(bounds) > 1:
+                yield from step(batch[: bounds[-1]], bounds)
+            held = [batch[bounds[-1] :]]
+        for batch in held:
+            yield from step(batch, np.array([0, len(batch)]))
+
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), regroup, schema)
+
+
 def of_text(
     spark: SparkSession, compute: Callable[[Texts], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
