@@ -7,12 +7,13 @@ rows with nothing left to merge leave the matrix. Nothing is shuffled, and only
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.llm.buffers import Texts, offsets_of
@@ -109,10 +110,13 @@ def encode_texts(texts: Texts, vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(encoded.offsets.take(text_offsets), encoded.values)
 
 
-def _per_list(lists: pa.ListArray, parts: Texts) -> pa.Array:
-    """Join `parts`, one for each element of `lists`, into one binary for each list."""
-    offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-    return Texts(parts.data, parts.offsets[offsets]).to_arrow().cast(pa.binary())
+def decode_lists(lists: pa.ListArray, tokens: pa.Array) -> Texts:
+    """The bytes that each list of ids spells."""
+    spelled = tokens.take(lists.flatten())
+    if spelled.null_count:
+        raise ValueError("token_ids holds an id that is not in the vocabulary")
+    parts = Texts.of(spelled)
+    return Texts(parts.data, parts.offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -136,20 +140,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        spelled = tokens.value.take(lists.flatten())
-        if spelled.null_count:
-            raise ValueError("token_ids holds an id that is not in the vocabulary")
-        return _per_list(lists, Texts.of(spelled))
+        return decode_lists(lists, tokens.value).to_arrow().cast(pa.binary())
 
     return encoded.withColumn("decoded", spell("token_ids"))
 
 
-def packed(token_ids: Column | str) -> Column:
-    """The lists that `encode` made as little-endian unsigned 32-bit integers, the form that trainers map to memory."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `round_trip`: (n_tokens, ids_sha256, decoded_sha256) of encoding each text and decoding the ids again.
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
-        return _per_list(lists, Texts(data, np.arange(0, len(data) + 1, 4)))
+    Ids are digested as little-endian unsigned 32-bit integers. Both steps run in one worker, so neither ids
+    nor bytes travel. Odd rows are treated as by `encode`.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def digests(parts: Texts) -> pa.Array:
+        return pa.array([hashlib.sha256(part).hexdigest() for part in parts.to_arrow().to_pylist()])
+
+    def summarise(texts: Texts) -> pa.Array:
+        lists = encode_texts(texts, shared.value)
+        packed = Texts(lists.values.to_numpy().astype("<u4").view(np.uint8), 4 * np.array(lists.offsets, np.int64))
+        columns = [packed.lengths // 4, digests(packed), digests(decode_lists(lists, shared.value.tokens))]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return pack(token_ids)
+    summary = "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"
+    return docs.withColumn("round_trip", of_text(docs.sparkSession, summarise, summary, CHUNK_BYTES))

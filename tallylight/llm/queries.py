@@ -110,13 +110,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = load_vocabulary(tokenizer_file(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "round_trip.*")
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
