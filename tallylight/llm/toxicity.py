@@ -31,7 +31,9 @@ STEM_BYTES = 5
 MIN_EXAMPLES, MAX_CANDIDATES = 3, 1 << 18
 # Counts become rates per so many words. As many are added to a text's length, which steadies short texts.
 RATE_WORDS = 100
-LEARNING_RATE, SPARSITY, SHRINKAGE = 0.15, 2e-5, 2e-6
+LEARNING_RATE, SHRINKAGE = 0.15, 2e-6
+# A unit of weight costs as much as missing this part of one toxic example.
+SPARSITY = 0.1
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -190,8 +192,8 @@ def train_toxicity_model(
     for step in range(steps if all(sample.height for sample in samples) else 0):
         d_margins = risk_gradients(*(sample.times(weights) + bias for sample in samples), prior)
         d_weights = sum(sample.transposed_times(part, len(weights)) for sample, part in zip(samples, d_margins))
-        d_bias = sum(part.sum() for part in d_margins)
-        optimiser.step([d_weights + SPARSITY + SHRINKAGE * weights, d_bias], LEARNING_RATE * (1 - step / steps))
+        d_weights = d_weights + SPARSITY * prior / samples[0].height + SHRINKAGE * weights
+        optimiser.step([d_weights, sum(part.sum() for part in d_margins)], LEARNING_RATE * (1 - step / steps))
         # No weight is negative, so no word can excuse an insult.
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(_Lexicon(lexicon.hashes[weights > 0]), weights[weights > 0], bias.item())
