@@ -16,7 +16,6 @@ from tallylight.functions.columns import floor_div, seconds_between, to_seconds
 from tallylight.functions.frames import matching, union_all
 from tallylight.functions.timeline import Timeline
 from tallylight.operators.calls import calls_of
-from tallylight.operators.common import broadcasts
 from tallylight.snapshot import Snapshot
 from tallylight.sources.scratch import materialize_measured
 
@@ -30,7 +29,7 @@ _PAIR = ["user_id", "streamer_id"]
 
 def tune_ins_and_follows(site: Snapshot, log: DataFrame) -> DataFrame:
     """Each watch and follow call that ties a user to a streamer, once, with that `streamer_id`."""
-    hosts = broadcasts(site).select("media_id", "streamer_id")
+    hosts = site["media"].select(F.col("id").alias("media_id"), "streamer_id")
     watches = calls_of(log, "watch", "ts", "op", "user_id", "media_id").join(hosts, "media_id")
     follows = calls_of(log, "follow", "ts", "op", "user_id", "peer_id").withColumnRenamed("peer_id", "streamer_id")
     return union_all([follows, watches]).dropna(subset=_PAIR)

@@ -20,6 +20,10 @@ from tallylight.schema import TABLES, TEXT_BYTES
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
+# Kept with every change: each attempt's (seq, allowed, reason), and each stored line's (seq, id, media_id).
+CHAT_VERDICTS = "chat_verdicts"
+POSTED_MESSAGES = "posted_messages"
+
 _VIEWER = ["user_id", "streamer_id"]
 _TIE_TABLES = {"followed_at": "user_follows", "subscribed_at": "subscriptions"}
 
@@ -134,30 +138,32 @@ def chat_refusals(site: Snapshot, log: DataFrame) -> DataFrame:
 
 
 def append_messages(site: Snapshot, verdicts: DataFrame) -> Change:
-    """Store the allowed lines, numbered in call order. The report has them with their `seq`."""
+    """Store the allowed lines, numbered in call order. The report has (seq, allowed, reason) for every attempt."""
     lines = accepted(verdicts).select(
         "seq", "text", F.col("ts").alias("sent_at"), F.col("user_id").alias("sender_id"), "media_id"
     )
     numbered, last_id = assign_ids(lines, "seq", site.last_id("messages"))
-    numbered = numbered.select("seq", *TABLES["messages"].columns)
-    messages = numbered.drop("seq")
+    messages, report = numbered.select(*TABLES["messages"].columns), gate_report(verdicts)
     return Change(
-        report=numbered,
-        tables={"messages": site.once("messages").unionByName(messages)},
+        report=report,
+        tables={"messages": site["messages"].unionByName(messages)},
         inserted={"messages": messages},
+        rejected=rejections(verdicts),
         last_ids={"messages": last_id},
+        records={CHAT_VERDICTS: report, POSTED_MESSAGES: numbered.select("seq", "id", "media_id")},
     )
 
 
-def append_posted_messages(site: Snapshot, log: DataFrame) -> Change:
-    """Judge the log's chat attempts and store the allowed ones, which the report lists."""
-    return append_messages(site, materialize(accepted(judge_posts(site, log))))
+def post_messages(site: Snapshot, log: DataFrame) -> Change:
+    """Judge the log's chat attempts and store the allowed ones. Stored lines are passed on as they are."""
+    return append_messages(site, materialize(judge_posts(site, log)))
 
 
-def post_messages(site: Snapshot, log: DataFrame) -> Change:
-    """Judge and store chat attempts. The report has (seq, allowed, reason) for every one."""
-    verdicts = materialize(judge_posts(site, log))
-    return append_messages(site, verdicts).but(report=gate_report(verdicts), rejected=rejections(verdicts))
+def posted_lines(messages: DataFrame, posted: DataFrame) -> DataFrame:
+    """The messages that the record `posted` lists, after the `seq` of the call behind each."""
+    (first_id,) = posted.agg(F.min("id")).first()
+    recent = messages.where(F.col("id") >= F.lit(first_id))
+    return posted.select("seq", "id").join(recent, "id").select("seq", *messages.columns)
 
 
 def audit_stored_messages(site: Snapshot) -> DataFrame:

@@ -10,6 +10,8 @@ from tallylight.operators.calls import OK, Lifetimes, accepted, calls_of, reject
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
+# Kept with every change: the report on each request.
+REQUEST_VERDICTS = "friend_request_verdicts"
 UNORDERED_PAIR = ["low_id", "high_id"]
 
 
@@ -56,9 +58,11 @@ def send_friend_requests(site: Snapshot, log: DataFrame, lifetimes: Lifetimes |
     verdicts = materialize(judged.select(*calls.columns, reason.alias("reason")))
 
     pending = accepted(verdicts).select("sender_id", "receiver_id", F.lit(False).alias("accepted"))
+    report = verdicts.select("seq", "sender_id", "receiver_id", (F.col("reason") == OK).alias("created"), "reason")
     return Change(
-        report=verdicts.select("seq", "sender_id", "receiver_id", (F.col("reason") == OK).alias("created"), "reason"),
+        report=report,
         tables={"friendships": site["friendships"].unionByName(pending)},
         inserted={"friendships": pending},
         rejected=rejections(verdicts),
+        records={REQUEST_VERDICTS: report},
     )

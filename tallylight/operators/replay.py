@@ -65,15 +65,17 @@ def replay(site: Snapshot, log: DataFrame, with_deletes: bool = False) -> Change
         tables |= delete_tags(site.replace(**tables), with_op(log, "delete_tag").select("text")).tables
 
     return Change(
-        report=_media_report(Snapshot(tables), posts.report),
+        report=media_report(Snapshot(tables), posts.records[chat.POSTED_MESSAGES]),
         tables=tables,
         inserted={} if with_deletes else {**friends.inserted, **posts.inserted},
         rejected=union_all([rejections(watches), rejections(ends), follows.rejected, friends.rejected, posts.rejected]),
         last_ids=posts.last_ids,
+        records={**friends.records, **posts.records},
     )
 
 
-def _media_report(site: Snapshot, new_messages: DataFrame) -> DataFrame:
+def media_report(site: Snapshot, new_messages: DataFrame) -> DataFrame:
+    """Each media's state and audience, and how many of `new_messages` were posted there."""
     watchers = site["accounts"].groupBy("watching_id").count().toDF("id", "watchers")
     return (
         site["media"]
@@ -89,7 +91,7 @@ def _settle_follows_and_chat(log: DataFrame, lifetimes: Lifetimes, ends: DataFra
     follows = materialize(following.judge_follow_calls(log, lifetimes, users))
     steps, endings = following.follow_steps(follows), watching.endings(ends)
     posts = materialize(chat.judge_posts_in_order(log, lifetimes, users, steps, endings))
-    return follows, chat.append_messages(lifetimes.site, posts).but(rejected=rejections(posts))
+    return follows, chat.append_messages(lifetimes.site, posts)
 
 
 def _settle_watching(log: DataFrame, lifetimes: Lifetimes, ends: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Runnable jobs: each reads a folder of exports, runs operators, and returns its result.
+"""Runnable jobs: each reads a folder of exports or a store, runs operators, and returns its result.
 
 Every job is a function of `(spark, data_dir)`. One that writes also takes `out_dir`, the folder of a
 `TableStore`; without it, the tables go to scratch space and last until the application exits. The

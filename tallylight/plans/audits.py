@@ -1,43 +1,43 @@
-"""Jobs that find what is wrong with the exports, without changing them."""
+"""Jobs that find what is wrong with the site's tables, without changing them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylight.operators import chat, counters, integrity
-from tallylight.sources.exports import read_exports
+from tallylight.sources.site import read_site
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in required columns and in tag lists."""
-    return integrity.check_not_null(read_exports(spark, data_dir))
+    return integrity.check_not_null(read_site(spark, data_dir))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside their enum or over their length limit."""
-    return integrity.check_domains(read_exports(spark, data_dir))
+    return integrity.check_domains(read_site(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated primary keys, and names, emails and tags that clash when case is ignored."""
-    return integrity.check_unique(read_exports(spark, data_dir))
+    return integrity.check_unique(read_site(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pointers to rows that do not exist."""
-    return integrity.check_foreign_keys(read_exports(spark, data_dir))
+    return integrity.check_foreign_keys(read_site(spark, data_dir))
 
 
 def check_live_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legal but senseless states: stale pointers, several lives per streamer, impossible intervals."""
-    return integrity.check_live_state(read_exports(spark, data_dir))
+    return integrity.check_live_state(read_site(spark, data_dir))
 
 
 def reconcile_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored viewer and follower counter beside its recount."""
-    return counters.reconcile_counters(read_exports(spark, data_dir))
+    return counters.reconcile_counters(read_site(spark, data_dir))
 
 
 def audit_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored chat lines that the chat rules would have refused when they were sent."""
-    return chat.audit_stored_messages(read_exports(spark, data_dir))
+    return chat.audit_stored_messages(read_site(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylight.operators import sketches
-from tallylight.sources.exports import read_call_log, read_exports
+from tallylight.sources.site import read_log, read_site
 from tallylight.sources.store import Append, TableStore
 
 DAILY_VIEWER_SKETCHES = "daily_viewer_sketches"
@@ -16,7 +16,7 @@ def approx_unique_viewers(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Merging a sketch twice changes nothing, so logs that overlap can be added to the same `out_dir`.
     """
-    daily = sketches.daily_viewer_sketches(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+    daily = sketches.daily_viewer_sketches(read_site(spark, data_dir), read_log(spark, data_dir))
     store = TableStore(spark, out_dir)
     store.commit({DAILY_VIEWER_SKETCHES: Append(daily)})
     return sketches.unique_viewers(store.read(DAILY_VIEWER_SKETCHES))
@@ -24,9 +24,9 @@ def approx_unique_viewers(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def approx_watch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of how long viewers stay, per category."""
-    return sketches.watch_time_quantiles(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+    return sketches.watch_time_quantiles(read_site(spark, data_dir), read_log(spark, data_dir))
 
 
 def approx_frequent_chat_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and emotes that each make up a thousandth of chat or more."""
-    return sketches.frequent_chat_words(read_exports(spark, data_dir))
+    return sketches.frequent_chat_words(read_site(spark, data_dir))

@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylight.graph import friends, influence
-from tallylight.sources.exports import read_exports
+from tallylight.sources.site import read_site
 
 
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts, grouped by chains of accepted friendships."""
-    return friends.friend_components(read_exports(spark, data_dir))
+    return friends.friend_components(read_site(spark, data_dir))
 
 
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close circles of friends, from ten steps of label propagation."""
-    return friends.friend_communities(read_exports(spark, data_dir))
+    return friends.friend_communities(read_site(spark, data_dir))
 
 
 def friend_hops_to_streamer(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account, the nearest person on air, in steps along friendships."""
-    return friends.friend_hops_to_streamer(read_exports(spark, data_dir))
+    return friends.friend_hops_to_streamer(read_site(spark, data_dir))
 
 
 def follow_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's PageRank in the follow graph, where influential followers count for more."""
-    return influence.follow_influence(read_exports(spark, data_dir))
+    return influence.follow_influence(read_site(spark, data_dir))

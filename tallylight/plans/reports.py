@@ -8,84 +8,84 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylight.operators import chat, intervals, reports, viewing
 from tallylight.plans import EXPORTED_AT
-from tallylight.sources.exports import read_call_log, read_exports
+from tallylight.sources.site import read_log, read_site
 
 
 def tag_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tag directory: lives, videos and audiences per tag, counting the tags of categories too."""
-    return reports.tag_audience(read_exports(spark, data_dir))
+    return reports.tag_audience(read_site(spark, data_dir))
 
 
 def top_clips_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten most-viewed clips, without those of hidden broadcasts."""
-    return reports.top_clips_by_category(read_exports(spark, data_dir))
+    return reports.top_clips_by_category(read_site(spark, data_dir))
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per streamer: broadcasts, followers, subscribers by tier, chat and clips."""
-    return reports.channel_summary(read_exports(spark, data_dir))
+    return reports.channel_summary(read_site(spark, data_dir))
 
 
 def team_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams ranked by how many different people follow their members."""
-    return reports.team_leaderboard(read_exports(spark, data_dir))
+    return reports.team_leaderboard(read_site(spark, data_dir))
 
 
 def category_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broadcast supply by category and month, with subtotals and a grand total."""
-    return reports.category_month_rollup(read_exports(spark, data_dir))
+    return reports.category_month_rollup(read_site(spark, data_dir))
 
 
 def follow_to_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month of following, how many followers go on to subscribe, and how soon."""
-    return reports.follow_to_subscription(read_exports(spark, data_dir))
+    return reports.follow_to_subscription(read_site(spark, data_dir))
 
 
 def chatter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts of chat users, and how many of them write again in later weeks."""
-    return reports.chatter_retention(read_exports(spark, data_dir))
+    return reports.chatter_retention(read_site(spark, data_dir))
 
 
 def top_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamer's ten most active chat users, and whether they follow or subscribe."""
-    return reports.top_chatters(read_exports(spark, data_dir))
+    return reports.top_chatters(read_site(spark, data_dir))
 
 
 def chat_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each restricted live's chat rules cost it in lines and people, to help its streamer tune them."""
-    return chat.chat_refusals(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+    return chat.chat_refusals(read_site(spark, data_dir), read_log(spark, data_dir))
 
 
 def chat_peak_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest minute of every broadcast's chat, and whether anyone clipped it."""
-    return intervals.chat_peak_moments(read_exports(spark, data_dir))
+    return intervals.chat_peak_moments(read_site(spark, data_dir))
 
 
 def clip_chat_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every clip, the stretch of chat to replay beside it."""
-    return intervals.clip_chat_activity(read_exports(spark, data_dir))
+    return intervals.clip_chat_activity(read_site(spark, data_dir))
 
 
 def planned_event_coverage(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """How much of each past scheduled broadcast its streamer was really on air."""
-    return intervals.planned_event_coverage(read_exports(spark, data_dir), now)
+    return intervals.planned_event_coverage(read_site(spark, data_dir), now)
 
 
 def watch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch log as old and new values, one row for each call that changes something."""
-    return viewing.watch_change_feed(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+    return viewing.watch_change_feed(read_site(spark, data_dir), read_log(spark, data_dir))
 
 
 def watch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of a user on a broadcast, with its length and what they watched next."""
-    return viewing.watch_sessions(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+    return viewing.watch_sessions(read_site(spark, data_dir), read_log(spark, data_dir))
 
 
 def peak_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest value that each viewer counter reaches over the watch log, and when."""
-    return viewing.peak_viewers(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+    return viewing.peak_viewers(read_site(spark, data_dir), read_log(spark, data_dir))
 
 
 def search_to_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per searched word, how often the searcher starts watching within five minutes."""
-    return viewing.search_to_watch(read_call_log(spark, data_dir))
+    return viewing.search_to_watch(read_log(spark, data_dir))

@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.operators.calls import with_op
+from tallylight.operators.lateness import overtaken
 from tallylight.snapshot import Change, Snapshot
-from tallylight.sources.exports import read_call_log, read_exports
-from tallylight.sources.journal import HANDLED_CALLS, commit_change, unseen
-from tallylight.sources.store import Append, TableStore
+from tallylight.sources.journal import HANDLED_CALLS, commit_change
+from tallylight.sources.scratch import materialize_counted
+from tallylight.sources.site import open_site, read_log
+from tallylight.sources.store import TableStore
+
+Operator = Callable[[Snapshot, DataFrame], Change]
 
 
 @dataclass(frozen=True)
@@ -32,12 +36,21 @@ class Run:
         return Snapshot({name: self.store.read(name) for name in self.change.tables})
 
 
+def in_turn(operator: Operator, site: Snapshot, calls: DataFrame, handled: DataFrame, order: Column) -> Change:
+    """Apply new calls on top of the `handled` ones, rejecting as `late` those that were overtaken."""
+    late, count = materialize_counted(overtaken(calls, handled, order))
+    if not count:
+        return operator(site, calls)
+    change = operator(site, calls.join(late, "seq", "left_anti"))
+    return change.but(rejected=late if change.rejected is None else change.rejected.unionByName(late))
+
+
 def run_calls(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
     ops: Sequence[str],
-    operator: Callable[[Snapshot, DataFrame], Change],
+    operator: Operator,
     *,
     log_dir: str | None = None,
     until_seq: int | None = None,
@@ -45,13 +58,19 @@ def run_calls(
     """Give `operator` the calls of `ops` that the store has not handled yet, and commit its change.
 
     The operator sees the store's tables, and the exports for those that the store does not hold. The
-    log lies beside the exports, unless `log_dir` names another folder.
+    log lies beside the exports, unless `log_dir` names another folder. It is scanned once, into a table
+    with a partition for each op.
     """
-    store = TableStore(spark, out_dir)
-    calls = with_op(read_call_log(spark, log_dir or data_dir), *ops)
+    store, site = open_site(spark, data_dir, out_dir)
+    calls = with_op(read_log(spark, log_dir or data_dir), *ops)
     if until_seq is not None:
         calls = calls.where(F.col("seq") <= until_seq)
-    calls = unseen(calls, store, HANDLED_CALLS)
-    change = operator(store.snapshot(read_exports(spark, data_dir)), calls)
-    commit_change(store, change, {HANDLED_CALLS: Append(calls.select("seq"))})
+    calls, entries = HANDLED_CALLS.admit(store, calls, partition_by="op" if len(ops) > 1 else None)
+    if HANDLED_CALLS.name in store:
+        (first_seq,) = calls.agg(F.min("seq")).first()
+        later = with_op(store.read(HANDLED_CALLS.name), *ops).where(F.col("seq") > F.lit(first_seq))
+        change = in_turn(operator, site, calls, later, F.col("seq"))
+    else:
+        change = operator(site, calls)
+    commit_change(store, change, entries)
     return Run(store, change)

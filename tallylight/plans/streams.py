@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylight.operators.chat import CHAT_VERDICTS
 from tallylight.sources.exports import read_exports, stream_table
 from tallylight.sources.store import TableStore
 from tallylight.streaming import counters, windows, writes
@@ -18,7 +19,7 @@ from tallylight.streaming.runner import Step, catch_up
 
 
 def _follow_log(spark: SparkSession, data_dir: str, out_dir: str | None, step: Step, table: str) -> DataFrame:
-    return catch_up(stream_table(spark, data_dir, "call_log"), TableStore(spark, out_dir), step, table)
+    return catch_up(stream_table(spark, data_dir, "call_log"), TableStore(spark, out_dir, data_dir), step, table)
 
 
 def stream_ingest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def stream_ingest_calls(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_chat_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge chat attempts as they arrive, append each allowed line once, and return the verdicts."""
     step = partial(writes.gate_chat, read_exports(spark, data_dir))
-    return _follow_log(spark, data_dir, out_dir, step, writes.CHAT_VERDICTS)
+    return _follow_log(spark, data_dir, out_dir, step, CHAT_VERDICTS)
 
 
 def stream_friend_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,11 @@
 
 Each starts from the store's tables, or from the exports where the store has none, and commits its
 tables, its rejected calls and the calls it has handled in one step. So jobs can follow each other on
-one `out_dir`, and running one again only applies the calls that are new. The returned report
-describes the calls of this run.
+one `out_dir`, and running one again only applies the calls that are new. A call that arrives after a
+later one about the same thing was committed is rejected as `late`.
+
+Verdicts are committed too, so the chat, friend and replay jobs return the same rows after a retry or a
+resume. The jobs that count what moved (`evicted`, `joined`, `added` and so on) count this run's calls.
 """
 
 from __future__ import annotations
@@ -11,17 +14,17 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylight.operators import chat, following, friend_requests, replay, watching
 from tallylight.operators.calls import user_timeline, with_op
-from tallylight.plans.running import run_calls
-from tallylight.snapshot import Change
-from tallylight.sources.exports import read_call_log, read_exports
-from tallylight.sources.journal import commit_change
-from tallylight.sources.scratch import scratch_scope
-from tallylight.sources.store import Append, TableStore
+from tallylight.plans.running import Run, in_turn, run_calls
+from tallylight.snapshot import Change, Snapshot
+from tallylight.sources.journal import HANDLED_CALLS, commit_change
+from tallylight.sources.scratch import materialize_measured, scratch_scope
+from tallylight.sources.site import open_site, read_log, read_site
+from tallylight.sources.store import Append
 
 DAILY_FOLLOW_CHANGES = "daily_follow_changes"
 FINISHED_DAYS = "finished_follow_days"
@@ -40,17 +43,23 @@ def apply_watch_changes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def post_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge every chat attempt, store the allowed lines, and return all verdicts."""
-    return run_calls(spark, data_dir, out_dir, ["post_message"], chat.post_messages).report
+    return run_calls(spark, data_dir, out_dir, ["post_message"], chat.post_messages).store.read(chat.CHAT_VERDICTS)
 
 
 def append_posted_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the allowed chat attempts, and return them with their new message ids."""
-    return run_calls(spark, data_dir, out_dir, ["post_message"], chat.append_posted_messages).report
+    """Store the allowed chat attempts beside each exported line once, and return them with their message ids."""
+
+    def post(site: Snapshot, calls: DataFrame) -> Change:
+        return chat.post_messages(site.replace(messages=site.once("messages")), calls)
+
+    store = run_calls(spark, data_dir, out_dir, ["post_message"], post).store
+    return chat.posted_lines(store.read("messages"), store.read(chat.POSTED_MESSAGES))
 
 
 def send_friend_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a pending friendship for each requested pair that has no row in either direction."""
-    return run_calls(spark, data_dir, out_dir, ["friend_request"], friend_requests.send_friend_requests).report
+    run = run_calls(spark, data_dir, out_dir, ["friend_request"], friend_requests.send_friend_requests)
+    return run.store.read(friend_requests.REQUEST_VERDICTS)
 
 
 def apply_follows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,6 +80,10 @@ def apply_follow_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return following.follows_with_counters(run.written)
 
 
+def _replay_report(run: Run) -> DataFrame:
+    return replay.media_report(run.written, run.store.read(chat.POSTED_MESSAGES))
+
+
 def replay_call_log(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +96,7 @@ def replay_call_log(
     The log may lie in a folder of its own, `log_dir`. The replay stops after `until_seq`, if given.
     """
     ops, operator = replay.WRITE_OPS, replay.replay
-    return run_calls(spark, data_dir, out_dir, ops, operator, log_dir=log_dir, until_seq=until_seq).report
+    return _replay_report(run_calls(spark, data_dir, out_dir, ops, operator, log_dir=log_dir, until_seq=until_seq))
 
 
 def replay_with_deletes(
@@ -95,43 +108,56 @@ def replay_with_deletes(
 ) -> DataFrame:
     """Replay the write calls with the deletes of users, media, categories, teams and tags among them."""
     ops, operator = replay.WRITE_AND_DELETE_OPS, partial(replay.replay, with_deletes=True)
-    return run_calls(spark, data_dir, out_dir, ops, operator, log_dir=log_dir, until_seq=until_seq).report
+    return _replay_report(run_calls(spark, data_dir, out_dir, ops, operator, log_dir=log_dir, until_seq=until_seq))
 
 
 def replay_chat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each chat attempt is allowed after the follows, unfollows and endings before it."""
-    return replay.chat_verdicts(read_exports(spark, data_dir), read_call_log(spark, data_dir)).drop("reason")
+    return replay.chat_verdicts(read_site(spark, data_dir), read_log(spark, data_dir)).drop("reason")
 
 
-def _commit_day(store: TableStore, day: date, change: Change) -> None:
-    changes = change.report.where(F.col("gained") + F.col("lost") > 0).select(
+def _day_changes(change: Change, day: date, commit: int) -> DataFrame:
+    return change.report.where(F.col("gained") + F.col("lost") > 0).select(
         F.lit(day.isoformat()).cast("date").alias("batch_date"),
         F.col("id").alias("streamer_id"),
         "gained",
         "lost",
-        "followers",
+        F.struct(F.lit(commit), (F.col("followers") - F.col("gained") + F.col("lost")).alias("counter")).alias("met"),
     )
-    finished = [*store.properties.get(FINISHED_DAYS, []), day.isoformat()]
-    commit_change(store, change, {DAILY_FOLLOW_CHANGES: Append(changes)}, {FINISHED_DAYS: finished})
+
+
+def _daily_report(changes: DataFrame) -> DataFrame:
+    """A day's late calls come in later commits, and move the counter of that day and of every day after it."""
+    days = changes.groupBy("batch_date", "streamer_id")
+    days = days.agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"), F.min("met").alias("met"))
+    streamer = Window.partitionBy("streamer_id")
+    net = F.sum(F.col("gained") - F.col("lost")).over(streamer.orderBy("batch_date"))
+    return days.withColumn("followers", F.min("met").over(streamer)["counter"] + net).drop("met")
 
 
 def resume_daily_follow_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_day: date = date.max
 ) -> DataFrame:
-    """Apply the follow log one day at a time, and return the follower changes of all finished days.
+    """Apply the follow log one day at a time, up to `last_day`, and return the follower changes of all days so far.
 
-    A day's tables and the mark that it is finished are one commit. A finished day is never applied
-    again, so give `last_day` to hold back the days whose calls may still be arriving.
+    A day's tables and the record of its calls are one commit, so no call is applied twice. One that turns up
+    after its day was finished still counts for that day, unless its pair has had a later call: then it is `late`.
     """
-    store, exports = TableStore(spark, out_dir), read_exports(spark, data_dir)
-    log = with_op(read_call_log(spark, data_dir), *following.FOLLOW_OPS)
-    users = user_timeline(log, *following.FOLLOW_OPS)
-    call_day = F.col("ts").cast("date")
-    for day in sorted(row[0] for row in log.select(call_day).distinct().collect()):
-        if day <= last_day and day.isoformat() not in store.properties.get(FINISHED_DAYS, []):
-            with scratch_scope(spark):
-                calls = log.where(call_day == day.isoformat())
-                _commit_day(store, day, following.apply_follow_log(store.snapshot(exports), calls, users))
+    (store, site), ops, call_day = open_site(spark, data_dir, out_dir), following.FOLLOW_OPS, F.col("ts").cast("date")
+    log = with_op(read_log(spark, data_dir), *ops).select("seq", "ts", *HANDLED_CALLS.details)
+    handled = with_op(store.read_like(HANDLED_CALLS.name, log), *ops)
+    log = log.join(handled, "seq", "left_anti").withColumn("day", call_day)
+    log, found = materialize_measured(log, "day", days=F.collect_set(F.col("day").cast("string")))
+    apply = partial(following.apply_follow_log, users=user_timeline(log, *ops))
+    if HANDLED_CALLS.name in store:
+        apply = partial(in_turn, apply, handled=handled, order=F.struct(call_day, "seq"))
+
+    for day in sorted(day for day in map(date.fromisoformat, found["days"]) if day <= last_day):
+        with scratch_scope(spark):
+            calls, entries = HANDLED_CALLS.admit(store, log.where(F.col("day") == day.isoformat()))
+            change, finished = apply(store.snapshot(site), calls), store.properties.get(FINISHED_DAYS, [])
+            changes = {DAILY_FOLLOW_CHANGES: Append(_day_changes(change, day, len(finished)))}
+            commit_change(store, change, {**changes, **entries}, {FINISHED_DAYS: [*finished, day.isoformat()]})
     if DAILY_FOLLOW_CHANGES not in store:
         return spark.createDataFrame([], _DAILY_SCHEMA)
-    return store.read(DAILY_FOLLOW_CHANGES)
+    return _daily_report(store.read(DAILY_FOLLOW_CHANGES))

@@ -94,7 +94,7 @@ _ID = Field("id", LONG)
 _NAME = Field("name", STRING, max_chars=NAME_CHARS, unique=True)
 _DESCRIPTION = Field("description", STRING, required=False, max_bytes=TEXT_BYTES)
 _TAGS = Field("tags", STRINGS, required=False, max_chars=NAME_CHARS)
-_TAG = Field("tag", STRING, max_chars=NAME_CHARS, parent="tags")
+_TAG = Field("tag_name", STRING, max_chars=NAME_CHARS, parent="tags")
 _VIEWS = Field("views", LONG, default=0)
 _BEGIN_AT = Field("begin_at", TIME)
 _FOLLOWER = Field("follower_id", LONG, parent="accounts")
@@ -197,8 +197,8 @@ EXPORTS = (
 # The exports fold tags into lists. Loading unfolds them into a vocabulary and two link tables.
 TAG_TABLES = (
     Table("tags", (Field("name", STRING, max_chars=NAME_CHARS),), key=("name",)),
-    Table("media_tags", (_MEDIA, _TAG), key=("media_id", "tag")),
-    Table("category_tags", (_CATEGORY, _TAG), key=("category_id", "tag")),
+    Table("media_tags", (_MEDIA, _TAG), key=("media_id", "tag_name")),
+    Table("category_tags", (_CATEGORY, _TAG), key=("category_id", "tag_name")),
 )
 TAG_LINKS = {"media": "media_tags", "categories": "category_tags"}
 
@@ -220,5 +220,12 @@ CALL_LOG = Table(
     has_copies=True,
 )
 
+# Follows offered for appending, in batches that go in whole or not at all.
+FOLLOW_BATCHES = Table(
+    "follow_batches",
+    (_ID, Field("batch_id", LONG), _FOLLOWER, _STREAMER, _BEGIN_AT),
+    has_copies=True,
+)
+
 SITE_TABLES = EXPORTS + TAG_TABLES
-TABLES = {table.name: table for table in (*SITE_TABLES, CALL_LOG)}
+TABLES = {table.name: table for table in (*SITE_TABLES, CALL_LOG, FOLLOW_BATCHES)}

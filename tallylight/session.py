@@ -34,6 +34,11 @@ class Setting:
 HOT_KEY_ROWS = Setting("spark.tallylight.hotKeyRows", 250_000)
 # A group with more members than this is a hub: its members are not paired with each other.
 HUB_MEMBERS = Setting("spark.tallylight.hubMembers", 1_000)
+# The most rows, of bounded width, that are broadcast after being counted.
+BROADCAST_ROWS = Setting("spark.tallylight.broadcastRows", 200_000)
+# Stored state has so many buckets by key, or partitions of so many seconds. A batch rewrites those that it touches.
+STATE_BUCKETS = Setting("spark.tallylight.stateBuckets", 16)
+STATE_SECONDS = Setting("spark.tallylight.stateSeconds", 86_400)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,36 @@ from pyspark.sql import functions as F
 from tallylight.schema import SITE_TABLES, TABLES, Table
 
 
+class LazyTables(Mapping):
+    """Opens each table on first use, since listing the files of a large one takes a while."""
+
+    def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
+        self._open = open_table
+        self._scans: dict[str, DataFrame | None] = dict.fromkeys(names)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if self._scans[name] is None:
+            self._scans[name] = self._open(name)
+        return self._scans[name]
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._scans
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._scans)
+
+    def __len__(self) -> int:
+        return len(self._scans)
+
+
 @dataclass(frozen=True)
 class Change:
     """What a writing operator did.
 
     `tables` holds the whole new contents of every changed table. For a table that only grew,
     `inserted` also holds just its new rows, so that a sink can append them instead of rewriting it.
-    `rejected` lists what was refused and why, and `last_ids` the highest ids handed out.
+    `rejected` lists what was refused and why, and `last_ids` the highest ids handed out. `records` are rows
+    about the calls, by table, to be kept with the change so that a later run can still report on them.
     """
 
     report: DataFrame
@@ -26,6 +49,7 @@ class Change:
     inserted: Mapping[str, DataFrame] = field(default_factory=dict)
     rejected: DataFrame | None = None
     last_ids: Mapping[str, int] = field(default_factory=dict)
+    records: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def but(self, **parts) -> Change:
         """The same change with some parts swapped, such as a different report."""

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylight.functions.parallel import concurrently
 from tallylight.schema import EXPORTS, TABLES, SchemaMismatch
-from tallylight.snapshot import Snapshot
+from tallylight.snapshot import LazyTables, Snapshot
 from tallylight.sources import files
 
 
@@ -29,31 +29,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-class _Scans(Mapping):
-    """Opens each table on first use, since listing the files of a large one takes a while."""
-
-    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
-        self._open = partial(scan_table, spark, folder)
-        self._scans: dict[str, DataFrame | None] = dict.fromkeys(names)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if self._scans[name] is None:
-            self._scans[name] = self._open(name)
-        return self._scans[name]
-
-    def __contains__(self, name: object) -> bool:
-        return name in self._scans
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._scans)
-
-    def __len__(self) -> int:
-        return len(self._scans)
-
-
 def read_exports(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> Snapshot:
     """The exports in `folder` as a snapshot: all eleven, or just the named ones."""
-    return Snapshot(_Scans(spark, folder, names or [table.name for table in EXPORTS]))
+    return Snapshot(LazyTables(names or [table.name for table in EXPORTS], partial(scan_table, spark, folder)))
 
 
 def _schema_problems(spark: SparkSession, folder: str, name: str) -> list[str]:

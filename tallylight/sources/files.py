@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, which means the same from any working directory."""
+    fs, path = _locate(spark, location)
+    return fs.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     fs, path = _locate(spark, location)
     return fs.exists(path)

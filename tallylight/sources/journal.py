@@ -8,29 +8,47 @@ late it comes. Unlike a high-water mark, the journal does not mistake a late cal
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallylight.functions.frames import asked_for, lookup
+from tallylight.functions.frames import lookup, matching
 from tallylight.snapshot import Change
+from tallylight.sources.partitions import periods
 from tallylight.sources.store import LAST_IDS, Append, Replace, TableStore, Write
 
-HANDLED_CALLS = "handled_calls"
 REJECTED_CALLS = "rejected_calls"
 
 
-def unseen(rows: DataFrame, store: TableStore, journal: str, key: str = "seq") -> DataFrame:
-    """The rows whose integer `key` is not yet in the store's table `journal`.
+@dataclass(frozen=True)
+class Journal:
+    """A store's table of the rows handled so far, by `key` and with some `details`.
 
-    Keys grow over time, so a filter on the range of `rows` lets Parquet skip most of the journal.
+    It is partitioned by the rows' `time`, which a repeated row shares, so a batch opens only its own periods.
     """
-    if journal not in store:
-        return rows
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    nearby = store.read(journal).select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return lookup(rows, asked_for(nearby.distinct(), rows.select(key)), key, "left_anti")
+
+    name: str
+    key: str = "seq"
+    time: str = "ts"
+    details: tuple[str, ...] = ()
+
+    def admit(
+        self, store: TableStore, rows: DataFrame, partition_by: str | None = None
+    ) -> tuple[DataFrame, dict[str, Write]]:
+        """The rows that are not in the journal yet, staged in one scan, and the write that enters them."""
+        every = periods(store.spark, self.time)
+        rows, touched = every.materialize(rows, partition_by)
+        if self.name in store:
+            known = matching(store.read(self.name, touched).select(self.key), rows.select(self.key))
+            fresh = lookup(rows, known, self.key, "left_anti").select(*rows.columns)
+            rows, touched = every.materialize(fresh, partition_by)
+        entries = rows.select(self.key, self.time, *self.details).distinct()
+        return rows, {self.name: Replace(store.read_like(self.name, entries, touched).union(entries), touched)}
+
+
+# Batch jobs and streams share this journal, so a call takes effect once whichever of them meets it first.
+HANDLED_CALLS = Journal("handled_calls", details=("op", "user_id", "peer_id", "media_id"))
 
 
 def commit_change(
@@ -39,14 +57,14 @@ def commit_change(
     also: Mapping[str, Write] | None = None,
     properties: Mapping[str, Any] | None = None,
 ) -> None:
-    """Commit a change, its rejections and the writes in `also` as one step.
+    """Commit a change, its rejections and records, and the writes in `also` as one step.
 
     A table that only grew is appended to, if the store already holds it.
     """
-    writes: dict[str, Write] = {
-        name: Append(change.inserted[name]) if name in change.inserted and name in store else Replace(rows)
-        for name, rows in change.tables.items()
-    }
+    writes: dict[str, Write] = {name: Append(rows) for name, rows in change.records.items()}
+    for name in change.tables:
+        grown = name in change.inserted and name in store
+        writes[name] = Append(change.inserted[name]) if grown else Replace(change.tables[name])
     if change.rejected is not None:
         writes[REJECTED_CALLS] = Append(change.rejected)
     store.commit({**writes, **(also or {})}, {LAST_IDS: {**store.last_ids, **change.last_ids}, **(properties or {})})

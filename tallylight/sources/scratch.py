@@ -18,11 +18,9 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallylight.session import BROADCAST_ROWS
 from tallylight.sources.files import TemporaryFolder
 
-# The most rows that `small_side` broadcasts.
-MAX_BROADCAST_ROWS = 200_000
-
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 _materialized: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
@@ -71,15 +69,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and return a scan of the result. Such a scan is returned as it is."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` now, once, and return a scan of the result. Such a scan is returned as it is.
+
+    With `partition_by`, a filter on that column reads only its own part of the result.
+    """
     if rows in _materialized:
         return rows
     spark = rows.sparkSession
     folder, name = _current_folder(spark), uuid.uuid4().hex
     path = f"{folder.location}/{name}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=partition_by)
     scan = spark.read.schema(rows.schema).parquet(path)
+    if partition_by:
+        scan = scan.select(*rows.columns)
     _materialized[scan] = folder, name
     return scan
 
@@ -91,11 +95,13 @@ def release(*scans: DataFrame) -> None:
         folder.remove_child(name)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, partition_by: str | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows`, and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return stored, observation.get
+    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    return materialize(observed, partition_by), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -111,4 +117,4 @@ def small_side(rows: DataFrame) -> DataFrame:
     exploded rows to be as small as their source.
     """
     stored, count = materialize_counted(rows)
-    return stored.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
+    return stored.hint("broadcast" if count <= BROADCAST_ROWS.of(rows.sparkSession) else "merge")

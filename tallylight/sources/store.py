@@ -5,6 +5,7 @@ reading. So every write goes to a new folder, and a small manifest, published la
 that make up each table:
 
     <root>/<table>/<version>-<random>/part-*.parquet
+    <root>/<table>/<version>-<random>/part=<number>/part-*.parquet    (a partitioned table)
     <root>/_commits/<version>.json
 
 A job that stops half-way leaves folders that no manifest lists, and nothing reads those. Nothing is
@@ -15,60 +16,44 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from tallylight.functions.frames import matching, union_all
 from tallylight.functions.parallel import concurrently
 from tallylight.schema import SITE_TABLES, SchemaMismatch
-from tallylight.snapshot import Snapshot
+from tallylight.snapshot import LazyTables, Snapshot
 from tallylight.sources import files
+from tallylight.sources.partitions import Partitions
 from tallylight.sources.scratch import scratch_path
 
-# After this many upserts a table is rewritten whole, which keeps reading it cheap.
-MAX_UPSERT_PARTS = 16
 # The property that holds, per table, the highest id handed out so far.
 LAST_IDS = "last_ids"
 
-_DELETED = "_deleted"
+_PART = "part"
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the table's whole contents."""
+    """Make `rows` the table's whole contents, or those of the given partitions, in which they must lie."""
 
     rows: DataFrame
+    partitions: Partitions | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to the table, matching columns by name."""
+    """Add `rows` to the table, matching columns by name. The table is not partitioned afterwards."""
 
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """Add `rows` in place of the stored rows with the same key, and drop the keys in `deleted`."""
-
-    rows: DataFrame
-    key: Sequence[str]
-    deleted: DataFrame | None = None
-
-    def marked(self) -> DataFrame:
-        rows = self.rows.withColumn(_DELETED, F.lit(False))
-        if self.deleted is None:
-            return rows
-        return union_all([rows, self.deleted.select(*self.key, F.lit(True).alias(_DELETED))])
-
-
-Write = Replace | Append | Upsert
+Write = Replace | Append
 
 
 def replacing(tables: Mapping[str, DataFrame]) -> dict[str, Write]:
@@ -83,29 +68,25 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else matching(rows, keys)
-
-
-def _newest(parts: Sequence[DataFrame], key: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
-    """Each key's row from the last part that has the key, unless that part deletes it."""
-    rows = _matching(union_all(part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)), keys)
-    columns = [name for name in rows.columns if name not in ("_part", _DELETED)]
-    values = F.struct(*[name for name in columns if name not in key], _DELETED)
-    newest = rows.groupBy(*key).agg(F.max_by(values, "_part").alias("_row")).select(*key, "_row.*")
-    return newest.where(~F.col(_DELETED).eqNullSafe(True)).select(*columns)
+def _partition_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
 
 
 class TableStore:
-    """The tables under `root`, as of its last commit. Without `root`, a new store in scratch space."""
+    """The tables under `root`, as of its last commit. Without `root`, a new store in scratch space.
+
+    `origin` is the folder that holds the tables which the store has not written. It is kept with each commit.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, origin: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
         self._commits = f"{self.root}/_commits"
         self._manifest: dict[str, Any] = _blank_manifest(0)
         if published := files.list_names(spark, self._commits):
             self._manifest = json.loads(files.read_text(spark, f"{self._commits}/{published[-1]}"))
+        is_other = origin and files.qualified(spark, str(origin)) != files.qualified(spark, self.root)
+        self.origin: str | None = files.qualified(spark, str(origin)) if is_other else self._manifest.get("origin")
 
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
@@ -123,17 +104,25 @@ class TableStore:
     def last_ids(self) -> Mapping[str, int]:
         return self.properties.get(LAST_IDS, {})
 
-    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """A table, or just its rows that match `keys`, a table of some or all of its key columns."""
+    def is_partitioned(self, name: str, partitions: Partitions) -> bool:
+        """Whether a table is stored in partitions of this kind, which a change of settings may end."""
+        return self._manifest["tables"][name].get("by") == partitions.by
+
+    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+        """A table, or just the given partitions. If it is stored in those, no other folder is opened."""
         if name not in self:
             raise KeyError(f"{self.root} holds no table {name}")
-        return self._read(self._manifest["tables"][name], keys)
+        return self._read(self._manifest["tables"][name], partitions)
+
+    def read_like(self, name: str, like: DataFrame, partitions: Partitions | None = None) -> DataFrame:
+        """`read` with the columns of `like`. A table that was never written is empty."""
+        return self.read(name, partitions).select(*like.columns) if name in self else like.limit(0)
 
     def snapshot(self, base: Snapshot | None = None) -> Snapshot:
-        """The site tables held here, with `base` supplying those that were never written."""
-        stored = {table.name: self.read(table.name) for table in SITE_TABLES if table.name in self}
-        tables = base.replace(**stored).tables if base else stored
-        return Snapshot(tables, self.last_ids)
+        """The site tables held here now, with `base` supplying those that were never written."""
+        entries, held = self._manifest["tables"], [table.name for table in SITE_TABLES if table.name in self]
+        stored = LazyTables(held, lambda name: self._read(entries[name]))
+        return Snapshot(ChainMap(stored, base.tables) if base else stored, self.last_ids)
 
     def commit(
         self,
@@ -157,6 +146,7 @@ class TableStore:
         manifest = {
             "version": version,
             "started_at": kept["started_at"],
+            "origin": self.origin,
             "tables": {**kept["tables"], **staged},
             "properties": {**kept["properties"], **(properties or {})},
         }
@@ -172,36 +162,47 @@ class TableStore:
         used = {part for entry in self._manifest["tables"].values() for part in entry["parts"]}
         names = [name for name in files.list_names(self.spark, self.root) if not name.startswith("_")]
         parts = [f"{name}/{part}" for name in names for part in files.list_names(self.spark, self._path(name))]
+        for folder in sorted({part.rpartition("/")[0] for part in used}.intersection(parts)):
+            parts.remove(folder)
+            parts += self._partitions_in(folder)
         return [self._path(part) for part in parts if part not in used]
 
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    def _read(self, entry: Mapping[str, Any], keys: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(entry["schema"])
-        paths = [self._path(part) for part in entry["parts"]]
-        if "key" not in entry:
-            return _matching(self.spark.read.schema(schema).parquet(*paths), keys)
-        reader = self.spark.read.schema(schema.add(_DELETED, BooleanType()))
-        return _newest([reader.parquet(path) for path in paths], entry["key"], keys)
+    def _partitions_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, self._path(folder)) if "=" in name]
+
+    def _read(self, entry: Mapping[str, Any], partitions: Partitions | None = None) -> DataFrame:
+        if partitions and partitions.by != entry.get("by"):
+            return self._read(entry).where(partitions.condition)
+        paths = [self._path(part) for part in entry["parts"] if not partitions or _partition_of(part) in partitions]
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
     def _stage(self, name: str, write: Write, version: int) -> dict[str, Any]:
         """Write one new folder and return the table's next manifest entry."""
-        part = f"{name}/{version:010d}-{uuid.uuid4().hex[:8]}"
-        stored = self._manifest["tables"].get(name)
-        if stored is None or isinstance(write, Replace):
-            rows, entry = write.rows, {"schema": write.rows.schema.jsonValue(), "parts": [part]}
-        elif (held := _column_types(StructType.fromJson(stored["schema"]))) != _column_types(write.rows.schema):
-            raise SchemaMismatch(f"table {name} holds {held}, not {_column_types(write.rows.schema)}")
-        elif isinstance(write, Append):
-            rows, entry = write.rows, {**stored, "parts": [*stored["parts"], part]}
-        elif len(stored["parts"]) < MAX_UPSERT_PARTS:
-            rows, entry = write.marked(), {**stored, "parts": [*stored["parts"], part], "key": list(write.key)}
-        else:
-            rows = _newest([self._read(stored), write.marked()], write.key)
-            entry = {"schema": stored["schema"], "parts": [part]}
-        rows.write.parquet(self._path(part))
-        return entry
+        folder, rows = f"{name}/{version:010d}-{uuid.uuid4().hex[:8]}", write.rows
+        stored, schema = self._manifest["tables"].get(name), rows.schema.jsonValue()
+        if isinstance(write, Replace) and write.partitions:
+            return {"schema": schema, "by": write.partitions.by, "parts": self._stage_partitions(stored, write, folder)}
+
+        entry = stored if stored and isinstance(write, Append) else {"schema": schema, "parts": []}
+        if (held := _column_types(StructType.fromJson(entry["schema"]))) != _column_types(rows.schema):
+            raise SchemaMismatch(f"table {name} holds {held}, not {_column_types(rows.schema)}")
+        rows.write.parquet(self._path(folder))
+        return {"schema": entry["schema"], "parts": [*entry["parts"], folder]}
+
+    def _stage_partitions(self, stored: Mapping[str, Any] | None, write: Replace, folder: str) -> list[str]:
+        """Write some partitions and list all. A table that was partitioned otherwise is rewritten whole."""
+        rows, partitions, kept = write.rows, write.partitions, []
+        if stored and stored.get("by") == partitions.by:
+            kept = [part for part in stored["parts"] if _partition_of(part) not in partitions]
+        elif stored:
+            rows = rows.unionByName(self._read(stored).where(~partitions.condition))
+        # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
+        rows = rows.withColumn(_PART, partitions.column).hint("rebalance", _PART)
+        rows.write.parquet(self._path(folder), partitionBy=_PART)
+        return kept + self._partitions_in(folder)
 
 
 def overwrite_table(store: TableStore, name: str, rows: DataFrame, **others: DataFrame) -> DataFrame:

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, or_zero
+from tallylight.functions.frames import matching
 from tallylight.operators import following, watching
 from tallylight.operators.calls import Lifetimes, calls_of, with_op
 from tallylight.operators.common import broadcasts, existing, lives
-from tallylight.operators.discovery import category_leaders
 from tallylight.snapshot import Snapshot
+from tallylight.sources.partitions import Partitions, buckets
 from tallylight.sources.scratch import materialize
-from tallylight.sources.store import Replace, TableStore, Upsert
-from tallylight.streaming.runner import focus
+from tallylight.sources.store import Replace, TableStore
+from tallylight.streaming.state import focus, superseding
 
 VIEWER_COUNTS = "viewer_counts"
 VIEWER_POSITIONS = "viewer_positions"
@@ -28,41 +29,53 @@ FOLLOWER_COUNTS = "follower_counts"
 FOLLOW_STATES = "follow_states"
 LIVE_DIRECTORY = "live_directory"
 DIRECTORY_LIVES = "directory_lives"
+DIRECTORY_SHARES = "directory_shares"
 DIRECTORY_POSITIONS = "directory_positions"
 
 
-def _supersede(store: TableStore, state: str, key: Sequence[str], latest: DataFrame) -> tuple[DataFrame, Upsert]:
+def _supersede(store: TableStore, state: str, key: Sequence[str], latest: DataFrame) -> tuple[DataFrame, Replace]:
     """The rows of `latest` that beat the stored state, and the write that records them.
 
     `latest` has the key, `seq`, `new` and the snapshot's value `old`, which the state overrides.
     """
+    changes, touched = buckets(store.spark, key[0]).materialize(latest.select(*key, "seq", "old", "new"))
     if state in store:
-        latest = materialize(latest)
-        held = store.read(state, keys=latest.select(*key)).select(*key, F.struct("seq", "value").alias("held"))
+        held = matching(store.read(state, touched), changes.select(*key))
         first_time = F.col("held").isNull()
-        latest = (
-            latest.join(held, list(key), "left")
+        changes = materialize(
+            changes.join(held.select(*key, F.struct("seq", "value").alias("held")), list(key), "left")
             .where(first_time | (F.col("seq") > F.col("held.seq")))
             .withColumn("old", F.when(first_time, F.col("old")).otherwise(F.col("held.value")))
+            .drop("held")
         )
-    changes = materialize(latest.select(*key, "seq", "old", "new"))
-    return changes, Upsert(changes.select(*key, "seq", F.col("new").alias("value")), key)
+    return changes, superseding(store, state, changes.select(*key, "seq", F.col("new").alias("value")), key, touched)
 
 
-def _add_steps(counters: DataFrame, steps: DataFrame, key: str, counter: str) -> DataFrame:
-    net = steps.groupBy(key).agg(F.sum("step").alias("net"))
-    return counters.join(net, key, "left").withColumn(counter, or_zero(counter) + or_zero("net")).drop("net")
+def _net(steps: DataFrame, key: str) -> DataFrame:
+    return steps.groupBy(key).agg(F.sum("step").alias("net"))
 
 
-def _count(store: TableStore, table: str, initial: DataFrame, steps: DataFrame) -> Upsert:
-    """Move a table of (key, counter). The first batch writes all rows, later ones those they touch."""
+def _reached(store: TableStore, table: str, initial: DataFrame, changes: DataFrame) -> tuple[DataFrame, Partitions]:
+    """The buckets of a table that `changes` reach, joined to them. The first batch takes all `initial` rows."""
+    key = changes.columns[0]
+    rows, touched = initial, buckets(store.spark, key)
+    if table in store:
+        if store.is_partitioned(table, touched):
+            changes, touched = touched.materialize(changes)
+        rows = store.read(table, touched)
+    return rows.join(changes, key, "left"), touched
+
+
+def _count(store: TableStore, table: str, initial: DataFrame, steps: DataFrame) -> Replace:
+    """Move a table of (key, counter) by (key, step) rows."""
     key, counter = initial.columns
-    counters = store.read(table, keys=steps.select(key)) if table in store else initial
-    return Upsert(_add_steps(counters, steps, key, counter), [key])
+    counters, touched = _reached(store, table, initial, _net(steps, key))
+    return Replace(counters.select(key, (or_zero(counter) + or_zero("net")).alias(counter)), touched)
 
 
-def _viewer_steps(site: Snapshot, store: TableStore, batch: DataFrame, state: str) -> tuple[DataFrame, Upsert]:
-    named, calls = focus(site, store, with_op(batch, "watch"))
+def _viewer_steps(site: Snapshot, store: TableStore, batch: DataFrame, state: str) -> tuple[DataFrame, Replace]:
+    calls = materialize(with_op(batch, "watch").select("seq", "ts", "op", "user_id", "media_id"))
+    named = focus(site, store, calls, accounts=["user_id"], media=["media_id"])
     last = watching.last_watches(watching.judge_watch_calls(calls, Lifetimes(named)))
     latest = last.withColumnsRenamed({"old_media_id": "old", "new_media_id": "new"})
     changes, positions = _supersede(store, state, ["user_id"], latest)
@@ -78,14 +91,15 @@ def count_viewers(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
 
 def count_followers(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
     """Update (streamer_id, followers) from a batch's follow and unfollow calls."""
-    named, calls = focus(site, store, with_op(batch, *following.FOLLOW_OPS))
     pair = ["user_id", "peer_id"]
+    calls = materialize(calls_of(batch, following.FOLLOW_OPS, "op", *pair))
+    named = focus(site, store, calls, accounts=pair, user_follows=["user_id"])
     latest = (
-        following.with_intent(calls_of(calls, following.FOLLOW_OPS, "op", *pair), Lifetimes(named))
+        following.with_intent(calls, Lifetimes(named))
         .where(F.col("follows").isNotNull())
         .groupBy(*pair)
         .agg(F.max("seq").alias("seq"), F.max_by("follows", "seq").alias("new"))
-        .join(following.stored_pairs(site, calls).withColumnRenamed("stored", "old"), pair, "left")
+        .join(following.stored_pairs(named, calls).withColumnRenamed("stored", "old"), pair, "left")
     )
     changes, states = _supersede(store, FOLLOW_STATES, pair, latest)
     steps = changes.select("peer_id", F.col("new").cast("int") - is_true("old").cast("int")).toDF("streamer_id", "step")
@@ -96,18 +110,30 @@ def count_followers(site: Snapshot, store: TableStore, batch: DataFrame) -> None
 def update_live_directory(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
     """Update each category's lives, audience and leading live from watch and end_live calls.
 
-    A category's leader can change with any counter, so the media still live are rewritten whole.
+    Each bucket of lives keeps its share of every category's entry. A batch works out the shares of the
+    buckets that it changes, and the directory is the sum of all shares.
     """
     steps, positions = _viewer_steps(site, store, batch, DIRECTORY_POSITIONS)
-    if DIRECTORY_LIVES in store:
-        listed = store.read(DIRECTORY_LIVES)
-    else:
-        listed = existing(lives(site), "category_id", site, "categories").select("media_id", "category_id", "viewers")
-    ended = with_op(batch, "end_live").where(F.isnotnull("publish")).select("media_id").distinct()
-    on_air = _add_steps(listed.join(ended, "media_id", "left_anti"), steps, "media_id", "viewers")
-    directory = (
-        category_leaders(on_air)
-        .select("category_id", "media_count", "audience", "media_id", "viewers")
-        .toDF("category_id", "lives", "live_viewers", "top_media_id", "top_viewers")
+    ended = with_op(batch, "end_live").dropna(subset=["media_id", "publish"]).groupBy("media_id").count()
+    initial = existing(lives(site), "category_id", site, "categories").select("media_id", "category_id", "viewers")
+    listed, touched = _reached(store, DIRECTORY_LIVES, initial, _net(steps, "media_id").join(ended, "media_id", "full"))
+    on_air = listed.where(F.isnull("count")).withColumn("viewers", F.col("viewers") + or_zero("net"))
+    on_air = materialize(on_air.select(*initial.columns))
+
+    def entries(rows: DataFrame, *groups: Column) -> DataFrame:
+        leader = F.min_by(F.struct("media_id", "viewers"), F.struct(F.bitwise_not("viewers"), "media_id"))
+        sums = [F.sum(name).alias(name) for name in ("lives", "live_viewers")]
+        summed = rows.groupBy("category_id", *groups).agg(*sums, leader.alias("leader"))
+        return summed.select("category_id", "lives", "live_viewers", "leader.*")
+
+    shares = entries(on_air.withColumns({"lives": F.lit(1), "live_viewers": F.col("viewers")}), touched.column)
+    others = store.read_like(DIRECTORY_SHARES, shares).where(~touched.condition)
+    directory = entries(shares.union(others)).withColumnsRenamed({"media_id": "top_media_id", "viewers": "top_viewers"})
+    store.commit(
+        {
+            DIRECTORY_POSITIONS: positions,
+            DIRECTORY_LIVES: Replace(on_air, touched),
+            DIRECTORY_SHARES: Replace(shares.union(others)),
+            LIVE_DIRECTORY: Replace(directory),
+        }
     )
-    store.commit({DIRECTORY_POSITIONS: positions, DIRECTORY_LIVES: Replace(on_air), LIVE_DIRECTORY: Replace(directory)})

@@ -1,24 +1,20 @@
 """Running an update step for each micro-batch of a stream.
 
 Calls may arrive days late and must still count, so there is no watermark to expire state by. State
-therefore lives in the store's Parquet tables rather than on the executors. A step reads only the
-keys and the time range that its batch touches, writes only the rows that change, and commits state
-and results together. Every step ignores what it has already seen, so a batch that Spark replays
-after a failure changes nothing.
+therefore lives in the store's Parquet tables rather than on the executors. Those are partitioned by period
+or by key bucket. A step reads and replaces only the partitions that its batch touches, and commits state
+and results together. Every step ignores what it has already seen, so a batch that Spark replays after a
+failure changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylight.functions.columns import from_seconds, to_seconds
-from tallylight.functions.frames import matching
-from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, scratch_scope
+from tallylight.sources.scratch import scratch_scope
 from tallylight.sources.store import TableStore
 
 Step = Callable[[TableStore, DataFrame], None]
@@ -50,26 +46,3 @@ def catch_up(stream: DataFrame, store: TableStore, step: Step, name: str) -> Dat
     if name not in store:
         step(store, store.spark.createDataFrame([], stream.schema))
     return store.read(name)
-
-
-def focus(site: Snapshot, store: TableStore, calls: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """A batch's calls with their size known, and the site with just the accounts and media they name.
-
-    A small batch is then broadcast to scans of the large tables, which are never shuffled. The first
-    batch is the backlog, and is left as it is.
-    """
-    if not store.names:
-        return site, calls
-    calls = materialize(calls)
-    users = calls.select(F.explode(F.array("user_id", "peer_id")).alias("id"))
-    media = calls.select(F.col("media_id").alias("id"))
-    return site.replace(accounts=matching(site["accounts"], users), media=matching(site["media"], media)), calls
-
-
-def time_span(rows: DataFrame, time: str, margin_seconds: int = 0) -> tuple[Column, Column]:
-    """The earliest and latest `time` in a batch, widened by a margin, as literals that prune a scan."""
-    earliest, latest = rows.agg(to_seconds(F.min(time)), to_seconds(F.max(time))).first()
-    return (
-        from_seconds(F.lit(earliest).cast("long") - margin_seconds),
-        from_seconds(F.lit(latest).cast("long") + margin_seconds),
-    )

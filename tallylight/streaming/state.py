@@ -1,0 +1,53 @@
+"""What one micro-batch reads from the store and writes to it: the partitions that it touches, and no others."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tallylight.functions.frames import matching
+from tallylight.snapshot import Snapshot
+from tallylight.sources.partitions import Partitions, buckets
+from tallylight.sources.store import Replace, TableStore
+
+# What streams look up in the site's tables. Each copy is bucketed by its first column.
+LOOKED_UP = {
+    "accounts": ("id", "watching_id"),
+    "media": ("id", "streamer_id", "end_at", "chat_mode", "chat_mode_age"),
+    "user_follows": ("follower_id", "streamer_id", "begin_at"),
+    "subscriptions": ("follower_id", "streamer_id", "begin_at"),
+}
+
+
+def _refresh_copies(site: Snapshot, store: TableStore, names: Sequence[str]) -> None:
+    """Keep a bucketed copy of each table in the store. It is made again when the table's files change."""
+    writes, sources = {}, {}
+    for name in names:
+        copy, columns = f"{name}_lookup", LOOKED_UP[name]
+        sources[copy] = hashlib.sha256("\n".join(sorted(site[name].inputFiles())).encode()).hexdigest()
+        if store.properties.get(copy) != sources[copy]:
+            writes[copy] = Replace(site.once(name, *columns), buckets(store.spark, columns[0]))
+    if writes:
+        store.commit(writes, sources)
+
+
+def focus(site: Snapshot, store: TableStore, calls: DataFrame, **arguments: Sequence[str]) -> Snapshot:
+    """The site with each given table cut down to the rows that the given arguments of stored `calls` name.
+
+    Only their buckets are read, and a small batch is broadcast to that scan, so no table is shuffled.
+    """
+    _refresh_copies(site, store, list(arguments))
+    tables = {}
+    for name, columns in arguments.items():
+        key = LOOKED_UP[name][0]
+        ids = calls.selectExpr(f"explode(array({', '.join(columns)})) AS {key}").dropna()
+        tables[name] = matching(store.read(f"{name}_lookup", buckets(store.spark, key).of(ids)), ids)
+    return site.replace(**tables)
+
+
+def superseding(store: TableStore, name: str, rows: DataFrame, key: Sequence[str], touched: Partitions) -> Replace:
+    """The write that puts stored `rows`, which lie in the `touched` partitions, in place of those with their keys."""
+    others = store.read_like(name, rows, touched).join(rows, list(key), "left_anti")
+    return Replace(rows.unionByName(others), touched)

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import floor_div, from_seconds, seconds_between, to_seconds, total
 from tallylight.functions.frames import matching, union_all
 from tallylight.operators.attribution import CREDIT_SECONDS, credit_follows, tune_ins_and_follows
-from tallylight.operators.calls import calls_of
+from tallylight.operators.calls import with_op
+from tallylight.session import STATE_SECONDS
 from tallylight.snapshot import Snapshot
-from tallylight.sources.journal import unseen
+from tallylight.sources.journal import Journal
+from tallylight.sources.partitions import buckets, periods
 from tallylight.sources.scratch import materialize
-from tallylight.sources.store import Append, TableStore, Upsert
-from tallylight.streaming.runner import time_span
+from tallylight.sources.store import Replace, TableStore
+from tallylight.streaming.state import focus, superseding
 
 CHAT_RATE = "chat_rate"
-CHAT_RATE_CALLS = "chat_rate_calls"
 CHAT_RATE_SENDERS = "chat_rate_senders"
 CHAT_SESSIONS = "chat_sessions"
-CHAT_SESSION_MESSAGES = "chat_session_messages"
 FOLLOW_CREDITS = "follow_credits"
 FOLLOW_CREDIT_CALLS = "follow_credit_calls"
+CHAT_RATE_CALLS = Journal("chat_rate_calls")
+CHAT_SESSION_MESSAGES = Journal("chat_session_messages", key="id", time="sent_at")
 
 # Rate windows start every five minutes and last ten.
 SLIDE_SECONDS = 300
@@ -31,7 +35,6 @@ SESSION_GAP_SECONDS = 600
 
 _WINDOW = ["media_id", "window_start"]
 _CHATTER = ["sender_id", "media_id"]
-_SESSION = [*_CHATTER, "first_at"]
 
 
 def update_chat_rate(store: TableStore, batch: DataFrame) -> None:
@@ -39,30 +42,26 @@ def update_chat_rate(store: TableStore, batch: DataFrame) -> None:
 
     Remembering who has written in which window keeps the distinct count exact and additive.
     """
-    attempts = unseen(batch, store, CHAT_RATE_CALLS).where(F.col("media_id").isNotNull())
-    attempts = materialize(calls_of(attempts, "post_message", "ts", "media_id", "user_id"))
+    attempts = with_op(batch, "post_message").where(F.isnotnull("media_id")).select("seq", "ts", "media_id", "user_id")
+    attempts, entries = CHAT_RATE_CALLS.admit(store, attempts.distinct())
     slide = floor_div(to_seconds("ts"), SLIDE_SECONDS)
     windowed = attempts.withColumn("slide", F.explode(F.sequence(slide - WINDOWS_PER_CALL + 1, slide)))
     windowed = windowed.withColumn("window_start", from_seconds(F.col("slide") * SLIDE_SECONDS))
+    windowed, touched = periods(store.spark, "window_start").materialize(windowed)
 
-    newcomers = windowed.select(*_WINDOW, "user_id").dropna().distinct()
-    counted = []
-    if CHAT_RATE in store:
-        nearby = F.col("window_start").between(*time_span(windowed, "window_start"))
-        known = store.read(CHAT_RATE_SENDERS, keys=newcomers).where(nearby)
-        newcomers = newcomers.join(known, newcomers.columns, "left_anti")
-        counted = [store.read(CHAT_RATE, keys=windowed.select(*_WINDOW)).where(nearby)]
+    senders = windowed.select(*_WINDOW, "user_id").dropna().distinct()
+    known = store.read_like(CHAT_RATE_SENDERS, senders, touched)
+    newcomers = senders.join(matching(known, senders), senders.columns, "left_anti")
     additions = [windowed.withColumn("attempts", F.lit(1)), newcomers.withColumn("senders", F.lit(1))]
-    windows = (
-        union_all([*additions, *counted])
-        .groupBy(*_WINDOW)
-        .agg(total("attempts").alias("attempts"), total("senders").alias("senders"))
-    )
+    if CHAT_RATE in store:
+        additions.append(matching(store.read(CHAT_RATE, touched), windowed.select(*_WINDOW)))
+    sums = [total(name).alias(name) for name in ("attempts", "senders")]
+    windows = materialize(union_all(additions).groupBy(*_WINDOW).agg(*sums))
     store.commit(
         {
-            CHAT_RATE: Upsert(windows, _WINDOW),
-            CHAT_RATE_SENDERS: Append(newcomers),
-            CHAT_RATE_CALLS: Append(attempts.select("seq")),
+            CHAT_RATE: superseding(store, CHAT_RATE, windows, _WINDOW, touched),
+            CHAT_RATE_SENDERS: Replace(known.unionByName(newcomers), touched),
+            **entries,
         }
     )
 
@@ -96,34 +95,40 @@ def update_chat_sessions(store: TableStore, batch: DataFrame) -> None:
     Messages in one gap-long cell of the clock always share a session, so they are added up first.
     However much a sender floods a chat, the window then sees one row per ten minutes.
     """
-    lines = unseen(batch, store, CHAT_SESSION_MESSAGES, "id").select("id", *_CHATTER, "sent_at")
-    lines = materialize(lines.where(F.col("sent_at").isNotNull()).distinct())
+    lines = batch.select("id", *_CHATTER, "sent_at").where(F.col("sent_at").isNotNull())
+    lines, entries = CHAT_SESSION_MESSAGES.admit(store, lines.distinct())
     sent_at = F.col("sent_at")
     cell = floor_div(to_seconds(sent_at), SESSION_GAP_SECONDS)
     stretches = _summarise(
         lines.withColumns({"first_at": sent_at, "last_at": sent_at, "message_count": F.lit(1), "cell": cell}), "cell"
     )
 
-    if CHAT_SESSIONS in store:
-        earliest, latest = time_span(lines, "sent_at", SESSION_GAP_SECONDS)
-        reachable = (F.col("last_at") >= earliest) & (F.col("first_at") <= latest)
-        held = materialize(store.read(CHAT_SESSIONS, keys=lines.select(*_CHATTER)).where(reachable))
-        sessions = materialize(_merge_stretches(stretches.unionByName(held)))
-        update = Upsert(sessions, _SESSION, deleted=held.join(sessions, _SESSION, "left_anti"))
-    else:
-        update = Upsert(_merge_stretches(stretches), _SESSION)
-    store.commit({CHAT_SESSIONS: update, CHAT_SESSION_MESSAGES: Append(lines.select("id"))})
+    touched, chatters = buckets(store.spark, "sender_id").of(lines), lines.select(*_CHATTER).distinct()
+    held = store.read_like(CHAT_SESSIONS, stretches, touched)
+    sessions = _merge_stretches(stretches.unionByName(matching(held, chatters)))
+    untouched = held.join(chatters, _CHATTER, "left_anti")
+    store.commit({CHAT_SESSIONS: Replace(sessions.unionByName(untouched), touched), **entries})
 
 
 def update_follow_credits(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
     """Credit a batch's follows, and credit again the stored follows that its watch calls can reach."""
-    arrivals = materialize(tune_ins_and_follows(site, unseen(batch, store, FOLLOW_CREDIT_CALLS)))
-    calls = arrivals
-    if FOLLOW_CREDIT_CALLS in store:
-        earliest, latest = time_span(arrivals, "ts", CREDIT_SECONDS)
-        nearby = store.read(FOLLOW_CREDIT_CALLS).where(F.col("ts").between(earliest, latest))
-        # Follows from before the batch's first call cannot change, and not all their watches are in range.
-        in_play = (F.col("op") == "watch") | (seconds_between(earliest, "ts") >= CREDIT_SECONDS)
-        held = matching(nearby.where(in_play), arrivals.select("user_id", "streamer_id"))
-        calls = materialize(arrivals.unionByName(held))
-    store.commit({FOLLOW_CREDITS: Upsert(credit_follows(calls), ["follow_seq"]), FOLLOW_CREDIT_CALLS: Append(arrivals)})
+    batch = materialize(with_op(batch, "watch", "follow").drop("text"))
+    arrivals = tune_ins_and_follows(focus(site, store, batch, media=["media_id"]), batch)
+    every = periods(store.spark, "ts")
+    arrivals, own = every.materialize(arrivals)
+
+    # A watch can earn the credit of a follow in a later period, whose other watches may lie in an earlier one.
+    reach = range(math.ceil(CREDIT_SECONDS / STATE_SECONDS.of(store.spark)) + 1)
+    affected = every.only(period + step for period in own.values for step in reach)
+    needed = every.only(period - step for period in affected.values for step in reach)
+    nearby = store.read_like(FOLLOW_CREDIT_CALLS, arrivals, needed)
+    in_play = nearby.where((F.col("op") == "watch") | affected.condition)
+    calls = materialize(arrivals.union(matching(in_play, arrivals.select("user_id", "streamer_id"))).distinct())
+
+    credits, users = buckets(store.spark, "user_id").materialize(credit_follows(calls))
+    store.commit(
+        {
+            FOLLOW_CREDITS: superseding(store, FOLLOW_CREDITS, credits, ["follow_seq"], users),
+            FOLLOW_CREDIT_CALLS: superseding(store, FOLLOW_CREDIT_CALLS, arrivals, ["seq"], own),
+        }
+    )

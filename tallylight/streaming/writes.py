@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import union_all
+from tallylight.functions.frames import matching, union_all
 from tallylight.operators import friend_requests
 from tallylight.operators.calls import Lifetimes, malformation, with_op
 from tallylight.operators.chat import post_messages
 from tallylight.operators.friend_requests import UNORDERED_PAIR
+from tallylight.schema import TABLES
 from tallylight.snapshot import Snapshot
-from tallylight.sources.journal import REJECTED_CALLS, commit_change, unseen
+from tallylight.sources.journal import HANDLED_CALLS, REJECTED_CALLS, Journal, commit_change
+from tallylight.sources.partitions import buckets
 from tallylight.sources.scratch import materialize
-from tallylight.sources.store import Append, TableStore, Upsert
-from tallylight.streaming.runner import focus
+from tallylight.sources.store import Append, Replace, TableStore
+from tallylight.streaming.state import focus, superseding
 
 ACCEPTED_CALLS = "accepted_calls"
 QUARANTINED_CALLS = "quarantined_calls"
-CHAT_VERDICTS = "chat_verdicts"
 WINNING_REQUESTS = "winning_friend_requests"
+INGESTED_CALLS = Journal("ingested_calls")
 
 _DIRECTION = ["sender_id", "receiver_id"]
 
 
 def ingest_calls(store: TableStore, batch: DataFrame) -> None:
     """Append each new call to the accepted calls or, with a reason, to the quarantined ones."""
-    judged = batch.withColumn("reason", malformation())
+    judged, entries = INGESTED_CALLS.admit(store, batch.distinct().withColumn("reason", malformation()))
     sound = judged.where(F.col("reason").isNull()).drop("reason")
     malformed = judged.where(F.col("reason").isNotNull())
-    arrivals = {ACCEPTED_CALLS: sound, QUARANTINED_CALLS: malformed}
-    store.commit({name: Append(unseen(rows, store, name).distinct()) for name, rows in arrivals.items()})
+    store.commit({ACCEPTED_CALLS: Append(sound), QUARANTINED_CALLS: Append(malformed), **entries})
 
 
 def ingest_report(store: TableStore) -> DataFrame:
@@ -44,9 +45,13 @@ def ingest_report(store: TableStore) -> DataFrame:
 
 def gate_chat(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
     """Judge new chat attempts, append the allowed ones to the messages, and record every verdict."""
-    attempts = unseen(with_op(batch, "post_message"), store, CHAT_VERDICTS)
-    change = post_messages(*focus(store.snapshot(site), store, attempts))
-    commit_change(store, change, {CHAT_VERDICTS: Append(change.report)})
+    attempts, entries = HANDLED_CALLS.admit(store, with_op(batch, "post_message"))
+    of_senders = dict.fromkeys(("accounts", "user_follows", "subscriptions"), ["user_id"])
+    site = focus(store.snapshot(site), store, attempts, media=["media_id"], **of_senders)
+    if "messages" in store.last_ids:
+        # The lines are only appended, and their ids are known, so the stored ones need not even be listed.
+        site = site.replace(messages=store.spark.createDataFrame([], TABLES["messages"].struct))
+    commit_change(store, post_messages(site, attempts), entries)
 
 
 def merge_friend_requests(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
@@ -55,29 +60,32 @@ def merge_friend_requests(site: Snapshot, store: TableStore, batch: DataFrame) -
     The request behind each row is remembered, so that a late one with a lower seq can take the row
     over, and turn it about if it was sent the other way.
     """
-    site, batch = focus(store.snapshot(site), store, with_op(batch, "friend_request"))
+    batch, entries = HANDLED_CALLS.admit(store, with_op(batch, "friend_request"))
+    site = focus(store.snapshot(site), store, batch, accounts=["user_id", "peer_id"])
     calls = materialize(friend_requests.with_validity(friend_requests.requests(batch), Lifetimes(site)))
-    first = (
+    every = buckets(store.spark, "least(sender_id, receiver_id), greatest(sender_id, receiver_id)")
+    first, touched = every.materialize(
         friend_requests.with_unordered_pair(calls.where("is_valid"))
         .groupBy(*UNORDERED_PAIR)
         .agg(*[F.min_by(name, "seq").alias(name) for name in (*_DIRECTION, "seq")])
     )
-    winners = friend_requests.unlinked(first, site)
-    if WINNING_REQUESTS in store:
-        held = store.read(WINNING_REQUESTS, keys=first.select(*UNORDERED_PAIR))
-        contest = first.join(held.select(*UNORDERED_PAIR, F.col("seq").alias("held_seq")), UNORDERED_PAIR)
-        winners = winners.unionByName(contest.where(F.col("seq") < F.col("held_seq")).drop("held_seq"))
+    if "friendships" not in store:
+        store.commit({"friendships": Replace(site["friendships"], every)})
+    stored = store.read("friendships", touched)
+
+    held = matching(store.read_like(WINNING_REQUESTS, first, touched), first.select(*UNORDERED_PAIR))
+    contest = first.join(held.select(*UNORDERED_PAIR, F.col("seq").alias("held_seq")), UNORDERED_PAIR)
+    earlier = contest.where(F.col("seq") < F.col("held_seq")).drop("held_seq")
+    winners = friend_requests.unlinked(first, site.replace(friendships=stored)).unionByName(earlier)
     winners = materialize(winners.withColumn("accepted", F.lit(False)))
 
-    opposite = winners.where(F.col("low_id") != F.col("high_id")).select(*reversed(_DIRECTION)).toDF(*_DIRECTION)
-    pending = winners.select(*_DIRECTION, "accepted")
-    if "friendships" not in store:
-        pending = site["friendships"].unionByName(pending)
+    others = friend_requests.with_unordered_pair(stored).join(winners, UNORDERED_PAIR, "left_anti")
     invalid = calls.where(~F.col("is_valid")).select("seq", "op", F.lit("invalid_row").alias("reason"))
     store.commit(
         {
-            "friendships": Upsert(pending, _DIRECTION, deleted=opposite),
-            WINNING_REQUESTS: Upsert(winners, UNORDERED_PAIR),
-            REJECTED_CALLS: Append(unseen(invalid, store, REJECTED_CALLS)),
+            "friendships": Replace(union_all([others, winners]).select(*stored.columns), touched),
+            WINNING_REQUESTS: superseding(store, WINNING_REQUESTS, winners, UNORDERED_PAIR, touched),
+            REJECTED_CALLS: Append(invalid),
+            **entries,
         }
     )

@@ -10,11 +10,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylight.schema import CALL_LOG, EXPORTS
-from tallylight.session import HOT_KEY_ROWS, HUB_MEMBERS
+from tallylight.session import BROADCAST_ROWS, HOT_KEY_ROWS, HUB_MEMBERS
 
-# Thresholds so low that a small table takes the paths made for hot keys.
-EVERYTHING_IS_HOT = {HOT_KEY_ROWS.key: 12, HUB_MEMBERS.key: 5}
+# Thresholds so low that a small table takes the paths made for hot keys and large tables.
+EVERYTHING_IS_HOT = {HOT_KEY_ROWS.key: 12, HUB_MEMBERS.key: 5, BROADCAST_ROWS.key: 3}
 
 
 def _comparable(value):
@@ -44,9 +43,8 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict:
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in `folder`."""
     connection = duckdb.connect()
-    for table in (*EXPORTS, CALL_LOG):
-        path = Path(folder) / f"{table.name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallylight import Snapshot
-from tallylight.schema import CALL_LOG, EXPORTS, TABLES
+from tallylight.schema import CALL_LOG, EXPORTS, FOLLOW_BATCHES, TABLES
 
 Tables = Mapping[str, list[dict]]
 
@@ -108,7 +108,12 @@ def deliver(folder: Path | str, name: str, rows: Iterable[dict]) -> None:
 
 
 def write_exports(folder: Path, tables: Tables) -> str:
-    """Write all exports and the call log. Those not given are empty."""
-    for declared in (*EXPORTS, CALL_LOG):
+    """Write all exports, the call log and the follow batches. Those not given are empty."""
+    for declared in (*EXPORTS, CALL_LOG, FOLLOW_BATCHES):
         deliver(folder, declared.name, tables.get(declared.name, []))
     return str(folder)
+
+
+def rows_in(folder: str, *names: str) -> Tables:
+    """The named tables of a folder of exports, as dictionaries."""
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names}

@@ -22,6 +22,7 @@ class SequentialSite:
                 row[counter] = row[counter] or 0
         self.last_message_id = max([0, *self.tables["messages"]])
         self.rejected: list[tuple] = []
+        self.answers: list[tuple] = []
 
     def replay(self, log: list[dict], ops: tuple[str, ...]) -> SequentialSite:
         for seq, call in sorted({call["seq"]: call for call in log}.items()):
@@ -100,6 +101,25 @@ class SequentialSite:
         self.tables["messages"][self.last_message_id] = line
         return None
 
+    def category_viewers(self, seq, op, category_id, **_):
+        counters = [row["viewers"] for row in self.media.values() if row["category_id"] == category_id]
+        self.answers.append((seq, op, [sum(counters)] if counters and category_id in self.tables["categories"] else []))
+
+    def _is_seen_watching(self, user_id):
+        user = self.accounts.get(user_id)
+        shown = user and user["status"] == "online" and self.media.get(user["watching_id"])
+        return shown and shown["streamer_id"] in self.accounts and shown["category_id"] in self.tables["categories"]
+
+    def friends_watching(self, seq, op, user_id, **_):
+        pairs = [pair for pair, row in self.tables["friendships"].items() if user_id in pair and row["accepted"]]
+        friends = {receiver if sender == user_id else sender for sender, receiver in pairs}
+        self.answers.append((seq, op, sorted(filter(self._is_seen_watching, friends))))
+
+    def top_followed_live(self, seq, op, user_id, **_):
+        lives = [row for row in self.media.values() if row["end_at"] is None and row["streamer_id"] in self.accounts]
+        ranked = sorted((-row["viewers"], row["id"]) for row in lives if (user_id, row["streamer_id"]) in self.follows)
+        self.answers.append((seq, op, [id for _, id in ranked[:10]]))
+
     def _delete(self, name, id, owned_by, pointed_at_by=()):
         if self.tables[name].pop(id, None) is None:
             return

@@ -13,13 +13,14 @@ import pytest
 from tallylight import TableStore, cli
 from tallylight.functions.parallel import concurrently
 from tallylight.plans import equivalent_sql, loading
+from tallylight.plans.catalog import JOBS
 from tallylight.schema import EXPORTS, SITE_TABLES, SchemaMismatch
-from tallylight.sources import store as store_module
 from tallylight.sources.exports import verify_exports
-from tallylight.sources.scratch import materialize, scratch_path, scratch_scope
-from tallylight.sources.store import Append, Replace, Upsert, overwrite_table
+from tallylight.sources.partitions import Partitions
+from tallylight.sources.scratch import materialize, release, scratch_path, scratch_scope
+from tallylight.sources.store import Append, Replace, overwrite_table
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.rows import deliver, table
+from tests.support.rows import account, call, deliver, follow, media, numbered, table, write_exports
 
 
 def test_verification_names_every_mismatch(spark, tmp_path):
@@ -99,16 +100,28 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert TableStore(spark, tmp_path).properties == {"writer": 1}
 
 
-def test_upserts_keep_the_newest_row_across_a_rewrite(spark, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 3)
-    store, expected = TableStore(spark), {}
-    updates = [({1: "a", 2: "b", 3: "c"}, 9), ({2: None, 4: "d"}, 1), ({1: "e"}, 3), ({5: "f"}, 4), ({2: "g"}, 5)]
-    for rows, gone in updates:
-        update = Upsert(table(spark, key=list(rows), value=list(rows.values())), ["key"], table(spark, key=[gone]))
-        store.commit({"state": update})
-        expected = {key: value for key, value in (expected | rows).items() if key != gone}
-        assert_rows(store.read("state"), expected.items())
-    assert_rows(store.read("state", keys=table(spark, key=[2, 2, 3])), [(2, "g")])
+def test_replacing_partitions_leaves_the_files_of_the_others(spark):
+    store, by_tens = TableStore(spark), Partitions("n div 10")
+    store.commit({"numbers": Replace(table(spark, n=[1, 2, 11, 21]), by_tens)})
+    untouched = store.read("numbers", by_tens.only([2])).inputFiles()
+
+    store.commit({"numbers": Replace(table(spark, n=[3, 31]), by_tens.only([0, 1, 3]))})
+
+    assert_rows(store.read("numbers"), [(3,), (21,), (31,)])
+    assert store.read("numbers", by_tens.only([1, 2])).inputFiles() == untouched
+    assert sorted(spark.read.parquet(folder).count() for folder in store.unused_folders()) == [1, 2]
+
+
+def test_a_table_that_is_laid_out_otherwise_is_filtered_and_then_rewritten(spark):
+    store, odd = TableStore(spark), Partitions("n % 2").only([1])
+    store.commit({"numbers": Replace(table(spark, n=[1, 2, 11]), Partitions("n div 10"))})
+    store.commit({"numbers": Append(table(spark, n=[4, 5]))})
+    assert_rows(store.read("numbers", odd), [(1,), (5,), (11,)])
+
+    store.commit({"numbers": Replace(table(spark, n=[7]), odd)})
+
+    assert_rows(store.read("numbers"), [(2,), (4,), (7,)])
+    assert store.is_partitioned("numbers", odd)
 
 
 def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
@@ -128,6 +141,8 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
 
     assert on_disk(outside)
     assert not on_disk(inside)
+    release(outside)
+    assert not on_disk(outside)
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
@@ -143,3 +158,25 @@ def test_the_command_line_passes_typed_options_and_saves_the_result(spark, messy
 
     sql = f"SELECT * FROM ({equivalent_sql('category_viewers')}) WHERE id = 1"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), messy_dir, sql)
+
+
+def test_load_replay_and_audit_follow_each_other_on_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    log = numbered([call("follow", user_id=1, peer_id=2), call("watch", user_id=2, media_id=1)])
+    site = {"accounts": [account(1, followers=5), account(2)], "media": [media(1)], "user_follows": [follow(2, 1)]}
+    exports, store = write_exports(tmp_path / "data", {**site, "call_log": log}), str(tmp_path / "site")
+
+    cli.main(["load_snapshot", exports, "--out-dir", store])
+    cli.main(["replay_call_log", store, "--out-dir", store])
+    cli.main(["reconcile_counters", store, "--save", str(tmp_path / "audit")])
+
+    audit = [("viewers", 1, 1, 1, 0), ("followers", 1, 6, 1, 5), ("followers", 2, 1, 1, 0)]
+    assert_rows(spark.read.parquet(str(tmp_path / "audit")), audit)
+
+
+def test_reads_on_a_store_take_unwritten_tables_from_its_exports(spark, tmp_path):
+    log = numbered([call("watch", user_id=1, media_id=1)])
+    site = {"accounts": [account(1)], "media": [media(1)], "categories": [{"id": 1, "name": "Chess"}], "call_log": log}
+    JOBS["apply_watch_changes"](spark, write_exports(tmp_path / "data", site), tmp_path / "site")
+
+    assert_rows(JOBS["category_viewers"](spark, str(tmp_path / "site")), [(1, "Chess", 1, 1)])

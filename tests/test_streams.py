@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallylight import TableStore, read_exports
+from tallylight.operators.chat import CHAT_VERDICTS
 from tallylight.plans import equivalent_sql, streams
 from tallylight.plans.catalog import JOBS
 from tallylight.sources.exports import stream_table
@@ -65,7 +66,7 @@ def test_a_batch_that_fails_after_its_commit_is_not_applied_twice(spark, tmp_pat
 
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         log = stream_table(spark, data_dir, "call_log")
-        runner.catch_up(log, TableStore(spark, out_dir), commit_then_fail, writes.CHAT_VERDICTS)
+        runner.catch_up(log, TableStore(spark, out_dir), commit_then_fail, CHAT_VERDICTS)
     deliver(data_dir, "call_log", [attempts[0], {**attempts[0], "seq": 0}])
     streams.stream_chat_gate(spark, data_dir, out_dir)
 
