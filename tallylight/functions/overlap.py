@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.columns import or_zero
 from tallylight.functions.frames import both_ways, join_spread, lookup, spread, top_k, union_all
+from tallylight.functions.timeline import number_rows
 from tallylight.session import HUB_MEMBERS
 from tallylight.sources.scratch import materialize, materialize_counted
 
-# Bounds a member's list of hubs. A group beyond the largest so many is paired like an ordinary one.
-MAX_HUBS = 1_000
 # How many times longer than the result a hub's shortlist is, to allow for barred partners.
 SHORTLIST_FACTOR = 4
 # The pairing of one group is shared by a task per this many members, up to `MAX_TILES` tasks.
@@ -65,16 +64,13 @@ def top_partners(memberships: DataFrame, k: int, barred: DataFrame | None = None
         keyed = pairs.withColumns({"_low": F.least(*_PAIR), "_high": F.greatest(*_PAIR)})
         return lookup(keyed, barred.toDF("_low", "_high"), ["_low", "_high"], "left_anti").drop("_low", "_high")
 
-    by_size = [F.desc("group_size"), "group"]
-    hubs, hub_count = materialize_counted(
-        _group_sizes(memberships)
-        .where(F.col("group_size") > HUB_MEMBERS.of(memberships.sparkSession))
-        .orderBy(*by_size)
-        .limit(MAX_HUBS)
-    )
+    is_hub = F.col("group_size") > HUB_MEMBERS.of(memberships.sparkSession)
+    hubs, hub_count = materialize_counted(_group_sizes(memberships).where(is_hub))
     if hub_count:
-        ranked = hubs.withColumn("hub", F.row_number().over(Window.orderBy(*by_size)))
-        candidates = _candidates_around_hubs(memberships, materialize(ranked), k, allowed)
+        # Hubs of one size are told apart by a hash, which also spreads them over slices.
+        largest_first = -F.col("group_size") * 2**20 + F.pmod(F.xxhash64("group"), F.lit(2**20))
+        ranked, _ = number_rows(hubs.withColumn("order", largest_first), "order", "hub")
+        candidates = _candidates_around_hubs(memberships, materialize(ranked.drop("order")), k, allowed)
     else:
         pairs = join_spread(memberships, memberships.withColumnRenamed("member", "partner"), "group")
         counted = pairs.where(F.col("member") < F.col("partner")).groupBy(*_PAIR).agg(F.count("*").alias("shared"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import lookup, union_all
 from tallylight.operators.common import existing, friend_graph, ids_of, lives
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 # Label propagation writes its labels after this many steps, which bounds the work that a failure repeats.
 STEPS_PER_CHECKPOINT = 5
@@ -61,6 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         leaders = materialize(_leaders(edges, len(merges)))
         merges.append(leaders)
+        superseded = edges
         edges, remaining = materialize_counted(
             edges.join(leaders, "node")
             .join(leaders.toDF("neighbour", "other_leader"), "neighbour")
@@ -68,6 +69,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("node") != F.col("neighbour"))
             .distinct()
         )
+        release(superseded)
 
     roots = merges.pop()
     for leaders in reversed(merges):
@@ -92,6 +94,7 @@ def friend_communities(site: Snapshot, steps: int = 10) -> DataFrame:
     labels = edges.select("node", F.col("node").alias("label")).distinct()
     ballots = materialize(edges.unionByName(labels.toDF("node", "neighbour")))
     labels = ballots.where(F.col("node") == F.col("neighbour")).toDF("node", "label")
+    superseded = []
     for step in range(1, steps + 1):
         labels = (
             lookup(ballots, labels.toDF("neighbour", "label"), "neighbour", "inner")
@@ -102,6 +105,8 @@ def friend_communities(site: Snapshot, steps: int = 10) -> DataFrame:
         )
         if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
             labels = materialize(labels)
+            release(*superseded)
+            superseded = [labels]
     return _groups(site, labels, "community", F.col("label"))
 
 
@@ -120,6 +125,7 @@ def _leap_along_chains(links: DataFrame, frontier: DataFrame) -> DataFrame:
     passages = materialize(links.groupBy("node").count().where("count = 2"))
     leaps = links.withColumns({"second": F.col("neighbour"), "last_but_one": F.col("node")})
     best, improved, length = frontier.withColumn("improved", F.lit(True)), 1, 1
+    superseded = []
     while improved:
         if length * 2 < edge_count:
             onward = leaps.join(passages, "node", "left_semi").selectExpr("node AS neighbour", "struct(*) AS onward")
@@ -136,7 +142,8 @@ def _leap_along_chains(links: DataFrame, frontier: DataFrame) -> DataFrame:
             .selectExpr("node", "best.*", "NOT best <=> known AS improved"),
             improved=F.count_if("improved"),
         )
-        improved = measured["improved"]
+        release(*superseded)
+        improved, superseded = measured["improved"], [best]
     return best.drop("improved")
 
 

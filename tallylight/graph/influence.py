@@ -15,7 +15,7 @@ from tallylight.functions.columns import total
 from tallylight.functions.frames import lookup
 from tallylight.operators.common import between_accounts, follow_pairs, ids_of
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 # Scores are passed along the edges this many times between two writes of the state.
 STEPS_PER_PASS = 3
@@ -46,7 +46,7 @@ def _core_scores(core: DataFrame, edges: DataFrame, tolerance: float) -> DataFra
     received = F.expr("sum(score * share + base) AS score")
 
     state = core.selectExpr("node", "array(base) AS results", "CAST(array() AS array<double>) AS errors")
-    weights, products = np.ones(1), np.zeros((0, 0))
+    weights, products, superseded = np.ones(1), np.zeros((0, 0)), []
     for _ in range(MAX_PASSES):
         blended = sum(F.col("results")[i] * float(weight) for i, weight in enumerate(weights))
         state = state.withColumn("start", blended)
@@ -64,6 +64,8 @@ def _core_scores(core: DataFrame, edges: DataFrame, tolerance: float) -> DataFra
             moved=F.expr("max(abs(errors[0]) / greatest(results[0], 1))"),
             **{f"product_{i}": F.expr(f"sum(errors[0] * errors[{i}])") for i in range(kept)},
         )
+        release(*superseded)
+        superseded = [state]
         if measured["moved"] <= tolerance:
             return state.selectExpr("node", "results[0] AS score")
         products = np.pad(products, (1, 0))[:kept, :kept]

@@ -1,7 +1,7 @@
 """Suggesting a broadcast's category from its title and tags.
 
 The model is a table rather than a matrix, so the vocabulary can be of any size: each word votes for
-the few categories that it makes likelier than they are anyway, by as much as it does. A word that is
+all the categories that it makes likelier than they are anyway, by as much as it does. A word that is
 common everywhere thus says nothing, even if one category holds most broadcasts.
 """
 
@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import folded_tags, is_true, time_literal, total
-from tallylight.functions.frames import top_k
 from tallylight.operators.common import broadcasts, existing
 from tallylight.snapshot import Snapshot
 from tallylight.sources.scratch import materialize_measured, small_side
 
-VOTES_PER_WORD = 3
 # Votes are integers, so that their sum does not depend on the order in which Spark adds them.
 FULL_VOTE = 1_000_000
 
@@ -28,7 +26,7 @@ def _votes(training: DataFrame, priors: DataFrame) -> DataFrame:
     # A word has one row per category here. The extra use keeps a word seen once from counting in full.
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
     vote = F.ceil((F.col("share") - F.col("prior")) * FULL_VOTE)
-    votes = (
+    return (
         training.groupBy("word", "category_id")
         .count()
         .withColumn("share", share)
@@ -36,7 +34,6 @@ def _votes(training: DataFrame, priors: DataFrame) -> DataFrame:
         .select("word", F.col("category_id").alias("suggested_id"), vote.alias("vote"))
         .where(F.col("vote") > 0)
     )
-    return top_k(votes, ["word"], [F.desc("vote"), "suggested_id"], VOTES_PER_WORD).drop("place")
 
 
 def suggest_media_category(site: Snapshot, held_out_from: datetime) -> DataFrame:

@@ -1,69 +1,85 @@
-"""Recommending streamers from what is followed together.
+"""Recommending streamers by taste group.
 
-A streamer's score for a user is its share of all follows, raised by how much more often than by
-chance it is followed along with the user's own streamers. Candidates come from those affinities and
-from the head of the popularity ranking, so no user is ever scored against all streamers.
+Users and streamers are sorted into taste groups by turns: each joins the group that holds most of its follows
+beyond what chance would put there (Barber, 2007). A streamer's score for a user is then its share of the
+follows of the user's group, smoothed towards its share of all follows. Every follow counts in every turn,
+and nothing is paired, so the work is linear in follows however many one user has.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import floor_div, is_true, or_zero, time_literal
-from tallylight.functions.frames import both_ways, join_spread, lookup, spread, top_k, union_all
-from tallylight.functions.timeline import number_rows
+from tallylight.functions.columns import floor_div, is_true, or_zero, time_literal, total
+from tallylight.functions.frames import lookup, top_k, union_all
+from tallylight.functions.timeline import Timeline
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, materialize_counted, small_side
-
-# A user's follows are dealt into baskets of about this size, so that training is linear in follows.
-BASKET_FOLLOWS = 32
-# The size of the model: affinities kept per streamer.
-AFFINITIES = 10
-# Pseudo-counts that temper the evidence of little-followed streamers and of users with few follows.
-PRIOR_PAIRS = 30
-PRIOR_FOLLOWS = 2
-# How much taste counts against popularity.
-TASTE_WEIGHT = 4
-# The popularity ranking is joined to users a page at a time.
-PAGE_RANKS = 16
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured, release
+
+TASTES = 32
+TURNS = 6
+# Each group is taken to have so many more follows, spread like all follows.
+PRIOR_FOLLOWS = 100
+# Rankings are joined to users a page at a time. The first pages, which nearly everybody needs, are broadcast.
+PAGE_RANKS, BROADCAST_PAGES = 16, 64
 
 _PAIR = ["user_id", "streamer_id"]
+# The ranking by popularity alone is filed under this group.
+_EVERYBODY = -1
 
 
-def _affinities(follows: DataFrame, streamers: DataFrame) -> DataFrame:
-    """(source_id, streamer_id, affinity): the share of the source's company that chance does not explain."""
-    basket = F.pmod(F.xxhash64(*_PAIR), F.ceil(F.col("following") / BASKET_FOLLOWS))
-    baskets = follows.select(*_PAIR, basket.alias("basket"))
-    together = (
-        join_spread(baskets.withColumnRenamed("streamer_id", "source_id"), baskets, "user_id", "basket")
-        .where(F.col("source_id") < F.col("streamer_id"))
-        .groupBy("source_id", "streamer_id")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") > 1)
-    )
-    excess = F.col("together") - 1 - F.col("company") * F.col("popularity")
-    scored = (
-        both_ways(together, "source_id", "streamer_id")
-        .join(streamers.select("streamer_id", "popularity"), "streamer_id")
-        .join(streamers.select(F.col("streamer_id").alias("source_id"), "company"), "source_id")
-        .select("source_id", "streamer_id", "popularity", (excess / (F.col("company") + PRIOR_PAIRS)).alias("affinity"))
-        .where(F.col("affinity") > 0)
-    )
-    return top_k(scored, ["source_id"], [F.desc("affinity"), "streamer_id"], AFFINITIES).drop("place")
+def _sized(members: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Materialize rows with a `taste` and a number of `follows`, and sum the follows of each group."""
+    sums = {f"of_{taste}": total(F.when(F.col("taste") == taste, F.col("follows"))) for taste in range(TASTES)}
+    members, sizes = materialize_measured(members, **sums)
+    return members, [sizes[name] for name in sums]
+
+
+def _size_of_group(sizes: list[int]) -> Column:
+    return F.lit(list(map(float, sizes)))[F.col("taste")]
+
+
+def _taste_groups(follows: DataFrame, streamers: DataFrame) -> tuple[DataFrame, list[int]]:
+    """(user_id, taste, follows) for every user, and the follows of each group."""
+    members, sizes = _sized(streamers.select("streamer_id", (F.col("rank") % TASTES).alias("taste"), "follows"))
+    for side in [*_PAIR * (TURNS - 1), "user_id"]:
+        tally = follows.join(members.drop("follows"), members.columns[0]).groupBy(side, "taste").count()
+        tally = tally.groupBy(side).agg(
+            F.sum("count").alias("follows"),
+            F.collect_list(F.struct("taste", "count", _size_of_group(sizes).alias("size"))).alias("groups"),
+        )
+        chance = F.col("follows") / max(sum(sizes), 1)
+        excesses = F.transform("groups", lambda of: F.struct(of["count"] - of["size"] * chance, of["taste"]))
+        earlier = members
+        members, sizes = _sized(tally.select(side, F.array_max(excesses)["taste"].alias("taste"), "follows"))
+        release(earlier)
+    return members, sizes
 
 
-def _popular(users: DataFrame, streamers: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most followed streamers that `k` remain besides their own."""
-    # Streamers with equally many followers are told apart by a hash, which also spreads them over slices.
-    order = -F.col("followers") * 2**24 + F.pmod(F.xxhash64("streamer_id"), F.lit(2**24))
-    ranking, _ = number_rows(streamers.withColumn("order", order), "order", "rank")
-    pages = ranking.select("streamer_id", "popularity", "rank", floor_div("rank", PAGE_RANKS).alias("page"))
-    depth = F.col("following") + k + 1
-    wanted = users.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(depth, PAGE_RANKS))))
-    return wanted.join(small_side(pages), "page").where(F.col("rank") <= depth).select(*_PAIR, "popularity")
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Number the rows of each `taste` by falling `weight`. A hash tells ties apart, and spreads them over slices."""
+    order = F.shiftleft(F.floor(-F.log("weight") * 2**32), 24) + F.pmod(F.xxhash64("streamer_id"), F.lit(2**24))
+    rows = materialize(rows.withColumn("order", order))
+    return materialize(Timeline.fit(rows, ["taste"], "order").annotate(rows, totals={"rank": F.lit(1)}).drop("order"))
+
+
+def _candidates(users: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """Each user beside so much of their group's ranking, and of everybody's, that `k` remain besides their own.
+
+    A streamer further down either ranking has `k` eligible ones before it, so nothing is lost.
+    """
+    depth, page = F.col("follows") + k + 1, F.col("page")
+    wanted = users.withColumn("ranking", F.explode(F.array("taste", F.lit(_EVERYBODY))))
+    wanted = wanted.withColumn("page", F.explode(F.sequence(F.lit(0), floor_div(depth, PAGE_RANKS))))
+    pages = rankings.select(
+        F.col("taste").alias("ranking"), floor_div("rank", PAGE_RANKS).alias("page"), "rank", "streamer_id", "weight"
+    )
+    first = wanted.join(F.broadcast(pages.where(page < BROADCAST_PAGES)), ["ranking", "page"])
+    further = wanted.where(page >= BROADCAST_PAGES).join(pages, ["ranking", "page"])
+    return first.unionByName(further).where(F.col("rank") <= depth)
 
 
 def recommend_streamers(site: Snapshot, held_out_from: datetime = datetime.max, k: int = 10) -> DataFrame:
@@ -72,29 +88,23 @@ def recommend_streamers(site: Snapshot, held_out_from: datetime = datetime.max,
     Follows that began at or after `held_out_from` are treated as not having happened.
     """
     training = site["user_follows"].where(~is_true(F.col("begin_at") >= time_literal(held_out_from)))
-    pairs = training.select(F.col("follower_id").alias("user_id"), "streamer_id").distinct()
-    following = pairs.groupBy("user_id").agg(F.count("*").alias("following"))
-    follows, follow_count = materialize_counted(lookup(pairs, following, "user_id"))
-    basket_mates = (F.col("following") - 1) / F.ceil(F.col("following") / BASKET_FOLLOWS)
-    streamers = materialize(
-        follows.groupBy("streamer_id")
-        .agg(F.count("*").alias("followers"), F.sum(F.ceil(basket_mates)).alias("company"))
-        .withColumn("popularity", F.col("followers") / max(follow_count, 1))
-    )
+    follows, follow_count = materialize_counted(training.select("follower_id", "streamer_id").toDF(*_PAIR).distinct())
+    prior = F.col("follows") * (PRIOR_FOLLOWS / max(follow_count, 1))
+    streamers = follows.groupBy("streamer_id").agg(F.count("*").alias("follows"))
+    streamers = _ranked(streamers.withColumns({"taste": F.lit(_EVERYBODY), "weight": prior}))
 
-    by_taste = (
-        spread(follows, *_PAIR)
-        .withColumnRenamed("streamer_id", "source_id")
-        .join(small_side(_affinities(follows, streamers)), "source_id")
-        .select(*_PAIR, "popularity", (F.col("affinity") / (F.col("following") + PRIOR_FOLLOWS)).alias("taste"))
-    )
-    by_popularity = _popular(follows.select("user_id", "following").distinct(), streamers, k)
-    score = F.max("popularity") + TASTE_WEIGHT * or_zero(F.sum("taste"))
+    users, sizes = _taste_groups(follows, streamers)
+    in_group = follows.join(users, "user_id").groupBy("taste", "streamer_id").count()
+    in_group = lookup(in_group, streamers.select("streamer_id", "follows"), "streamer_id")
+    in_group = _ranked(in_group.select("taste", "streamer_id", (F.col("count") + prior).alias("weight")))
+
+    candidates = _candidates(users, union_all([in_group, streamers]), k)
+    candidates = candidates.select(*_PAIR, (F.col("weight") / (_size_of_group(sizes) + PRIOR_FOLLOWS)).alias("score"))
     scored = (
-        union_all([by_taste, by_popularity, follows])
+        union_all([candidates, follows.withColumn("followed", F.lit(1))])
         .where(F.col("user_id") != F.col("streamer_id"))
         .groupBy(*_PAIR)
-        .agg(score.alias("score"), F.count("following").alias("followed"))
+        .agg(F.max("score").alias("score"), or_zero(F.max("followed")).alias("followed"))
         .where(F.col("followed") == 0)
     )
     return top_k(scored, ["user_id"], [F.desc("score"), "streamer_id"], k).select(

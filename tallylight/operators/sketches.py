@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import seconds_between
+from tallylight.functions.columns import seconds_between, total
 from tallylight.operators.calls import calls_of, user_timeline, with_op
 from tallylight.operators.common import broadcasts
 from tallylight.snapshot import Snapshot
+from tallylight.sources.scratch import materialize_measured
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -18,8 +19,6 @@ HLL_LOG_REGISTERS = 14
 QUANTILE_ACCURACY = 2_000
 # A frequent-items sketch of this size overcounts a word by about 0.01% of all uses at worst.
 TRACKED_WORDS = 24_000
-# Words are dealt to this many sketches, so that as many tasks share the merging.
-WORD_SHARDS = 16
 
 
 def _with_category(calls: DataFrame, site: Snapshot) -> DataFrame:
@@ -30,7 +29,7 @@ def daily_viewer_sketches(site: Snapshot, log: DataFrame) -> DataFrame:
     """(category_id, day, viewers), where `viewers` is a HyperLogLog sketch of the users who tuned in."""
     calls = with_op(log, "watch").select("user_id", "media_id", F.col("ts").cast("date").alias("day")).dropna()
     return (
-        _with_category(calls.distinct(), site)
+        _with_category(calls, site)
         .groupBy("category_id", "day")
         .agg(F.hll_sketch_agg("user_id", HLL_LOG_REGISTERS).alias("viewers"))
     )
@@ -69,11 +68,8 @@ def frequent_chat_words(site: Snapshot, one_in: int = 1_000) -> DataFrame:
     pieces = F.explode(F.split(F.lower("text"), r"[ \t\r\n]"))
     words = site.once("messages", "text").select(pieces.alias("word")).where(F.col("word") != "")
     heaviest = F.call_function("approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(TRACKED_WORDS))
-    return (
-        words.groupBy(F.pmod(F.xxhash64("word"), F.lit(WORD_SHARDS)))
-        .agg(F.count("*").alias("uses"), heaviest.alias("heaviest"))
-        .agg(F.sum("uses").alias("all_uses"), F.flatten(F.collect_list("heaviest")).alias("heaviest"))
-        .select("all_uses", F.inline("heaviest"))
-        .where(F.col("count") * one_in >= F.col("all_uses"))
-        .select(F.col("item").alias("word"), F.col("count").alias("uses"))
-    )
+    # Words are dealt to one sketch per core, so that all cores share the merging.
+    shards = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(site.spark.sparkContext.defaultParallelism)).alias("shard"))
+    shards = shards.agg(F.count("*").alias("uses"), heaviest.alias("heaviest"))
+    shards, measured = materialize_measured(shards, uses=total("uses"))
+    return shards.select(F.inline("heaviest")).toDF("word", "uses").where(F.col("uses") * one_in >= measured["uses"])

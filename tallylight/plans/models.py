@@ -8,33 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.models import categories, recommendations, segments, subscriptions, views
-from tallylight.sources.exports import read_exports
+from tallylight.sources.site import read_site
 
 # By default, the last month before the exports is held out.
 HELD_OUT_FROM = datetime(2024, 5, 1)
 
 
 def recommend_streamers(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Ten streamers that each user does not follow yet, learned from what is followed together."""
-    return recommendations.recommend_streamers(read_exports(spark, data_dir), held_out_from)
+    """Ten streamers that each user does not follow yet, learned from what users of the same taste follow."""
+    return recommendations.recommend_streamers(read_site(spark, data_dir), held_out_from)
 
 
 def predict_subscription(spark: SparkSession, data_dir: str, hold_out_one_in: int = 5) -> DataFrame:
     """The chance that each follower subscribes to the streamer, with some followers' labels held out."""
     held_out = F.col("follower_id") % hold_out_one_in == 0
-    return subscriptions.predict_subscription(read_exports(spark, data_dir), held_out)
+    return subscriptions.predict_subscription(read_site(spark, data_dir), held_out)
 
 
 def suggest_media_category(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """The category that each broadcast's title and tags suggest, to file new ones and spot misfiled ones."""
-    return categories.suggest_media_category(read_exports(spark, data_dir), held_out_from)
+    return categories.suggest_media_category(read_site(spark, data_dir), held_out_from)
 
 
 def predict_video_views(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """The views that each recording can expect if it is published."""
-    return views.predict_video_views(read_exports(spark, data_dir), held_out_from)
+    return views.predict_video_views(read_site(spark, data_dir), held_out_from)
 
 
 def segment_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts in six kinds of viewer, by how much they follow, subscribe, chat and clip."""
-    return segments.segment_viewers(read_exports(spark, data_dir))
+    return segments.segment_viewers(read_site(spark, data_dir))

@@ -62,6 +62,27 @@ def test_everybody_gets_ten_new_streamers_or_all_that_are_left(spark, messy_dir)
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
+def test_a_user_with_thousands_of_follows_counts_in_full_and_gets_what_is_left(spark):
+    collector = [follow(1, streamer) for streamer in range(10, 5_000)]
+    others = [follow(2, streamer) for streamer in range(4_998, 5_003)]
+
+    found = recommendations.recommend_streamers(snapshot(spark, {"user_follows": collector + others})).collect()
+
+    assert {row.streamer_id for row in found if row.user_id == 1} == {5_000, 5_001, 5_002}
+    assert sum(row.user_id == 2 for row in found) == 10
+
+
+def test_a_words_weaker_votes_count_too(spark):
+    # Each of the two words points to three categories of its own a little more than to category 9.
+    filed = [(word, category) for word, own in (("red", 1), ("fox", 4)) for category in (own, own + 1, own + 2) * 4]
+    filed += [("red", 9), ("fox", 9)] * 3 + [("other", 8)] * 200
+    rows = [media(id, title=title, category_id=category) for id, (title, category) in enumerate(filed, 1)]
+    rows.append(media(0, title="red fox", begin_at=at(0)))
+    site = snapshot(spark, {"media": rows, "categories": [{"id": id} for id in range(10)]})
+
+    assert categories.suggest_media_category(site, at(0)).where("held_out").first().suggested_id == 9
+
+
 def test_held_out_follows_do_not_change_recommendations(spark, messy_dir):
     site = read_exports(spark, messy_dir)
     earlier = site["user_follows"].where(F.isnull("begin_at") | (F.col("begin_at") < time_literal(HELD_OUT_FROM)))

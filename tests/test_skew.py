@@ -17,6 +17,7 @@ from tallylight.session import HOT_KEY_ROWS, HUB_MEMBERS
 from tallylight.sources.scratch import materialize
 from tests.support.compare import assert_rows, settings
 from tests.support.rows import table
+from tests.support.work import measured
 
 
 def executed_plan(rows) -> str:
@@ -111,11 +112,10 @@ def as_table(spark, groups_of: dict[int, set[int]]):
     return table(spark, group=groups, member=members)
 
 
-@pytest.mark.parametrize(("hub_members", "max_hubs"), [(1_000, 1_000), (4, 1_000), (4, 3)])
-def test_top_partners_equal_comparing_all_members(spark, monkeypatch, hub_members, max_hubs):
-    monkeypatch.setattr(overlap, "MAX_HUBS", max_hubs)
+@pytest.mark.parametrize(("hub_members", "seed"), [(1_000, 1_000), (4, 1_000), (4, 3), (40, 3)])
+def test_top_partners_equal_comparing_all_members(spark, monkeypatch, hub_members, seed):
     monkeypatch.setattr(overlap, "TILE_MEMBERS", 7)
-    groups_of, dice = random_memberships(max_hubs), random.Random(0)
+    groups_of, dice = random_memberships(seed), random.Random(0)
     pairs = itertools.combinations(sorted(groups_of), 2)
     barred = {pair for pair in pairs if dice.random() < (0.95 if 50 in pair or -10 in pair else 0.3)}
     expected = []
@@ -140,6 +140,16 @@ def test_two_hubs_with_billions_of_pairs_are_handled_exactly(spark):
     assert_rows(counts, [(0, 1, 49_999), (1, 1, 1), (50_000, 2, 49_999), (50_001, 2, 1)])
 
 
+def test_over_a_thousand_hubs_are_handled_without_pairing_any(spark):
+    hubs, members = 1_500, 200
+    memberships = materialize(spark.range(hubs * members).selectExpr(f"id div {members} AS `group`", "id AS member"))
+    with settings(spark, {HUB_MEMBERS.key: 100}), measured(spark) as work:
+        best = overlap.top_partners(memberships, 1)
+        counts = best.groupBy(F.col("partner") - F.col("member") + F.col("member") % members).count().collect()
+    assert_rows(counts, [(0, hubs * (members - 1)), (1, hubs)])
+    assert work.rows_shuffled < 20 * hubs * members
+
+
 @pytest.mark.parametrize("min_jaccard", [0.3, 0.5, 1.0])
 def test_similar_members_equal_comparing_all_members(spark, min_jaccard):
     groups_of = random_memberships(5)
