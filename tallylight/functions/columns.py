@@ -6,6 +6,7 @@ depends on the session's time zone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -55,7 +56,12 @@ def floor_div(value: Column | str, divisor: Column | int) -> Column:
     return F.call_function("div", value, divisor) - (value % divisor < 0).cast("long")
 
 
-def folded_tags(tags: Column | str = "tags") -> Column:
+def search_case(text: Column | str) -> Column:
+    """Lower case, character by character: a sigma is the same at the end of a word, and İ becomes one letter."""
+    return F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("ς"), F.lit("σ"))
+
+
+def folded_tags(tags: Column | str = "tags", fold: Callable[[Column], Column] = F.lower) -> Column:
     """The distinct non-null tags of a list, in lower case. A null list is empty."""
     present = F.array_compact(F.coalesce(tags, F.array().cast("array<string>")))
-    return F.array_distinct(F.transform(present, lambda tag: F.lower(tag)))
+    return F.array_distinct(F.transform(present, lambda tag: fold(tag)))

@@ -64,6 +64,11 @@ def join_on_grams(rows: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
     )
 
 
+def text_grams(text: Column) -> Column:
+    """The distinct grams that a text holds: the empty one, and those of every indexed width."""
+    return F.array_distinct(F.concat(F.array(F.lit("")), *[_grams(text, width) for width in GRAM_WIDTHS]))
+
+
 def pattern_grams(word: Column) -> Column:
     """N-grams that any text must hold to fit the word: the empty one, if it has no literal text."""
     escaped = _extract_all(F.concat(word, F.lit("%")), r"(?:\\.|[^%_\\])+")

@@ -12,16 +12,7 @@ from pyspark.sql import functions as F
 from tallylight.functions.columns import is_true, or_zero
 from tallylight.functions.frames import asked_for, lookup
 from tallylight.functions.timeline import Timeline
-from tallylight.operators.calls import (
-    NO_EFFECT,
-    OK,
-    Lifetimes,
-    accepted,
-    calls_of,
-    rejections,
-    user_timeline,
-    with_op,
-)
+from tallylight.operators.calls import NO_EFFECT, OK, Lifetimes, accepted, calls_of, rejections, user_timeline, with_op
 from tallylight.operators.common import follow_pairs
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize

@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.frames import lookup, matching, union_all
 from tallylight.functions.timeline import number_rows
 from tallylight.operators.following import insert_follows
 from tallylight.operators.integrity import all_broken, row_rules
-from tallylight.schema import TABLES, Table
+from tallylight.operators.tags import with_links
+from tallylight.schema import TABLES, TAG_LINKS, Table
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize, materialize_measured
 
@@ -48,20 +49,26 @@ def _typed_columns(table: Table) -> list[Column]:
 
 
 def _with_violations(site: Snapshot, table: Table, offered: DataFrame, check_foreign_keys: bool) -> DataFrame:
-    """Add `violations`, the names of all constraints that each offered row breaks."""
+    """Add `violations`, the names of all constraints that each offered row breaks.
+
+    Stored tables are first cut down to the offered keys, so a small append shuffles none of them.
+    """
+    offered = materialize(offered)
     rules, checked = dict(row_rules(table)), offered
 
     keys: dict[str, Column] = {"primary_key": F.struct(*table.key)}
     keys.update({field.name: F.lower(field.name) for field in table.fields if field.unique})
     for name, value in keys.items():
-        values = union_all(rows.select(value.alias("_value")) for rows in (site[table.name], offered)).dropna()
+        stored, new = (rows.select(value.alias("_value")).dropna() for rows in (site[table.name], offered))
+        values = matching(stored, new).union(new)
         clashes = values.groupBy("_value").agg((F.count("*") > 1).alias(f"_clash_{name}")).where(f"_clash_{name}")
         checked = lookup(checked.withColumn("_value", value), clashes, "_value")
         rules[f"duplicate:{name}"] = F.col(f"_clash_{name}")
 
     for field in table.foreign_keys if check_foreign_keys else ():
-        parents = site[field.parent].select(*TABLES[field.parent].key, F.lit(True))
-        checked = checked.join(parents.toDF(field.name, f"_found_{field.name}"), field.name, "left")
+        parents = site[field.parent].select(*TABLES[field.parent].key).toDF(field.name)
+        found = matching(parents, offered.select(field.name)).withColumn(f"_found_{field.name}", F.lit(True))
+        checked = checked.join(found, field.name, "left")
         rules[f"orphan:{field.name}"] = F.col(field.name).isNotNull() & F.isnull(f"_found_{field.name}")
 
     return checked.select(*offered.columns, all_broken(rules).alias("violations"))
@@ -110,4 +117,6 @@ def bulk_append(
         rejected=checked.where(is_bad).select("batch", table.row_key().alias("row_key"), "violations"),
         last_ids={} if last_id is None else {name: max(last_id, measured["highest_key"] or 0)},
     )
+    if name in TAG_LINKS.values():
+        return change.but(tables=with_links(site, name, change.tables[name], appended))
     return change.but(tables=insert_follows(site, appended).tables) if name == "user_follows" else change

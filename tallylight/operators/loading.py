@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import folded_tags, or_zero, total
-from tallylight.functions.frames import union_all
+from tallylight.functions.columns import folded_tags, or_zero, search_case, to_seconds, total
+from tallylight.functions.frames import lookup, union_all
 from tallylight.functions.parallel import concurrently
 from tallylight.operators.following import count_followers
 from tallylight.operators.integrity import first_broken, row_rules
-from tallylight.schema import BINARY, EXPORTS, NAME_CHARS, STRING, TABLES, TAG_LINKS, Table
+from tallylight.operators.tags import links_of, with_lists
+from tallylight.schema import BINARY, NAME_CHARS, STRING, TABLES, TAG_LINKS, TIME, Field, Table
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
@@ -58,20 +59,20 @@ def _screen(rows: DataFrame, table: Table) -> DataFrame:
     for field in table.fields:
         if field.unique:
             value = F.lower(field.name)
-            contested = materialize(
+            contested = (
                 sound.groupBy(value.alias("_value"))
                 .agg(F.min("id").alias("_owner"), F.count("*").alias("_claims"))
                 .where(F.col("_claims") > 1)
             )
             loses = F.when(F.col("_owner") < F.col("id"), f"duplicate:{field.name}")
-            claims = screened.withColumn("_value", value).join(contested, "_value", "left")
+            claims = lookup(screened.withColumn("_value", value), contested, "_value")
             screened = claims.select(*rows.columns, F.coalesce("reason", loses).alias("reason"))
     return screened
 
 
 def _split(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """The rows that load, and the others as (table_name, row_key, reason, row)."""
-    screened = _screen(rows, table)
+    screened = materialize(_screen(rows, table))
     shown = F.struct(*[name for name in table.columns if name not in _PRIVATE_COLUMNS])
     rejected = screened.where(F.col("reason").isNotNull()).select(
         F.lit(table.name).alias("table_name"),
@@ -102,21 +103,61 @@ def load_follows(exports: Snapshot) -> Change:
     )
 
 
-def load_site(exports: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All 14 tables, and the rejected rows. Media and categories keep their loaded tags as a list too."""
-    tables, rejected = {}, {}
-    splits = {table.name: partial(load_table, exports, table.name) for table in EXPORTS}
-    for name, parts in concurrently(exports.spark, splits).items():
-        tables[name], rejected[name] = parts
+def _load_tables(offered: Snapshot) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    splits = {table.name: partial(load_table, offered, table.name) for table in offered.declared()}
+    parts = concurrently(offered.spark, splits)
+    tables = {name: loaded for name, (loaded, _) in parts.items()}
     tables["accounts"] = _with_follows_counted(tables["accounts"], tables["user_follows"]).drop("gained", "lost")
+    return tables, [rejected for _, rejected in parts.values()]
+
 
+def load_site(exports: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All 14 tables, and the rejected rows. Media and categories keep their loaded tags as a list too."""
+    tables, rejected = _load_tables(exports)
     for owner, link in TAG_LINKS.items():
-        links = tables[owner].select("id", F.explode(folded_tags())).toDF(*TABLES[link].columns)
-        tables[link], rejected[link] = _split(links, TABLES[link])
-        loaded_tags = F.filter(folded_tags(), lambda tag: F.length(tag) <= NAME_CHARS)
+        tables[link], rejected_links = _split(links_of(Snapshot(tables), owner), TABLES[link])
+        rejected.append(rejected_links)
+        loaded_tags = F.filter(folded_tags(fold=search_case), lambda tag: F.length(tag) <= NAME_CHARS)
         tables[owner] = tables[owner].withColumn("tags", loaded_tags)
-    tables["tags"] = union_all(tables[link].select("tag") for link in TAG_LINKS.values()).distinct().toDF("name")
-    return tables, union_all(rejected.values())
+    tables["tags"] = union_all(tables[link].select("tag_name") for link in TAG_LINKS.values()).distinct().toDF("name")
+    return tables, union_all(rejected)
+
+
+def restore_site(dumped: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Like `load_site`, for all 14 tables as a dump has them: the lists of tags are made from the links."""
+    tables, rejected = _load_tables(dumped)
+    for owner, link in TAG_LINKS.items():
+        tables[owner] = with_lists(tables[owner], tables[link], tables[owner].select("id"))
+    return tables, union_all(rejected)
+
+
+def column_totals(site: Snapshot, rejected: DataFrame) -> DataFrame:
+    """(table_name, column_name, loaded_rows, rejected_rows, null_count, total), to check a restore by.
+
+    Booleans count as 0 or 1, times as Unix seconds, and strings and binaries by their bytes. Lists are left out.
+    """
+
+    def amount(field: Field) -> Column:
+        measure = {STRING: F.octet_length, BINARY: F.octet_length, TIME: to_seconds}.get(field.dtype, F.col)
+        return measure(field.name).cast("decimal(28, 0)")
+
+    def totals(table: Table) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.count_if(F.isnull(field.name)).alias("null_count"),
+                total(amount(field)).alias("total"),
+            )
+            for field in table.fields
+            if not field.is_list
+        ]
+        summed = site[table.name].agg(F.count("*").alias("loaded_rows"), F.array(*columns).alias("columns"))
+        return summed.select(F.lit(table.name).alias("table_name"), "loaded_rows", F.inline("columns"))
+
+    counted = union_all(map(totals, site.declared())).join(rejected.groupBy("table_name").count(), "table_name", "left")
+    return counted.select(
+        "table_name", "column_name", "loaded_rows", or_zero("count").alias("rejected_rows"), "null_count", "total"
+    )
 
 
 def load_report(tables: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:

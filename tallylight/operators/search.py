@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import folded_tags, is_true
+from tallylight.functions.columns import folded_tags, is_true, or_zero, search_case
 from tallylight.functions.frames import lookup, spread
-from tallylight.functions.patterns import fits_pattern, join_on_grams, pattern_grams, pattern_regex
+from tallylight.functions.patterns import fits_pattern, join_on_grams, pattern_grams, pattern_regex, text_grams
+from tallylight.functions.sieve import Sieve
 from tallylight.operators.calls import ARGUMENT_CHARS
 from tallylight.operators.common import is_visible
+from tallylight.session import BROADCAST_ROWS
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize, small_side
+from tallylight.sources.scratch import materialize, materialize_counted
 
 
 def search_media(site: Snapshot, words: str | DataFrame | None) -> DataFrame:
@@ -28,7 +30,7 @@ def search_media(site: Snapshot, words: str | DataFrame | None) -> DataFrame:
 def _searchable(rows: DataFrame) -> DataFrame:
     return (
         rows.where(F.length("word") <= ARGUMENT_CHARS)
-        .withColumn("term", F.lower("word"))
+        .withColumn("term", search_case("word"))
         .withColumn("regex", pattern_regex(F.col("term")))
     )
 
@@ -37,9 +39,13 @@ def _title_fits(folded_title: Column) -> Column:
     return is_true(fits_pattern(folded_title, F.col("term"), F.col("regex")))
 
 
+def _tags() -> Column:
+    return folded_tags(fold=search_case)
+
+
 def _search_one(media: DataFrame, word: str | None) -> DataFrame:
     asked = _searchable(media.withColumn("word", F.lit(word).cast("string")))
-    return asked.where(_title_fits(F.lower("title")) | F.array_contains(folded_tags(), F.col("term")))
+    return asked.where(_title_fits(search_case("title")) | F.array_contains(_tags(), F.col("term")))
 
 
 def _search_many(media: DataFrame, words: DataFrame) -> DataFrame:
@@ -48,18 +54,51 @@ def _search_many(media: DataFrame, words: DataFrame) -> DataFrame:
     A title can only fit a word if it holds all of the word's n-grams. So each word is joined to the
     titles on one of them, and only those pairs are tested.
     """
-    words = small_side(_searchable(_with_rarest_gram(words)))
-    titles = spread(media.select("id", "title"), "id").withColumn("folded_title", F.lower("title"))
-    by_title = join_on_grams(titles, "folded_title", words).where(_title_fits(F.col("folded_title")))
+    words, count = materialize_counted(_searchable(words.toDF("word").distinct()))
+    titles = spread(media.select("id", "title"), "id").withColumn("folded_title", search_case("title"))
+    if count <= BROADCAST_ROWS.of(media.sparkSession):
+        # The words meet the titles where those lie, so all that matters is that they do not pile up on one gram.
+        keyed = _with_rarest_gram(words, _word_grams(words))
+        by_title = join_on_grams(titles, "folded_title", F.broadcast(keyed))
+        by_tag = media.select("id", "title", F.explode(_tags()).alias("term")).join(F.broadcast(words), "term")
+    else:
+        by_title = _candidates(media, words).join(titles, "id")
+        tagged = Sieve(words.select("term")).hits(media.select("id", F.explode(_tags()).alias("term")))
+        by_tag = tagged.join(words.hint("merge"), "term").join(titles, "id")
     # Leaving out what the title already found keeps the two parts disjoint, with no shuffle of the result.
-    tagged = media.select("id", "title", F.explode(folded_tags()).alias("term"))
-    by_tag = tagged.join(words, "term").where(~_title_fits(F.lower("title")))
+    by_title = by_title.where(_title_fits(F.col("folded_title")))
+    by_tag = by_tag.where(~_title_fits(search_case("title")))
     return by_title.select("word", "id", "title").unionByName(by_tag.select("word", "id", "title"))
 
 
-def _with_rarest_gram(words: DataFrame) -> DataFrame:
-    """Each word once, with its `gram` that the fewest other words have, so that words do not pile up on one."""
-    grams = _searchable(words.toDF("word").distinct()).select("word", F.explode(pattern_grams(F.col("term"))))
-    grams = materialize(grams.toDF("word", "gram"))
-    popularity = grams.groupBy("gram").count()
-    return lookup(grams, popularity, "gram").groupBy("word").agg(F.min_by("gram", "count").alias("gram"))
+def _candidates(media: DataFrame, words: DataFrame) -> DataFrame:
+    """Each word beside the `id` of each title with its rarest gram, for more words than can be broadcast.
+
+    Titles stay behind, and grams that no word wants are shed before the shuffle.
+    """
+    held = media.select("id", search_case("title").alias("title"))
+    held = held.select("id", F.explode(text_grams(F.col("title"))).alias("gram"))
+    keyed = materialize(_with_rarest_gram(words, Sieve(_word_grams(words).select("gram")).hits(held)))
+    return Sieve(keyed.select("gram")).hits(held).join(keyed.hint("merge"), "gram")
+
+
+def _word_grams(words: DataFrame) -> DataFrame:
+    return words.withColumn("gram", F.explode(pattern_grams(F.col("term"))))
+
+
+def _with_rarest_gram(words: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add the one of each word's grams that the fewest rows of `uses` have."""
+    counted = lookup(_word_grams(words), uses.groupBy("gram").count(), "gram")
+    return counted.groupBy(*words.columns).agg(F.min_by("gram", or_zero("count")).alias("gram"))
+
+
+def changed_results(before: Snapshot, after: Snapshot, words: DataFrame) -> DataFrame:
+    """(word, id, change) for each result that `appeared` or `vanished` as the tags of media changed."""
+    retagged = after["media"].select("id", "tags").subtract(before["media"].select("id", "tags"))
+    retagged, words = materialize(retagged.select("id")), materialize(words.distinct())
+    found = [
+        search_media(site.replace(media=site["media"].join(retagged, "id")), words).withColumn("change", F.lit(change))
+        for site, change in ((before, "vanished"), (after, "appeared"))
+    ]
+    sides = found[0].union(found[1]).groupBy("word", "id").agg(F.max("change").alias("change"), F.count("*").alias("n"))
+    return sides.where(F.col("n") == 1).drop("n")

@@ -6,70 +6,75 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylight.operators import audiences, discovery, feeds, search
+from tallylight.operators import audiences, discovery, feeds, history, search
 from tallylight.operators.calls import with_op
 from tallylight.plans import EXPORTED_AT
-from tallylight.sources.exports import read_call_log, read_exports
+from tallylight.sources.site import read_log, read_site
 
 
 def category_viewers(spark: SparkSession, data_dir: str, category_id: int | None = None) -> DataFrame:
     """The audience of every category, or of one, over all its media and over its lives."""
-    return discovery.category_viewers(read_exports(spark, data_dir), category_id)
+    return discovery.category_viewers(read_site(spark, data_dir), category_id)
 
 
 def search_friends_watching(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """What the online friends of every user, or of one, are watching."""
-    return discovery.search_friends_watching(read_exports(spark, data_dir), user_id)
+    return discovery.search_friends_watching(read_site(spark, data_dir), user_id)
 
 
 def search_media(spark: SparkSession, data_dir: str, word: str | None = None) -> DataFrame:
     """The lives and published videos that match each word searched in the log, or one given word."""
-    words = with_op(read_call_log(spark, data_dir), "search_media").select("text") if word is None else word
-    return search.search_media(read_exports(spark, data_dir), words)
+    words = with_op(read_log(spark, data_dir), "search_media").select("text") if word is None else word
+    return search.search_media(read_site(spark, data_dir), words)
 
 
 def search_top_followed_live(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """The ten most-watched lives among the streamers that every user, or one, follows."""
-    return discovery.search_top_followed_live(read_exports(spark, data_dir), user_id)
+    return discovery.search_top_followed_live(read_site(spark, data_dir), user_id)
 
 
 def search_top_live_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's most-watched media if it is live, also offered to SQL as a view of this name."""
-    leaders = discovery.search_top_live_by_category(read_exports(spark, data_dir))
+    leaders = discovery.search_top_live_by_category(read_site(spark, data_dir))
     leaders.createOrReplaceTempView("search_top_live_by_category")
     return leaders
 
 
 def top_live_among_lives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's most-watched live, and its share of the category's live audience."""
-    return discovery.top_live_among_lives(read_exports(spark, data_dir))
+    return discovery.top_live_among_lives(read_site(spark, data_dir))
 
 
 def answer_read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged call for a category's audience, watching friends or top lives."""
-    return discovery.answer_read_calls(read_exports(spark, data_dir), read_call_log(spark, data_dir))
+    return discovery.answer_read_calls(read_site(spark, data_dir), read_log(spark, data_dir))
+
+
+def replay_read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the site showed for every logged lookup, after the watches, endings, follows and unfollows before it."""
+    return history.replay_read_calls(read_site(spark, data_dir), read_log(spark, data_dir))
 
 
 def home_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten lives for every front page, from followed streamers, watching friends and followed categories."""
-    return feeds.home_feed(read_exports(spark, data_dir))
+    return feeds.home_feed(read_site(spark, data_dir))
 
 
 def upcoming_followed_events(spark: SparkSession, data_dir: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """Every account's next five scheduled broadcasts of the streamers and categories it follows."""
-    return feeds.upcoming_followed_events(read_exports(spark, data_dir), now)
+    return feeds.upcoming_followed_events(read_site(spark, data_dir), now)
 
 
 def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account, the five people it could still befriend with whom it shares most friends."""
-    return feeds.friend_suggestions(read_exports(spark, data_dir))
+    return feeds.friend_suggestions(read_site(spark, data_dir))
 
 
 def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every streamer, the five others with most followers in common."""
-    return audiences.audience_overlap(read_exports(spark, data_dir))
+    return audiences.audience_overlap(read_site(spark, data_dir))
 
 
 def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of streamers, five followers or more each, who share half of their joint audience."""
-    return audiences.similar_audiences(read_exports(spark, data_dir))
+    return audiences.similar_audiences(read_site(spark, data_dir))

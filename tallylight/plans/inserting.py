@@ -1,4 +1,4 @@
-"""Inserting a caller's own rows into a store's table. These take DataFrames, so they have no command."""
+"""Writing a caller's own rows and tags to a store. These take DataFrames, so they have no command."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.columns import total
 from tallylight.functions.frames import union_all
-from tallylight.operators import inserts
+from tallylight.operators import inserts, search, tags
 from tallylight.snapshot import Snapshot
 from tallylight.sources.journal import commit_change
-from tallylight.sources.store import LAST_IDS, Append, TableStore
+from tallylight.sources.store import LAST_IDS, Append, TableStore, replacing
 
 
 def insert_rows(store: TableStore, name: str, inputs: Sequence[DataFrame], order: str) -> DataFrame:
@@ -43,3 +43,19 @@ def append_batches(store: TableStore, base: Snapshot, name: str, rows: DataFrame
         ]
     )
     return counts.groupBy(batch_by).agg(*[total(measure).alias(measure) for measure in counts.columns[1:]])
+
+
+def apply_tag_changes(
+    store: TableStore, base: Snapshot, attach: DataFrame, detach: DataFrame, words: DataFrame
+) -> DataFrame:
+    """Attach and detach (media_id, tag) links, and list the results for `words` that appear or vanish by it.
+
+    Refused changes go to `rejected_tag_changes`. Returns (word, id, change), from the tables as written.
+    """
+    if "media_tags" not in store:
+        site = store.snapshot(base)
+        store.commit(replacing({"media": site["media"], "media_tags": tags.links_of(site, "media")}))
+    before = store.snapshot(base)
+    change = tags.change_tags(before, attach, detach)
+    commit_change(store, change.but(rejected=None), {"rejected_tag_changes": Append(change.rejected)})
+    return search.changed_results(before, store.snapshot(base), words)

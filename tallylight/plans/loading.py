@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylight.operators import loading
-from tallylight.sources.exports import read_exports, verify_exports
+from tallylight.operators.counters import reconcile_counters
+from tallylight.operators.follow_batches import OFFERED_FOLLOWS, append_follow_batches
+from tallylight.plans.writes import replay_with_deletes
+from tallylight.schema import SITE_TABLES
+from tallylight.snapshot import Snapshot
+from tallylight.sources.exports import read_exports, scan_table, verify_exports
 from tallylight.sources.insert_dump import read_insert_dump
+from tallylight.sources.journal import commit_change
+from tallylight.sources.site import open_site, read_site
 from tallylight.sources.store import TableStore, overwrite_table, replacing
 
 REJECTED_ROWS = "rejected_rows"
+UNREADABLE_LINES = "unreadable_lines"
+LOADED_DRIFT = "loaded_drift"
 
 
 def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +32,7 @@ def load_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Install all 14 tables in place of whatever the store held, setting refused rows aside."""
     verify_exports(spark, data_dir)
     tables, rejected = loading.load_site(read_exports(spark, data_dir))
-    store = TableStore(spark, out_dir)
+    store = TableStore(spark, out_dir, origin=data_dir)
     store.commit(replacing({**tables, REJECTED_ROWS: rejected}), start_over=True)
     return loading.load_report(store.snapshot().tables, store.read(REJECTED_ROWS))
 
@@ -30,14 +40,14 @@ def load_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def load_follows_with_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the follow export, and add each loaded follow to its streamer's stored counter."""
     change = loading.load_follows(read_exports(spark, data_dir))
-    TableStore(spark, out_dir).commit(replacing({**change.tables, REJECTED_ROWS: change.rejected}))
+    TableStore(spark, out_dir, origin=data_dir).commit(replacing({**change.tables, REJECTED_ROWS: change.rejected}))
     return change.report
 
 
 def overwrite_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the store's messages with the export's valid ones, and describe the new table by day."""
     messages, _ = loading.load_table(read_exports(spark, data_dir), "messages")
-    return loading.messages_by_day(overwrite_table(TableStore(spark, out_dir), "messages", messages))
+    return loading.messages_by_day(overwrite_table(TableStore(spark, out_dir, origin=data_dir), "messages", messages))
 
 
 def import_insert_dump(
@@ -45,4 +55,47 @@ def import_insert_dump(
 ) -> DataFrame:
     """Load one table from a folder of INSERT dumps, setting unreadable lines aside."""
     dump = read_insert_dump(spark, data_dir, table)
-    return overwrite_table(TableStore(spark, out_dir), table, dump.rows, unreadable_lines=dump.unreadable)
+    return overwrite_table(TableStore(spark, out_dir), table, dump.tables[table], **{UNREADABLE_LINES: dump.unreadable})
+
+
+def import_site_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restore all 14 tables from one dump, by the rules of `load_snapshot`, and total each column as read back."""
+    dump = read_insert_dump(spark, data_dir, *[table.name for table in SITE_TABLES])
+    tables, rejected = loading.restore_site(Snapshot(dump.tables))
+    store = TableStore(spark, out_dir)
+    store.commit(replacing({**tables, REJECTED_ROWS: rejected, UNREADABLE_LINES: dump.unreadable}), start_over=True)
+    return loading.column_totals(store.snapshot(), store.read(REJECTED_ROWS))
+
+
+def bulk_append_follows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, until_batch: int | None = None
+) -> DataFrame:
+    """Append the batches of `follow_batches.parquet` in order, each whole or not at all, and raise the counters.
+
+    Returns every row offered so far with its outcome, beside its streamer's counter. No row is offered twice.
+    """
+    store, site = open_site(spark, data_dir, out_dir)
+    offered = scan_table(spark, data_dir, "follow_batches")
+    if until_batch is not None:
+        offered = offered.where(F.col("batch_id") <= until_batch)
+    offered = offered.join(store.read_like(OFFERED_FOLLOWS, offered.select("id")), "id", "left_anti")
+    commit_change(store, append_follow_batches(site, offered))
+    counters = store.read("accounts").select("id", "followers").toDF("streamer_id", "streamer_followers")
+    return store.read(OFFERED_FOLLOWS).join(counters, "streamer_id", "left").drop("streamer_id")
+
+
+def load_replay_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Load the exports, replay the whole log on them, and set each counter's drift beside its drift after the load.
+
+    A rerun on the same store goes on where the last one stopped. Use `load_snapshot` to start that store over.
+    """
+    store = TableStore(spark, out_dir)
+    if LOADED_DRIFT not in store:
+        load_snapshot(spark, data_dir, store.root)
+        store = TableStore(spark, store.root)
+        audit = reconcile_counters(store.snapshot()).select("counter", "id", F.col("drift").alias("loaded_drift"))
+        store.commit(replacing({LOADED_DRIFT: audit}))
+    replay_with_deletes(spark, data_dir, store.root, log_dir)
+    return reconcile_counters(read_site(spark, store.root)).join(store.read(LOADED_DRIFT), ["counter", "id"])

@@ -6,20 +6,22 @@ r"""Text dumps of multi-row INSERT statements, with one row on each line:
 
 Quotes, backslashes and line breaks in strings are escaped with a backslash, so a line is always a
 whole row and Spark can split a file anywhere between lines. Binary values are written in hex after
-`0x`, and lists as JSON strings.
+`0x`, and lists as JSON strings. A statement's first row may stand on the line of `VALUES`.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import is_true
-from tallylight.functions.frames import lookup
+from tallylight.functions.frames import lookup, union_all
+from tallylight.functions.parallel import concurrently
 from tallylight.schema import BINARY, BOOLEAN, LONG, STRING, TABLES, Field, Table
 from tallylight.sources.scratch import materialize, materialize_counted
 
@@ -30,7 +32,7 @@ _ESCAPES = {"n": "\n", "r": "\r", "t": "\t", "b": "\b", "0": "\0", "Z": "\x1a"}
 
 _VALUE = r"'(?:[^'\\]++|\\.|'')*+'|[^\s,;()']++"
 _ROW = rf"(?s)\A\s*+\(\s*+(?:{_VALUE})(?:\s*+,\s*+(?:{_VALUE}))*+\s*+\)\s*+[,;]?\s*+\z"
-_HEADER = r"(?i)^\s*INSERT\s+INTO\s+`?(\w+)`?\s*\(([^)]*)\)\s*VALUES\s*$"
+_HEADER = r"(?i)^\s*INSERT\s+INTO\s+`?(\w+)`?\s*\(([^)]*)\)\s*VALUES\s*"
 _STATEMENT_START = r"(?i)^\s*INSERT\b"
 _STATEMENT_END = r";\s*\z"
 _BLANK_OR_COMMENT = r"\A\s*(?:--|\z)"
@@ -38,9 +40,9 @@ _BLANK_OR_COMMENT = r"\A\s*(?:--|\z)"
 
 @dataclass(frozen=True)
 class Dump:
-    """The rows read for one table, and the lines set aside as (file, line, reason)."""
+    """The rows read for each table, and the lines set aside as (file, line, reason)."""
 
-    rows: DataFrame
+    tables: Mapping[str, DataFrame]
     unreadable: DataFrame
 
 
@@ -83,44 +85,40 @@ def _value(token: Column, field: Field) -> Column:
     return F.btrim(token, F.lit("'")).try_cast(field.dtype)
 
 
-def write_insert_dump(rows: DataFrame, name: str, folder: str, rows_per_statement: int = ROWS_PER_STATEMENT) -> None:
-    """Dump each distinct row of table `name` into a new folder, with the columns that `rows` has."""
+def insert_statements(rows: DataFrame, name: str, rows_per_statement: int = ROWS_PER_STATEMENT) -> DataFrame:
+    """A column `statement` that holds each distinct row of table `name` once, with the columns that `rows` has."""
     declared = {field.name: field for field in TABLES[name].fields}
     values = F.concat_ws(", ", *[_literal(declared[column]) for column in rows.columns])
     lines, count = materialize_counted(rows.select(F.concat(F.lit("("), values, F.lit(")")).alias("line")))
     statement = F.pmod(F.xxhash64("line"), F.lit(max(1, math.ceil(count / rows_per_statement))))
     header = f"INSERT INTO `{name}` ({', '.join(f'`{column}`' for column in rows.columns)}) VALUES\n"
-    (
+    return (
         lines.groupBy(statement)
         .agg(F.array_join(F.collect_set("line"), ",\n").alias("body"))
-        .select(F.concat(F.lit(header), "body", F.lit(";")))
-        .write.text(folder)
+        .select(F.concat(F.lit(header), "body", F.lit(";")).alias("statement"))
     )
 
 
-def _statement(header: Column, table: Table) -> Column:
-    """What a header line says to the rows under it. For any other line, that they are outside a statement."""
-    target = F.regexp_extract(header, _HEADER, 1)
+def write_insert_dump(rows: DataFrame, name: str, folder: str, rows_per_statement: int = ROWS_PER_STATEMENT) -> None:
+    """Dump one table's `insert_statements` into a new folder."""
+    insert_statements(rows, name, rows_per_statement).write.text(folder)
+
+
+def _statement(header: Column) -> Column:
+    """The `target` table and the `columns` that a line's header names. The target is empty if it has none."""
     columns = F.regexp_extract_all(F.regexp_extract(header, _HEADER, 2), F.lit(r"\w+"), 0)
-    problem = F.when(target == "", "outside_statement").when(
-        F.size(F.array_intersect(columns, F.lit(table.columns))) != F.size(columns), "bad_column_list"
-    )
-    return F.struct(
-        (~target.isin("", table.name)).alias("is_foreign"),
-        problem.alias("problem"),
-        F.size(columns).alias("width"),
-        F.array(*[F.array_position(columns, name).cast("int") for name in table.columns]).alias("places"),
-    )
+    return F.struct(F.regexp_extract(header, _HEADER, 1).alias("target"), columns.alias("columns"))
 
 
-def _lines_in_statements(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Each line that should be a row, with the `statement` that it stands in, or null if none came before.
+def _lines_in_statements(spark: SparkSession, path: str) -> DataFrame:
+    """Each line that should hold a `row`, with the `statement` that it stands in, or null if none came before.
 
     Lines are ordered within the file split that they were read from, which bounds the window. A
     statement that crosses splits is handed on through a summary with one row per split.
     """
     line = F.col("line")
-    ends_statement = line.rlike(_STATEMENT_START) | (line.contains(";") & line.rlike(_STATEMENT_END))
+    own = F.when(line.rlike(_STATEMENT_START), _statement(line))
+    opens = F.when(line.contains(";") & line.rlike(_STATEMENT_END), _statement(F.lit(""))).otherwise(own)
     lines = (
         spark.read.text(path)
         .select(
@@ -130,7 +128,7 @@ def _lines_in_statements(spark: SparkSession, path: str, table: Table) -> DataFr
             F.col("value").alias("line"),
         )
         .where(~line.rlike(_BLANK_OR_COMMENT))
-        .withColumn("opens", F.when(ends_statement, _statement(line, table)))
+        .withColumn("opens", opens)
     )
 
     def still_open(keys: list[str], order: str) -> Column:
@@ -144,43 +142,56 @@ def _lines_in_statements(spark: SparkSession, path: str, table: Table) -> DataFr
         .agg(F.max_by("opens", "position").alias("opens"))
         .select("file", "split", still_open(["file"], "split").alias("inherited"))
     )
+    statement = F.coalesce(own, still_open(["split", "file"], "position"), "inherited")
     return (
         lookup(lines, inherited, ["file", "split"])
-        .select("file", "line", F.coalesce(still_open(["split", "file"], "position"), "inherited").alias("statement"))
-        .where(~line.rlike(_HEADER))
+        .select("file", "line", F.regexp_replace(line, _HEADER, "").alias("row"), statement.alias("statement"))
+        .where(F.col("row") != "")
+    )
+
+
+def _tokenised(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """(file, line, target, tokens, reason) for lines that may be of the given tables. Tokens are in column order."""
+    target, columns, values = F.col("statement.target"), F.col("statement.columns"), F.col("values")
+    declared = F.coalesce(*[F.when(target == table.name, F.lit(table.columns)) for table in tables])
+    reason = (
+        F.when(~F.col("row").rlike(_ROW), "not_a_row")
+        .when(target.isNull() | (target == ""), "outside_statement")
+        .when(~target.isin(*TABLES), "unknown_table")
+        .when(F.size(F.array_intersect(columns, declared)) != F.size(columns), "bad_column_list")
+        .when(F.size(values) != F.size(columns), "wrong_value_count")
     )
+    tokens = F.transform(declared, lambda name: F.get(values, F.array_position(columns, name).cast("int") - 1))
+    return (
+        lines.where(target.isNull() | ~target.isin(*TABLES) | declared.isNotNull())
+        .withColumn("values", F.regexp_extract_all("row", F.lit(f"(?s){_VALUE}"), 0))
+        .select("file", "line", target, tokens.alias("tokens"), reason.alias("reason"))
+        .withColumn("target", F.when(F.isnull("reason"), F.col("target")))
+    )
+
+
+def _typed(lines: DataFrame, table: Table, now: datetime | None) -> DataFrame:
+    """One table's tokenised lines as its columns, and a `_problem` where a value does not fit its type."""
+    values, bad_values = {}, []
+    for index, field in enumerate(table.fields):
+        token = F.col("tokens")[index]
+        values[field.name] = F.when(token.isNull(), field.default_value(now)).otherwise(_value(token, field))
+        bad_values.append(F.when(F.isnull(field.name) & ~token.isin("NULL", "null"), f"bad_value:{field.name}"))
+    typed = lines.where(F.col("target") == table.name).withColumns(values).withColumn("reason", F.coalesce(*bad_values))
+    problem = F.when(F.isnotnull("reason"), F.struct("file", "line", "reason"))
+    return materialize(typed.select(*table.columns, problem.alias("_problem")))
 
 
-def read_insert_dump(spark: SparkSession, path: str, name: str, now: datetime | None = None) -> Dump:
-    """Read the rows of table `name` from a dump file or folder, with the table's declared schema.
+def read_insert_dump(spark: SparkSession, path: str, *names: str, now: datetime | None = None) -> Dump:
+    """Read the rows of the named tables from a dump file or folder, all at once and with their declared schemas.
 
     Values are matched to columns by each statement's own column list, and omitted columns take their
-    defaults. Comments, blank lines and the rows of other tables are skipped.
+    defaults. Comments, blank lines and the rows of the site's other tables are skipped.
     """
-    table = TABLES[name]
-    statement = F.col("statement")
-    tokens, values, bad_values = {}, {}, []
-    for index, field in enumerate(table.fields):
-        place, token = statement["places"][index], F.col(f"_{field.name}")
-        tokens[f"_{field.name}"] = F.get("_tokens", place - 1)
-        values[field.name] = F.when(place > 0, _value(token, field)).otherwise(field.default_value(now))
-        bad_values.append(F.when(F.isnull(field.name) & ~token.isin("NULL", "null"), f"bad_value:{field.name}"))
-    reason = F.coalesce(
-        F.when(~F.col("line").rlike(_ROW), "not_a_row").when(statement.isNull(), "outside_statement"),
-        statement["problem"],
-        F.when(F.size("_tokens") != statement["width"], "wrong_value_count"),
-        *bad_values,
-    )
-    parsed = materialize(
-        _lines_in_statements(spark, path, table)
-        .where(~is_true(statement["is_foreign"]))
-        .withColumn("_tokens", F.regexp_extract_all("line", F.lit(f"(?s){_VALUE}"), 0))
-        .withColumns(tokens)
-        .withColumns(values)
-        .withColumn("reason", reason)
-        .select(*table.columns, F.when(F.isnotnull("reason"), F.struct("file", "line", "reason")).alias("_problem"))
-    )
+    lines = materialize(_tokenised(_lines_in_statements(spark, path), [TABLES[name] for name in names]), "target")
+    typed = concurrently(spark, {name: partial(_typed, lines, TABLES[name], now) for name in names})
+    problems = [rows.where(F.isnotnull("_problem")).select("_problem.*") for rows in typed.values()]
     return Dump(
-        rows=parsed.where(F.isnull("_problem")).drop("_problem"),
-        unreadable=parsed.where(F.isnotnull("_problem")).select("_problem.*"),
+        tables={name: rows.where(F.isnull("_problem")).drop("_problem") for name, rows in typed.items()},
+        unreadable=union_all([lines.where(F.isnull("target")).select("file", "line", "reason"), *problems]),
     )

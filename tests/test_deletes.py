@@ -29,8 +29,8 @@ def site(spark) -> Snapshot:
     }
     return snapshot(spark, exports).replace(
         tags=table(spark, name=["blitz", "board"]),
-        media_tags=table(spark, media_id=[10, 20], tag=["blitz", "board"]),
-        category_tags=table(spark, category_id=[1, 1], tag=["blitz", "board"]),
+        media_tags=table(spark, media_id=[10, 20], tag_name=["blitz", "board"]),
+        category_tags=table(spark, category_id=[1, 1], tag_name=["blitz", "board"]),
     )
 
 
@@ -65,7 +65,7 @@ def test_a_deleted_tag_leaves_lists_links_and_vocabulary(spark, site):
 
 def test_a_link_to_a_missing_tag_is_reported(spark, site):
     found = check_foreign_keys(site.replace(tags=table(spark, name=["board"])))
-    assert_rows(found, [("media_tags", "tag", "10:blitz", None), ("category_tags", "tag", "1:blitz", None)])
+    assert_rows(found, [("media_tags", "tag_name", "10:blitz", None), ("category_tags", "tag_name", "1:blitz", None)])
 
 
 def test_delete_jobs_write_what_deleting_one_row_at_a_time_leaves(spark, messy, messy_dir, tmp_path):

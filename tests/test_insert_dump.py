@@ -7,7 +7,8 @@ import itertools
 import pytest
 
 from tallylight import TableStore
-from tallylight.plans.loading import import_insert_dump
+from tallylight.plans.discovery import search_media
+from tallylight.plans.loading import import_insert_dump, import_site_dump
 from tallylight.sources.insert_dump import read_insert_dump, write_insert_dump
 from tests.support.compare import assert_rows, settings
 from tests.support.rows import at, frame, message
@@ -23,7 +24,7 @@ def test_awkward_texts_survive_when_statements_span_file_splits(spark, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4_000, "spark.sql.files.openCostInBytes": 1}):
         dump = read_insert_dump(spark, str(tmp_path / "dump"), "messages")
 
-    assert_rows(dump.rows, rows)
+    assert_rows(dump.tables["messages"], rows)
     assert dump.unreadable.collect() == []
 
 
@@ -72,4 +73,36 @@ def test_unreadable_lines_are_set_aside_with_a_reason(spark, tmp_path):
             ("(11, 'red');", "bad_column_list"),
         ],
     )
-    assert_rows(read_insert_dump(spark, str(tmp_path / "dump.sql"), "teams").rows, [(1, "it's", None)])
+    assert_rows(read_insert_dump(spark, str(tmp_path / "dump.sql"), "teams").tables["teams"], [(1, "it's", None)])
+
+
+WHOLE_SITE = f"""\
+INSERT INTO user_follows (follower_id, streamer_id, begin_at) VALUES (2, 1, '1970-01-01 00:01:00'),
+(9, 1, '1970-01-01 00:00:05'),
+(1, 2, NULL);
+INSERT INTO accounts (id, username, email, password, followers) VALUES (1, 'ann', 'a@example.test', 'x', 5),
+(2, 'ANN', 'b@example.test', 'x', 0);
+INSERT INTO tags (name) VALUES ('chess');
+('astray');
+INSERT INTO media (id, file_id, title, begin_at, streamer_id, category_id) VALUES
+(7, 'f', 'é', '2024-01-01 00:00:00', 1, 1);
+INSERT INTO media_tags (tag_name, media_id) VALUES ('chess', 7),
+('{"t" * 129}', 7);
+INSERT INTO badges (id) VALUES (1);
+"""
+
+
+def test_a_whole_site_is_restored_from_one_dump(spark, tmp_path):
+    (tmp_path / "dump.sql").write_text(WHOLE_SITE)
+
+    report = import_site_dump(spark, str(tmp_path / "dump.sql"), tmp_path / "out").collect()
+
+    totals = {tuple(row[:2]): tuple(row[2:]) for row in report}
+    assert len({name for name, _ in totals}) == 14 and len(totals) == 65
+    assert totals["accounts", "followers"] == (1, 1, 0, 7)
+    assert totals["user_follows", "begin_at"] == (2, 1, 0, 65)
+    assert (totals["media", "title"], totals["media", "end_at"]) == ((1, 0, 0, 2), (1, 0, 1, 0))
+    assert (totals["media_tags", "tag_name"], totals["clips", "id"]) == ((1, 1, 0, 5), (0, 0, 0, 0))
+    unreadable = TableStore(spark, tmp_path / "out").read("unreadable_lines")
+    assert_rows(unreadable.select("reason"), [("outside_statement",), ("unknown_table",)])
+    assert_rows(search_media(spark, str(tmp_path / "out"), "Chess"), [("Chess", 7, "é")])

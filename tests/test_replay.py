@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from tallylight import TableStore, read_exports
+from tallylight.operators.history import READ_OPS
 from tallylight.operators.replay import WRITE_AND_DELETE_OPS, WRITE_OPS, replay
-from tallylight.plans import equivalent_sql, writes
+from tallylight.plans import discovery, equivalent_sql, loading, writes
 from tallylight.schema import EXPORTS
 from tallylight.sources import files
+from tallylight.sources.site import read_site
 from tests.support.compare import assert_matches_sql, assert_rows, bag, by_key
 from tests.support.messy import messy_site
-from tests.support.rows import account, call, follow, log_of, media, snapshot, write_exports
+from tests.support.rows import account, call, follow, log_of, media, rows_in, snapshot, write_exports
 from tests.support.sequential import SequentialSite
 
 
@@ -110,3 +113,36 @@ def test_daily_batches_survive_a_stop_and_a_failed_commit(spark, messy_dir, tmp_
     for _ in range(2):
         result = writes.resume_daily_follow_batches(spark, messy_dir, tmp_path)
         assert_matches_sql(result, messy_dir, equivalent_sql("resume_daily_follow_batches"))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "messy_dir"])
+def test_lookups_are_answered_on_the_state_at_their_own_seq(request, spark, data):
+    folder = request.getfixturevalue(data)
+    if data == "messy_dir":
+        request.getfixturevalue("everything_is_hot")
+    tables = rows_in(folder, "call_log", *[table.name for table in EXPORTS])
+    expected = SequentialSite(tables).replay(tables["call_log"], (*READ_OPS, "watch", "end_live", "follow", "unfollow"))
+
+    assert {op for _, op, answer in expected.answers if answer} == set(READ_OPS)
+    assert_rows(discovery.replay_read_calls(spark, folder), expected.answers)
+
+
+def test_load_replay_audit_shows_the_drift_that_erasures_add(spark, sample_dir, tmp_path):
+    def audit(site: SequentialSite) -> dict:
+        watchers = Counter(user["watching_id"] for user in site.accounts.values())
+        followers = Counter(streamer for _, streamer in site.follows)
+        counted = (("viewers", site.media, watchers), ("followers", site.accounts, followers))
+        return {
+            (counter, id): (row[counter], actual[id], row[counter] - actual[id])
+            for counter, rows, actual in counted
+            for id, row in rows.items()
+        }
+
+    loading.load_snapshot(spark, sample_dir, tmp_path)
+    loaded = read_site(spark, str(tmp_path))
+    model = SequentialSite({table.name: loaded[table.name].toArrow().to_pylist() for table in EXPORTS})
+    before, after = audit(model), audit(model.replay(rows_in(sample_dir, "call_log")["call_log"], WRITE_AND_DELETE_OPS))
+
+    for _ in range(2):
+        report = loading.load_replay_audit(spark, sample_dir, tmp_path)
+        assert_rows(report, [(*key, *values, before[key][2]) for key, values in after.items()])
