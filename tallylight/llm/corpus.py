@@ -1,4 +1,4 @@
-"""Reading a corpus, and storing the tables between the steps of an operator."""
+"""Reading a corpus, storing the tables between steps, and joining findings to just the texts they concern."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylight.functions.sieve import Sieve
 from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,3 +66,16 @@ def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
     """Store `rows`, and evaluate whole-table aggregates in the same pass."""
     with _freeing_shuffles(rows.sparkSession):
         return materialize_measured(rows, **measures)
+
+
+def with_texts(findings: DataFrame, docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The inner join of a stored table of findings with the documents that they name."""
+    return Sieve(findings.select(key)).hits(docs).join(findings, key)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, that have a `doc_id` and are not in the stored table `dropped`."""
+    docs, ids = docs.where(F.col("doc_id").isNotNull()), dropped.select("doc_id")
+    sieve = Sieve(ids)
+    doubtful = sieve.hits(docs)
+    return sieve.misses(docs).union(doubtful.join(ids, doubtful["doc_id"] == ids["doc_id"], "left_anti"))

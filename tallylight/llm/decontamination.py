@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.frames import lookup
-from tallylight.llm.corpus import identified, store, store_counted, whole_text
-from tallylight.llm.sieve import with_texts, without
+from tallylight.llm.corpus import identified, store, store_counted, whole_text, with_texts, without
 from tallylight.llm.simhash import block_keys, multi_index, window_fingerprints
 
 WORD = r"[\p{L}\p{M}\p{N}]+"

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.frames import both_ways, lookup
 from tallylight.graph.friends import connected_components
-from tallylight.llm.corpus import identified, store
+from tallylight.llm.corpus import identified, store, with_texts, without
 from tallylight.llm.metric_join import spanning_links
 from tallylight.llm.neighbourhoods import neighbourhoods, survey
 from tallylight.llm.shingles import shingle_sets
-from tallylight.llm.sieve import with_texts, without
 from tallylight.llm.workers import of_text
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylight.functions.frames import lookup
-from tallylight.llm.corpus import identified, store
+from tallylight.functions.sieve import Sieve
+from tallylight.llm.corpus import identified, store, with_texts
 from tallylight.llm.identifiers import PATTERNS, find_identifiers, locate
-from tallylight.llm.sieve import Sieve, with_texts
 
 IDENTIFIER_KINDS = tuple(PATTERNS)
 KINDS = (*IDENTIFIER_KINDS, "generalised", "removed")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.llm import bpe
-from tallylight.llm.corpus import held_out, identified, read_table, whole_text
+from tallylight.llm.corpus import held_out, identified, read_table, whole_text, with_texts
 from tallylight.llm.decontamination import find_leaks
 from tallylight.llm.exact_copies import find_exact_copies
 from tallylight.llm.language import identify_language, train_language_model
@@ -20,7 +20,6 @@ from tallylight.llm.near_copies import find_near_copies
 from tallylight.llm.personal_data import IDENTIFIER_KINDS, KINDS, find_personal_data
 from tallylight.llm.repeats import remove_repeats
 from tallylight.llm.secret_scan import PATTERN_KINDS, find_secrets
-from tallylight.llm.sieve import with_texts
 from tallylight.llm.spans import listing, of_kinds
 from tallylight.llm.token_counts import count_tokens
 from tallylight.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model

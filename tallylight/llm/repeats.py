@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.frames import lookup
+from tallylight.functions.sieve import Sieve
 from tallylight.llm.buffers import Texts, changes, offsets_of
-from tallylight.llm.corpus import identified, store, store_measured
+from tallylight.llm.corpus import identified, store, store_measured, with_texts
 from tallylight.llm.run_index import MAX_SYMBOLS, RunLengthIndex
 from tallylight.llm.segments import cut_segments
-from tallylight.llm.sieve import Sieve, with_texts
 from tallylight.llm.workers import Batches, map_batches, map_groups
 from tallylight.sources.scratch import release
 

@@ -14,4 +14,5 @@ def of_kinds(spans: Column | str, *kinds: str) -> Column:
 
 def listing(spans: Column | str) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(each, ",")

@@ -27,8 +27,8 @@ def test_fingerprints_are_bitwise_majorities(spark):
     def majority(window: list[int]) -> int:
         return signed(sum((2 * sum(each >> bit & 1 for each in window) > len(window)) << bit for bit in range(64)))
 
-    sizes = enumerate(WINDOW_SIZES)
-    expected = [(at, number, majority(hashes[at : at + size])) for number, size in sizes for at in range(0, 51 - size, 3)]
+    windows = [(at, number, size) for number, size in enumerate(WINDOW_SIZES) for at in range(0, 51 - size, 3)]
+    expected = [(at, number, majority(hashes[at : at + size])) for at, number, size in windows]
     assert_rows(window_fingerprints(rows, WINDOW_SIZES, 3), expected)
 
 
@@ -57,7 +57,8 @@ def test_most_lightly_edited_items_are_found_and_no_heavily_edited_one(spark):
     shuffled = [" ".join(random.Random(1).sample(item.split(), 45)) for item in items]
     passages = [edited(item, seed, edits) for edits in (1, 8) for seed, item in enumerate(items)] + shuffled
     docs = [f"{prose(200, number % 7)} {passage} {prose(201, 9)}" for number, passage in enumerate(passages)]
-    found = bag(find_leaks(corpus(spark, enumerate(docs)), benchmark(spark, enumerate(items))).select("doc_id", "item_id"))
+    leaks = find_leaks(corpus(spark, enumerate(docs)), benchmark(spark, enumerate(items)))
+    found = bag(leaks.select("doc_id", "item_id"))
     assert len(found) >= 95 and set(found) <= {(number, number) for number in range(100)}
 
 

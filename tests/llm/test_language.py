@@ -17,7 +17,8 @@ def examples(spark):
     """Two made-up languages with the same letters, so only their order tells them apart."""
     docs = corpus(spark, [(number, prose(number, 30)[:: 1 if number % 2 else -1]) for number in range(200)])
     unusable = spark.createDataFrame([("words", None), (None, "void"), ("123", "digits")], "text string, lang string")
-    return docs.select("text", F.when(F.col("doc_id") % 2 == 1, "forth").otherwise("back").alias("lang")).union(unusable)
+    lang = F.when(F.col("doc_id") % 2 == 1, "forth").otherwise("back")
+    return docs.select("text", lang.alias("lang")).union(unusable)
 
 
 def test_gradients_match_finite_differences():

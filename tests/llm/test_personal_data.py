@@ -47,7 +47,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_identifiers_match_the_plain_patterns(spark):
     draw = random.Random(1)
-    parts = ["a@b.c", "_", "@", ".", "-", " ", "+", "😀", "(", "1.2.", "255", "256", "0007", "4111 1111 1111 1111", "+1 55"]
+    parts = [*"_@.- +😀(", "a@b.c", "1.2.", "255", "256", "0007", "4111 1111 1111 1111", "+1 55"]
     rows = [(number, "".join(draw.choices(parts, k=draw.randrange(14)))) for number in range(4_000)]
     expected = [(doc_id, *span) for doc_id, text in rows for span in plain_spans(text)]
     assert {span[1] for span in expected} == set(IDENTIFIER_KINDS)
@@ -77,7 +77,7 @@ def test_a_disclosing_term_goes_wherever_it_stands_and_a_taxonomy_may_generalise
 
 def test_odd_rows(spark):
     long = f"{'a' * 200_000} {'1 ' * 50_000}, x@y{'.z' * 50_000}"
-    rows = [(1, None), (2, ""), (3, "é 10.0.0.1@example.org!"), (3, "é 10.0.0.1@example.org!"), (4, long), (None, "a@b.c")]
+    rows = [(1, None), (2, ""), *[(3, "é 10.0.0.1@example.org!")] * 2, (4, long), (None, "a@b.c")]
     docs = corpus(spark, rows)
     spans = find_personal_data(docs)
     expected = [(3, "email", 2, 22), (3, "ip", 2, 10), (4, "email", long.index("x"), len(long))]

@@ -17,7 +17,8 @@ from tallylight.llm.segments import cut_segments
 from tests.llm.support import corpus, edited, prose, texts_in
 from tests.support.compare import assert_rows
 
-small_texts = st.lists(st.lists(st.sampled_from(b"ab\0\xff"), min_size=1, max_size=25).map(bytes), min_size=1, max_size=5)
+small_text = st.lists(st.sampled_from(b"ab\0\xff"), min_size=1, max_size=25).map(bytes)
+small_texts = st.lists(small_text, min_size=1, max_size=5)
 
 
 def by_brute_force(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
@@ -50,7 +51,8 @@ def test_suffix_array_sorts_suffixes(symbols):
 def test_matching_statistics_are_the_longest_matches_elsewhere(texts, copies):
     every = [text for text, count in zip(texts, copies) for _ in range(count)]
     uses = Counter(text[a:b] for text in every for a in range(len(text)) for b in range(a + 1, len(text) + 1))
-    expected = [sum(uses[text[a:b]] > 1 for b in range(a + 1, len(text) + 1)) for text in texts for a in range(len(text))]
+    suffixes = [text[at:] for text in texts for at in range(len(text))]
+    expected = [sum(uses[suffix[: length + 1]] > 1 for length in range(len(suffix))) for suffix in suffixes]
     index = RunLengthIndex(Texts.of(pa.array(texts)), np.array(copies[: len(texts)]))
     assert index.matching_statistics().tolist() == expected
 

@@ -21,7 +21,8 @@ def noise(size: int) -> bytes:
 
 def der(tag: int, *parts: bytes) -> bytes:
     content = b"".join(parts)
-    return bytes([tag]) + (bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def integers(*values: int) -> bytes:
