@@ -118,7 +118,7 @@ def update_live_directory(site: Snapshot, store: TableStore, batch: DataFrame) -
     initial = existing(lives(site), "category_id", site, "categories").select("media_id", "category_id", "viewers")
     listed, touched = _reached(store, DIRECTORY_LIVES, initial, _net(steps, "media_id").join(ended, "media_id", "full"))
     on_air = listed.where(F.isnull("count")).withColumn("viewers", F.col("viewers") + or_zero("net"))
-    on_air = materialize(on_air.select(*initial.columns))
+    on_air = on_air.select(*initial.columns)
 
     def entries(rows: DataFrame, *groups: Column) -> DataFrame:
         leader = F.min_by(F.struct("media_id", "viewers"), F.struct(F.bitwise_not("viewers"), "media_id"))
@@ -127,13 +127,13 @@ def update_live_directory(site: Snapshot, store: TableStore, batch: DataFrame) -
         return summed.select("category_id", "lives", "live_viewers", "leader.*")
 
     shares = entries(on_air.withColumns({"lives": F.lit(1), "live_viewers": F.col("viewers")}), touched.column)
-    others = store.read_like(DIRECTORY_SHARES, shares).where(~touched.condition)
-    directory = entries(shares.union(others)).withColumnsRenamed({"media_id": "top_media_id", "viewers": "top_viewers"})
+    shares = materialize(shares.union(store.read_like(DIRECTORY_SHARES, shares).where(~touched.condition)))
+    directory = entries(shares).withColumnsRenamed({"media_id": "top_media_id", "viewers": "top_viewers"})
     store.commit(
         {
             DIRECTORY_POSITIONS: positions,
             DIRECTORY_LIVES: Replace(on_air, touched),
-            DIRECTORY_SHARES: Replace(shares.union(others)),
+            DIRECTORY_SHARES: Replace(shares),
             LIVE_DIRECTORY: Replace(directory),
         }
     )

@@ -43,7 +43,9 @@ def focus(site: Snapshot, store: TableStore, calls: DataFrame, **arguments: Sequ
     for name, columns in arguments.items():
         key = LOOKED_UP[name][0]
         ids = calls.selectExpr(f"explode(array({', '.join(columns)})) AS {key}").dropna()
-        tables[name] = matching(store.read(f"{name}_lookup", buckets(store.spark, key).of(ids)), ids)
+        named = matching(store.read(f"{name}_lookup", buckets(store.spark, key).of(ids)), ids)
+        # A table is joined once for each argument.
+        tables[name] = materialize(named) if len(columns) > 1 else named
     return site.replace(**tables)
 
 

@@ -51,15 +51,14 @@ def update_chat_rate(store: TableStore, batch: DataFrame) -> None:
 
     senders = windowed.select(*_WINDOW, "user_id").dropna().distinct()
     known = store.read_like(CHAT_RATE_SENDERS, senders, touched)
-    newcomers = senders.join(matching(known, senders), senders.columns, "left_anti")
+    newcomers = materialize(senders.join(matching(known, senders), senders.columns, "left_anti"))
     additions = [windowed.withColumn("attempts", F.lit(1)), newcomers.withColumn("senders", F.lit(1))]
     if CHAT_RATE in store:
-        additions.append(matching(store.read(CHAT_RATE, touched), windowed.select(*_WINDOW)))
+        additions.append(store.read(CHAT_RATE, touched))
     sums = [total(name).alias(name) for name in ("attempts", "senders")]
-    windows = materialize(union_all(additions).groupBy(*_WINDOW).agg(*sums))
     store.commit(
         {
-            CHAT_RATE: superseding(store, CHAT_RATE, windows, _WINDOW, touched),
+            CHAT_RATE: Replace(union_all(additions).groupBy(*_WINDOW).agg(*sums), touched),
             CHAT_RATE_SENDERS: Replace(known.unionByName(newcomers), touched),
             **entries,
         }

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tallylight import TableStore
+from tallylight import TableStore, read_exports
 from tallylight.operators.inserts import apply_defaults, assign_ids, bulk_append, complete_rows
 from tallylight.plans.inserting import append_batches, insert_rows
 from tallylight.schema import TABLES
 from tests.support.compare import assert_rows, by_key
 from tests.support.rows import account, at, follow, frame, media, message, snapshot, table
+from tests.support.work import measured
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,10 @@ def test_offering_the_same_batches_again_appends_nothing(spark, site):
 
     second = append_batches(store, site, "messages", offered, "media_id")
     assert_rows(second, [(1, 2, 1, 1, 2), (9, 0, 1, 1, 0)])
+
+
+def test_a_small_append_shuffles_no_stored_table(spark, sample_dir):
+    site = read_exports(spark, sample_dir)
+    with measured(spark) as work:
+        bulk_append(site, "messages", frame(spark, "messages", [message(-1, at(0))])).report.collect()
+    assert work.rows_shuffled < 20

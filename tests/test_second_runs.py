@@ -17,6 +17,7 @@ from tests.support.ahead import run_ahead
 from tests.support.compare import assert_rows, bag
 from tests.support.rows import account, at, call, deliver, write_exports
 from tests.support.sequential import SequentialSite
+from tests.support.work import measured
 
 OPS = {
     "end_lives": ("end_live",),
@@ -110,3 +111,12 @@ def test_a_stream_after_a_batch_stores_no_line_twice(spark, messy_dir, tmp_path)
 
     assert_rows(streams.stream_chat_gate(spark, messy_dir, tmp_path), verdicts)
     assert_rows(TableStore(spark, tmp_path).read("messages"), messages)
+
+
+def test_the_replay_scans_the_raw_log_once(spark, tmp_path):
+    # Parquet's statistics cannot skip an op that sorts between those of the writes.
+    lookups = [call("search_media", seq=seq, ts=at(0)) for seq in range(2, 20_000)]
+    site = {"accounts": [account(1)], "call_log": [call("watch", seq=1, ts=at(0), user_id=1), *lookups]}
+    with measured(spark) as work:
+        writes.replay_with_deletes(spark, write_exports(tmp_path, site)).collect()
+    assert len(lookups) < work.rows_read < 1.1 * len(lookups)
