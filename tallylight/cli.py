@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from tallylight.plans.catalog import JOBS
@@ -28,14 +28,14 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="tallylight", description="Run a job on the exports of a live-video site.")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "tallylight") -> None:
+    parser = argparse.ArgumentParser(prog=program, description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
 
     arguments = vars(parser.parse_args(argv))
-    job, save = JOBS[arguments.pop("job")], arguments.pop("save")
+    job, save = jobs[arguments.pop("job")], arguments.pop("save")
     result = job(build_session(), **arguments)
     if save:
         result.write.parquet(save)
