@@ -2,7 +2,8 @@
 
 Each stage is a function of `(spark, docs, data_dir)`, where the folder holds `labels.parquet` and
 `benchmark.parquet` beside `documents.parquet`. All but the last return rows of `docs` with all their columns.
-Texts may be null, empty or of any length, and an empty table stays empty.
+Those may have any names. Texts may be null, empty or of any length, and an empty table stays empty. Only the
+second stage removes a repeated row; the others treat both copies alike.
 """
 
 from __future__ import annotations
