@@ -24,7 +24,7 @@ from tallylight.llm.workers import CHUNK_BYTES, Batches, map_batches, of_text
 from tallylight.sources.scratch import release
 
 # Shingles are counted in so many hashed slots. The counts only order the shingles, and any order is exact.
-SLOTS, SLOTS_PER_ROW = 1 << 22, 1 << 16
+SLOTS, SLOTS_PER_ROW = 1 << 22, 1 << 12
 
 _SURVEY = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "slots": pa.int64(), "counts": pa.binary()}
@@ -59,8 +59,9 @@ def survey(texts: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
         for number, total in totals.items():
             yield pa.record_batch({"slots": [number], "levels": [(1000 * np.log1p(total)).astype("<u2").tobytes()]})
 
-    # Every task sends all its counts, so their number follows the cluster and not the data.
-    tasks = 2 * texts.sparkSession.sparkContext.defaultParallelism
+    # Every task sends all its counts, so there are no more tasks than it takes to keep the cluster busy.
+    spark = texts.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = "doc_id long, n_shingles long, digest binary, slots long, counts binary"
     surveyed = store(map_batches(texts.coalesce(tasks), look, schema))
     partial = surveyed.where(F.col("slots").isNotNull()).select("slots", "counts").repartition("slots")
