@@ -34,6 +34,19 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
+def draw() -> Column:
+    """A number from 0 to 1 that `text` decides. Keeping the low draws samples texts in every task alike.
+
+    Samples are thinned this way before they are cut to size, or each task would send a whole sample to one place.
+    """
+    return (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53).alias("draw")
+
+
+def share_for(rows: int) -> Column:
+    """An aggregate: the draw below which a few more than `rows` distinct texts lie."""
+    return (1.25 * rows / F.greatest(F.approx_count_distinct("text"), F.lit(1))).alias("share")
+
+
 def excerpt(characters: int) -> Column:
     """So many characters of `text`, from a place that the text itself decides. For bounded samples."""
     places = F.greatest(F.length("text") - characters + 1, F.lit(1))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallylight.llm.bpe import encode_pretokens
 from tallylight.llm.buffers import GOLDEN_RATIO, Texts, WideReader, sums_between
-from tallylight.llm.corpus import excerpt, whole_text
+from tallylight.llm.corpus import draw, excerpt, whole_text
 from tallylight.llm.pretokens import split_pretokens
 from tallylight.llm.vocabulary import Vocabulary
 from tallylight.llm.workers import of_text
@@ -113,13 +113,14 @@ class TokenCounter:
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, sample_rows: int = 2_000) -> DataFrame:
     """Add `n_tokens`: the tokens of each whole text, of any length. A special string in it is one token.
 
-    Excerpts of `sample_rows` documents tell which pre-tokens are frequent, which only matters for speed.
+    Excerpts of at most `sample_rows` texts tell which pre-tokens are frequent, which only matters for speed.
 
     A null or empty text has 0 tokens. Every row is returned, repeated ones too, with its other columns;
     one named `n_tokens` is replaced. An empty table stays empty.
     """
     texts = docs.select(whole_text().alias("text"))
-    excerpts = texts.select(F.xxhash64("text").alias("draw"), excerpt(SAMPLE_CHARACTERS).alias("text"))
+    drawn = texts.where(draw() < sample_rows / max(texts.count(), 1))
+    excerpts = drawn.select(draw(), excerpt(SAMPLE_CHARACTERS).alias("text")).distinct()
     sample = pa.array([row.text for row in excerpts.orderBy("draw").take(sample_rows)], pa.string())
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary, Texts.of(sample)))
     n_tokens = of_text(docs.sparkSession, lambda texts: pa.array(counter.value.count(texts)), "long", CHUNK_BYTES)

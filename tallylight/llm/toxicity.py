@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallylight.llm.adam import Adam
 from tallylight.llm.buffers import Texts, WideReader, changes, mix, offsets_of, word_slices
-from tallylight.llm.corpus import store_counted, whole_text
+from tallylight.llm.corpus import draw, share_for, store, store_counted, whole_text
 from tallylight.llm.workers import CHUNK_BYTES, Batches, map_batches, of_text
 
 STEM_BYTES = 5
@@ -106,8 +106,11 @@ def _candidates(toxic: DataFrame) -> tuple[_Lexicon, np.ndarray]:
             yield pa.record_batch({"feature": distinct, "texts": np.bincount(cells[changes(cells)] >> 32)})
 
     counts = map_batches(toxic, distinct_features, "feature long, texts long").groupBy("feature").sum("texts")
-    counts = counts.toDF("feature", "texts").where(F.col("texts") >= MIN_EXAMPLES)
-    found = counts.orderBy(F.desc("texts"), "feature").limit(MAX_CANDIDATES).toArrow()
+    counts = store(counts.toDF("feature", "texts").where(F.col("texts") >= MIN_EXAMPLES))
+    # Counts that add up to n have at most sqrt(2n) different values.
+    levels = counts.groupBy("texts").count().toArrow().sort_by([("texts", "descending")])
+    too_many = levels["texts"].to_numpy()[np.cumsum(levels["count"]) > MAX_CANDIDATES]
+    found = counts.where(F.col("texts") > int(too_many.max(initial=0))).toArrow().sort_by("feature")
     return _Lexicon(found["feature"].to_numpy()), found["texts"].to_numpy()
 
 
@@ -143,11 +146,10 @@ def _sample(texts: DataFrame, lexicon: _Lexicon, rows: int) -> _Rates:
         cells = pa.StructArray.from_arrays([rates.columns, rates.values], ["column", "value"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rates.rows, minlength=len(chunk))), cells)
 
-    draw = F.xxhash64("text").alias("draw")
-    (last,) = texts.select(draw).distinct().orderBy("draw").limit(rows).agg(F.max("draw")).first()
+    (share,) = texts.agg(share_for(rows)).first()
     lists = of_text(texts.sparkSession, rate_lists, "array<struct<column: long, value: double>>").alias("rates")
-    drawn = texts.where(draw <= F.lit(last)).select(draw, lists).dropDuplicates(["draw"]).toArrow().sort_by("draw")
-    lists = drawn["rates"].combine_chunks()
+    drawn = texts.where(draw() < share).select(draw(), lists).dropDuplicates(["draw"])
+    lists = drawn.toArrow().sort_by("draw")["rates"][:rows].combine_chunks()
     columns, values = lists.flatten().flatten()
     return _Rates(len(lists), lists.value_parent_indices().to_numpy(), columns.to_numpy(), values.to_numpy())
 
