@@ -13,7 +13,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallylight.llm.bpe import encode_pretokens
 from tallylight.llm.buffers import GOLDEN_RATIO, Texts, WideReader, sums_between
