@@ -5,8 +5,9 @@ offset, with a window just so much shorter than itself that a copy of it must ho
 windows whole. A multi-index finds all pairs of fingerprints within a Hamming radius. Each pair says where
 the item would begin in the document, and that passage is compared with the item exactly.
 
-So a verbatim copy is always found, whatever its case and punctuation, and so is one that lacks words at its
-ends. A copy with edits inside is found if some window stays within the radius, which is likely but not sure.
+An item that is long enough to stay similar after an edit inside it is also filed under a smaller window, which
+fits between the edits. So every passage that reaches the threshold is found, as long as the item's shingles weigh
+alike. One that keeps only an item's weighty part is found if some window stays within the radius.
 """
 
 from __future__ import annotations
@@ -37,18 +38,29 @@ def _shingles(words: str, size: int) -> Column:
     return F.explode(F.array_distinct(runs)).alias("shingle")
 
 
+def _intact_runs(threshold: float, shingle_words: int) -> Column:
+    """How many of an item's `words` a similar passage has in a row: if it lacks only the ends, and at worst."""
+    n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    spare = F.floor(n_shingles * (1 - threshold) / (1 + threshold))
+    # The cheapest break is an inserted word, which costs one shingle less than a shingle has words.
+    most_runs = F.floor(spare / max(shingle_words - 1, 1)) + 1
+    in_a_row = [F.ceil((n_shingles - spare) / runs) + F.size("words") - n_shingles for runs in (1, most_runs)]
+    return F.array(*in_a_row).alias("intact")
+
+
 def _candidates(texts: DataFrame, items: DataFrame, threshold: float, shingle_words: int, radius: int) -> DataFrame:
     """(doc_id, item, n_words, start): the passages with a window near one of an item's. `start` may be negative."""
-    n_words = F.size("words")
-    spare_shingles = F.floor(F.greatest(n_words - shingle_words + 1, F.lit(1)) * (1 - threshold) / (1 + threshold))
-    items = items.select("item", "words", n_words.alias("n_words"), (n_words - spare_shingles).alias("intact"))
-    reach = F.least("intact", F.lit(WINDOW_SIZES[-1] + MAX_STRIDE))
-    reaches = items.agg(F.collect_set(reach)).first()[0] or [1]
-    stride = min(MAX_STRIDE, max(1, min(reaches) // 4))
-    sizes = sorted({max(size for size in WINDOW_SIZES if size + stride - 1 <= words) for words in reaches})
-
-    own_size = F.size(F.filter(F.lit(sizes), lambda size: size + stride - 1 <= F.col("intact"))) - 1
-    item_windows = window_fingerprints(items, sizes, 1).where(F.col("size_number") == own_size)
+    items = items.select("item", "words", F.size("words").alias("n_words"), _intact_runs(threshold, shingle_words))
+    runs = items.select(F.explode("intact").alias("words"))
+    runs = runs.agg(F.collect_set(F.least("words", F.lit(WINDOW_SIZES[-1] + MAX_STRIDE)))).first()[0] or [1]
+    stride = min(MAX_STRIDE, max(1, min(runs) // 4))
+    sizes = sorted({max(size for size in WINDOW_SIZES if size + stride - 1 <= words) for words in runs})
+
+    def size_number(words: Column) -> Column:
+        return F.size(F.filter(F.lit(sizes), lambda size: size + stride - 1 <= words)) - 1
+
+    items = items.withColumn("own_sizes", F.transform("intact", size_number))
+    item_windows = window_fingerprints(items, sizes, 1).where(F.array_contains("own_sizes", F.col("size_number")))
     index = multi_index(item_windows, radius).select(
         "block_key", "item", "n_words", F.col("start").alias("offset"), F.col("fingerprint").alias("wanted")
     )

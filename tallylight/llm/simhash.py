@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 BLOCKS, BLOCK_BITS = 4, 16
 
 
+def _place_hash(place: int) -> int:
+    return int.from_bytes(hashlib.sha256(bytes([place])).digest()[:8], signed=True)
+
+
 def _at_least(planes: Sequence[str], count: int) -> str:
     """SQL for the bits whose counter has reached `count`."""
     reached = "-1L"
@@ -22,19 +27,21 @@ def _at_least(planes: Sequence[str], count: int) -> str:
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
     """Turn the list `words` into (start, size_number, fingerprint) for each window of each odd size.
 
-    A fingerprint's bit is the majority of that bit among the hashes of the window's words. The 64 counters
-    are bit-sliced: plane `d` holds binary digit `d` of them all, so a few bitwise operations add two more
-    words to every counter. Windows with one start share that work, and all of it runs as generated code.
+    A feature is a word at its place in the window, so the repeats of a frequent word cannot outvote the rest.
+    A fingerprint's bit is the majority of that bit among the features' hashes. The 64 counters are bit-sliced:
+    plane `d` holds binary digit `d` of them all, so a few bitwise operations add two more words to every
+    counter. Windows with one start share that work, and all of it runs as generated code.
     """
     others = [name for name in rows.columns if name != "words"]
     hashed = rows.select(*others, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - min(sizes), F.lit(0)), F.lit(stride))
     windows = hashed.select("*", F.explode(starts).alias("start"))
+    windows = windows.withColumn("ahead", F.slice("hashes", F.col("start") + 1, max(sizes)))
 
     def word(step: int) -> str:
-        return f"coalesce(get(hashes, start + {step}), 0L)"
+        return f"coalesce(get(ahead, {step}), 0L) ^ {_place_hash(step)}L"
 
-    carried, planes = [*others, "hashes", "start"], ["plane0"]
+    carried, planes = [*others, "ahead", "start"], ["plane0"]
     windows = windows.selectExpr(*carried, f"{word(0)} AS plane0")
     for size in range(1, max(sizes) + 1, 2):
         if size > 1:
@@ -49,7 +56,7 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> D
             carried.append(f"majority{size}")
 
     each = F.posexplode(F.array(*[f"majority{size}" for size in sizes])).alias("size_number", "fingerprint")
-    fingerprints = windows.select(*others, "start", (F.size("hashes") - F.col("start")).alias("room"), each)
+    fingerprints = windows.select(*others, "start", F.size("ahead").alias("room"), each)
     return fingerprints.where(F.lit(list(sizes))[F.col("size_number")] <= F.col("room")).drop("room")
 
 

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 import re
@@ -9,7 +10,7 @@ from tallylight.llm import decontamination, queries
 from tallylight.llm.decontamination import WINDOW_SIZES, drop_leaks, find_leaks
 from tallylight.llm.simhash import block_keys, multi_index, window_fingerprints
 from tests.llm.support import corpus, edited, prose, texts_in
-from tests.support.compare import assert_rows, bag
+from tests.support.compare import assert_rows
 
 
 def benchmark(spark, items):
@@ -24,7 +25,8 @@ def test_fingerprints_are_bitwise_majorities(spark):
     rows = spark.createDataFrame([(prose(1, 50).split(),)], "words array<string>")
     (hashes,) = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()
 
-    def majority(window: list[int]) -> int:
+    def majority(words: list[int]) -> int:
+        window = [word ^ int.from_bytes(hashlib.sha256(bytes([at])).digest()[:8]) for at, word in enumerate(words)]
         return signed(sum((2 * sum(each >> bit & 1 for each in window) > len(window)) << bit for bit in range(64)))
 
     windows = [(at, number, size) for number, size in enumerate(WINDOW_SIZES) for at in range(0, 51 - size, 3)]
@@ -32,6 +34,13 @@ def test_fingerprints_are_bitwise_majorities(spark):
     assert_rows(window_fingerprints(rows, WINDOW_SIZES, 3), expected)
 
 
+def test_the_generated_code_is_small_enough_to_be_compiled(spark, capsys):
+    rows = spark.range(1).select("id", F.split(F.col("id").cast("string"), " ").alias("words"))
+    window_fingerprints(rows, WINDOW_SIZES, 1).select("*", block_keys()).explain("codegen")
+    # The JVM only interprets a method of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7_500
+
+
 @pytest.mark.parametrize("radius", [3, 7, 11])
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
     draw, schema = random.Random(radius), "size_number int, fingerprint long"
@@ -52,14 +61,19 @@ def test_verbatim_items_are_found_at_every_length_and_offset(spark, monkeypatch,
     assert_rows(leaks, [(doc_id, *place, 1.0) for doc_id, place in enumerate(places)])
 
 
-def test_most_lightly_edited_items_are_found_and_no_heavily_edited_one(spark):
-    items = [prose(seed, 45 + seed % 15) for seed in range(100)]
+def test_every_lightly_edited_item_is_found_and_no_heavily_edited_one(spark):
+    items = [prose(seed, 45 + seed % 15) for seed in range(120)]
+
+    def lightly_edited(number: int) -> str:
+        words, place = items[number].split(), number // 3 + 1
+        words[place : place + 1] = [["changed"], [], [words[place], "added"]][number % 3]
+        return " ".join(words)
+
     shuffled = [" ".join(random.Random(1).sample(item.split(), 45)) for item in items]
-    passages = [edited(item, seed, edits) for edits in (1, 8) for seed, item in enumerate(items)] + shuffled
-    docs = [f"{prose(200, number % 7)} {passage} {prose(201, 9)}" for number, passage in enumerate(passages)]
+    passages = [*map(lightly_edited, range(120)), *(edited(item, 1, 8) for item in items), *shuffled]
+    docs = [f"{prose(200, 1 + number % 7)} {passage} {prose(201, 9)}" for number, passage in enumerate(passages)]
     leaks = find_leaks(corpus(spark, enumerate(docs)), benchmark(spark, enumerate(items)))
-    found = bag(leaks.select("doc_id", "item_id"))
-    assert len(found) >= 95 and set(found) <= {(number, number) for number in range(100)}
+    assert_rows(leaks.select("doc_id", "item_id"), [(number, number) for number in range(120)])
 
 
 def test_shingles_that_many_items_share_weigh_less(spark):
