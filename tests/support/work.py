@@ -27,9 +27,11 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = context.statusTracker().getJobIdsForGroup(group)
+    tracker = context.statusTracker()
+    jobs = tracker.getJobIdsForGroup(group)
     work.jobs = len(jobs)
-    for stage_id in {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}:
+    # A long session forgets skipped stages first, and those did no work.
+    for stage_id in filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
