@@ -64,9 +64,9 @@ def test_empty_table(spark, folder, stage):
 def test_native_operators_run_no_python_on_executors(spark, folder, monkeypatch, query):
     plans, materialize = [], scratch.materialize
 
-    def recording(rows):
+    def recording(rows, *options):
         plans.append(plan_of(rows))
-        return materialize(rows)
+        return materialize(rows, *options)
 
     monkeypatch.setattr(scratch, "materialize", recording)
     monkeypatch.setattr("tallylight.llm.corpus.materialize", recording)
