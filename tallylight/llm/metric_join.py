@@ -3,9 +3,10 @@
 A region that fits a task is joined there. A larger one is split across the cluster: pivots make Voronoi
 cells, sets near a border are copied to the cell beyond it, and the cells are the next round's regions.
 
-A huge group of near copies cannot be split that way, but it need not be. Most of its members link to a pivot
-at once and carry that pivot's id as `witness`, so they are never compared with each other. Only the rest
-are compared with the whole cell, in tiles of bounded size. Links form a spanning forest, never all pairs.
+A huge group of near copies cannot be split that way, but it need not be. Each task also joins the slice that
+it is splitting, which connects most of the group to its centre. Two such members need no comparison, and nor
+do two that are only in a cell as copies. The other members are `open`. Once splitting saves no more work, they
+are compared with their whole cell, in tiles of bounded size. Links form spanning forests, never all pairs.
 """
 
 from __future__ import annotations
@@ -19,21 +20,31 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.frames import top_k, union_all
 from tallylight.llm.corpus import store, store_measured
-from tallylight.llm.voronoi import PIVOTS, Space, join_region, partition, unite
+from tallylight.llm.voronoi import PIVOTS, Space, join_region, partition
 from tallylight.llm.workers import Batches, map_groups
 
 # A set weighs as much as its shingles and this many more.
 ROW_WEIGHT = 16
-# A cell is split again only if it is at most this share of its region.
-SHRINKAGE = 0.8
+# A cell is split again only if the comparisons left in it are at most this share of its region's.
+SHRINKAGE = 0.7
+# A set is copied once per slice. So beyond a few slices they grow instead, up to so many times a task's usual load.
+FEW_SLICES, SLICE_GROWTH = 8, 8
 
 
 def _deal(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), parts)
+    return F.pmod(F.xxhash64("doc_id", "region"), parts)
+
+
+def _components(space: Space, nodes: np.ndarray) -> np.ndarray:
+    """For each set, the number of the first one that links or equal `nodes` connect it to."""
+    _, firsts, numbers = np.unique(nodes, return_index=True, return_inverse=True)
+    labels = firsts[numbers]
+    join_region(space, labels)
+    return labels
 
 
 def _split(members: DataFrame, percent: int, task_load: int) -> DataFrame:
-    """The members of each region's cells. Rows without a region are links from `doc_id` to `witness`."""
+    """The members of each region's cells. Rows without a region are links from `doc_id` to `node`."""
     pivots = top_k(members, ["region"], [F.xxhash64("region", "doc_id")], PIVOTS)
     slices = F.ceil(F.col("load") / task_load)
     dealt = members.withColumn("slice", _deal(slices)).unionByName(
@@ -42,46 +53,43 @@ def _split(members: DataFrame, percent: int, task_load: int) -> DataFrame:
 
     def split_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         rows = rows.sort_by("place")
-        space, n_pivots = Space.of(rows["shingles"], percent), len(rows) - rows["place"].null_count
-        distances, linked = map(np.array, zip(*map(space.measure, range(n_pivots))))
-        roots = np.arange(n_pivots)
-        for pivot in range(n_pivots):
-            unite(roots, np.flatnonzero(linked[pivot, :n_pivots]))
-        reaches = np.array([linked[roots == root].any(axis=0) for root in range(n_pivots)])
-        centres, inside = partition(distances, list(range(n_pivots)), space.radius)
-
-        # The first rows of `wanted` are links, and the rest are cells. The outer cell has no witness.
-        wanted, witnesses = np.vstack([reaches, inside]), np.array([*range(n_pivots), *roots[centres], 0])
-        wanted[:, :n_pivots] = False
-        targets, sources = np.nonzero(wanted)
-        is_link, unproven = targets < n_pivots, ~reaches[witnesses[targets], sources] | (targets == len(wanted) - 1)
-        columns = {name: rows[name].take(sources) for name in ("doc_id", "region", "load", "weight")}
-        columns["cell"] = pa.array(targets, mask=is_link)
+        space, n_pivots = Space(rows["shingles"], percent), len(rows) - rows["place"].null_count
+        pivots, nodes = list(range(n_pivots)), rows["node"].to_numpy()
+        centres, inside = partition(space.distances(pivots), pivots, space.radius)
+        roots = nodes[_components(space, nodes)]
+        is_open = np.vstack([roots != roots[centres, None], ~inside[:-1].any(axis=0)])
+
+        # The pivots are members of some slice as well. Here they only tie this slice's links to the others'.
+        inside[:, pivots] = False
+        cells, sources = np.nonzero(np.vstack([inside, roots != nodes]))
+        is_link = cells == len(inside)
+        columns = {name: rows[name].take(sources) for name in ("doc_id", "region", "work")}
+        columns["node"] = roots[sources]
+        columns["cell"] = pa.array(cells, mask=is_link)
+        columns["open"] = is_open[cells - is_link, sources]
         columns["shingles"] = rows["shingles"].take(pa.array(sources, mask=is_link))
-        columns["witness"] = rows["doc_id"].take(pa.array(witnesses[targets], mask=unproven))
         return pa.record_batch(columns)
 
     def split(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
         return (split_slice(batch[first:stop]) for first, stop in pairwise(bounds))
 
-    schema = "doc_id long, region long, load long, weight long, cell long, shingles array<long>, witness long"
+    schema = "doc_id long, region long, work double, node long, cell long, open boolean, shingles array<long>"
     cells = map_groups(dealt.withColumn("slice", F.xxhash64("region", "slice")), "slice", split, schema)
     region = F.when(F.col("cell").isNotNull(), F.xxhash64("region", "cell"))
-    return cells.select(
-        region.alias("region"), "doc_id", "shingles", "weight", "witness", F.col("load").alias("parent_load")
-    )
+    return cells.withColumn("region", region).withColumnRenamed("work", "parent_work").drop("cell")
 
 
 def _join_tiles(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     """Links within each region. A large one is cut into slices, and each pair of slices that needs it is a tile."""
-    proven, open_slices = F.col("witness").isNotNull(), F.ceil(2 * F.col("open_load") / task_load)
-    proven_slices = F.ceil(2 * (F.col("load") - F.col("open_load")) / task_load)
-    own = F.when(proven, open_slices + _deal(proven_slices)).otherwise(_deal(open_slices))
-    partners = F.sequence(F.lit(0), F.when(proven, open_slices).otherwise(open_slices + proven_slices) - 1)
+    slice_load = F.least(F.greatest(F.col("load") / FEW_SLICES, F.lit(task_load / 2)), F.lit(task_load * SLICE_GROWTH))
+    is_open, open_slices = F.col("open"), F.ceil(F.col("open_load") / slice_load)
+    closed_slices = F.ceil((F.col("load") - F.col("open_load")) / slice_load)
+    own = F.when(is_open, _deal(open_slices)).otherwise(open_slices + _deal(closed_slices))
+    partners = F.sequence(F.lit(0), open_slices + F.when(is_open, closed_slices).otherwise(0) - 1)
     tiles = F.transform(partners, lambda other: F.xxhash64("region", F.least(own, other), F.greatest(own, other)))
     tiled = members.select(
         F.explode(F.when(F.col("load") <= task_load, F.array("region")).otherwise(tiles)).alias("tile"),
-        F.coalesce("witness", "doc_id").alias("node"),
+        "node",
         "shingles",
     )
 
@@ -89,12 +97,10 @@ def _join_tiles(members: DataFrame, percent: int, task_load: int) -> DataFrame:
         nodes, sets, links = batch["node"].to_numpy(), batch["shingles"], []
         for first, stop in pairwise(bounds.tolist()):
             own = nodes[first:stop]
-            _, firsts, numbers = np.unique(own, return_index=True, return_inverse=True)
-            labels = firsts[numbers]
-            join_region(Space.of(sets[first:stop], percent), labels)
+            labels = _components(Space(sets[first:stop], percent), own)
             smallest = own.copy()
             np.minimum.at(smallest, labels, own)
-            links.append((own[firsts], smallest[labels[firsts]]))
+            links.append((own, smallest[labels]))
         nodes, neighbours = np.concatenate(links, axis=1)
         yield pa.record_batch({"node": nodes, "neighbour": neighbours}).filter(nodes != neighbours)
 
@@ -104,26 +110,24 @@ def _join_tiles(members: DataFrame, percent: int, task_load: int) -> DataFrame:
 def spanning_links(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     """(node, neighbour): links that connect exactly the documents that similar pairs within a region connect.
 
-    `members` is (region, doc_id, shingles). A task holds about `task_load` shingles at a time.
+    `members` is (region, doc_id, shingles). A task holds about `task_load` shingles at a time. On the way, a
+    member's `node` is some document that it is known to be connected to.
     """
-    unknown = F.lit(None).cast("long")
-    weight = (F.size("shingles") + ROW_WEIGHT).cast("long")
-    members = store(members.withColumns({"weight": weight, "witness": unknown, "parent_load": unknown}))
-    load, links, finished = F.sum("weight"), [], []
+    unsplit = {"node": F.col("doc_id"), "open": F.lit(True), "parent_work": F.lit(float("inf"))}
+    weight = (F.size("shingles") + ROW_WEIGHT).alias("weight")
+    members, links, finished = store(members.withColumns(unsplit).select("*", weight)), [], []
+    load, open_load = F.sum("weight"), F.sum(F.when(F.col("open"), F.col("weight")))
+    work = load.cast("double") * open_load
+    splits = (work <= SHRINKAGE * F.max("parent_work")) & (open_load > task_load) & (F.count("*") > PIVOTS)
+    measures = {"size": F.count("*"), "load": load, "open_load": open_load, "work": work, "splits": splits}
     while True:
-        regions = members.groupBy("region").agg(
-            load.alias("load"),
-            F.sum(F.when(F.col("witness").isNull(), F.col("weight"))).alias("open_load"),
-            F.count("*").alias("size"),
-            F.coalesce(load <= SHRINKAGE * F.max("parent_load"), F.lit(True)).alias("shrunk"),
-        )
-        splits = F.col("shrunk") & (F.col("load") > task_load) & (F.col("size") > PIVOTS)
-        regions = regions.where((F.col("size") > 1) & (F.col("open_load") > 0)).withColumn("splits", splits)
-        regions, found = store_measured(regions, splits=F.bool_or("splits"))
+        regions = members.groupBy("region").agg(*[value.alias(name) for name, value in measures.items()])
+        regions, found = store_measured(regions.where("size > 1 AND open_load > 0"), splits=F.bool_or("splits"))
         finished.append(members.join(regions.where(~F.col("splits")), "region"))
         if not found["splits"]:
             return union_all([*links, _join_tiles(union_all(finished), percent, task_load)])
 
-        cells = store(_split(members.join(regions.where("splits"), "region"), percent, task_load))
-        links.append(cells.where(F.col("region").isNull()).select("doc_id", "witness").toDF("node", "neighbour"))
+        cells = _split(members.join(regions.where("splits"), "region"), percent, task_load)
+        cells = store(cells.select("*", weight))
+        links.append(cells.where(F.col("region").isNull()).select("doc_id", "node").toDF("node", "neighbour"))
         members = cells.where(F.col("region").isNotNull())

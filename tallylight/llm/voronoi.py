@@ -6,53 +6,54 @@ other cells may hold a set within the join's radius of it (Jacox and Samet, 2008
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 
 from tallylight.llm.buffers import offsets_of
 
 PIVOTS = 16
+# A value that one in so many sets has gets a column of bits. A rarer one gets a list of its sets.
+COMMON_ONE_IN = 16
 # Windows are widened by this much, so that rounding can only replicate a set too many.
 _SLACK = 1e-9
 
 
-@dataclass(frozen=True)
 class Space:
-    """Non-empty sets over a dense vocabulary, linked from a Jaccard index of `percent` on."""
-
-    sets: pa.ListArray
-    vocabulary: int
-    percent: int
-
-    @classmethod
-    def of(cls, sets: pa.ListArray, percent: int) -> Space:
-        encoded = sets.flatten().dictionary_encode()
-        dense = pa.ListArray.from_arrays(offsets_of(np.diff(sets.offsets)), encoded.indices.cast(pa.int64()))
-        return cls(dense, len(encoded.dictionary), percent)
-
-    @property
-    def radius(self) -> float:
-        return 1 - self.percent / 100
-
-    @cached_property
-    def _arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        offsets = self.sets.offsets.to_numpy().astype(np.int64)
-        return self.sets.values.to_numpy(), offsets, np.diff(offsets)
-
-    def take(self, members: np.ndarray) -> Space:
-        return self if len(members) == len(self.sets) else replace(self, sets=self.sets.take(members))
-
-    def measure(self, pivot: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every set's distance from the pivot, and whether the two are linked, which is decided in integers."""
-        values, offsets, sizes = self._arrays
-        in_pivot = np.zeros(self.vocabulary, np.uint8)
-        in_pivot[values[offsets[pivot] : offsets[pivot + 1]]] = 1
-        shared = np.add.reduceat(in_pivot.take(values), offsets[:-1], dtype=np.int64)
-        union = sizes + sizes[pivot] - shared
-        return 1 - shared / union, 100 * shared >= self.percent * union
+    """Non-empty sets, linked from a Jaccard index of `percent` on, and indexed to measure many distances at once."""
+
+    def __init__(self, sets: pa.ListArray, percent: int):
+        self.radius, self._percent = 1 - percent / 100, percent
+        self._sizes = np.diff(sets.offsets).astype(np.int64)
+        values = sets.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
+        owners, holders = np.repeat(np.arange(len(sets)), self._sizes), np.bincount(values)
+
+        is_common = holders >= max(2, len(sets) / COMMON_ONE_IN)
+        columns, common = np.cumsum(is_common), is_common[values]
+        bits = np.zeros((len(sets), columns[-1] // 64 * 64 + 64), bool)
+        bits[owners[common], columns[values[common]]] = True
+        self._bits = np.packbits(bits, axis=1).view(np.uint64).T.copy()
+
+        rare = np.flatnonzero(((holders > 1) & ~is_common)[values])
+        self._rare = self._holders = None
+        if len(rare):
+            values, owners = values[rare], owners[rare]
+            self._rare = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(sets) + 1)), values)
+            self._holders = pa.ListArray.from_arrays(offsets_of(np.bincount(values)), owners[np.argsort(values)])
+
+    def measure(self, pivot: int, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each member's distance from the pivot, and whether the two are linked, which is decided in integers."""
+        shared = np.zeros(len(self._sizes), np.int64)
+        shared[members] = np.bitwise_count(self._bits.take(members, 1) & self._bits[:, [pivot]]).sum(axis=0)
+        if self._rare is not None:
+            np.add.at(shared, self._holders.take(self._rare[pivot].values).values.to_numpy(), 1)
+        shared[pivot] = self._sizes[pivot]
+        shared = shared[members]
+        union = self._sizes[members] + self._sizes[pivot] - shared
+        return 1 - shared / union, 100 * shared >= self._percent * union
+
+    def distances(self, pivots: list[int]) -> np.ndarray:
+        """A row for each pivot, with every set's distance from it."""
+        return np.array([self.measure(pivot, np.arange(len(self._sizes)))[0] for pivot in pivots])
 
 
 def unite(labels: np.ndarray, members: np.ndarray) -> None:
@@ -65,13 +66,14 @@ def unite(labels: np.ndarray, members: np.ndarray) -> None:
 def partition(distances: np.ndarray, pivots: list[int], radius: float) -> tuple[list[int], np.ndarray]:
     """The pivots chosen as centres, and which sets belong in each centre's cell and in a last, outer cell.
 
-    `distances` has a row for each pivot. Centres lie far apart, so a dense cluster stays in one cell. A set
-    belongs to its nearest centre, or to the outer cell if none is within reach. It is copied to each earlier
-    cell whose window it lies in, and to the outer one if it is near the edge. Any linked pair shares a cell.
+    `distances` has a row for each pivot. Centres lie far apart, and central pivots are preferred, so a dense
+    cluster stays in one cell. A set belongs to its nearest centre, or to the outer cell if none is within reach.
+    It is copied to each earlier cell whose window it lies in, and to the outer one if it is near the edge. So a
+    linked pair shares a cell, and an inner one unless one of the two belongs to the outer.
     """
     reach, chosen = 2 * radius, []
-    for number, pivot in enumerate(pivots):
-        if (distances[chosen, pivot] > reach).all():
+    for number in np.argsort(distances[:, pivots].sum(axis=1), kind="stable"):
+        if (distances[chosen, pivots[number]] > reach).all():
             chosen.append(number)
     distances = distances[chosen]
     nearest, least = distances.argmin(axis=0), distances.min(axis=0)
@@ -91,12 +93,12 @@ def join_region(space: Space, labels: np.ndarray) -> None:
     while pending:
         members = pending.pop()
         largest = np.bincount(labels[members]).argmax()
-        cell, pivots, distances = space.take(members), [], []
+        pivots, distances = [], []
         for pivot in np.flatnonzero(labels[members] != largest):
             if len(pivots) == PIVOTS:
                 break
             if labels[members[pivot]] != labels[largest]:
-                away, linked = cell.measure(pivot)
+                away, linked = space.measure(members[pivot], members)
                 unite(labels, members[linked])
                 pivots.append(pivot)
                 distances.append(away)

@@ -10,6 +10,7 @@ from tallylight.llm.near_copies import drop_near_copies, find_near_copies
 from tallylight.llm.voronoi import Space, join_region, partition
 from tests.llm.support import assert_matches_sql, corpus, edited, prose
 from tests.support.compare import assert_rows
+from tests.support.work import measured
 
 
 def shingles_of(text: str | None, size: int) -> set:
@@ -48,8 +49,8 @@ def drifting_sets(seed: int, count: int) -> list[set]:
 @pytest.mark.parametrize("seed", range(4))
 def test_linked_sets_share_a_cell_and_a_label(seed, percent):
     sets = drifting_sets(seed, 300)
-    space, pivots = Space.of(pa.array(map(sorted, sets)), percent), list(range(24))
-    _, cells = partition(np.array([space.measure(pivot)[0] for pivot in pivots]), pivots, space.radius)
+    space, pivots = Space(pa.array(map(sorted, sets)), percent), list(range(24))
+    _, cells = partition(space.distances(pivots), pivots, space.radius)
     assert all((cells[:, one] & cells[:, other]).any() for one, other in links_of(sets, percent))
 
     labels = np.arange(len(sets))
@@ -96,6 +97,16 @@ def test_regions_too_large_for_a_task_are_split_and_tiled(spark):
     assert_exact(spark, list(enumerate(hot + stock_phrase)), task_load=3_000)
 
 
+def test_the_work_on_a_group_of_near_copies_grows_in_step_with_it(spark):
+    def rows_shuffled(copies: int) -> int:
+        docs = corpus(spark, [(seed, edited(prose(3, 90), seed, seed % 3)) for seed in range(copies)])
+        with measured(spark) as work:
+            assert_rows(find_near_copies(docs, task_load=20_000).select("component_id").distinct(), [(0,)])
+        return work.rows_shuffled
+
+    assert rows_shuffled(8_000) < 4.2 * rows_shuffled(2_000)
+
+
 def test_regions_are_split_recursively(spark):
     texts = [" ".join(f"w{member}" for member in members) for members in drifting_sets(5, 500)]
     assert_exact(spark, list(enumerate(texts)), percent=75, size=1, task_load=400)
