@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import top_k
 from tallylight.llm.adam import Adam
 from tallylight.llm.buffers import Texts, expand
-from tallylight.llm.corpus import excerpt
+from tallylight.llm.corpus import draw, excerpt, share_for
 from tallylight.llm.gru import PAD, BidirectionalGru
 from tallylight.llm.workers import of_text
+from tallylight.sources.scratch import small_side
 
 UNDETERMINED = "und"
 EXCERPT_CHARACTERS = 400
@@ -77,7 +78,9 @@ def train_language_model(
     """
     texts = examples.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    excerpts = usable.select("lang", F.xxhash64("text").alias("draw"), excerpt(EXCERPT_CHARACTERS).alias("text"))
+    drawn = usable.join(small_side(usable.groupBy("lang").agg(share_for(rows_per_language))), "lang")
+    drawn = drawn.where(draw() < F.col("share"))
+    excerpts = drawn.select("lang", draw(), excerpt(EXCERPT_CHARACTERS).alias("text")).distinct()
     sample = top_k(excerpts, ["lang"], ["draw"], rows_per_language).orderBy("place", "lang").take(max_rows)
 
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
