@@ -10,23 +10,24 @@ from pyspark.sql import DataFrameReader
 from tallylight import TableStore, read_exports
 from tallylight.session import STATE_BUCKETS
 from tallylight.streaming import counters, windows, writes
+from tests.support.ahead import run_ahead
 from tests.support.compare import settings
 from tests.support.rows import account, at, call, follow, frame, friendship, media, message, write_exports
-from tests.support.work import measured
+from tests.support.work import Work, measured
 
 ROWS, DAYS, BUCKETS = 4_000, 40, 40
 
 # Each step, whether it needs the site, and the op of the calls that it acts on. Sessions read messages instead.
 STEPS = {
-    writes.ingest_calls: (False, "watch"),
-    writes.gate_chat: (True, "post_message"),
-    writes.merge_friend_requests: (True, "friend_request"),
-    counters.count_viewers: (True, "watch"),
-    counters.count_followers: (True, "follow"),
-    counters.update_live_directory: (True, "watch"),
-    windows.update_chat_rate: (False, "post_message"),
-    windows.update_chat_sessions: (False, None),
-    windows.update_follow_credits: (True, "watch"),
+    "ingest": (writes.ingest_calls, False, "watch"),
+    "chat gate": (writes.gate_chat, True, "post_message"),
+    "friend requests": (writes.merge_friend_requests, True, "friend_request"),
+    "viewers": (counters.count_viewers, True, "watch"),
+    "followers": (counters.count_followers, True, "follow"),
+    "directory": (counters.update_live_directory, True, "watch"),
+    "chat rate": (windows.update_chat_rate, False, "post_message"),
+    "sessions": (windows.update_chat_sessions, False, None),
+    "credits": (windows.update_follow_credits, True, "watch"),
 }
 
 
@@ -52,23 +53,36 @@ def exports(tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("wide"), site)
 
 
-@pytest.mark.parametrize("step", STEPS)
-def test_a_batch_of_one_row_reads_its_own_partitions(spark, exports, monkeypatch, step):
-    (needs_site, op), store, opened = STEPS[step], TableStore(spark), []
-    run = partial(step, read_exports(spark, exports), store) if needs_site else partial(step, store)
-    batch_of, read = partial(frame, spark, "call_log" if op else "messages"), DataFrameReader.parquet
+@pytest.fixture(scope="module")
+def costs(request, spark, exports):
+    """For each step, the work and the number of stored folders opened by two batches of one row after a backlog."""
+    opened, read = [], DataFrameReader.parquet
 
-    def counting(reader, *paths):
-        opened[-1] += len(paths)
+    def recording(reader, *paths):
+        opened.extend(paths)
         return read(reader, *paths)
 
-    with settings(spark, {STATE_BUCKETS.key: BUCKETS}):
+    def measure(job: str) -> list[tuple[Work, int]]:
+        (step, needs_site, op), store, batches = STEPS[job], TableStore(spark), []
+        run = partial(step, read_exports(spark, exports), store) if needs_site else partial(step, store)
+        batch_of = partial(frame, spark, "call_log" if op else "messages")
         run(batch_of(arrival(op, number) for number in range(ROWS)))
-        monkeypatch.setattr(DataFrameReader, "parquet", counting)
         for number in (ROWS, 2 * ROWS):
-            opened.append(0)
+            earlier = len(opened)
             with measured(spark) as work:
-                run(batch_of([{**arrival(op, ROWS), "id" if op is None else "seq": number}]))
-            assert 0 < work.rows_read < ROWS / 4 and work.rows_shuffled < ROWS / 5
+                run(batch_of([{**arrival(op, ROWS), "seq" if op else "id": number}]))
+            batches.append((work, sum(path.startswith(store.root) for path in opened[earlier:])))
+        return batches
+
+    with settings(spark, {STATE_BUCKETS.key: BUCKETS}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recording)
+        return run_ahead(request, measure)
+
 
-    assert opened[1] <= opened[0] < 25
+@pytest.mark.parametrize("job", STEPS)
+def test_a_batch_of_one_row_reads_its_own_partitions(costs, job):
+    works, folders = zip(*costs[job].result())
+    for work in works:
+        # Up to six partitions' worth of rows, each read once to look into it and once to rewrite it.
+        assert 0 < work.rows_read < 2 * 6 * ROWS / BUCKETS and work.rows_shuffled < ROWS / 5
+    assert 0 < folders[1] <= folders[0] < 15
