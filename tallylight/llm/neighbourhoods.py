@@ -25,6 +25,7 @@ from tallylight.sources.scratch import release
 
 # Shingles are counted in so many hashed slots. The counts only order the shingles, and any order is exact.
 SLOTS, SLOTS_PER_ROW = 1 << 22, 1 << 12
+PARTITIONS_PER_SURVEY = 16
 
 _SURVEY = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "slots": pa.int64(), "counts": pa.binary()}
@@ -59,16 +60,19 @@ def survey(texts: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
         for number, total in totals.items():
             yield pa.record_batch({"slots": [number], "levels": [(1000 * np.log1p(total)).astype("<u2").tobytes()]})
 
-    # Every task sends all its counts, so there are no more tasks than it takes to keep the cluster busy.
+    # Every task sends all its counts, so each takes many partitions, as long as that leaves no core idle.
     spark = texts.sparkSession
-    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, partitions // PARTITIONS_PER_SURVEY)
     schema = "doc_id long, n_shingles long, digest binary, slots long, counts binary"
     surveyed = store(map_batches(texts.coalesce(tasks), look, schema))
     partial = surveyed.where(F.col("slots").isNotNull()).select("slots", "counts").repartition("slots")
     commonness = np.zeros((SLOTS // SLOTS_PER_ROW, SLOTS_PER_ROW), np.uint16)
     for number, levels in map_batches(partial, add_up, "slots long, levels binary").collect():
         commonness[number] = np.frombuffer(levels, "<u2")
-    return surveyed.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "digest"), commonness.ravel()
+    sets = store(surveyed.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "digest"))
+    release(surveyed)
+    return sets, commonness.ravel()
 
 
 def _prefixes(texts: DataFrame, commonness: np.ndarray, words: int, percent: int) -> DataFrame:
