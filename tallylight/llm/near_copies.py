@@ -14,7 +14,7 @@ from tallylight.functions.frames import both_ways, lookup
 from tallylight.graph.friends import connected_components
 from tallylight.llm.corpus import identified, store, with_texts, without
 from tallylight.llm.metric_join import spanning_links
-from tallylight.llm.neighbourhoods import neighbourhoods, survey
+from tallylight.llm.neighbourhoods import census, neighbourhoods
 from tallylight.llm.shingles import shingle_sets
 from tallylight.llm.workers import of_text
 
@@ -31,7 +31,7 @@ def find_near_copies(docs: DataFrame, percent: int = 75, shingle_words: int = 5,
     empty table gives an empty result.
     """
     texts = identified(docs)
-    sets, commonness = survey(texts, shingle_words)
+    sets, commonness = census(texts, shingle_words)
     classes = sets.where(F.col("n_shingles") > 0).groupBy("digest")
     classes = classes.agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last")).where("node < last")
     copies = store(lookup(sets, classes, "digest", "inner").where("doc_id > node").select("doc_id", "node"))

@@ -25,18 +25,18 @@ from tallylight.sources.scratch import release
 
 # Shingles are counted in so many hashed slots. The counts only order the shingles, and any order is exact.
 SLOTS, SLOTS_PER_ROW = 1 << 22, 1 << 12
-PARTITIONS_PER_SURVEY = 16
+PARTITIONS_PER_CENSUS = 16
 
-_SURVEY = pa.schema(
+_CENSUS = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "slots": pa.int64(), "counts": pa.binary()}
 )
 
 
-def survey(texts: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
+def census(texts: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     """In one pass: (doc_id, n_shingles, digest) of every text's set, and how common the shingles of each slot are."""
 
     def as_batch(size: int, **columns) -> pa.RecordBatch:
-        return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in _SURVEY], _SURVEY)
+        return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in _CENSUS], _CENSUS)
 
     def look(batches: Batches) -> Batches:
         counts = np.zeros(SLOTS, np.uint32)
@@ -63,15 +63,15 @@ def survey(texts: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     # Every task sends all its counts, so each takes many partitions, as long as that leaves no core idle.
     spark = texts.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, partitions // PARTITIONS_PER_SURVEY)
+    tasks = max(spark.sparkContext.defaultParallelism, partitions // PARTITIONS_PER_CENSUS)
     schema = "doc_id long, n_shingles long, digest binary, slots long, counts binary"
-    surveyed = store(map_batches(texts.coalesce(tasks), look, schema))
-    partial = surveyed.where(F.col("slots").isNotNull()).select("slots", "counts").repartition("slots")
+    counted = store(map_batches(texts.coalesce(tasks), look, schema))
+    partial = counted.where(F.col("slots").isNotNull()).select("slots", "counts").repartition("slots")
     commonness = np.zeros((SLOTS // SLOTS_PER_ROW, SLOTS_PER_ROW), np.uint16)
     for number, levels in map_batches(partial, add_up, "slots long, levels binary").collect():
         commonness[number] = np.frombuffer(levels, "<u2")
-    sets = store(surveyed.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "digest"))
-    release(surveyed)
+    sets = store(counted.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "digest"))
+    release(counted)
     return sets, commonness.ravel()
 
 
