@@ -6,8 +6,8 @@ windows whole. A multi-index finds all pairs of fingerprints within a Hamming ra
 the item would begin in the document, and that passage is compared with the item exactly.
 
 An item that is long enough to stay similar after an edit inside it is also filed under a smaller window, which
-fits between the edits. So every passage that reaches the threshold is found, as long as the item's shingles weigh
-alike. One that keeps only an item's weighty part is found if some window stays within the radius.
+fits between the edits. So a similar passage of the item's length always gives a candidate, as long as the item's
+shingles differ and weigh alike. One that keeps only its weighty part does if some window stays within the radius.
 """
 
 from __future__ import annotations
