@@ -42,8 +42,8 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """(doc_id, token_ids) for every row. A null or empty text has no ids."""
-    return bpe.encode(docs, load_vocabulary(tokenizer_file(RANK_FILE))).select("doc_id", "token_ids")
+    """(doc_id, token_ids) for every row, checked by decoding them again. A null or empty text has no ids."""
+    return bpe.encode(docs, load_vocabulary(tokenizer_file(RANK_FILE)), verify=True).select("doc_id", "token_ids")
 
 
 STAGES = [

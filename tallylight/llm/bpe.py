@@ -119,14 +119,24 @@ def decode_lists(lists: pa.ListArray, tokens: pa.Array) -> Texts:
     return Texts(parts.data, parts.offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_verified(texts: Texts, vocabulary: Vocabulary) -> pa.ListArray:
+    """The token ids of each text, once they are seen to decode to it."""
+    lists = encode_texts(texts, vocabulary)
+    if not decode_lists(lists, vocabulary.tokens).to_arrow().equals(texts.to_arrow()):
+        raise ValueError("the vocabulary does not decode its own ids to the text")
+    return lists
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add `token_ids`: the ids of each whole text, of any length. Special strings are ordinary text.
 
+    With `verify`, each worker decodes its ids again, and the job fails unless they spell the texts.
+
     A null or empty text gives an empty list. Every row is returned, repeated ones too, with its other
     columns; one named `token_ids` is replaced. An empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    token_ids = of_text(docs.sparkSession, lambda texts: encode_texts(texts, shared.value), "array<int>", CHUNK_BYTES)
+    shared, ids_of = docs.sparkSession.sparkContext.broadcast(vocabulary), encode_verified if verify else encode_texts
+    token_ids = of_text(docs.sparkSession, lambda texts: ids_of(texts, shared.value), "array<int>", CHUNK_BYTES)
     return docs.withColumn("token_ids", token_ids)
 
 

@@ -4,6 +4,10 @@ Nearly all documents are at distance 1 from each other, so pivots drawn from the
 Instead each shingle names a pivot, the first document that has it among its rarest shingles, and a document
 goes to the few pivots of its own rarest shingles. By prefix filtering (Bayardo, Ma and Srikant, 2007), two
 similar sets share several such shingles, so they meet at some pivot. A document that shares too few goes nowhere.
+
+A shingle's place among the rarest bounds the overlap of any pair that meets through it (Xiao and others, 2008).
+It does not count where that is too little even for its smallest holder. This keeps heavily edited copies, which
+link with nothing, from being compared with their whole group.
 """
 
 from __future__ import annotations
@@ -76,7 +80,10 @@ def census(texts: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
 
 
 def _prefixes(texts: DataFrame, commonness: np.ndarray, words: int, percent: int) -> DataFrame:
-    """(doc_id, rarest, needed): any set similar to this one has at least `needed` of `rarest` among its own."""
+    """(doc_id, rarest, needed, size, slack): any similar set has at least `needed` of `rarest` among its own.
+
+    At most `slack` of the shingles that the two share come before the last of those.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(commonness)
 
     def least_overlap(sizes: np.ndarray) -> np.ndarray:
@@ -94,22 +101,29 @@ def _prefixes(texts: DataFrame, commonness: np.ndarray, words: int, percent: int
             for shingles, length in zip(each_set(sets), lengths.tolist())
         ]
         lists = pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(rarest))
-        return pa.StructArray.from_arrays([lists, margin(least_overlap(sizes))], ["rarest", "needed"])
+        columns = [lists, margin(least_overlap(sizes)), sizes, margin(sizes) - 1]
+        return pa.StructArray.from_arrays(columns, ["rarest", "needed", "size", "slack"])
 
-    found = of_text(texts.sparkSession, prefix, "struct<rarest: array<long>, needed: long>")
+    found = of_text(texts.sparkSession, prefix, "struct<rarest: array<long>, needed: long, size: long, slack: long>")
     return texts.select("doc_id", found.alias("prefix")).select("doc_id", "prefix.*")
 
 
 def neighbourhoods(texts: DataFrame, commonness: np.ndarray, words: int, percent: int) -> DataFrame:
     """A stored table of (doc_id, regions). Two texts with a Jaccard index of `percent` or more share a region."""
     prefixes = store(_prefixes(texts, commonness, words, percent))
-    postings = prefixes.select("doc_id", "needed", F.explode("rarest").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("region"))
+    postings = prefixes.select("doc_id", "needed", "size", "slack", F.posexplode("rarest").alias("place", "shingle"))
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("region"), F.min("size").alias("smallest")
+    )
     shared = store(holders.where(F.col("holders") > 1))
 
+    size = F.col("size")
+    most_overlap = F.least(size, size - F.col("place") + F.col("slack"))
+    met = Sieve(shared.select("shingle")).hits(postings).join(shared, "shingle")
+    met = met.where(100 * most_overlap >= percent * (size + F.col("smallest") - most_overlap))
+
     # Of the `needed` shingles that two similar sets share, the one with the fewest holders is enough. So each
     # may pass over its `needed - 1` most widely held, which keeps it out of the regions of stock phrases.
-    met = Sieve(shared.select("shingle")).hits(postings).join(shared, "shingle")
     widest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("region"))
     tally = met.groupBy("doc_id", "needed", "holders", "region").count()
     entered = tally.withColumn("seen", F.sum("count").over(widest_first)).where(F.col("seen") >= F.col("needed"))

@@ -211,5 +211,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose score is below `threshold`."""
-    return docs.where(of_text(docs.sparkSession, model.score, "double") < threshold)
+    """The rows of `docs`, with all their columns, whose score is below `threshold`.
+
+    No text goes without evidence. One that has no telling word stays even where the prior alone reaches `threshold`.
+    """
+    without_evidence = float(_logistic(np.array(model.bias))) + 1e-9
+    return docs.where(of_text(docs.sparkSession, model.score, "double") < max(threshold, without_evidence))

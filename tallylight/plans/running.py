@@ -54,23 +54,25 @@ def run_calls(
     *,
     log_dir: str | None = None,
     until_seq: int | None = None,
+    acts_without_calls: bool = False,
 ) -> Run:
     """Give `operator` the calls of `ops` that the store has not handled yet, and commit its change.
 
     The operator sees the store's tables, and the exports for those that the store does not hold. The
     log lies beside the exports, unless `log_dir` names another folder. It is scanned once, into a table
-    with a partition for each op.
+    with a partition for each op. A run without new calls rewrites no table, unless the operator `acts_without_calls`.
     """
     store, site = open_site(spark, data_dir, out_dir)
     calls = with_op(read_log(spark, log_dir or data_dir), *ops)
     if until_seq is not None:
         calls = calls.where(F.col("seq") <= until_seq)
     calls, entries = HANDLED_CALLS.admit(store, calls, partition_by="op" if len(ops) > 1 else None)
-    if HANDLED_CALLS.name in store:
+    if entries and HANDLED_CALLS.name in store:
         (first_seq,) = calls.agg(F.min("seq")).first()
         later = with_op(store.read(HANDLED_CALLS.name), *ops).where(F.col("seq") > F.lit(first_seq))
         change = in_turn(operator, site, calls, later, F.col("seq"))
     else:
         change = operator(site, calls)
-    commit_change(store, change, entries)
+    if entries or acts_without_calls or not all(name in store for name in (*change.tables, *change.records)):
+        commit_change(store, change, entries)
     return Run(store, change)

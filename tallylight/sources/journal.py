@@ -36,13 +36,18 @@ class Journal:
     def admit(
         self, store: TableStore, rows: DataFrame, partition_by: str | None = None
     ) -> tuple[DataFrame, dict[str, Write]]:
-        """The rows that are not in the journal yet, staged in one scan, and the write that enters them."""
+        """The rows that are not in the journal yet, staged in one scan, and the write that enters them.
+
+        There is no write if the journal holds them all.
+        """
         every = periods(store.spark, self.time)
         rows, touched = every.materialize(rows, partition_by)
         if self.name in store:
             known = matching(store.read(self.name, touched).select(self.key), rows.select(self.key))
             fresh = lookup(rows, known, self.key, "left_anti").select(*rows.columns)
             rows, touched = every.materialize(fresh, partition_by)
+            if not touched.values:
+                return rows, {}
         entries = rows.select(self.key, self.time, *self.details).distinct()
         return rows, {self.name: Replace(store.read_like(self.name, entries, touched).union(entries), touched)}
 

@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylight.functions.frames import matching
 from tallylight.snapshot import Snapshot
@@ -33,17 +34,24 @@ def _refresh_copies(site: Snapshot, store: TableStore, names: Sequence[str]) ->
         store.commit(writes, sources)
 
 
+def _named_buckets(calls: DataFrame, columns: set[str]) -> dict[str, list[int]]:
+    """The buckets of the ids in each column, from one pass over the calls."""
+    of_ids = {column: F.when(F.isnotnull(column), buckets(calls.sparkSession, column).column) for column in columns}
+    return calls.agg(*[F.collect_set(of_ids[column]).alias(column) for column in sorted(columns)]).first().asDict()
+
+
 def focus(site: Snapshot, store: TableStore, calls: DataFrame, **arguments: Sequence[str]) -> Snapshot:
     """The site with each given table cut down to the rows that the given arguments of stored `calls` name.
 
     Only their buckets are read, and a small batch is broadcast to that scan, so no table is shuffled.
     """
     _refresh_copies(site, store, list(arguments))
-    tables = {}
+    named, tables = _named_buckets(calls, {column for columns in arguments.values() for column in columns}), {}
     for name, columns in arguments.items():
         key = LOOKED_UP[name][0]
         ids = calls.selectExpr(f"explode(array({', '.join(columns)})) AS {key}").dropna()
-        tables[name] = matching(store.read(f"{name}_lookup", buckets(store.spark, key).of(ids)), ids)
+        touched = buckets(store.spark, key).only(bucket for column in columns for bucket in named[column])
+        tables[name] = matching(store.read(f"{name}_lookup", touched), ids)
     return site.replace(**tables)
 
 

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pytest
 
 from tallylight.llm import queries
+from tallylight.llm.corpus import identified
 from tallylight.llm.near_copies import drop_near_copies, find_near_copies
+from tallylight.llm.neighbourhoods import census, neighbourhoods
 from tallylight.llm.voronoi import Space, join_region, partition
 from tests.llm.support import assert_matches_sql, corpus, edited, prose
 from tests.support.compare import assert_rows
@@ -107,6 +109,33 @@ def test_the_work_on_a_group_of_near_copies_grows_in_step_with_it(spark):
     assert rows_shuffled(8_000) < 4.2 * rows_shuffled(2_000)
 
 
+def with_own_words(number: int, shared: int, own: int, family: int = 0) -> str:
+    return " ".join([f"s{family}.{word}" for word in range(shared)] + [f"o{number}.{word}" for word in range(own)])
+
+
+def test_copies_too_edited_to_link_enter_no_region(spark):
+    close = [(number, with_own_words(number, 120, 20)) for number in range(50)]
+    too_edited = [(number, with_own_words(number, 112, 28)) for number in range(50, 100)]
+    texts = identified(corpus(spark, close + too_edited))
+    entered = neighbourhoods(texts, census(texts, 1)[1], 1, 75)
+    assert_rows(entered.select("doc_id"), zip(range(50)))
+
+
+def test_pairs_of_all_proportions_link_exactly_up_to_the_threshold(spark):
+    shapes = [
+        (shared, own, shared // 3 + excess - own)
+        for shared in (1, 2, 3, 6, 24, 30, 33, 63, 96, 300)
+        for excess in (0, 1)
+        for own in range(0, shared // 3 + 1, 1 + shared // 50)
+    ]
+    texts = [
+        with_own_words(2 * family + side, shared, own, family)
+        for family, (shared, *owns) in enumerate(shapes)
+        for side, own in enumerate(owns)
+    ]
+    assert_exact(spark, list(enumerate(texts)), size=1)
+
+
 def test_regions_are_split_recursively(spark):
     texts = [" ".join(f"w{member}" for member in members) for members in drifting_sets(5, 500)]
     assert_exact(spark, list(enumerate(texts)), percent=75, size=1, task_load=400)

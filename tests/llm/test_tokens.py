@@ -1,6 +1,7 @@
 """Byte-pair encoding and token counts, against the libraries that the vocabulary files are made for."""
 
 import base64
+import copy
 import hashlib
 import json
 import struct
@@ -91,6 +92,19 @@ def test_every_bucket_width_with_another_vocabulary():
     assert found.to_pylist() == list(map(library_encoding(name).encode_ordinary, texts))
 
 
+def test_verified_encoding_refuses_ids_that_spell_another_text(ranks, encoding):
+    texts = [text or "" for _, text in ODD_ROWS]
+    chunks = Texts.of(pa.array(texts)).chunks(64)
+    found = [ids for chunk in chunks for ids in bpe.encode_verified(chunk, ranks).to_pylist()]
+    assert found == list(map(encoding.encode_ordinary, texts))
+
+    # This vocabulary is damaged on purpose.
+    damaged = copy.copy(ranks)
+    damaged.tokens = ranks.tokens[::-1]
+    with pytest.raises(ValueError, match="does not decode"):
+        bpe.encode_verified(Texts.of(pa.array(["some words"])), damaged)
+
+
 def test_odd_rows_round_trip_without_a_shuffle(spark, ranks, encoding):
     docs = corpus(spark, ODD_ROWS).withColumnsRenamed({"data": "token_ids", "kept": "decoded"})
     decoded = bpe.decode(bpe.encode(docs, ranks), ranks)

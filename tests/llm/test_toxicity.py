@@ -60,6 +60,12 @@ def test_held_out_labels_teach_nothing(spark, sample_dir):
     assert one.bias == other.bias and np.array_equal(one.weights, other.weights)
 
 
+def test_a_high_prior_alone_drops_nothing(spark):
+    docs = corpus(spark, [(1, None), (2, prose(1, 30))])
+    untrained = train_toxicity_model(corpus(spark, []), docs, prior=0.5)
+    assert_rows(drop_toxic(docs, untrained, 0.3).select("doc_id"), [(1,), (2,)])
+
+
 def test_empty_tables(spark):
     some, none = corpus(spark, [(1, insulting(1))]), corpus(spark, [])
     for toxic, unlabelled in ((none, some), (some, none)):

@@ -48,6 +48,14 @@ def test_a_retried_or_resumed_job_returns_what_one_run_returns(retries, job):
     assert_rows(second_run, only_run)
 
 
+def test_a_run_without_new_calls_writes_nothing(spark, messy_dir, tmp_path):
+    deletes.delete_teams(spark, messy_dir, tmp_path)
+    written = set(tmp_path.rglob("*"))
+
+    assert deletes.delete_teams(spark, messy_dir, tmp_path).collect() == []
+    assert set(tmp_path.rglob("*")) == written
+
+
 @pytest.fixture(scope="module")
 def stores_after_late_calls(request, spark, messy, tmp_path_factory):
     root = tmp_path_factory.mktemp("late")
