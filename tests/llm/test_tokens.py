@@ -98,11 +98,11 @@ def test_verified_encoding_refuses_ids_that_spell_another_text(ranks, encoding):
     found = [ids for chunk in chunks for ids in bpe.encode_verified(chunk, ranks).to_pylist()]
     assert found == list(map(encoding.encode_ordinary, texts))
 
-    # This vocabulary is damaged on purpose.
+    # This vocabulary is damaged on purpose: its merges name other tokens. The made-up word needs merges.
     damaged = copy.copy(ranks)
     damaged.tokens = ranks.tokens[::-1]
     with pytest.raises(ValueError, match="does not decode"):
-        bpe.encode_verified(Texts.of(pa.array(["some words"])), damaged)
+        bpe.encode_verified(Texts.of(pa.array(["some zenpoldri words"])), damaged)
 
 
 def test_odd_rows_round_trip_without_a_shuffle(spark, ranks, encoding):
