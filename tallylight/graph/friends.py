@@ -71,12 +71,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         release(superseded)
 
-    roots = merges.pop()
-    for leaders in reversed(merges):
+    roots = merges[-1]
+    for leaders in reversed(merges[:-1]):
         roots = leaders.join(roots.toDF("leader", "root"), "leader", "left").select(
             "node", F.coalesce("root", "leader").alias("leader")
         )
-    return materialize(roots.toDF("node", "label"))
+    labels = materialize(roots.toDF("node", "label"))
+    release(*merges)
+    return labels
 
 
 def friend_components(site: Snapshot) -> DataFrame:
