@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
@@ -30,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def fingerprint(*scans: DataFrame) -> str:
+    """A digest of the names of the files that the scans read. It changes when a file is added or taken away."""
+    names = sorted(name for scan in scans for name in scan.inputFiles())
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     fs, path = _locate(spark, location)
     stream = fs.open(path)

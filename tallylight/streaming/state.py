@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.frames import matching
 from tallylight.snapshot import Snapshot
+from tallylight.sources.files import fingerprint
 from tallylight.sources.partitions import Partitions, buckets
 from tallylight.sources.store import Replace, TableStore
 
@@ -27,7 +27,7 @@ def _refresh_copies(site: Snapshot, store: TableStore, names: Sequence[str]) ->
     writes, sources = {}, {}
     for name in names:
         copy, columns = f"{name}_lookup", LOOKED_UP[name]
-        sources[copy] = hashlib.sha256("\n".join(sorted(site[name].inputFiles())).encode()).hexdigest()
+        sources[copy] = fingerprint(site[name])
         if store.properties.get(copy) != sources[copy]:
             writes[copy] = Replace(site.once(name, *columns), buckets(store.spark, columns[0]))
     if writes:
