@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.functions.sieve import Sieve
-from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured
+from tallylight.sources.scratch import materialize, materialize_counted, materialize_measured, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -81,6 +82,13 @@ def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
         return materialize_measured(rows, **measures)
 
 
+def store_outcome(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `step` returns, and remove the tables that it stored on the way to them."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, step().select("*"))
+
+
 def with_texts(findings: DataFrame, docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The inner join of a stored table of findings with the documents that they name."""
     return Sieve(findings.select(key)).hits(docs).join(findings, key)
