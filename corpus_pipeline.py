@@ -8,17 +8,24 @@ second stage removes a repeated row; the others treat both copies alike.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylight.cli import main
 from tallylight.llm import bpe
-from tallylight.llm.corpus import read_table, store
+from tallylight.llm.corpus import read_table, store_outcome
 from tallylight.llm.decontamination import drop_leaks
 from tallylight.llm.exact_copies import drop_exact_copies
 from tallylight.llm.near_copies import drop_near_copies
 from tallylight.llm.queries import RANK_FILE, TOXIC_FROM, learn_toxicity
 from tallylight.llm.toxicity import drop_toxic
 from tallylight.llm.vocabulary import load_vocabulary, tokenizer_file
-from tallylight.sources.scratch import release
+from tallylight.sources.files import fingerprint
+from tallylight.sources.scratch import release, scratch_scope
+from tallylight.sources.store import Replace, TableStore
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,10 +63,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet and read back for the next. Whatever led up to it is removed at that point.
+    """
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        earlier, docs = docs, store(stage(spark, docs, data_dir))
+        earlier, docs = docs, store_outcome(spark, partial(stage, spark, docs, data_dir))
         if number:
             release(earlier)
     return docs
+
+
+def resume(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply the stages that the store `out_dir` has no result of yet, and keep each result there by the stage's name.
+
+    So a run that stops, even with its whole application, loses one stage at most. A result is made anew
+    once the inputs consist of other files. A file that was overwritten under its old name goes unnoticed.
+    """
+    results, inputs = TableStore(spark, out_dir), {name: read_table(spark, data_dir, name) for name in INPUTS}
+    docs, source = inputs["documents"], fingerprint(*inputs.values())
+    for name, stage in STAGES:
+        if results.properties.get(name) != source:
+            with scratch_scope(spark):
+                results.commit({name: Replace(stage(spark, docs, data_dir))}, {name: source})
+        docs = results.read(name)
+    return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run, "resume": resume}, program="corpus_pipeline")
