@@ -1,4 +1,6 @@
 import re
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tallylight.llm import bpe, queries
 from tallylight.llm.corpus import read_table, store
 from tallylight.llm.vocabulary import load_vocabulary, tokenizer_file
 from tallylight.sources import scratch
+from tallylight.sources.store import TableStore
 from tests.llm.support import corpus, edited, plan_of, prose
 from tests.support.compare import assert_rows, by_key
 
@@ -49,10 +52,41 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
         assert_rows(docs.select("doc_id"), zip(remaining))
 
 
-def test_the_ids_decode_to_the_texts_that_stay(spark, folder):
+def test_the_ids_decode_to_the_texts_that_stay_and_no_other_table_remains(spark, folder):
+    def scratch_tables() -> set[Path]:
+        return {part.parent for part in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")}
+
+    before = scratch_tables()
     decoded = bpe.decode(corpus_pipeline.run(spark, folder), load_vocabulary(tokenizer_file(queries.RANK_FILE)))
     texts = by_key(decoded.withColumn("text", F.col("decoded").cast("string")), "doc_id", "text")
     assert texts == {**dict(CLEAN), 401: ARTICLE, 405: "", 406: LONG}
+    assert len(scratch_tables() - before) == 1
+
+
+def test_a_stopped_run_resumes_at_its_stage_and_new_files_start_it_over(spark, folder, tmp_path, monkeypatch):
+    data_dir, out_dir, begun = str(shutil.copytree(folder, tmp_path / "data")), str(tmp_path / "out"), []
+
+    def watched(name):
+        stage = dict(corpus_pipeline.STAGES)[name]
+
+        def apply(*arguments):
+            begun.append(name)
+            if len(begun) == 2:
+                raise InterruptedError
+            return stage(*arguments)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched("exact_dedup"), watched("bpe_encoding")])
+    distinct = [*range(340), 401, 402, 403, 405, 406]
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.resume(spark, data_dir, out_dir)
+    assert_rows(corpus_pipeline.resume(spark, data_dir, out_dir).select("doc_id"), zip(distinct))
+    assert_rows(TableStore(spark, out_dir).read("exact_dedup").select("doc_id"), zip(distinct))
+    assert begun == ["exact_dedup", "bpe_encoding", "bpe_encoding"]
+
+    corpus(spark, [(500, prose(2_000, 20))]).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert_rows(corpus_pipeline.resume(spark, data_dir, out_dir).select("doc_id"), zip([*distinct, 500]))
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
