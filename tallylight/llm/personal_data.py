@@ -35,10 +35,10 @@ def _terms(text: str) -> Column:
     return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))).alias("term")
 
 
-def term_disclosure(texts: DataFrame, mentions: DataFrame, min_documents: int, generalise: Generaliser) -> DataFrame:
+def term_disclosure(texts: DataFrame, mentions: DataFrame, generalise: Generaliser) -> DataFrame:
     """(term, general, disclosure): the largest PMI / IC of each term, or general form, over all entities.
 
-    Only pairs that meet in `min_documents` documents count. A general form is taken to be as rare as the
+    Every pair counts, even if it meets in one document only. A general form is taken to be as rare as the
     commonest term under it, which can only overstate what it discloses.
     """
     term = F.col("term")
@@ -53,7 +53,6 @@ def term_disclosure(texts: DataFrame, mentions: DataFrame, min_documents: int, g
         .select("doc_id", "entity", both_forms)
         .groupBy("entity", "general", "term")
         .agg(F.count_distinct("doc_id").alias("n_both"))
-        .where(F.col("n_both") >= min_documents)
     )
 
     information = -F.log(F.col("n_entity") / (texts.count() + 1))
@@ -86,7 +85,6 @@ def find_personal_data(
     docs: DataFrame,
     max_disclosure: float = 0.95,
     context_words: int = 8,
-    min_documents: int = 2,
     generalise: Generaliser = first_letters,
 ) -> DataFrame:
     """(doc_id, kind, start, end, replacement) for every identifier and every disclosing term, in code points.
@@ -101,7 +99,7 @@ def find_personal_data(
     """
     texts = identified(docs)
     mentions = store(find_identifiers(texts, context_words))
-    disclosure = term_disclosure(texts, mentions, min_documents, generalise)
+    disclosure = term_disclosure(texts, mentions, generalise)
     disclosing = store(disclosure.where(F.col("disclosure") >= max_disclosure))
     treatments, sieve = _treatments(disclosing, generalise), Sieve(disclosing.select("term"))
 

@@ -56,10 +56,18 @@ def test_identifiers_match_the_plain_patterns(spark):
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = identified(corpus(spark, CLINIC))
-    disclosure = by_key(term_disclosure(texts, find_identifiers(texts, 8), 2, first_letters), "term", "disclosure")
+    disclosure = by_key(term_disclosure(texts, find_identifiers(texts, 8), first_letters), "term", "disclosure")
     assert disclosure["quillfeather"] == disclosure["qui*"] == 1
     assert disclosure["the"] == pytest.approx(math.log(2 / 59 * 60 / 2) / math.log(60 / 2))
-    assert "about" not in disclosure
+    assert disclosure["about"] == pytest.approx(math.log(1 / 2 * 60 / 2) / math.log(60 / 2))
+    assert "harvest" not in disclosure
+
+
+def test_a_name_beside_an_address_that_occurs_once_goes(spark):
+    rows = [(1, "Write to Quillfeather at qf@example.org"), *CLINIC[2:]]
+    docs = corpus(spark, rows)
+    expected = {**dict(rows), 1: "Write to  at <email>"}
+    assert by_key(sanitise(docs, find_personal_data(docs)), "doc_id", "text") == expected
 
 
 def test_disclosing_terms_are_generalised_if_that_is_safe_and_removed_if_not(spark):
