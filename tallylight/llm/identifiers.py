@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # The identifiers' patterns. Look-behinds and possessive quantifiers change no match, but they keep time
@@ -17,39 +17,78 @@ PATTERNS = {
 }
 
 
-def locate(texts: DataFrame, patterns: Mapping[str, str], context_words: int = 0) -> DataFrame:
-    """(doc_id, kind, value, start, end, context) for the leftmost non-overlapping matches of each pattern.
+def _reach(text: Column, spaces: int) -> Column:
+    """`text` up to so many runs of spaces from its start or, if `spaces` is negative, from its end."""
+    return F.substring_index(F.regexp_replace(text, "  +", " "), " ", spaces)
 
-    Places count code points from 0. They are running totals of the matches and the gaps between them, so
-    time is linear in a text's length however many matches it has. `context` holds the words on both sides.
+
+def _pieces(texts: DataFrame, patterns: Mapping[str, str], context_words: int) -> DataFrame:
+    """(doc_id, kind, pos, gap, value, start, end) for each match, and a row without `value` for the text's rest.
+
+    `gap` is the text since the match before, less the words that are over `context_words` from both its ends.
     """
 
     def matches(kind: str, pattern: str) -> Column:
         return F.zip_with(
             F.split("text", pattern),
             F.regexp_extract_all("text", F.lit(pattern), 0),
-            lambda gap, value: F.struct(
-                F.lit(kind).alias("kind"),
-                value.alias("value"),
-                F.length(gap).alias("gap"),
-                F.substring_index(gap, " ", context_words + 1).alias("gap_head"),
-                F.substring_index(gap, " ", -context_words - 1).alias("gap_tail"),
-            ),
+            lambda gap, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"), gap.alias("gap")),
         )
 
     every = F.concat(*[matches(kind, pattern) for kind, pattern in patterns.items()])
     pieces = texts.select("doc_id", F.posexplode(every)).select("doc_id", "pos", "col.*")
-    in_order = Window.partitionBy("doc_id", "kind").orderBy("pos")
-    end = F.sum(F.col("gap") + F.length("value")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    located = pieces.repartition("doc_id").dropDuplicates(["doc_id", "kind", "pos"]).select(
-        "doc_id",
-        "kind",
-        "value",
-        (end - F.length("value")).alias("start"),
-        end.alias("end"),
-        F.concat_ws(" ", "gap_tail", F.lead("gap_head").over(in_order)).alias("context"),
+    head, tail = _reach(F.col("gap"), context_words + 1), _reach(F.col("gap"), -context_words - 1)
+    is_short = head == _reach(F.col("gap"), context_words + 2)
+    ends = F.when(is_short, head).otherwise(F.concat_ws(" ", head, tail))
+    pieces = pieces.withColumns({"gap_length": F.length("gap"), "gap": ends})
+
+    end = F.sum(F.col("gap_length") + F.length("value")).over(_in_order().rowsBetween(Window.unboundedPreceding, 0))
+    pieces = pieces.repartition("doc_id").dropDuplicates(["doc_id", "kind", "pos"])
+    return pieces.withColumns({"start": end - F.length("value"), "end": end}).drop("gap_length")
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("doc_id", "kind").orderBy("pos")
+
+
+def locate(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """(doc_id, kind, value, start, end) for the leftmost non-overlapping matches of each pattern.
+
+    Places count code points from 0. They are running totals of the matches and the gaps between them, so
+    time is linear in a text's length however many matches it has.
+    """
+    return _pieces(texts, patterns, 0).where(F.col("value").isNotNull()).drop("pos", "gap")
+
+
+def _keep_matches(pieces: DataFrame, valid: Column) -> DataFrame:
+    """The pieces with a `valid` match, and each text's rest. Any other match becomes part of the gap it stands in."""
+    pieces = pieces.withColumn("kept", F.col("value").isNull() | valid)
+    kept_before = F.count_if("kept").over(_in_order().rowsBetween(Window.unboundedPreceding, -1))
+    part = F.struct("pos", F.when(F.col("kept"), F.col("gap")).otherwise(F.concat("gap", "value")).alias("text"))
+    return (
+        pieces.withColumn("kept_before", kept_before)
+        .groupBy("doc_id", "kind", "kept_before")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(part))["text"], "").alias("gap"),
+            *[F.max(F.when(F.col("kept"), F.col(name))).alias(name) for name in ("value", "start", "end")],
+        )
+        .withColumnRenamed("kept_before", "pos")
     )
-    return located.where(F.col("value").isNotNull())
+
+
+def _context(words: int) -> Column:
+    """So many words on both sides of a piece's match, read across its neighbours.
+
+    A neighbour is a word even if no space sets it off, so a long list of addresses takes linear time too.
+    """
+
+    def joined(first: int, last: int) -> Column:
+        run = F.collect_list(F.concat_ws("", "gap", "value")).over(_in_order().rowsBetween(first, last))
+        return F.array_join(run, "") if words else F.lit("")
+
+    before = F.concat(joined(-words, -1), "gap")
+    after = F.concat_ws("", joined(1, words), F.lead("gap", words + 1).over(_in_order()))
+    return F.concat_ws(" ", _reach(before, -words - 1), _reach(after, words + 1)).alias("context")
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -61,7 +100,10 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
-    """The matches of `PATTERNS` in (doc_id, text), less those whose digits cannot be what they look like."""
+    """The matches of `PATTERNS` in (doc_id, text), less those whose digits cannot be what they look like.
+
+    Each is given as by `locate`, and with a `context` of the `context_words` words on both sides of it.
+    """
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
     valid = (
         F.when(kind == "ip", F.forall(F.split("value", r"\."), lambda part: part.try_cast("int") <= 255))
@@ -69,4 +111,6 @@ def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
         .when(kind == "phone", F.length(digits).between(8, 15))
         .otherwise(True)
     )
-    return locate(texts.where(F.col("text").rlike("[0-9@]")), PATTERNS, context_words).where(valid)
+    pieces = _keep_matches(_pieces(texts.where(F.col("text").rlike("[0-9@]")), PATTERNS, context_words), valid)
+    found = pieces.select("doc_id", "kind", "value", "start", "end", _context(context_words))
+    return found.where(F.col("value").isNotNull())

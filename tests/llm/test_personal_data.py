@@ -54,6 +54,32 @@ def test_identifiers_match_the_plain_patterns(spark):
     assert_rows(find_identifiers(identified(corpus(spark, rows)), 2).select("doc_id", "kind", "start", "end"), expected)
 
 
+@pytest.mark.parametrize("words", [0, 2, 8])
+def test_context_reads_across_neighbouring_and_rejected_matches(spark, words):
+    draw = random.Random(words)
+    parts = ["42,", "a@b.c", "(1.2.3.4)", "1.2.3.256", "4111 1111 1111 1111;", "+1 555 010 0199,", "10/" * 12, "😀  "]
+    parts += [prose(length, length) for length in (1, 3, 8, 9, 20)]
+    rows = [(number, " ".join(draw.choices(parts, k=draw.randrange(14)))) for number in range(500)]
+
+    def context(text: str, start: int, end: int) -> str:
+        return " ".join(re.split(" +", text[:start])[-words - 1 :] + re.split(" +", text[end:])[: words + 1])
+
+    expected = [(doc_id, *span, context(text, *span[1:])) for doc_id, text in rows for span in plain_spans(text)]
+    assert_rows(find_identifiers(identified(corpus(spark, rows)), words).drop("value"), expected)
+
+
+def test_addresses_without_spaces_between_them_are_a_word_each(spark):
+    addresses = [f"user{number}@example.org" for number in range(2_000)]
+    found = find_identifiers(identified(corpus(spark, [(1, ",".join(addresses))])), 8)
+    contexts = by_key(found, "value", "context")
+    assert re.findall("[^, ]+", contexts[addresses[100]]) == addresses[92:100] + addresses[101:109]
+
+
+def test_a_number_does_not_part_a_name_from_a_card(spark):
+    docs = corpus(spark, [(1, "Quillfeather, 42, card 4111 1111 1111 1111"), (2, "card 42"), *CLINIC[2:]])
+    assert_rows(find_personal_data(docs).drop("replacement"), [(1, "removed", 0, 12), (1, "card", 23, 42)])
+
+
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = identified(corpus(spark, CLINIC))
     disclosure = by_key(term_disclosure(texts, find_identifiers(texts, 8), first_letters), "term", "disclosure")
