@@ -5,9 +5,10 @@ offset, with a window just so much shorter than itself that a copy of it must ho
 windows whole. A multi-index finds all pairs of fingerprints within a Hamming radius. Each pair says where
 the item would begin in the document, and that passage is compared with the item exactly.
 
-An item that is long enough to stay similar after an edit inside it is also filed under a smaller window, which
-fits between the edits. So a similar passage of the item's length always gives a candidate, as long as the item's
-shingles differ and weigh alike. One that keeps only its weighty part does if some window stays within the radius.
+An item that stays similar after an edit inside it, or when the document's edge cuts it short, is also filed under
+a smaller window, which fits into what is left at every alignment. So a similar passage always gives a candidate, as
+long as the item's shingles differ and weigh alike. One that keeps only its weighty part does if some window stays
+within the radius.
 """
 
 from __future__ import annotations
@@ -39,13 +40,17 @@ def _shingles(words: str, size: int) -> Column:
 
 
 def _intact_runs(threshold: float, shingle_words: int) -> Column:
-    """How many of an item's `words` a similar passage has in a row: if it lacks only the ends, and at worst."""
+    """How many of an item's `words` a similar passage has in a row: if only its ends differ, and at worst."""
     n_shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
     spare = F.floor(n_shingles * (1 - threshold) / (1 + threshold))
     # The cheapest break is an inserted word, which costs one shingle less than a shingle has words.
-    most_runs = F.floor(spare / max(shingle_words - 1, 1)) + 1
-    in_a_row = [F.ceil((n_shingles - spare) / runs) + F.size("words") - n_shingles for runs in (1, most_runs)]
-    return F.array(*in_a_row).alias("intact")
+    break_cost = max(shingle_words - 1, 1)
+    breaks = F.floor(spare / break_cost)
+    # A passage that the document's edge cuts short gets by with the fewest shared shingles, since only its breaks
+    # add foreign ones. The margin keeps a rounding error from asking for one more.
+    shared = F.greatest(F.ceil(threshold * (n_shingles + breaks * break_cost) - 1e-9), F.lit(1))
+    in_a_row = [n_shingles - spare, F.ceil(shared / (breaks + 1))]
+    return F.array(*[shingles + F.size("words") - n_shingles for shingles in in_a_row]).alias("intact")
 
 
 def _candidates(texts: DataFrame, items: DataFrame, threshold: float, shingle_words: int, radius: int) -> DataFrame:

@@ -61,6 +61,21 @@ def test_verbatim_items_are_found_at_every_length_and_offset(spark, monkeypatch,
     assert_rows(leaks, [(doc_id, *place, 1.0) for doc_id, place in enumerate(places)])
 
 
+@pytest.mark.parametrize("lengths", [range(8, 45), range(16, 45), range(20, 45)])
+def test_items_cut_by_the_edge_of_a_document_are_found_at_every_alignment(spark, lengths):
+    items = {length: edited(prose(0, length), length, length) for length in lengths}
+    docs, expected = [], []
+    for length, item in items.items():
+        words, fewest = item.split(), math.ceil(0.75 * (length - 4)) + 4
+        for kept in (fewest - 1, fewest, fewest + 1):
+            at_the_end = [(offset, [prose(1, offset), *words[:kept]]) for offset in range(12, 16)]
+            for offset, text in [*at_the_end, (0, [*words[-kept:], prose(2, 12)]), (0, words[:kept])]:
+                if kept >= fewest:
+                    expected.append((len(docs), length, offset, (kept - 4) / (length - 4)))
+                docs.append(" ".join(text))
+    assert_rows(find_leaks(corpus(spark, enumerate(docs)), benchmark(spark, items.items())), expected)
+
+
 def test_every_lightly_edited_item_is_found_and_no_heavily_edited_one(spark):
     items = [prose(seed, 45 + seed % 15) for seed in range(120)]
 
