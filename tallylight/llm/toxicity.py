@@ -21,14 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylight.functions.sieve import Sieve
 from tallylight.llm.adam import Adam
 from tallylight.llm.buffers import Texts, WideReader, changes, mix, offsets_of, word_slices
 from tallylight.llm.corpus import draw, share_for, store, store_counted, whole_text
 from tallylight.llm.workers import CHUNK_BYTES, Batches, map_batches, of_text
 
 STEM_BYTES = 5
-# Features are counted over the corpus if so many toxic texts have them, and at most so many are.
-MIN_EXAMPLES, MAX_CANDIDATES = 3, 1 << 18
+# Features are counted over the corpus if so many toxic texts have them.
+MIN_EXAMPLES = 3
 # Counts become rates per so many words. As many are added to a text's length, which steadies short texts.
 RATE_WORDS = 100
 LEARNING_RATE, SHRINKAGE = 0.15, 2e-6
@@ -95,8 +96,8 @@ class ToxicityModel:
         return pa.array(_logistic(self.lexicon.rates(texts).times(self.weights) + self.bias))
 
 
-def _candidates(toxic: DataFrame) -> tuple[_Lexicon, np.ndarray]:
-    """The features that most toxic examples share, and how many have each."""
+def _partial_counts(rows: DataFrame) -> DataFrame:
+    """(feature, texts): how many texts have each feature, in parts that are still to be summed."""
 
     def distinct_features(batches: Batches) -> Batches:
         for texts in (chunk for batch in batches for chunk in Texts.of(batch["text"]).chunks(8 * CHUNK_BYTES)):
@@ -105,37 +106,21 @@ def _candidates(toxic: DataFrame) -> tuple[_Lexicon, np.ndarray]:
             cells = np.sort(numbers << 32 | owners)
             yield pa.record_batch({"feature": distinct, "texts": np.bincount(cells[changes(cells)] >> 32)})
 
-    counts = map_batches(toxic, distinct_features, "feature long, texts long").groupBy("feature").sum("texts")
-    counts = store(counts.toDF("feature", "texts").where(F.col("texts") >= MIN_EXAMPLES))
-    # Counts that add up to n have at most sqrt(2n) different values.
-    levels = counts.groupBy("texts").count().toArrow().sort_by([("texts", "descending")])
-    too_many = levels["texts"].to_numpy()[np.cumsum(levels["count"]) > MAX_CANDIDATES]
-    found = counts.where(F.col("texts") > int(too_many.max(initial=0))).toArrow().sort_by("feature")
-    return _Lexicon(found["feature"].to_numpy()), found["texts"].to_numpy()
-
-
-def _shares(texts: DataFrame, lexicon: _Lexicon) -> np.ndarray:
-    """The share of all texts that have each feature."""
-    shared, total = texts.sparkSession.sparkContext.broadcast(lexicon), len(lexicon.hashes)
-
-    def count(batches: Batches) -> Batches:
-        counts = np.zeros(total + 1, np.int64)
-        for chunk in (chunk for batch in batches for chunk in Texts.of(batch["text"]).chunks(CHUNK_BYTES)):
-            np.add.at(counts, shared.value.rates(chunk).columns, 1)
-            counts[total] += len(chunk)
-        yield pa.record_batch({"column": np.flatnonzero(counts), "texts": counts[counts > 0]})
-
-    summed = map_batches(texts, count, "column long, texts long").groupBy("column").sum("texts").toArrow()
-    counts = np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), total + 1)
-    return (counts[:total] + 0.5) / (counts[total] + 1)
+    return map_batches(rows, distinct_features, "feature long, texts long")
 
 
 def _telling_features(toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, least: float, limit: int) -> _Lexicon:
-    candidates, in_toxic = _candidates(toxic)
-    shares = _shares(unlabelled, candidates)
-    deviations = (in_toxic - n_toxic * shares) / np.sqrt(n_toxic * shares * (1 - shares))
-    best = np.argsort(-deviations, kind="stable")[:limit]
-    return _Lexicon(candidates.hashes[best[deviations[best] >= least]])
+    """The `limit` features most over-represented in the toxic texts. Spark ranks them all; only those are collected."""
+    in_toxic = _partial_counts(toxic).groupBy("feature").agg(F.sum("texts").alias("in_toxic"))
+    candidates = store(in_toxic.where(F.col("in_toxic") >= MIN_EXAMPLES))
+    seen = Sieve(candidates.select("feature")).hits(_partial_counts(unlabelled))
+    in_corpus = seen.groupBy("feature").agg(F.sum("texts").alias("in_corpus"))
+
+    share = (F.coalesce("in_corpus", F.lit(0)) + 0.5) / (unlabelled.count() + 1)
+    deviation = (F.col("in_toxic") - n_toxic * share) / F.sqrt(n_toxic * share * (1 - share))
+    scored = candidates.join(in_corpus, "feature", "left").select("feature", deviation.alias("deviation"))
+    best = scored.where(F.col("deviation") >= least).orderBy(F.desc("deviation"), "feature").limit(limit)
+    return _Lexicon(np.array([row.feature for row in best.collect()], np.int64))
 
 
 def _sample(texts: DataFrame, lexicon: _Lexicon, rows: int) -> _Rates:

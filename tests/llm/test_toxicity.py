@@ -31,6 +31,15 @@ def test_unlabelled_toxic_texts_are_not_learned_as_clean(spark, model):
         assert row.toxicity > 0.7 if row.doc_id % 2 else row.toxicity < 0.15
 
 
+def test_a_rare_insult_is_learned_however_many_commoner_words_there_are(spark):
+    ordinary = " ".join(f"{number:05x}" for number in range(300_000))
+    confirmed = [*(f"{ordinary} {number}" for number in range(4)), *(f"snarkle {number}" for number in range(3))]
+    unlabelled = [*confirmed, *[ordinary] * 8, *(prose(seed, 5) for seed in range(45))]
+    learned = train_toxicity_model(corpus(spark, enumerate(confirmed)), corpus(spark, enumerate(unlabelled)), 7 / 60)
+    docs = corpus(spark, [(1, "you snarkle"), (2, prose(99, 5))])
+    assert_rows(drop_toxic(docs, learned, 0.3).select("doc_id"), [(2,)])
+
+
 def test_a_negative_estimate_of_the_clean_risk_is_pushed_back_up():
     toxic, unlabelled = np.full(4, 3.0), np.full(8, -3.0)
     assert (risk_gradients(toxic, unlabelled, prior=0.3)[1] < 0).all()
