@@ -14,6 +14,9 @@ REPORTS = (
     queries.toxicity_scores,
     queries.token_counts,
     queries.bpe_round_trip,
+    queries.whitened_embeddings,
+    queries.licences,
+    queries.collocations,
 )
 
 if __name__ == "__main__":

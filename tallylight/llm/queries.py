@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables, each as a function of `(spark, data_dir)`.
 
-The folder holds `documents.parquet` (doc_id, text, lang), `labels.parquet` (doc_id, toxic) and
-`benchmark.parquet` (item_id, text). The reports give digests in place of long values.
+The folder holds `documents.parquet` (doc_id, text, lang), `labels.parquet` (doc_id, toxic), `benchmark.parquet`
+(item_id, text) and `embeddings.parquet` (vec_id, embedding). The reports give digests in place of long values.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.llm import bpe
-from tallylight.llm.corpus import held_out, identified, read_table, whole_text, with_texts
+from tallylight.llm.collocations import find_collocations, strongest
+from tallylight.llm.corpus import held_out, identified, read_table, store, whole_text, with_texts
 from tallylight.llm.decontamination import find_leaks
 from tallylight.llm.exact_copies import find_exact_copies
 from tallylight.llm.language import identify_language, train_language_model
+from tallylight.llm.licences import scan_licences
 from tallylight.llm.near_copies import find_near_copies
 from tallylight.llm.personal_data import IDENTIFIER_KINDS, KINDS, find_personal_data
 from tallylight.llm.repeats import remove_repeats
@@ -24,11 +26,14 @@ from tallylight.llm.spans import listing, of_kinds
 from tallylight.llm.token_counts import count_tokens
 from tallylight.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tallylight.llm.vocabulary import load_vocabulary, tokenizer_file
+from tallylight.llm.whitening import fit_whitening, identity_error, is_usable, whiten
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 TOXIC_FROM = 0.3
+# Embeddings are reported on a grid of integers, on which equal vectors and their sums are exact.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 
 def equivalent_sql(query: str) -> str:
@@ -129,3 +134,66 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def _on_grid(embeddings: DataFrame) -> DataFrame:
+    """(vec_id, embedding) as integers, without the vectors that are not finite or do not fit 64 bits."""
+
+    def cell(entry: Column) -> Column:
+        scaled = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_ORIGIN)
+
+    return embeddings.select("vec_id", F.transform("embedding", cell).alias("embedding")).where(is_usable("embedding"))
+
+
+def _deviation(points: DataFrame, count: int) -> Column:
+    """A vector's squared distance from the mean of `count` points, times `count` squared. Null beyond 64 bits."""
+    sums = points.select(F.posexplode("embedding")).groupBy("pos").agg(F.try_sum("col"))
+    totals = F.lit([total for _, total in sorted(sums.collect())]).cast("array<long>")
+    gaps = F.zip_with("embedding", totals, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(count)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Each embedding along the leading components of the distinct ones, scaled to unit variance."""
+    vectors = _on_grid(read_table(spark, data_dir, "embeddings"))
+    points = store(vectors.select("embedding").distinct())
+    model = fit_whitening(points, components)
+    deviation = _deviation(points.where(F.size("embedding") == model.dimensions), model.rows)
+    per_component = whiten(vectors.withColumn("deviation", deviation), model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return per_component.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(points, model)).alias("identity_error"),
+    )
+
+
+def licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where the four commonest names stand in it."""
+    scanned = scan_licences(read_table(spark, data_dir, "documents"))
+    scanned = scanned.withColumn("plain", F.filter("detections", lambda found: found["kind"] == "phrase"))
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("plain").cast("long").alias("n_base"),
+        F.array_min("plain.start").alias("first_word"),
+        F.array_max("plain.start").alias("last_word"),
+        joined(F.col("plain.label")).alias("base_labels"),
+        joined(F.concat("plain.label", "labels")).alias("labels"),
+        "score",
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str, min_count: int = 100, per_language: int = 2_000) -> DataFrame:
+    """Each language's strongest collocations of two to five words."""
+    return strongest(find_collocations(read_table(spark, data_dir, "documents"), min_count), per_language)
