@@ -6,7 +6,6 @@ depends on the session's time zone.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -61,7 +60,7 @@ def search_case(text: Column | str) -> Column:
     return F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("ς"), F.lit("σ"))
 
 
-def folded_tags(tags: Column | str = "tags", fold: Callable[[Column], Column] = F.lower) -> Column:
-    """The distinct non-null tags of a list, in lower case. A null list is empty."""
+def folded_tags(tags: Column | str = "tags") -> Column:
+    """The distinct non-null tags of a list, in `search_case`. A null list is empty."""
     present = F.array_compact(F.coalesce(tags, F.array().cast("array<string>")))
-    return F.array_distinct(F.transform(present, lambda tag: fold(tag)))
+    return F.array_distinct(F.transform(present, search_case))

@@ -23,6 +23,10 @@ from tallylight.sources.scratch import materialize
 # Kept with every change: each attempt's (seq, allowed, reason), and each stored line's (seq, id, media_id).
 CHAT_VERDICTS = "chat_verdicts"
 POSTED_MESSAGES = "posted_messages"
+# No call that turns up later can change these verdicts.
+FINAL_REFUSALS = ("text_too_long", "unknown_media", "ended")
+# A late follow may yet let these lines in, so theirs is the only text that is kept with a verdict.
+_LIFTABLE_REFUSALS = ("not_follower", "too_recent")
 
 _VIEWER = ["user_id", "streamer_id"]
 _TIE_TABLES = {"followed_at": "user_follows", "subscribed_at": "subscriptions"}
@@ -151,6 +155,7 @@ def append_messages(site: Snapshot, verdicts: DataFrame) -> Change:
         rejected=rejections(verdicts),
         last_ids={"messages": last_id},
         records={CHAT_VERDICTS: report, POSTED_MESSAGES: numbered.select("seq", "id", "media_id")},
+        verdicts=verdicts.withColumn("text", F.when(F.col("reason").isin(*_LIFTABLE_REFUSALS), F.col("text"))),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import total
+from tallylight.functions.columns import or_zero, total
 from tallylight.functions.frames import Ids, lookup, restrict, top_k, union_all
 from tallylight.operators.calls import calls_of, with_op
 from tallylight.operators.common import (
@@ -161,3 +161,19 @@ def answer_read_calls(site: Snapshot, log: DataFrame) -> DataFrame:
         )
     )
     return answered.select("seq", "op", F.coalesce("answer", F.array().cast("array<bigint>")).alias("answer"))
+
+
+def site_reads(site: Snapshot) -> DataFrame:
+    """All that the four lookups and the follower counters show, as (lookup, subject_id, item_id, value)."""
+    leaders = search_top_live_by_category(site).join(broadcasts(site).select("media_id", "viewers"), "media_id")
+    shown = {
+        "category_viewers": category_viewers(site).select("id", "id", "views"),
+        "search_top_followed_live": search_top_followed_live(site).select("user_id", "id", "viewers"),
+        "search_top_live_by_category": leaders.select("category_id", "media_id", "viewers"),
+        "search_friends_watching": search_friends_watching(site).select("user_id", "friend_id", "live_id"),
+        "followers": site["accounts"].select("id", "id", or_zero("followers")),
+    }
+    return union_all(
+        rows.toDF("subject_id", "item_id", "value").select(F.lit(name).alias("lookup"), "*")
+        for name, rows in shown.items()
+    )

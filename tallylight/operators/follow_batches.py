@@ -1,7 +1,10 @@
 """Appending batches of follows in order, each whole or not at all.
 
-Whether a batch goes in depends on which earlier ones did, since those may have taken one of its pairs. Most
-batches share no pair and are settled at once. The rest are settled in rounds over their contested pairs alone.
+Whether a batch goes in depends on which earlier ones did, since those may have taken one of its pairs. Most batches
+share no pair and are settled at once; `functions.contests` settles the others.
+
+Every offered row is kept with its fault and its outcome. A row that comes after its batch was settled is judged with
+the rest of that batch, so a refused batch stays refused, and one that turns out faulty is taken out again.
 """
 
 from __future__ import annotations
@@ -9,61 +12,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import asked_for, lookup, matching, union_all
-from tallylight.operators.common import follow_pairs, ids_of
-from tallylight.operators.following import PAIR, insert_follows
+from tallylight.functions.contests import beaten
+from tallylight.functions.frames import asked_for, lookup, regroup
+from tallylight.operators.common import existing, follow_pairs, ids_of
+from tallylight.operators.following import PAIR, insert_follows, remove_follows
 from tallylight.snapshot import Change, Snapshot
-from tallylight.sources.scratch import materialize, materialize_counted
+from tallylight.sources.scratch import materialize
 
-# Kept with every change: each offered row's (id, batch_id, streamer_id, outcome).
+# Kept with every change: each offered row with its own `fault`, if any, and its `outcome`.
 OFFERED_FOLLOWS = "offered_follows"
 APPENDED, DUPLICATE = "appended", "duplicate_pair"
 
+_FOLLOW = [*PAIR, "begin_at"]
+
 
-def _own_faults(site: Snapshot, offered: DataFrame) -> DataFrame:
-    """Add `fault`: the first one that a row has whatever becomes of the other batches, or null."""
-    first_rows = offered.groupBy("batch_id", *PAIR).agg(F.min("id").alias("first_id"))
-    stored = asked_for(follow_pairs(site), offered.select(*PAIR)).withColumn("stored", F.lit(True))
-    rows = lookup(lookup(offered, first_rows, ["batch_id", *PAIR]), stored, PAIR)
+def _with_faults(site: Snapshot, offered: DataFrame, undecided: DataFrame | None) -> DataFrame:
+    """Add `fault`: the first one that a row has against the site, or null. The `undecided` pairs count as free."""
+    stored = asked_for(follow_pairs(site), offered.select(*PAIR))
+    if undecided is not None:
+        stored = stored.join(undecided, PAIR, "left_anti")
+    rows = lookup(offered, stored.withColumn("stored", F.lit(True)), PAIR)
     for end in PAIR:
         rows = lookup(rows, ids_of(site, "accounts", end).withColumn(f"known_{end}", F.lit(True)), end)
     fault = (
         F.when(F.isnull("follower_id") | F.isnull("streamer_id") | F.isnull("begin_at"), "null_value")
         .when(F.isnull("known_follower_id") | F.isnull("known_streamer_id"), "unknown_account")
-        .when(F.col("stored") | (F.col("id") > F.col("first_id")), DUPLICATE)
+        .when(F.col("stored"), DUPLICATE)
     )
     return rows.select(*offered.columns, fault.alias("fault"))
 
 
-def _beaten(claims: DataFrame) -> DataFrame:
-    """The `batch_id` of each batch that loses a pair to an earlier one which goes in, from (batch_id, pair) rows.
-
-    In a round, each batch that is first on all of its pairs wins, and knocks out the others that want them.
-    """
-    contested = claims.groupBy(*PAIR).count().where(F.col("count") > 1).select(*PAIR)
-    claims, remaining = materialize_counted(matching(claims, contested))
-    losers = [claims.select("batch_id").limit(0)]
-    while remaining:
-        queues = lookup(claims, claims.groupBy(*PAIR).agg(F.min("batch_id").alias("first")), PAIR)
-        waiting = materialize(queues.where(F.col("batch_id") > F.col("first")).select("batch_id", "first").distinct())
-        losers.append(waiting.join(waiting.toDF("first", "ahead"), "first", "left_anti").select("batch_id"))
-        claims, remaining = materialize_counted(matching(claims, waiting.select("batch_id").subtract(losers[-1])))
-    return union_all(losers)
+def _with_outcomes(rows: DataFrame) -> DataFrame:
+    """Add `outcome` to the stored rows of whole batches, and fault the pairs that a batch repeats."""
+    first_rows = regroup(rows, "batch_id", *PAIR).agg(F.min("id").alias("first_id"))
+    fault = F.coalesce("fault", F.when(F.col("id") > F.col("first_id"), DUPLICATE))
+    rows = materialize(lookup(rows, first_rows, ["batch_id", *PAIR]).withColumn("fault", fault).select(*rows.columns))
 
-
-def append_follow_batches(site: Snapshot, offered: DataFrame) -> Change:
-    """Offer (id, batch_id, follower_id, streamer_id, begin_at) rows in batch order, and raise the counters.
-
-    The report has (id, batch_id, streamer_id, outcome) for each row: its fault, `batch_refused` or `appended`.
-    """
-    rows = materialize(_own_faults(site, materialize(offered.distinct())))
     faulty = rows.where(F.isnotnull("fault")).select("batch_id").distinct()
-    sound = materialize(lookup(rows, faulty, "batch_id", "left_anti"))
-    appended = materialize(lookup(sound, _beaten(sound.select("batch_id", *PAIR)).distinct(), "batch_id", "left_anti"))
+    sound = materialize(lookup(rows, faulty, "batch_id", "left_anti").select("batch_id", *PAIR))
+    taken = lookup(sound, beaten(sound.select("batch_id", F.struct(*PAIR))).toDF("batch_id"), "batch_id", "left_anti")
 
     taker, batch = F.col("taker"), F.col("batch_id")
     fate = F.when(taker < batch, DUPLICATE).when(taker == batch, APPENDED).otherwise("batch_refused")
-    report = rows.join(appended.select(*PAIR, batch.alias("taker")), PAIR, "left")
-    report = report.select("id", "batch_id", "streamer_id", F.coalesce("fault", fate).alias("outcome"))
-    change = insert_follows(site, appended.select(*PAIR, "begin_at"))
-    return change.but(report=report, records={OFFERED_FOLLOWS: report})
+    judged = rows.join(taken.withColumnRenamed("batch_id", "taker"), PAIR, "left")
+    return materialize(judged.select(*rows.columns, F.coalesce("fault", fate).alias("outcome")))
+
+
+def _appended(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("outcome") == APPENDED)
+
+
+def append_follow_batches(site: Snapshot, offered: DataFrame, settled: DataFrame | None = None) -> Change:
+    """Offer new (id, batch_id, follower_id, streamer_id, begin_at) rows in batch order, and move the counters.
+
+    `settled` is the record of the rows offered before, from the lowest of the new rows' batches on. Their batches get
+    the fate that they would have had if all rows had come at once, and only those whose fate changes touch the site.
+    The report and record have all these rows with their `outcome`: a fault, `batch_refused` or `appended`.
+    """
+    offered = materialize(offered.distinct())
+    if settled is None:
+        judged = _with_outcomes(materialize(_with_faults(site, offered, None)))
+        change = insert_follows(site, _appended(judged).select(*_FOLLOW))
+    else:
+        rows = _with_faults(site, offered, _appended(settled)).unionByName(settled.drop("outcome"))
+        judged = _with_outcomes(materialize(rows))
+        # The site may have moved on since: a pair may be followed anew, or an account be gone.
+        lost = _appended(settled).join(_appended(judged), "id", "left_anti")
+        site = site.after(remove_follows(site, lost.join(site["user_follows"], _FOLLOW, "left_semi")))
+        won = _appended(judged).join(_appended(settled), "id", "left_anti").join(follow_pairs(site), PAIR, "left_anti")
+        for end in PAIR:
+            won = existing(won, end, site, "accounts")
+        change = insert_follows(site, materialize(won.select(*_FOLLOW))).but(inserted={})
+    return change.but(report=judged, records={OFFERED_FOLLOWS: judged})

@@ -39,8 +39,8 @@ def with_intent(calls: DataFrame, lifetimes: Lifetimes) -> DataFrame:
 
 
 def stored_pairs(site: Snapshot, calls: DataFrame) -> DataFrame:
-    """(user_id, peer_id, stored) for those pairs of the calls that the follow table has."""
-    follows = follow_pairs(site).toDF(*_CALL_PAIR)
+    """(user_id, peer_id, begin_at, stored) for those pairs of the calls that the follow table has."""
+    follows = site["user_follows"].groupBy(*PAIR).agg(F.max("begin_at")).toDF(*_CALL_PAIR, "begin_at")
     return asked_for(follows, calls.select(*_CALL_PAIR)).withColumn("stored", F.lit(True))
 
 
@@ -49,6 +49,7 @@ def judge_follow_calls(log: DataFrame, lifetimes: Lifetimes, users: Timeline) ->
 
     A valid call leaves its pair in the state it asks for, whether or not that is a change. So the
     state that a call meets is what the pair's previous valid call asked for, or else the stored one.
+    An unfollow that takes effect also gets `since`, the beginning of the follow that it ends.
     """
     calls = materialize(calls_of(log, FOLLOW_OPS, "ts", "op", *_CALL_PAIR))
     intents = lookup(with_intent(calls, lifetimes), stored_pairs(lifetimes.site, calls), _CALL_PAIR)
@@ -60,7 +61,11 @@ def judge_follow_calls(log: DataFrame, lifetimes: Lifetimes, users: Timeline) ->
         .when(follows.isNull(), "invalid_row")
         .otherwise("exists")
     )
-    return walked.select(*calls.columns, reason.alias("reason"))
+    judged = walked.select(*calls.columns, "begin_at", reason.alias("reason"))
+    took_effect = {op: (F.col("op") == op) & (F.col("reason") == OK) for op in FOLLOW_OPS}
+    dated = users.per("peer_id").annotate(judged, before={"added_at": F.when(took_effect["follow"], F.col("ts"))})
+    since = F.when(took_effect["unfollow"], F.coalesce("added_at", "begin_at"))
+    return dated.select(*calls.columns, "reason", since.alias("since"))
 
 
 def follow_steps(verdicts: DataFrame) -> DataFrame:
@@ -96,27 +101,30 @@ def _change(site: Snapshot, follows: DataFrame, steps: DataFrame, **details) ->
     )
 
 
-def insert_follows(site: Snapshot, rows: DataFrame, rejected: DataFrame | None = None) -> Change:
+def insert_follows(site: Snapshot, rows: DataFrame) -> Change:
     """Add follow rows that are known to be new, and raise their streamers' counters."""
     follows = site["user_follows"].unionByName(rows)
     steps = rows.withColumn("step", F.lit(1))
-    return _change(site, follows, steps, inserted={"user_follows": rows}, rejected=rejected)
+    return _change(site, follows, steps, inserted={"user_follows": rows})
 
 
-def remove_follows(site: Snapshot, pairs: DataFrame) -> Change:
-    """Delete the (follower_id, streamer_id) pairs that are present, and lower their counters."""
-    removed = materialize(asked_for(follow_pairs(site), pairs.select(*PAIR)))
+def _without(site: Snapshot, removed: DataFrame) -> Change:
     follows = site["user_follows"].join(removed, PAIR, "left_anti")
     return _change(site, follows, removed.withColumn("step", F.lit(-1)))
 
 
+def remove_follows(site: Snapshot, pairs: DataFrame) -> Change:
+    """Delete the (follower_id, streamer_id) pairs that are present, and lower their counters."""
+    return _without(site, materialize(asked_for(follow_pairs(site), pairs.select(*PAIR))))
+
+
 def merge_follow_verdicts(site: Snapshot, verdicts: DataFrame) -> Change:
     """Carry out judged follow and unfollow calls. A pair's last change decides its row."""
     steps = follow_steps(verdicts)
     last = steps.groupBy(*PAIR).agg(F.max_by("step", "seq").alias("step"), F.max_by("ts", "seq").alias("begin_at"))
     untouched = lookup(site["user_follows"], last, PAIR, "left_anti")
     follows = untouched.unionByName(last.where(F.col("step") > 0).drop("step"))
-    return _change(site, follows, steps, rejected=rejections(verdicts))
+    return _change(site, follows, steps, rejected=rejections(verdicts), verdicts=verdicts)
 
 
 def apply_follows(site: Snapshot, log: DataFrame) -> Change:
@@ -130,12 +138,17 @@ def apply_follows(site: Snapshot, log: DataFrame) -> Change:
     reason = F.when(F.col("follows").isNull(), "invalid_row").when(F.col("is_new"), OK).otherwise("exists")
     verdicts = materialize(with_intent(calls.join(new, "seq", "left"), Lifetimes(site)).withColumn("reason", reason))
     added = follow_steps(verdicts).select(*PAIR, F.col("ts").alias("begin_at"))
-    return insert_follows(site, added, rejections(verdicts))
+    return insert_follows(site, added).but(rejected=rejections(verdicts), verdicts=verdicts)
 
 
 def apply_unfollows(site: Snapshot, log: DataFrame) -> Change:
     """Apply only the log's unfollow calls. The report is that of `apply_follows`."""
-    return remove_follows(site, with_op(log, "unfollow").select(*_CALL_PAIR).toDF(*PAIR))
+    calls = calls_of(log, "unfollow", "ts", "op", *_CALL_PAIR)
+    first = with_op(log, "unfollow").groupBy(*_CALL_PAIR).agg(F.min("seq").alias("seq"))
+    removals = materialize(first.join(stored_pairs(site, with_op(log, "unfollow")), _CALL_PAIR))
+    verdicts = calls.join(removals.select("seq", "stored", F.col("begin_at").alias("since")), "seq", "left")
+    verdicts = verdicts.withColumn("reason", F.when(F.col("stored"), OK).otherwise(NO_EFFECT))
+    return _without(site, removals.select(*_CALL_PAIR).toDF(*PAIR)).but(verdicts=verdicts)
 
 
 def apply_follow_log(site: Snapshot, log: DataFrame, users: Timeline | None = None) -> Change:

@@ -14,6 +14,8 @@ from tallylight.sources.scratch import materialize
 REQUEST_VERDICTS = "friend_request_verdicts"
 UNORDERED_PAIR = ["low_id", "high_id"]
 
+_ARGUMENTS = {"user_id": "sender_id", "peer_id": "receiver_id"}
+
 
 def with_unordered_pair(rows: DataFrame) -> DataFrame:
     """Add a key that is equal for both directions, so that either matches in an equi-join."""
@@ -33,7 +35,7 @@ def unlinked(pairs: DataFrame, site: Snapshot) -> DataFrame:
 
 def requests(log: DataFrame) -> DataFrame:
     """Each friend_request call once."""
-    return calls_of(log, "friend_request", "op", "user_id", "peer_id").toDF("seq", "op", "sender_id", "receiver_id")
+    return calls_of(log, "friend_request", "ts", "op", *_ARGUMENTS).withColumnsRenamed(_ARGUMENTS)
 
 
 def with_validity(calls: DataFrame, lifetimes: Lifetimes) -> DataFrame:
@@ -65,4 +67,5 @@ def send_friend_requests(site: Snapshot, log: DataFrame, lifetimes: Lifetimes |
         inserted={"friendships": pending},
         rejected=rejections(verdicts),
         records={REQUEST_VERDICTS: report},
+        verdicts=verdicts.withColumnsRenamed({end: argument for argument, end in _ARGUMENTS.items()}),
     )

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylight.functions.columns import search_case
 from tallylight.functions.frames import lookup, matching, union_all
 from tallylight.functions.timeline import number_rows
 from tallylight.operators.following import insert_follows
@@ -57,7 +58,7 @@ def _with_violations(site: Snapshot, table: Table, offered: DataFrame, check_for
     rules, checked = dict(row_rules(table)), offered
 
     keys: dict[str, Column] = {"primary_key": F.struct(*table.key)}
-    keys.update({field.name: F.lower(field.name) for field in table.fields if field.unique})
+    keys.update({field.name: search_case(field.name) for field in table.fields if field.unique})
     for name, value in keys.items():
         stored, new = (rows.select(value.alias("_value")).dropna() for rows in (site[table.name], offered))
         values = matching(stored, new).union(new)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import folded_tags
+from tallylight.functions.columns import folded_tags, search_case
 from tallylight.functions.frames import lookup, union_all
 from tallylight.functions.parallel import concurrently
 from tallylight.operators.common import is_live
@@ -108,11 +108,11 @@ def check_unique(site: Snapshot) -> DataFrame:
         found.append(repeats(table, "primary_key", rows.select(*table.key)))
         for field in table.fields:
             if field.unique:
-                found.append(repeats(table, field.name, rows.select(F.lower(field.name).alias("value"))))
+                found.append(repeats(table, field.name, rows.select(search_case(field.name).alias("value"))))
             if field.is_list:
                 suspects = rows.where(F.size(folded_tags(field.name)) < F.size(field.name))
                 elements = suspects.select(*table.key, F.explode(field.name).alias("value"))
-                found.append(repeats(table, field.name, elements.withColumn("value", F.lower("value"))))
+                found.append(repeats(table, field.name, elements.withColumn("value", search_case("value"))))
     return union_all(found)
 
 

@@ -1,66 +1,193 @@
-"""Calls that arrive after later ones were committed.
+"""Giving a late call the effect that it would have had in its turn.
 
-Most late calls concern something that no later call touched, and have the same effect as on time. The others
-were overtaken: making them now would undo a newer call, or judge them by a state that they never met.
+Most late calls concern nothing that a later call touched, and are simply made. For the others, the later calls about
+the same thing are taken back, by what the journal says they did, and made again after the late one. Only those keys
+are replayed, and only from that call on.
+
+What an account watches is decided by its last accepted call alone. So watch calls are not taken back: one call that
+keeps the account where it is now stands in for them all, under the deciding seq.
+
+A delete cannot be taken back, so it takes effect when it arrives, and from then on its rows are unknown to every call.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import lookup
-
-LATE = "late"
-
-# The things that calls touch, with the arguments that name each.
-_SUBJECTS = {
-    "position": ("user_id",),
-    "room": ("media_id",),
-    "ending": ("media_id",),
-    "follow": ("user_id", "peer_id"),
-    "follower": ("user_id",),
-    "poster": ("user_id",),
-    "friendship": ("least(user_id, peer_id)", "greatest(user_id, peer_id)"),
-    "account": ("user_id",),
-}
-# What each kind of call touches.
-_TOUCHES = {
-    "watch": ("position", "room"),
-    "end_live": ("ending",),
-    "follow": ("follow", "follower"),
-    "unfollow": ("follow", "follower"),
-    "friend_request": ("friendship",),
-    "post_message": ("room", "poster"),
-    "delete_user": ("account",),
-}
-# What no later call may have touched. A delete yields to nothing: an erasure is carried out however late.
-_YIELDS_TO = {
-    "watch": ("position", "ending", "account"),
-    "end_live": ("ending", "room"),
-    "follow": ("follow", "poster", "account"),
-    "unfollow": ("follow", "poster", "account"),
-    "friend_request": ("friendship",),
-    "post_message": ("ending", "follower"),
-}
-
-
-def _subjects(by_op: Mapping[str, Sequence[str]]) -> Column:
-    def subject(name: str, ids: Sequence[str]) -> Column:
-        first, last = F.expr(ids[0]), F.expr(ids[-1])
-        applies = F.col("op").isin(*[op for op, names in by_op.items() if name in names])
-        named = F.struct(F.lit(name).alias("name"), first.alias("first"), last.alias("last"))
-        return F.when(applies & first.isNotNull() & last.isNotNull(), named)
-
-    return F.explode(F.array_compact(F.array(*[subject(*item) for item in _SUBJECTS.items()]))).alias("subject")
-
-
-def overtaken(calls: DataFrame, handled: DataFrame, order: Column) -> DataFrame:
-    """(seq, op, reason) for each of the new `calls` that yields to a `handled` call which is later in `order`."""
-    touched = handled.select(_subjects(_TOUCHES), order.alias("turn"))
-    latest = touched.groupBy("subject").agg(F.max("turn").alias("latest"))
-    asking = calls.select("seq", "op", _subjects(_YIELDS_TO), order.alias("turn"))
-    too_late = lookup(asking, latest, "subject", "inner").where(F.col("turn") < F.col("latest"))
-    return too_late.select("seq", "op", F.lit(LATE).alias("reason")).distinct()
+from tallylight.functions.columns import is_true
+from tallylight.functions.frames import lookup, regroup, union_all
+from tallylight.operators.calls import NEEDED_ARGUMENTS, OK, Lifetimes, accepted, with_op
+from tallylight.operators.chat import FINAL_REFUSALS, POSTED_MESSAGES
+from tallylight.operators.following import FOLLOW_OPS, PAIR, insert_follows, remove_follows
+from tallylight.schema import CALL_LOG
+from tallylight.snapshot import Change, Snapshot
+from tallylight.sources.scratch import materialize, materialize_measured
+
+
+@dataclass(frozen=True)
+class Subject:
+    """Something that calls name by `ids`. A call of `yielding` must come before the later calls of `touching` on it."""
+
+    name: str
+    ids: tuple[str, ...]
+    touching: tuple[str, ...]
+    yielding: tuple[str, ...]
+
+    @property
+    def concerning(self) -> tuple[str, ...]:
+        return self.touching + self.yielding
+
+
+POSITION = Subject("position", ("user_id",), ("watch",), ("watch",))
+SUBJECTS = (
+    POSITION,
+    Subject("audience", ("media_id",), ("watch",), ("end_live",)),
+    Subject("ending", ("media_id",), ("end_live",), ("end_live", "watch", "post_message")),
+    Subject("chat", ("media_id",), ("post_message",), ("end_live",)),
+    Subject("poster", ("user_id",), ("post_message",), FOLLOW_OPS),
+    Subject("follower", ("user_id",), FOLLOW_OPS, ("post_message",)),
+    Subject("follow", ("user_id", "peer_id"), FOLLOW_OPS, FOLLOW_OPS),
+    Subject("pair", ("least(user_id, peer_id)", "greatest(user_id, peer_id)"), *[("friend_request",)] * 2),
+)
+
+# A call that is made again is late for the kinds further on in this order, and draws them in too.
+_WAVES = (("post_message",), ("end_live", "friend_request", *FOLLOW_OPS), ("watch",))
+_NAMED_TABLES = {"user_id": "accounts", "peer_id": "accounts", "media_id": "media"}
+
+
+def subjects_of(ops: Collection[str]) -> list[Subject]:
+    """The subjects on which the order among calls of these ops matters."""
+    return [subject for subject in SUBJECTS if set(subject.touching) & set(ops) and set(subject.yielding) & set(ops)]
+
+
+def each_subject(subjects: Sequence[Subject], role: str) -> Column:
+    """A row for every `subject` that has the call's op in the given `role`: touching, yielding or concerning."""
+
+    def named(subject: Subject) -> Column:
+        first, last = F.expr(subject.ids[0]), F.expr(subject.ids[-1])
+        applies = F.col("op").isin(*getattr(subject, role)) & first.isNotNull() & last.isNotNull()
+        return F.when(applies, F.struct(F.lit(subject.name).alias("name"), first.alias("first"), last.alias("last")))
+
+    return F.explode(F.array_compact(F.array(*map(named, subjects)))).alias("subject")
+
+
+def _overtaking(handled: DataFrame, calls: DataFrame, subjects: Sequence[Subject], order: Column) -> DataFrame:
+    """The `handled` calls that touched a subject on which an earlier one of `calls` yields."""
+    first = calls.select(each_subject(subjects, "yielding"), order.alias("turn")).groupBy("subject").agg(F.min("turn"))
+    touches = handled.select("*", each_subject(subjects, "touching"))
+    later = lookup(touches, first.toDF("subject", "first_turn"), "subject", "inner").where(order > F.col("first_turn"))
+    return later.select(*handled.columns).distinct()
+
+
+def _can_matter() -> Column:
+    """Whether a handled call had an effect, or might have one in another order. No other call overtakes anything."""
+    reason = F.col("reason")
+    return (
+        F.when(F.col("op") == "post_message", ~reason.isin(*FINAL_REFUSALS))
+        .when(F.col("op").isin(*FOLLOW_OPS), reason != "invalid_row")
+        .otherwise(reason == OK)
+    )
+
+
+@dataclass(frozen=True)
+class Revision:
+    """The journal's `entries` of the calls that overtook new ones in `order`, and the `ops` that occur among them."""
+
+    entries: DataFrame
+    ops: frozenset[str]
+    order: Column
+
+    @classmethod
+    def find(cls, calls: DataFrame, handled: DataFrame, ops: Collection[str], order: Column) -> Revision | None:
+        """What must be made again for new `calls` to get their turn among the `handled` ones of `ops`, if anything."""
+        handled, found, found_ops = handled.where(_can_matter()), [], set()
+        for wave in _WAVES:
+            kinds = set(wave).intersection(ops)
+            if subjects := [subject for subject in subjects_of(ops) if kinds.intersection(subject.touching)]:
+                later = _overtaking(with_op(handled, *kinds), union_all([calls, *found]), subjects, order)
+                later, measured = materialize_measured(later, ops=F.collect_set("op"))
+                found += [later] if measured["ops"] else []
+                found_ops.update(measured["ops"])
+        return cls(union_all(found), frozenset(found_ops), order) if found else None
+
+    def on(self, site: Snapshot, posted: DataFrame | None) -> Revision:
+        """Completed from the tables, and without the calls whose effect a delete has wiped out since.
+
+        `posted` is the record of the stored lines, if there are chat attempts to revise.
+        """
+        entries, lifetimes, stands = self.entries, Lifetimes(site), F.lit(True)
+        for column, table in _NAMED_TABLES.items():
+            # An unfollow needs no accounts.
+            if naming := [op for op in self.ops - {"unfollow"} if column in NEEDED_ARGUMENTS[op]]:
+                wanted = ["watching_id"] if "watch" in naming else []
+                entries = lifetimes.resolve(entries, column, table, column, *wanted)
+                stands &= F.col(f"{column}_exists") | ~F.col("op").isin(*naming)
+        if "watch" in self.ops:
+            position = F.when(F.col("op") == "watch", F.col("watching_id")).otherwise(F.col("media_id"))
+            entries = entries.withColumn("media_id", position)
+        columns = self.entries.columns
+        if "post_message" in self.ops:
+            lines = posted.select("seq", "id").join(site.once("messages", "text"), "id").toDF("line_id", "seq", "line")
+            entries = entries.join(lines, "seq", "left").withColumn("text", F.coalesce("line", "text"))
+            stands &= F.isnotnull("line_id") | (F.col("op") != "post_message")
+            columns = [*columns, "line_id"]
+        standing = entries.where(stands | (F.col("reason") != OK)).select(*columns)
+        return Revision(materialize(standing), self.ops, self.order)
+
+    @property
+    def calls(self) -> DataFrame:
+        """The calls to make again."""
+        return self.entries.select(*CALL_LOG.columns)
+
+    @property
+    def rejudged(self) -> DataFrame:
+        """The entries whose verdict is open again: all but the watch calls, whose verdict no order changes."""
+        return self.entries.where(F.col("op") != "watch")
+
+    def _first_effects(self, ops: Sequence[str], *key: str) -> DataFrame:
+        """Per key, the (op, since) of the first call that changed it. That tells what the key was like before."""
+        effects = regroup(accepted(with_op(self.entries, *ops)), *key)
+        return effects.agg(F.min_by(F.struct("op", "since"), self.order).alias("first")).select(*key, "first.*")
+
+    def rewind(self, site: Snapshot) -> Snapshot:
+        """The site without the effects of these calls. Counters move by the rows that really come or go."""
+        if self.ops.intersection(FOLLOW_OPS):
+            pairs = materialize(self._first_effects(FOLLOW_OPS, "user_id", "peer_id").toDF(*PAIR, "op", "begin_at"))
+            site = site.after(remove_follows(site, pairs))
+            site = site.after(insert_follows(site, with_op(pairs, "unfollow").drop("op")))
+        if "end_live" in self.ops:
+            endings = self._first_effects(["end_live"], "media_id").withColumnRenamed("media_id", "id")
+            end_at = F.when(F.isnull("op"), F.col("end_at")).otherwise(F.col("since"))
+            reopened = site["media"].join(endings, "id", "left").withColumn("end_at", end_at)
+            site = site.replace(media=reopened.drop("op", "since"))
+        if "friend_request" in self.ops:
+            direction = ["sender_id", "receiver_id"]
+            sent = accepted(with_op(self.entries, "friend_request")).select("user_id", "peer_id").toDF(*direction)
+            pending = sent.withColumn("is_pending", F.lit(True))
+            rows = site["friendships"].withColumn("is_pending", ~is_true("accepted"))
+            site = site.replace(friendships=rows.join(pending, pending.columns, "left_anti").drop("is_pending"))
+        if "post_message" in self.ops:
+            lines = self.entries.select(F.col("line_id").alias("id"))
+            site = site.replace(messages=site["messages"].join(lines, "id", "left_anti"))
+        return site
+
+    def amend(self, change: Change) -> Change:
+        """A change made on the rewound site, without the stand-in watch calls, and with lines under their old ids."""
+        verdicts = change.verdicts.join(with_op(self.entries, "watch").select("seq"), "seq", "left_anti")
+        change = change.but(verdicts=verdicts, inserted={})
+        if "post_message" not in self.ops:
+            return change
+        posted = change.records[POSTED_MESSAGES]
+        old_ids = materialize(posted.join(accepted(self.entries), "seq").select("id", "line_id"))
+
+        def renumbered(rows: DataFrame) -> DataFrame:
+            return rows.join(old_ids, "id", "left").withColumn("id", F.coalesce("line_id", "id")).select(*rows.columns)
+
+        return change.but(
+            tables={**change.tables, "messages": renumbered(change.tables["messages"])},
+            records={**change.records, POSTED_MESSAGES: renumbered(posted)},
+        )

@@ -18,7 +18,7 @@ from tallylight.functions.parallel import concurrently
 from tallylight.operators.following import count_followers
 from tallylight.operators.integrity import first_broken, row_rules
 from tallylight.operators.tags import links_of, with_lists
-from tallylight.schema import BINARY, NAME_CHARS, STRING, TABLES, TAG_LINKS, TIME, Field, Table
+from tallylight.schema import BINARY, BOOLEAN, NAME_CHARS, STRING, STRINGS, TABLES, TAG_LINKS, TIME, Field, Table
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def _screen(rows: DataFrame, table: Table) -> DataFrame:
     sound = screened.where(F.col("reason").isNull())
     for field in table.fields:
         if field.unique:
-            value = F.lower(field.name)
+            value = search_case(field.name)
             contested = (
                 sound.groupBy(value.alias("_value"))
                 .agg(F.min("id").alias("_owner"), F.count("*").alias("_claims"))
@@ -117,7 +117,7 @@ def load_site(exports: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
     for owner, link in TAG_LINKS.items():
         tables[link], rejected_links = _split(links_of(Snapshot(tables), owner), TABLES[link])
         rejected.append(rejected_links)
-        loaded_tags = F.filter(folded_tags(fold=search_case), lambda tag: F.length(tag) <= NAME_CHARS)
+        loaded_tags = F.filter(folded_tags(), lambda tag: F.length(tag) <= NAME_CHARS)
         tables[owner] = tables[owner].withColumn("tags", loaded_tags)
     tables["tags"] = union_all(tables[link].select("tag_name") for link in TAG_LINKS.values()).distinct().toDF("name")
     return tables, union_all(rejected)
@@ -126,9 +126,33 @@ def load_site(exports: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
 def restore_site(dumped: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
     """Like `load_site`, for all 14 tables as a dump has them: the lists of tags are made from the links."""
     tables, rejected = _load_tables(dumped)
-    for owner, link in TAG_LINKS.items():
-        tables[owner] = with_lists(tables[owner], tables[link], tables[owner].select("id"))
-    return tables, union_all(rejected)
+    return tables | with_links_folded(Snapshot(tables)), union_all(rejected)
+
+
+def with_links_folded(site: Snapshot) -> dict[str, DataFrame]:
+    """Media and categories with the sorted lists of the tags that the link tables give them."""
+    return {owner: with_lists(site[owner], site[link], site[owner].select("id")) for owner, link in TAG_LINKS.items()}
+
+
+def row_listing(site: Snapshot) -> DataFrame:
+    """(table_name, row_key, fields, tags) for every row, in a form that can be compared across databases.
+
+    Booleans are written as 0 or 1, times as Unix seconds and binaries in hexadecimal.
+    """
+
+    def text(field: Field) -> Column:
+        forms = {BOOLEAN: lambda name: F.col(name).cast("int"), TIME: to_seconds, BINARY: F.hex}
+        return forms.get(field.dtype, F.col)(field.name).cast("string")
+
+    return union_all(
+        site[table.name].select(
+            F.lit(table.name).alias("table_name"),
+            table.row_key().alias("row_key"),
+            F.array(*[text(field) for field in table.fields if not field.is_list]).alias("fields"),
+            (F.col("tags") if table.name in TAG_LINKS else F.lit(None).cast(STRINGS)).alias("tags"),
+        )
+        for table in site.declared()
+    )
 
 
 def column_totals(site: Snapshot, rejected: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ from tallylight.operators.friend_requests import send_friend_requests
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
 
-WRITE_OPS = ("watch", "end_live", "follow", "unfollow", "friend_request", "post_message")
+VIEWING_OPS = ("watch", "end_live")
+AUDIENCE_OPS = (*VIEWING_OPS, *following.FOLLOW_OPS)
+WRITE_OPS = (*AUDIENCE_OPS, "friend_request", "post_message")
 WRITE_AND_DELETE_OPS = (*WRITE_OPS, *DELETE_OPS.values(), "delete_tag")
 
 
@@ -34,6 +36,26 @@ def chat_verdicts(site: Snapshot, log: DataFrame) -> DataFrame:
     return chat.gate_report(chat.judge_posts_in_order(log, lifetimes, users, steps, endings))
 
 
+def replay_viewing(site: Snapshot, log: DataFrame) -> Change:
+    """Apply watch calls and endings together. An ending sends away whoever watches at its own moment."""
+    lifetimes = Lifetimes(site)
+    return _settle_viewing(log, lifetimes, materialize(watching.judge_end_calls(log, lifetimes)))
+
+
+def replay_audiences(site: Snapshot, log: DataFrame) -> Change:
+    """Apply watch calls, endings, follows and unfollows. The report has (id, viewers) for every media."""
+    users = user_timeline(log, *following.FOLLOW_OPS)
+    settled = concurrently(
+        log.sparkSession,
+        {
+            "viewing": lambda: replay_viewing(site, log),
+            "follows": lambda: materialize(following.judge_follow_calls(log, Lifetimes(site), users)),
+        },
+    )
+    viewing = settled["viewing"]
+    return _combined(viewing, following.merge_follow_verdicts(site.after(viewing), settled["follows"]))
+
+
 def replay(site: Snapshot, log: DataFrame, with_deletes: bool = False) -> Change:
     """Apply all write calls, and with `with_deletes` the five kinds of delete as well.
 
@@ -48,29 +70,31 @@ def replay(site: Snapshot, log: DataFrame, with_deletes: bool = False) -> Change
         log.sparkSession,
         {
             "chat": lambda: _settle_follows_and_chat(log, lifetimes, ends),
-            "watching": lambda: _settle_watching(log, lifetimes, ends),
+            "viewing": lambda: _settle_viewing(log, lifetimes, ends),
             "friends": lambda: send_friend_requests(site, log, lifetimes),
         },
     )
-    follow_verdicts, posts = settled["chat"]
-    watches, moves = settled["watching"]
-    friends = settled["friends"]
-
-    moved = site.replace(accounts=watching.accounts_after(site["accounts"], moves))
-    follows = following.merge_follow_verdicts(moved, follow_verdicts)
-    media = watching.media_after(site["media"], moves, watching.endings(ends)).drop("joined", "departed")
-    tables = {"media": media, **follows.tables, **friends.tables, **posts.tables}
+    (follow_verdicts, posts), viewing = settled["chat"], settled["viewing"]
+    follows = following.merge_follow_verdicts(site.after(viewing), follow_verdicts)
+    change = _combined(viewing, follows, settled["friends"], posts)
     if with_deletes:
-        tables |= Cascade(site.replace(**tables), doomed).survivors()
+        tables = change.tables | Cascade(site.after(change), doomed).survivors()
         tables |= delete_tags(site.replace(**tables), with_op(log, "delete_tag").select("text")).tables
+        deletes = log.where(~F.col("op").isin(*WRITE_OPS)).distinct()
+        change = change.but(tables=tables, inserted={}, verdicts=union_all([change.verdicts, deletes]))
+    return change.but(report=media_report(Snapshot(change.tables), posts.records[chat.POSTED_MESSAGES]))
 
-    return Change(
-        report=media_report(Snapshot(tables), posts.records[chat.POSTED_MESSAGES]),
-        tables=tables,
-        inserted={} if with_deletes else {**friends.inserted, **posts.inserted},
-        rejected=union_all([rejections(watches), rejections(ends), follows.rejected, friends.rejected, posts.rejected]),
-        last_ids=posts.last_ids,
-        records={**friends.records, **posts.records},
+
+def _combined(*changes: Change) -> Change:
+    """Changes that were each made on what the ones before left, as one with the first one's report."""
+
+    def merged(part: str) -> dict:
+        return {name: value for change in changes for name, value in getattr(change, part).items()}
+
+    return changes[0].but(
+        **{part: merged(part) for part in ("tables", "inserted", "last_ids", "records")},
+        rejected=union_all(change.rejected for change in changes),
+        verdicts=union_all(change.verdicts for change in changes),
     )
 
 
@@ -94,9 +118,16 @@ def _settle_follows_and_chat(log: DataFrame, lifetimes: Lifetimes, ends: DataFra
     return follows, chat.append_messages(lifetimes.site, posts)
 
 
-def _settle_watching(log: DataFrame, lifetimes: Lifetimes, ends: DataFrame) -> tuple[DataFrame, DataFrame]:
-    watches = materialize(watching.judge_watch_calls(log, lifetimes).drop("ts"))
-    return watches, materialize(_moves(watches, lifetimes, ends))
+def _settle_viewing(log: DataFrame, lifetimes: Lifetimes, ends: DataFrame) -> Change:
+    site, watches = lifetimes.site, materialize(watching.judge_watch_calls(log, lifetimes))
+    moves = materialize(_moves(watches, lifetimes, ends))
+    media = watching.media_after(site["media"], moves, watching.endings(ends)).drop("joined", "departed")
+    return Change(
+        report=media.select("id", "viewers"),
+        tables={"accounts": watching.accounts_after(site["accounts"], moves), "media": media},
+        rejected=rejections(watches).union(rejections(ends)),
+        verdicts=union_all([watches, watching.with_earlier_ends(ends, site)]),
+    )
 
 
 def _moves(watches: DataFrame, lifetimes: Lifetimes, ends: DataFrame) -> DataFrame:

@@ -39,13 +39,9 @@ def _title_fits(folded_title: Column) -> Column:
     return is_true(fits_pattern(folded_title, F.col("term"), F.col("regex")))
 
 
-def _tags() -> Column:
-    return folded_tags(fold=search_case)
-
-
 def _search_one(media: DataFrame, word: str | None) -> DataFrame:
     asked = _searchable(media.withColumn("word", F.lit(word).cast("string")))
-    return asked.where(_title_fits(search_case("title")) | F.array_contains(_tags(), F.col("term")))
+    return asked.where(_title_fits(search_case("title")) | F.array_contains(folded_tags(), F.col("term")))
 
 
 def _search_many(media: DataFrame, words: DataFrame) -> DataFrame:
@@ -60,10 +56,10 @@ def _search_many(media: DataFrame, words: DataFrame) -> DataFrame:
         # The words meet the titles where those lie, so all that matters is that they do not pile up on one gram.
         keyed = _with_rarest_gram(words, _word_grams(words))
         by_title = join_on_grams(titles, "folded_title", F.broadcast(keyed))
-        by_tag = media.select("id", "title", F.explode(_tags()).alias("term")).join(F.broadcast(words), "term")
+        by_tag = media.select("id", "title", F.explode(folded_tags()).alias("term")).join(F.broadcast(words), "term")
     else:
         by_title = _candidates(media, words).join(titles, "id")
-        tagged = Sieve(words.select("term")).hits(media.select("id", F.explode(_tags()).alias("term")))
+        tagged = Sieve(words.select("term")).hits(media.select("id", F.explode(folded_tags()).alias("term")))
         by_tag = tagged.join(words.hint("merge"), "term").join(titles, "id")
     # Leaving out what the title already found keeps the two parts disjoint, with no shuffle of the result.
     by_title = by_title.where(_title_fits(F.col("folded_title")))

@@ -20,7 +20,7 @@ def links_of(site: Snapshot, owner: str) -> DataFrame:
     """The link table of `media` or `categories`, made from the lists if the site has none."""
     if TAG_LINKS[owner] in site:
         return site[TAG_LINKS[owner]]
-    return site[owner].select("id", F.explode(folded_tags(fold=search_case))).toDF(*TABLES[TAG_LINKS[owner]].columns)
+    return site[owner].select("id", F.explode(folded_tags())).toDF(*TABLES[TAG_LINKS[owner]].columns)
 
 
 def with_lists(owners: DataFrame, links: DataFrame, changed: DataFrame) -> DataFrame:

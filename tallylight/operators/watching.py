@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, or_zero
-from tallylight.functions.frames import matching, regroup
+from tallylight.functions.frames import lookup, matching, regroup
 from tallylight.operators.calls import NO_EFFECT, OK, Lifetimes, accepted, calls_of, rejections
 from tallylight.snapshot import Change, Snapshot
 from tallylight.sources.scratch import materialize
@@ -39,6 +39,14 @@ def judge_end_calls(log: DataFrame, lifetimes: Lifetimes) -> DataFrame:
     return lifetimes.resolve(calls, "media_id", "media", "media").select(*calls.columns, reason.alias("reason"))
 
 
+def with_earlier_ends(verdicts: DataFrame, site: Snapshot) -> DataFrame:
+    """Add `since` to judged endings: since when the media had been over already, or null if it was live."""
+    first = regroup(accepted(verdicts), "media_id").agg(F.min(F.struct("seq", "ts")).alias("first"))
+    ended = first.join(site["media"].select(F.col("id").alias("media_id"), "end_at"), "media_id")
+    since = F.coalesce("end_at", F.when(F.col("seq") > F.col("first.seq"), F.col("first.ts")))
+    return lookup(verdicts, ended, "media_id").select(*verdicts.columns, since.alias("since"))
+
+
 def last_watches(verdicts: DataFrame) -> DataFrame:
     """Each user's last accepted call as a move from the stored position, since the hops between cancel.
 
@@ -108,13 +116,14 @@ def stored_positions(site: Snapshot) -> DataFrame:
 
 def apply_watch_changes(site: Snapshot, log: DataFrame) -> Change:
     """Apply the log's watch calls. The report has (id, joined, departed, viewers) for every media."""
-    verdicts = materialize(judge_watch_calls(log, Lifetimes(site)).drop("ts"))
+    verdicts = materialize(judge_watch_calls(log, Lifetimes(site)))
     moves = materialize(real_moves(last_watches(verdicts)))
     media = media_after(site["media"], moves)
     return Change(
         report=media.select("id", "joined", "departed", "viewers"),
         tables={"accounts": accounts_after(site["accounts"], moves), "media": media.drop("joined", "departed")},
         rejected=rejections(verdicts),
+        verdicts=verdicts,
     )
 
 
@@ -132,4 +141,5 @@ def end_lives(site: Snapshot, log: DataFrame) -> Change:
         report=media.select("id", "end_at", "published", F.col("departed").alias("evicted"), "viewers"),
         tables={"accounts": accounts_after(site["accounts"], moves), "media": media.drop("joined", "departed")},
         rejected=rejections(verdicts),
+        verdicts=with_earlier_ends(verdicts, site),
     )

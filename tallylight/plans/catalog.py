@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallylight.plans import audits, deletes, discovery, estimates, graphs, loading, models, reports, streams, writes
+from tallylight.plans import (
+    audits,
+    deletes,
+    discovery,
+    estimates,
+    graphs,
+    loading,
+    models,
+    reports,
+    snapshots,
+    streams,
+    writes,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (loading, discovery, writes, deletes, audits, reports, streams, graphs, estimates, models)
+    for module in (loading, snapshots, discovery, writes, deletes, audits, reports, streams, graphs, estimates, models)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

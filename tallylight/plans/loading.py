@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from tallylight.operators import loading
 from tallylight.operators.counters import reconcile_counters
 from tallylight.operators.follow_batches import OFFERED_FOLLOWS, append_follow_batches
+from tallylight.operators.following import PAIR
 from tallylight.plans.writes import replay_with_deletes
 from tallylight.schema import SITE_TABLES
 from tallylight.snapshot import Snapshot
-from tallylight.sources.exports import read_exports, scan_table, verify_exports
-from tallylight.sources.insert_dump import read_insert_dump
+from tallylight.sources import files
+from tallylight.sources.excerpts import Excerpt, swapped
+from tallylight.sources.exports import read_exports, scan_table, verify_exports, write_exports
+from tallylight.sources.insert_dump import NameMap, read_insert_dump
 from tallylight.sources.journal import commit_change
-from tallylight.sources.site import open_site, read_site
-from tallylight.sources.store import TableStore, overwrite_table, replacing
+from tallylight.sources.scratch import materialize_measured, scratch_path
+from tallylight.sources.site import exports_behind, open_site, read_site
+from tallylight.sources.store import TableStore, installing, overwrite_table, replacing
 
 REJECTED_ROWS = "rejected_rows"
 UNREADABLE_LINES = "unreadable_lines"
@@ -33,7 +37,7 @@ def load_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None
     verify_exports(spark, data_dir)
     tables, rejected = loading.load_site(read_exports(spark, data_dir))
     store = TableStore(spark, out_dir, origin=data_dir)
-    store.commit(replacing({**tables, REJECTED_ROWS: rejected}), start_over=True)
+    store.commit(installing({**tables, REJECTED_ROWS: rejected}), start_over=True)
     return loading.load_report(store.snapshot().tables, store.read(REJECTED_ROWS))
 
 
@@ -63,25 +67,59 @@ def import_site_dump(spark: SparkSession, data_dir: str, out_dir: str | None = N
     dump = read_insert_dump(spark, data_dir, *[table.name for table in SITE_TABLES])
     tables, rejected = loading.restore_site(Snapshot(dump.tables))
     store = TableStore(spark, out_dir)
-    store.commit(replacing({**tables, REJECTED_ROWS: rejected, UNREADABLE_LINES: dump.unreadable}), start_over=True)
+    store.commit(installing({**tables, REJECTED_ROWS: rejected, UNREADABLE_LINES: dump.unreadable}), start_over=True)
     return loading.column_totals(store.snapshot(), store.read(REJECTED_ROWS))
 
 
+def migrate_source_dump(spark: SparkSession, data_dir: str, name_map: str, out_dir: str | None = None) -> DataFrame:
+    """Turn a dump in another database's names into the eleven exports, unchecked, and list their rows as read back.
+
+    `name_map` is a JSON file such as {"tables": {"member": "accounts"}, "columns": {"starts": "begin_at"}}. The exports
+    go to the new folder `out_dir`, with the lines that were set aside in `unreadable_lines.parquet`.
+    """
+    names, out_dir = NameMap.from_json(files.read_text(spark, str(name_map))), out_dir or scratch_path(spark)
+    dump = read_insert_dump(spark, data_dir, *[table.name for table in SITE_TABLES], name_map=names)
+    site = Snapshot(dump.tables)
+    dump.unreadable.write.parquet(f"{out_dir}/{UNREADABLE_LINES}.parquet")
+    write_exports(site.replace(**loading.with_links_folded(site)), out_dir)
+    return loading.row_listing(read_exports(spark, out_dir))
+
+
+def _offer_follows(store: TableStore, site: Snapshot, offered: DataFrame, first_batch: int) -> None:
+    """Commit what stored, new rows do on top of earlier runs, reading and writing only the rows that they concern."""
+    reopened = store.read(OFFERED_FOLLOWS).where(F.col("batch_id") >= first_batch).select("batch_id")
+    excerpts = {OFFERED_FOLLOWS: (settled := Excerpt.of(store, OFFERED_FOLLOWS, reopened))}
+    pairs = offered.select(*PAIR).union(settled.rows.select(*PAIR))
+    excerpts["user_follows"] = Excerpt.of(store, "user_follows", pairs)
+    excerpts["accounts"] = Excerpt.of(store, "accounts", pairs.select(F.explode(F.array(*PAIR)).alias("id")))
+
+    concerned = site.replace(user_follows=excerpts["user_follows"].rows, accounts=excerpts["accounts"].rows)
+    change = append_follow_batches(concerned, offered, None if settled.is_empty else settled.rows)
+    store.commit(swapped(excerpts, {**change.tables, **change.records}))
+
+
 def bulk_append_follows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, until_batch: int | None = None
 ) -> DataFrame:
     """Append the batches of `follow_batches.parquet` in order, each whole or not at all, and raise the counters.
 
-    Returns every row offered so far with its outcome, beside its streamer's counter. No row is offered twice.
+    Returns every row offered so far with its outcome, beside its streamer's counter. No row is offered twice, and
+    the result does not depend on how the rows are spread over runs.
     """
     store, site = open_site(spark, data_dir, out_dir)
-    offered = scan_table(spark, data_dir, "follow_batches")
+    offered = scan_table(spark, exports_behind(spark, data_dir), "follow_batches")
     if until_batch is not None:
         offered = offered.where(F.col("batch_id") <= until_batch)
-    offered = offered.join(store.read_like(OFFERED_FOLLOWS, offered.select("id")), "id", "left_anti")
-    commit_change(store, append_follow_batches(site, offered))
+    if OFFERED_FOLLOWS not in store:
+        commit_change(store, append_follow_batches(site, offered))
+    else:
+        new = offered.join(store.read(OFFERED_FOLLOWS), "id", "left_anti")
+        new, found = materialize_measured(new, first_batch=F.min("batch_id"))
+        if found["first_batch"] is not None:
+            _offer_follows(store, site, new, found["first_batch"])
     counters = store.read("accounts").select("id", "followers").toDF("streamer_id", "streamer_followers")
-    return store.read(OFFERED_FOLLOWS).join(counters, "streamer_id", "left").drop("streamer_id")
+    judged = store.read(OFFERED_FOLLOWS).join(counters, "streamer_id", "left")
+    return judged.select("id", "batch_id", "outcome", "streamer_followers")
 
 
 def load_replay_audit(

@@ -1,22 +1,23 @@
-"""What all jobs that apply calls have in common."""
+"""What all batch jobs that apply calls have in common."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylight.operators.calls import with_op
-from tallylight.operators.lateness import overtaken
+from tallylight.settling import TABLES_OF, Operator, Procedure, tables_of
 from tallylight.snapshot import Change, Snapshot
-from tallylight.sources.journal import HANDLED_CALLS, commit_change
-from tallylight.sources.scratch import materialize_counted
+from tallylight.sources.journal import handled_since, unhandled
+from tallylight.sources.scratch import materialize_measured
 from tallylight.sources.site import open_site, read_log
 from tallylight.sources.store import TableStore
 
-Operator = Callable[[Snapshot, DataFrame], Change]
+# The jobs report on every row of these tables, so their operators see them whole.
+_REPORTED = ("accounts", "media")
 
 
 @dataclass(frozen=True)
@@ -36,15 +37,6 @@ class Run:
         return Snapshot({name: self.store.read(name) for name in self.change.tables})
 
 
-def in_turn(operator: Operator, site: Snapshot, calls: DataFrame, handled: DataFrame, order: Column) -> Change:
-    """Apply new calls on top of the `handled` ones, rejecting as `late` those that were overtaken."""
-    late, count = materialize_counted(overtaken(calls, handled, order))
-    if not count:
-        return operator(site, calls)
-    change = operator(site, calls.join(late, "seq", "left_anti"))
-    return change.but(rejected=late if change.rejected is None else change.rejected.unionByName(late))
-
-
 def run_calls(
     spark: SparkSession,
     data_dir: str,
@@ -56,23 +48,26 @@ def run_calls(
     until_seq: int | None = None,
     acts_without_calls: bool = False,
 ) -> Run:
-    """Give `operator` the calls of `ops` that the store has not handled yet, and commit its change.
+    """Give `operator` the calls of `ops` that the store has not handled yet, each in its turn, and commit its change.
 
     The operator sees the store's tables, and the exports for those that the store does not hold. The
     log lies beside the exports, unless `log_dir` names another folder. It is scanned once, into a table
     with a partition for each op. A run without new calls rewrites no table, unless the operator `acts_without_calls`.
     """
+
+    def staged(calls: DataFrame) -> tuple[DataFrame, dict[str, int | None]]:
+        return materialize_measured(calls, "op" if len(ops) > 1 else None, first=F.min("seq"), last=F.max("seq"))
+
     store, site = open_site(spark, data_dir, out_dir)
     calls = with_op(read_log(spark, log_dir or data_dir), *ops)
-    if until_seq is not None:
-        calls = calls.where(F.col("seq") <= until_seq)
-    calls, entries = HANDLED_CALLS.admit(store, calls, partition_by="op" if len(ops) > 1 else None)
-    if entries and HANDLED_CALLS.name in store:
-        (first_seq,) = calls.agg(F.min("seq")).first()
-        later = with_op(store.read(HANDLED_CALLS.name), *ops).where(F.col("seq") > F.lit(first_seq))
-        change = in_turn(operator, site, calls, later, F.col("seq"))
-    else:
-        change = operator(site, calls)
-    if entries or acts_without_calls or not all(name in store for name in (*change.tables, *change.records)):
-        commit_change(store, change, entries)
+    calls, seqs = staged(calls if until_seq is None else calls.where(F.col("seq") <= until_seq))
+    if (handled := handled_since(store, seqs["first"])) is not None:
+        calls, seqs = staged(unhandled(calls, handled))
+
+    # A delete reaches rows that it does not name.
+    narrowed = set(tables_of(ops)).difference(_REPORTED) if TABLES_OF.keys() >= set(ops) else ()
+    procedure = Procedure(ops, operator, narrowed)
+    change, update = procedure.settle(store, site, calls, seqs["last"], handled_since(store, seqs["first"]))
+    if seqs["last"] is not None or acts_without_calls or not all(name in store for name in update.writes):
+        store.commit(*update)
     return Run(store, change)

@@ -10,13 +10,13 @@ WITH claims (table_name, rule, row_key) AS (
     UNION ALL SELECT 'subscriptions', 'primary_key', follower_id || ':' || streamer_id FROM subscriptions
     UNION ALL SELECT 'category_follows', 'primary_key', follower_id || ':' || category_id FROM category_follows
     UNION ALL SELECT 'friendships', 'primary_key', sender_id || ':' || receiver_id FROM friendships
-    UNION ALL SELECT 'accounts', 'username', lower(username) FROM accounts
-    UNION ALL SELECT 'accounts', 'email', lower(email) FROM accounts
-    UNION ALL SELECT 'categories', 'name', lower(name) FROM categories
-    UNION ALL SELECT 'teams', 'name', lower(name) FROM teams
-    UNION ALL SELECT 'planned_events', 'name', lower(name) FROM planned_events
-    UNION ALL SELECT 'media', 'tags', id || ':' || lower(unnest(tags)) FROM media
-    UNION ALL SELECT 'categories', 'tags', id || ':' || lower(unnest(tags)) FROM categories
+    UNION ALL SELECT 'accounts', 'username', lower(translate(username, 'ςİ', 'σi')) FROM accounts
+    UNION ALL SELECT 'accounts', 'email', lower(translate(email, 'ςİ', 'σi')) FROM accounts
+    UNION ALL SELECT 'categories', 'name', lower(translate(name, 'ςİ', 'σi')) FROM categories
+    UNION ALL SELECT 'teams', 'name', lower(translate(name, 'ςİ', 'σi')) FROM teams
+    UNION ALL SELECT 'planned_events', 'name', lower(translate(name, 'ςİ', 'σi')) FROM planned_events
+    UNION ALL SELECT 'media', 'tags', id || ':' || lower(translate(unnest(tags), 'ςİ', 'σi')) FROM media
+    UNION ALL SELECT 'categories', 'tags', id || ':' || lower(translate(unnest(tags), 'ςİ', 'σi')) FROM categories
 )
 SELECT table_name, rule, row_key, count(*) AS occurrences
 FROM claims

@@ -1,77 +1,112 @@
 """Jobs that keep tables current from the files arriving in `call_log.parquet` or `messages.parquet`.
 
-Each works off what has arrived and returns its table. Run it again on the same `out_dir` to go on
-from there, or hand its step to `streaming.runner.start` to keep it running. Neither the order of
-arrival, nor batch boundaries, nor restarts change the result.
+Each works off what has arrived and returns its result as stored. Run it again on the same `out_dir` to go on from
+there, or `start` its stream to keep it running. Neither the order of arrival, nor batch boundaries, nor restarts
+change the result.
+
+The jobs that make calls change the site's own tables, so every read job on `out_dir` sees them between batches. Like
+the batch jobs, they start from what the store holds, and from `data_dir` for the rest. The log lies beside the
+exports, unless `log_dir` names another folder.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallylight.functions.columns import or_zero
 from tallylight.operators.chat import CHAT_VERDICTS
-from tallylight.sources.exports import read_exports, stream_table
-from tallylight.sources.store import TableStore
-from tallylight.streaming import counters, windows, writes
-from tallylight.streaming.runner import Step, catch_up
+from tallylight.operators.common import broadcasts
+from tallylight.operators.discovery import site_reads
+from tallylight.operators.friend_requests import REQUEST_VERDICTS
+from tallylight.snapshot import Snapshot
+from tallylight.sources.exports import stream_table
+from tallylight.sources.site import exports_behind, open_site, read_site
+from tallylight.sources.store import TableStore, installing
+from tallylight.streaming import calls, directory, ingest, windows
+from tallylight.streaming.runner import Stream
 
 
-def _follow_log(spark: SparkSession, data_dir: str, out_dir: str | None, step: Step, table: str) -> DataFrame:
-    return catch_up(stream_table(spark, data_dir, "call_log"), TableStore(spark, out_dir, data_dir), step, table)
+def _follow_log(
+    spark: SparkSession, stream: Callable[[Snapshot], Stream], data_dir: str, out_dir: str | None, log_dir: str | None
+) -> TableStore:
+    store, site = open_site(spark, data_dir, out_dir)
+    return stream(site).catch_up(stream_table(spark, exports_behind(spark, log_dir or data_dir), "call_log"), store)
 
 
 def stream_ingest_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land each call once, quarantine the malformed ones, and count both by day and op."""
-    store = TableStore(spark, out_dir)
-    catch_up(stream_table(spark, data_dir, "call_log"), store, writes.ingest_calls, writes.ACCEPTED_CALLS)
-    return writes.ingest_report(store)
+    log = stream_table(spark, data_dir, "call_log")
+    return ingest.ingest_report(ingest.landed_calls().catch_up(log, TableStore(spark, out_dir)))
 
 
-def stream_chat_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_chat_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Judge chat attempts as they arrive, append each allowed line once, and return the verdicts."""
-    step = partial(writes.gate_chat, read_exports(spark, data_dir))
-    return _follow_log(spark, data_dir, out_dir, step, CHAT_VERDICTS)
+    return _follow_log(spark, calls.chat_gate, data_dir, out_dir, log_dir).read(CHAT_VERDICTS)
+
+
+def stream_friend_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Add pending friendships as requests arrive, and return them with the seq of the request behind each."""
+    store = _follow_log(spark, calls.pending_friendships, data_dir, out_dir, log_dir)
+    winners = store.read(REQUEST_VERDICTS).where("created").select("sender_id", "receiver_id", "seq")
+    return winners.join(store.read("friendships"), ["sender_id", "receiver_id"])
 
 
-def stream_friend_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add pending friendships as requests arrive, and return the request behind each."""
-    step = partial(writes.merge_friend_requests, read_exports(spark, data_dir))
-    winners = _follow_log(spark, data_dir, out_dir, step, writes.WINNING_REQUESTS)
-    return winners.select("sender_id", "receiver_id", "seq", "accepted")
+def stream_viewer_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Keep what every account watches, and every broadcast's viewer counter, current."""
+    store = _follow_log(spark, calls.viewer_counts, data_dir, out_dir, log_dir)
+    return broadcasts(store.snapshot()).select("media_id", "viewers")
 
 
-def stream_viewer_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every broadcast's viewer counter current."""
-    step = partial(counters.count_viewers, read_exports(spark, data_dir))
-    return _follow_log(spark, data_dir, out_dir, step, counters.VIEWER_COUNTS)
+def stream_follower_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Keep the follows, and every account's follower counter, current."""
+    accounts = _follow_log(spark, calls.follower_counts, data_dir, out_dir, log_dir).read("accounts")
+    return accounts.select(F.col("id").alias("streamer_id"), or_zero("followers").alias("followers"))
 
 
-def stream_follower_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every account's follower counter current."""
-    step = partial(counters.count_followers, read_exports(spark, data_dir))
-    return _follow_log(spark, data_dir, out_dir, step, counters.FOLLOWER_COUNTS)
+def stream_site_reads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Keep accounts, media and follows current, and return what the site's lookups show on them."""
+    store = _follow_log(spark, calls.audiences, data_dir, out_dir, log_dir)
+    site = read_site(spark, store.root)
+    # With these the store answers all lookups by itself, whatever becomes of the exports.
+    if missing := {name: site[name] for name in ("categories", "friendships") if name not in store}:
+        store.commit(installing(missing))
+    return site_reads(store.snapshot())
 
 
-def stream_live_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each category's number of lives, audience and leading live current."""
-    step = partial(counters.update_live_directory, read_exports(spark, data_dir))
-    return _follow_log(spark, data_dir, out_dir, step, counters.LIVE_DIRECTORY)
+def stream_live_directory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
+    """Make watch calls and endings, and keep each category's number of lives, audience and leading live current."""
+    return _follow_log(spark, directory.live_directory, data_dir, out_dir, log_dir).read(directory.LIVE_DIRECTORY)
 
 
 def stream_chat_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count chat attempts and their senders per broadcast, in ten-minute windows every five minutes."""
-    return _follow_log(spark, data_dir, out_dir, windows.update_chat_rate, windows.CHAT_RATE)
+    log = stream_table(spark, data_dir, "call_log")
+    return windows.chat_rate().catch_up(log, TableStore(spark, out_dir)).read(windows.CHAT_RATE)
 
 
 def stream_chat_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group each user's messages on a broadcast into sessions that ten minutes of silence end."""
     messages = stream_table(spark, data_dir, "messages")
-    return catch_up(messages, TableStore(spark, out_dir), windows.update_chat_sessions, windows.CHAT_SESSIONS)
+    return windows.chat_sessions().catch_up(messages, TableStore(spark, out_dir)).read(windows.CHAT_SESSIONS)
 
 
-def stream_watch_to_follow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_watch_to_follow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, log_dir: str | None = None
+) -> DataFrame:
     """Credit each follow to the streamer's broadcast that the user tuned in to in the hour before."""
-    step = partial(windows.update_follow_credits, read_exports(spark, data_dir))
-    return _follow_log(spark, data_dir, out_dir, step, windows.FOLLOW_CREDITS)
+    return _follow_log(spark, windows.follow_credits, data_dir, out_dir, log_dir).read(windows.FOLLOW_CREDITS)

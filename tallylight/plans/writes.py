@@ -2,33 +2,33 @@
 
 Each starts from the store's tables, or from the exports where the store has none, and commits its
 tables, its rejected calls and the calls it has handled in one step. So jobs can follow each other on
-one `out_dir`, and running one again only applies the calls that are new. A call that arrives after a
-later one about the same thing was committed is rejected as `late`.
+one `out_dir`, and running one again only applies the calls that are new. A late call gets its turn among
+the calls of the job's own kinds, so the tables and verdicts do not depend on the order of arrival. Only a
+delete is final: it takes effect when it arrives.
 
 Verdicts are committed too, so the chat, friend and replay jobs return the same rows after a retry or a
-resume. The jobs that count what moved (`evicted`, `joined`, `added` and so on) count this run's calls.
+resume. The jobs that count what moved (`evicted`, `joined`, `added` and so on) count the calls that this run made.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylight.operators import chat, following, friend_requests, replay, watching
-from tallylight.operators.calls import user_timeline, with_op
-from tallylight.plans.running import Run, in_turn, run_calls
+from tallylight.functions.columns import time_literal
+from tallylight.operators import chat, daily_follows, following, friend_requests, replay, watching
+from tallylight.operators.calls import with_op
+from tallylight.plans.running import Run, run_calls
+from tallylight.settling import Procedure, tables_of
 from tallylight.snapshot import Change, Snapshot
-from tallylight.sources.journal import HANDLED_CALLS, commit_change
-from tallylight.sources.scratch import materialize_measured, scratch_scope
+from tallylight.sources.journal import HANDLED_CALLS, as_entries
+from tallylight.sources.scratch import materialize, scratch_scope
 from tallylight.sources.site import open_site, read_log, read_site
-from tallylight.sources.store import Append
 
-DAILY_FOLLOW_CHANGES = "daily_follow_changes"
 FINISHED_DAYS = "finished_follow_days"
-_DAILY_SCHEMA = "batch_date date, streamer_id bigint, gained bigint, lost bigint, followers bigint"
 
 
 def end_lives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,48 +116,27 @@ def replay_chat_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.chat_verdicts(read_site(spark, data_dir), read_log(spark, data_dir)).drop("reason")
 
 
-def _day_changes(change: Change, day: date, commit: int) -> DataFrame:
-    return change.report.where(F.col("gained") + F.col("lost") > 0).select(
-        F.lit(day.isoformat()).cast("date").alias("batch_date"),
-        F.col("id").alias("streamer_id"),
-        "gained",
-        "lost",
-        F.struct(F.lit(commit), (F.col("followers") - F.col("gained") + F.col("lost")).alias("counter")).alias("met"),
-    )
-
-
-def _daily_report(changes: DataFrame) -> DataFrame:
-    """A day's late calls come in later commits, and move the counter of that day and of every day after it."""
-    days = changes.groupBy("batch_date", "streamer_id")
-    days = days.agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"), F.min("met").alias("met"))
-    streamer = Window.partitionBy("streamer_id")
-    net = F.sum(F.col("gained") - F.col("lost")).over(streamer.orderBy("batch_date"))
-    return days.withColumn("followers", F.min("met").over(streamer)["counter"] + net).drop("met")
-
-
 def resume_daily_follow_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_day: date = date.max
 ) -> DataFrame:
     """Apply the follow log one day at a time, up to `last_day`, and return the follower changes of all days so far.
 
-    A day's tables and the record of its calls are one commit, so no call is applied twice. One that turns up
-    after its day was finished still counts for that day, unless its pair has had a later call: then it is `late`.
+    A day's changed rows and the record of its calls are one commit, so no call is applied twice. One that turns up
+    after its day was finished still counts for that day, and its pair's calls of later days are made again after it.
     """
-    (store, site), ops, call_day = open_site(spark, data_dir, out_dir), following.FOLLOW_OPS, F.col("ts").cast("date")
-    log = with_op(read_log(spark, data_dir), *ops).select("seq", "ts", *HANDLED_CALLS.details)
-    handled = with_op(store.read_like(HANDLED_CALLS.name, log), *ops)
-    log = log.join(handled, "seq", "left_anti").withColumn("day", call_day)
-    log, found = materialize_measured(log, "day", days=F.collect_set(F.col("day").cast("string")))
-    apply = partial(following.apply_follow_log, users=user_timeline(log, *ops))
-    if HANDLED_CALLS.name in store:
-        apply = partial(in_turn, apply, handled=handled, order=F.struct(call_day, "seq"))
-
-    for day in sorted(day for day in map(date.fromisoformat, found["days"]) if day <= last_day):
+    (store, site), ops = open_site(spark, data_dir, out_dir), following.FOLLOW_OPS
+    procedure = Procedure(ops, daily_follows.apply_day_by_day, tables_of(ops), daily_follows.ORDER)
+    log = with_op(read_log(spark, data_dir), *ops)
+    journal = partial(store.read_like, HANDLED_CALLS, as_entries(log, None))
+    # The days are taken in order, so only what earlier runs have handled can have overtaken a call.
+    earlier_runs = journal() if HANDLED_CALLS in store else None
+    log = materialize(log.join(journal(), "seq", "left_anti").withColumn("day", daily_follows.call_day()), "day")
+
+    for day, last_seq in sorted(log.where(F.col("day") <= last_day.isoformat()).groupBy("day").max("seq").collect()):
         with scratch_scope(spark):
-            calls, entries = HANDLED_CALLS.admit(store, log.where(F.col("day") == day.isoformat()))
-            change, finished = apply(store.snapshot(site), calls), store.properties.get(FINISHED_DAYS, [])
-            changes = {DAILY_FOLLOW_CHANGES: Append(_day_changes(change, day, len(finished)))}
-            commit_change(store, change, {**changes, **entries}, {FINISHED_DAYS: [*finished, day.isoformat()]})
-    if DAILY_FOLLOW_CHANGES not in store:
-        return spark.createDataFrame([], _DAILY_SCHEMA)
-    return _daily_report(store.read(DAILY_FOLLOW_CHANGES))
+            calls, dawn = log.where(F.col("day") == day.isoformat()).drop("day"), datetime.combine(day, time.min)
+            handled = earlier_runs and earlier_runs.where(F.col("ts") >= time_literal(dawn))
+            _, update = procedure.settle(store, site, calls, last_seq, handled, laid_out=procedure.narrowed)
+            finished = sorted({*store.properties.get(FINISHED_DAYS, []), day.isoformat()})
+            store.commit(*update.plus(properties={FINISHED_DAYS: finished}))
+    return daily_follows.daily_changes(store.snapshot(site), with_op(journal(), *ops))

@@ -7,8 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. They let Spark split the hot keys of a join and keep planning quick.
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
+# No result depends on these. They let Spark split the hot keys of a join and keep planning quick. They also keep
+# the state of streams on disk rather than on the heap, and checkpoint only what a batch has changed of it.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -36,9 +41,11 @@ HOT_KEY_ROWS = Setting("spark.tallylight.hotKeyRows", 250_000)
 HUB_MEMBERS = Setting("spark.tallylight.hubMembers", 1_000)
 # The most rows, of bounded width, that are broadcast after being counted.
 BROADCAST_ROWS = Setting("spark.tallylight.broadcastRows", 200_000)
-# Stored state has so many buckets by key, or partitions of so many seconds. A batch rewrites those that it touches.
+# A stored table has at least so many buckets by key, and twice as many whenever they would outgrow so many bytes.
 STATE_BUCKETS = Setting("spark.tallylight.stateBuckets", 16)
-STATE_SECONDS = Setting("spark.tallylight.stateSeconds", 86_400)
+BUCKET_BYTES = Setting("spark.tallylight.bucketBytes", 32 << 20)
+# A table that is kept by time has partitions of so many seconds.
+STATE_SECONDS = Setting("spark.tallylight.stateSeconds", 3_600)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

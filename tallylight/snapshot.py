@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +34,27 @@ class LazyTables(Mapping):
         return len(self._scans)
 
 
+@dataclass(frozen=True)
+class Edit:
+    """A change that `apply` makes to any part of a table, row by row.
+
+    It leaves alone all rows but those that match one of `keys`, each a stored table of some of their columns.
+    """
+
+    keys: Sequence[DataFrame]
+    apply: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Change:
     """What a writing operator did.
 
-    `tables` holds the whole new contents of every changed table. For a table that only grew,
-    `inserted` also holds just its new rows, so that a sink can append them instead of rewriting it.
+    `tables` holds the whole new contents of every changed table. So that a sink need not rewrite it all,
+    `inserted` also holds the new rows of a table that only grew, and `edits` says how a delete changes one.
     `rejected` lists what was refused and why, and `last_ids` the highest ids handed out. `records` are rows
     about the calls, by table, to be kept with the change so that a later run can still report on them.
+    `verdicts` has each call once with its arguments, its `reason` and what it takes to undo it: an unfollow has
+    the beginning of the follow as `since`, and an ending the end that its media had before.
     """
 
     report: DataFrame
@@ -50,6 +63,8 @@ class Change:
     rejected: DataFrame | None = None
     last_ids: Mapping[str, int] = field(default_factory=dict)
     records: Mapping[str, DataFrame] = field(default_factory=dict)
+    verdicts: DataFrame | None = None
+    edits: Mapping[str, Edit] = field(default_factory=dict)
 
     def but(self, **parts) -> Change:
         """The same change with some parts swapped, such as a different report."""

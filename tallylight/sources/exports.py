@@ -34,6 +34,15 @@ def read_exports(spark: SparkSession, folder: str, names: Sequence[str] | None =
     return Snapshot(LazyTables(names or [table.name for table in EXPORTS], partial(scan_table, spark, folder)))
 
 
+def write_exports(site: Snapshot, folder: str) -> None:
+    """Write the eleven exports with their declared schemas. None of them may be in `folder` yet."""
+    writes = {
+        table.name: partial(site[table.name].to(table.struct).write.parquet, f"{folder}/{table.name}.parquet")
+        for table in EXPORTS
+    }
+    concurrently(site.spark, writes)
+
+
 def _schema_problems(spark: SparkSession, folder: str, name: str) -> list[str]:
     path = f"{folder}/{name}.parquet"
     if not files.exists(spark, path):

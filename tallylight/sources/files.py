@@ -37,6 +37,12 @@ def fingerprint(*scans: DataFrame) -> str:
     return hashlib.sha256("\n".join(names).encode()).hexdigest()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` is computed from, as far as Spark has listed them. Nothing is read."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     fs, path = _locate(spark, location)
     stream = fs.open(path)

@@ -11,6 +11,8 @@ whole row and Spark can split a file anywhere between lines. Binary values are w
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.frames import lookup, union_all
 from tallylight.functions.parallel import concurrently
-from tallylight.schema import BINARY, BOOLEAN, LONG, STRING, TABLES, Field, Table
+from tallylight.schema import BINARY, BOOLEAN, LONG, STRING, TABLES, Field, SchemaMismatch, Table
 from tallylight.sources.scratch import materialize, materialize_counted
 
 ROWS_PER_STATEMENT = 1_000
@@ -46,6 +48,39 @@ class Dump:
     unreadable: DataFrame
 
 
+@dataclass(frozen=True)
+class NameMap:
+    """The site's name for each of the `tables` and `columns` that a dump calls otherwise.
+
+    A column is given by its name in any table, or as `table.column` in the dump's names, which takes precedence.
+    """
+
+    tables: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    columns: Mapping[str, str] = dataclasses.field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> NameMap:
+        """Read an object with the two maps. A name that the site does not have raises `SchemaMismatch`."""
+        names = cls(**json.loads(text))
+        declared = {column for table in TABLES.values() for column in table.columns}
+        if unknown := {*names.tables.values()} - TABLES.keys() | {*names.columns.values()} - declared:
+            raise SchemaMismatch(f"the site has no table or column {', '.join(sorted(unknown))}")
+        return names
+
+    def table(self, name: Column) -> Column:
+        return F.coalesce(_translated(self.tables, name), name)
+
+    def column(self, table: Column, name: Column) -> Column:
+        qualified = F.concat(table, F.lit("."), name)
+        return F.coalesce(_translated(self.columns, qualified), _translated(self.columns, name), name)
+
+
+def _translated(names: Mapping[str, str], name: Column) -> Column:
+    if not names:
+        return F.lit(None)
+    return F.try_element_at(F.create_map(*[F.lit(text) for pair in names.items() for text in pair]), name)
+
+
 def _quoted(text: Column) -> Column:
     text = F.regexp_replace(text, r"['\\]", r"\\$0")
     for letter, character in _ESCAPES.items():
@@ -104,21 +139,22 @@ def write_insert_dump(rows: DataFrame, name: str, folder: str, rows_per_statemen
     insert_statements(rows, name, rows_per_statement).write.text(folder)
 
 
-def _statement(header: Column) -> Column:
+def _statement(header: Column, name_map: NameMap) -> Column:
     """The `target` table and the `columns` that a line's header names. The target is empty if it has none."""
-    columns = F.regexp_extract_all(F.regexp_extract(header, _HEADER, 2), F.lit(r"\w+"), 0)
-    return F.struct(F.regexp_extract(header, _HEADER, 1).alias("target"), columns.alias("columns"))
+    table, listed = F.regexp_extract(header, _HEADER, 1), F.regexp_extract(header, _HEADER, 2)
+    columns = F.transform(F.regexp_extract_all(listed, F.lit(r"\w+"), 0), lambda name: name_map.column(table, name))
+    return F.struct(name_map.table(table).alias("target"), columns.alias("columns"))
 
 
-def _lines_in_statements(spark: SparkSession, path: str) -> DataFrame:
+def _lines_in_statements(spark: SparkSession, path: str, name_map: NameMap) -> DataFrame:
     """Each line that should hold a `row`, with the `statement` that it stands in, or null if none came before.
 
     Lines are ordered within the file split that they were read from, which bounds the window. A
     statement that crosses splits is handed on through a summary with one row per split.
     """
     line = F.col("line")
-    own = F.when(line.rlike(_STATEMENT_START), _statement(line))
-    opens = F.when(line.contains(";") & line.rlike(_STATEMENT_END), _statement(F.lit(""))).otherwise(own)
+    own = F.when(line.rlike(_STATEMENT_START), _statement(line, name_map))
+    opens = F.when(line.contains(";") & line.rlike(_STATEMENT_END), _statement(F.lit(""), NameMap())).otherwise(own)
     lines = (
         spark.read.text(path)
         .select(
@@ -182,13 +218,16 @@ def _typed(lines: DataFrame, table: Table, now: datetime | None) -> DataFrame:
     return materialize(typed.select(*table.columns, problem.alias("_problem")))
 
 
-def read_insert_dump(spark: SparkSession, path: str, *names: str, now: datetime | None = None) -> Dump:
+def read_insert_dump(
+    spark: SparkSession, path: str, *names: str, now: datetime | None = None, name_map: NameMap | None = None
+) -> Dump:
     """Read the rows of the named tables from a dump file or folder, all at once and with their declared schemas.
 
-    Values are matched to columns by each statement's own column list, and omitted columns take their
-    defaults. Comments, blank lines and the rows of the site's other tables are skipped.
+    Values are matched to columns by each statement's own column list, read through `name_map`, and omitted columns
+    take their defaults. Comments, blank lines and the rows of the site's other tables are skipped.
     """
-    lines = materialize(_tokenised(_lines_in_statements(spark, path), [TABLES[name] for name in names]), "target")
+    lines = _lines_in_statements(spark, path, name_map or NameMap())
+    lines = materialize(_tokenised(lines, [TABLES[name] for name in names]), "target")
     typed = concurrently(spark, {name: partial(_typed, lines, TABLES[name], now) for name in names})
     problems = [rows.where(F.isnotnull("_problem")).select("_problem.*") for rows in typed.values()]
     return Dump(

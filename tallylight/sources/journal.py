@@ -1,75 +1,94 @@
-"""Applying calls to a store exactly once.
+"""The record of the calls that a store has handled, and the commit of their effects.
 
-The keys of the handled rows are committed together with their effects. A retried job, a replayed
-micro-batch or a row that is delivered twice then finds itself in that journal and is skipped, however
-late it comes. Unlike a high-water mark, the journal does not mistake a late call for a handled one.
+Every handled call is entered with its verdict, in the commit that holds its effects. A retried job or a call that is
+delivered twice finds itself there and is skipped, however late it comes. Batch jobs and streams share the journal.
+Each run adds one folder, numbered by its highest seq, so a run opens only those that its own calls reach back to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Collection, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylight.functions.frames import lookup, matching
+from tallylight.schema import CALL_LOG, STRING, TIME
 from tallylight.snapshot import Change
-from tallylight.sources.partitions import periods
-from tallylight.sources.store import LAST_IDS, Append, Replace, TableStore, Write
+from tallylight.sources.excerpts import edited
+from tallylight.sources.partitions import Partitions, site_layout
+from tallylight.sources.store import LAST_IDS, Append, Replace, TableStore, Write, partition_of
 
+HANDLED_CALLS = "handled_calls"
 REJECTED_CALLS = "rejected_calls"
+# The highest seq of the run that first handled a call.
+RUN_END = "run_end"
+# A property that a stream sets with its entries, and that the entries of any other job clear: the id of its query,
+# and the highest seq that was in the journal when it took over.
+JOURNAL_WRITER = "journal_writer"
 
+_BY_RUN = Partitions(RUN_END)
+_ENTRY = {**{field.name: field.dtype for field in CALL_LOG.fields}, "reason": STRING, "since": TIME}
 
-@dataclass(frozen=True)
-class Journal:
-    """A store's table of the rows handled so far, by `key` and with some `details`.
 
-    It is partitioned by the rows' `time`, which a repeated row shares, so a batch opens only its own periods.
-    """
+class Update(NamedTuple):
+    """What is to be committed to a store in one step."""
+
+    writes: Mapping[str, Write]
+    properties: Mapping[str, Any] = {}
+
+    def plus(self, writes: Mapping[str, Write] | None = None, properties: Mapping[str, Any] | None = None) -> Update:
+        return Update({**self.writes, **(writes or {})}, {**self.properties, **(properties or {})})
+
+
+def highest_seq(store: TableStore) -> int | None:
+    """The seq of the last call handled so far, from the manifest alone."""
+    return max(map(partition_of, store.folders(HANDLED_CALLS)), default=None)
+
+
+def handled_since(store: TableStore, seq: int | None) -> DataFrame | None:
+    """The entries from `seq` on, or None if there cannot be any, as for calls that arrive in order."""
+    runs = [run for run in map(partition_of, store.folders(HANDLED_CALLS)) if seq is not None and run >= seq]
+    return store.read(HANDLED_CALLS, _BY_RUN.only(runs)).where(F.col("seq") >= seq) if runs else None
+
+
+def unhandled(calls: DataFrame, handled: DataFrame) -> DataFrame:
+    """The stored `calls` that have no entry. If they are few, the entries are not shuffled."""
+    known = matching(handled.select("seq"), calls.select("seq"))
+    return lookup(calls, known, "seq", "left_anti").select(*calls.columns)
+
+
+def as_entries(verdicts: DataFrame, run_end: int | None) -> DataFrame:
+    """Judged calls in the journal's columns. Those that they lack are null."""
+    given = {name: F.col(name) if name in verdicts.columns else F.lit(None) for name in _ENTRY}
+    columns = [given[name].cast(dtype).alias(name) for name, dtype in _ENTRY.items()]
+    return verdicts.select(*columns, F.lit(run_end).cast("long").alias(RUN_END))
+
+
+def update_for(store: TableStore, change: Change, laid_out: Collection[str] = ()) -> Update:
+    """The least that has to be written for a change and its records.
 
-    name: str
-    key: str = "seq"
-    time: str = "ts"
-    details: tuple[str, ...] = ()
-
-    def admit(
-        self, store: TableStore, rows: DataFrame, partition_by: str | None = None
-    ) -> tuple[DataFrame, dict[str, Write]]:
-        """The rows that are not in the journal yet, staged in one scan, and the write that enters them.
-
-        There is no write if the journal holds them all.
-        """
-        every = periods(store.spark, self.time)
-        rows, touched = every.materialize(rows, partition_by)
-        if self.name in store:
-            known = matching(store.read(self.name, touched).select(self.key), rows.select(self.key))
-            fresh = lookup(rows, known, self.key, "left_anti").select(*rows.columns)
-            rows, touched = every.materialize(fresh, partition_by)
-            if not touched.values:
-                return rows, {}
-        entries = rows.select(self.key, self.time, *self.details).distinct()
-        return rows, {self.name: Replace(store.read_like(self.name, entries, touched).union(entries), touched)}
-
-
-# Batch jobs and streams share this journal, so a call takes effect once whichever of them meets it first.
-HANDLED_CALLS = Journal("handled_calls", details=("op", "user_id", "peer_id", "media_id"))
-
-
-def commit_change(
-    store: TableStore,
-    change: Change,
-    also: Mapping[str, Write] | None = None,
-    properties: Mapping[str, Any] | None = None,
-) -> None:
-    """Commit a change, its rejections and records, and the writes in `also` as one step.
-
-    A table that only grew is appended to, if the store already holds it.
+    Of a table that the store holds, that is the new rows if it only grew, or the folders that an edit hits. A table
+    keeps its partitions. Edited tables and those named in `laid_out` get buckets if they have none.
     """
     writes: dict[str, Write] = {name: Append(rows) for name, rows in change.records.items()}
-    for name in change.tables:
-        grown = name in change.inserted and name in store
-        writes[name] = Append(change.inserted[name]) if grown else Replace(change.tables[name])
+    if HANDLED_CALLS in writes and HANDLED_CALLS not in store:
+        writes[HANDLED_CALLS] = Replace(change.records[HANDLED_CALLS], _BY_RUN)
     if change.rejected is not None:
         writes[REJECTED_CALLS] = Append(change.rejected)
-    store.commit({**writes, **(also or {})}, {LAST_IDS: {**store.last_ids, **change.last_ids}, **(properties or {})})
+    for name, rows in change.tables.items():
+        layout = store.layout(name)
+        new_layout = site_layout(name, rows) if not layout and name in (*laid_out, *change.edits) else None
+        if name in store and name in change.inserted:
+            writes[name] = Append(change.inserted[name])
+        elif name in store and name in change.edits and not new_layout:
+            writes |= edited(store, name, change.edits[name])
+        else:
+            writes[name] = Replace(rows, layout or new_layout)
+    return Update(writes, {LAST_IDS: {**store.last_ids, **change.last_ids}})
+
+
+def commit_change(store: TableStore, change: Change, also: Mapping[str, Write] | None = None) -> None:
+    """Commit a change, its rejections and records, and the writes in `also` as one step."""
+    store.commit(*update_for(store, change).plus(also))

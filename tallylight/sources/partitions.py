@@ -1,14 +1,33 @@
-"""Naming the partitions of a stored table that a batch of rows touches."""
+"""How stored tables are cut into partitions, so that a few rows can be found and changed without the rest."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylight.session import STATE_BUCKETS, STATE_SECONDS
-from tallylight.sources.scratch import materialize_measured
+from tallylight.session import BUCKET_BYTES, STATE_BUCKETS, STATE_SECONDS
+from tallylight.sources.files import input_bytes
+
+# What the site's tables are bucketed by. Dependants go by a parent, so that they are found and deleted together.
+BUCKET_KEYS = {
+    "accounts": "id",
+    "media": "id",
+    "teams": "id",
+    "planned_events": "streamer_id",
+    "clips": "media_id",
+    "messages": "media_id",
+    "media_tags": "media_id",
+    "user_follows": "follower_id",
+    "category_follows": "follower_id",
+    "subscriptions": "follower_id",
+    "friendships": "least(sender_id, receiver_id), greatest(sender_id, receiver_id)",
+}
+# Bounds what a manifest lists for one table. Beyond this, buckets grow instead of multiplying.
+MAX_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -29,6 +48,10 @@ class Partitions:
     def condition(self) -> Column:
         return F.lit(True) if self.values is None else self.column.isin(*self.values)
 
+    def uses(self, columns: Iterable[str]) -> set[str]:
+        """Those of the columns that the partition depends on."""
+        return set(re.findall(r"\w+", self.by)).intersection(columns)
+
     def only(self, values) -> Partitions:
         return replace(self, values=None if values is None else frozenset(values))
 
@@ -36,18 +59,27 @@ class Partitions:
         """Those that `rows` fall into."""
         return self.only(rows.agg(F.collect_set(self.column)).first()[0])
 
-    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> tuple[DataFrame, Partitions]:
-        """Materialize `rows`, and find the partitions that they fall into in the same pass."""
-        stored, measured = materialize_measured(rows, partition_by, touched=F.collect_set(self.column))
-        return stored, self.only(measured["touched"])
+
+def roomy_buckets(rows: DataFrame, key: str) -> list[Partitions]:
+    """The ways to bucket a table by the hash of `key`, given as SQL, that keep its buckets small. Fewest come first."""
+    spark = rows.sparkSession
+    counts, needed = [STATE_BUCKETS.of(spark)], input_bytes(rows) / BUCKET_BYTES.of(spark)
+    while 2 * counts[-1] <= MAX_BUCKETS:
+        counts.append(2 * counts[-1])
+    return [Partitions(f"pmod(xxhash64({key}), {count})") for count in counts if count >= min(needed, counts[-1])]
+
+
+def buckets(rows: DataFrame, key: str) -> Partitions:
+    """Buckets for a table. Their number grows with it, so one of them costs about the same at any size."""
+    return roomy_buckets(rows, key)[0]
 
 
-def buckets(spark: SparkSession, key: str) -> Partitions:
-    """Partitions by the hash of an id, given as SQL. Equal ids have equal buckets in every table."""
-    return Partitions(f"pmod(xxhash64({key}), {STATE_BUCKETS.of(spark)})")
+def site_layout(name: str, rows: DataFrame) -> Partitions | None:
+    """The buckets for one of the site's tables, or None for one that is kept in one piece."""
+    return buckets(rows, BUCKET_KEYS[name]) if name in BUCKET_KEYS else None
 
 
 def periods(spark: SparkSession, time: str) -> Partitions:
-    """Partitions by stretches of a time, given as SQL: days, unless the session says otherwise."""
+    """Partitions by stretches of a time, given as SQL: hours, unless the session says otherwise."""
     seconds = f"CAST({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT)"
     return Partitions(f"{seconds} div {STATE_SECONDS.of(spark)}")

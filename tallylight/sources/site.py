@@ -17,10 +17,15 @@ def read_site(spark: SparkSession, folder: str) -> Snapshot:
     return store.snapshot(read_site(spark, store.origin) if store.origin else None)
 
 
+def exports_behind(spark: SparkSession, folder: str) -> str:
+    """The folder itself or, for a store, the folder of exports that it started from."""
+    origin = TableStore(spark, folder).origin
+    return exports_behind(spark, origin) if origin else folder
+
+
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The call log beside the exports. For a store, that is the log of the folder that it started from."""
-    origin = TableStore(spark, folder).origin
-    return read_log(spark, origin) if origin else read_call_log(spark, folder)
+    return read_call_log(spark, exports_behind(spark, folder))
 
 
 def open_site(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[TableStore, Snapshot]:

@@ -17,19 +17,20 @@ from __future__ import annotations
 import json
 import uuid
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylight.functions.parallel import concurrently
 from tallylight.schema import SITE_TABLES, SchemaMismatch
 from tallylight.snapshot import LazyTables, Snapshot
 from tallylight.sources import files
-from tallylight.sources.partitions import Partitions
+from tallylight.sources.partitions import Partitions, site_layout
 from tallylight.sources.scratch import scratch_path
 
 # The property that holds, per table, the highest id handed out so far.
@@ -48,9 +49,10 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """Add `rows` to the table, matching columns by name. The table is not partitioned afterwards."""
+    """Add `rows` to the table, by column name and in its partitions, `instead_of` some of its folders."""
 
     rows: DataFrame
+    instead_of: frozenset[str] = frozenset()
 
 
 Write = Replace | Append
@@ -60,6 +62,11 @@ def replacing(tables: Mapping[str, DataFrame]) -> dict[str, Write]:
     return {name: Replace(rows) for name, rows in tables.items()}
 
 
+def installing(tables: Mapping[str, DataFrame]) -> dict[str, Write]:
+    """Like `replacing`, with the site's tables in their buckets."""
+    return {name: Replace(rows, site_layout(name, rows)) for name, rows in tables.items()}
+
+
 def _blank_manifest(version: int) -> dict[str, Any]:
     return {"version": version, "started_at": version, "tables": {}, "properties": {}}
 
@@ -68,8 +75,13 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _partition_of(part: str) -> int:
-    return int(part.rpartition("=")[2])
+def partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def folder_of_row() -> Column:
+    """In a scan of a stored table, the folder that holds each row."""
+    return F.regexp_extract("_metadata.file_path", rf"/([^/]+/[^/=]+(?:/{_PART}=[^/]+)?)/[^/]+$", 1)
 
 
 class TableStore:
@@ -104,9 +116,21 @@ class TableStore:
     def last_ids(self) -> Mapping[str, int]:
         return self.properties.get(LAST_IDS, {})
 
-    def is_partitioned(self, name: str, partitions: Partitions) -> bool:
-        """Whether a table is stored in partitions of this kind, which a change of settings may end."""
-        return self._manifest["tables"][name].get("by") == partitions.by
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._manifest["tables"][name]["schema"])
+
+    def layout(self, name: str) -> Partitions | None:
+        """The partitions that a table is stored in, if any."""
+        by = self._manifest["tables"].get(name, {}).get("by")
+        return Partitions(by) if by else None
+
+    def folders(self, name: str, partitions: Partitions | None = None) -> list[str]:
+        """The folders that make up a table, or some partitions of its layout."""
+        parts = self._manifest["tables"].get(name, {}).get("parts", [])
+        return [part for part in parts if not partitions or partition_of(part) in partitions]
+
+    def read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
+        return self._read({**self._manifest["tables"][name], "parts": sorted(folders)})
 
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """A table, or just the given partitions. If it is stored in those, no other folder is opened."""
@@ -176,33 +200,31 @@ class TableStore:
     def _read(self, entry: Mapping[str, Any], partitions: Partitions | None = None) -> DataFrame:
         if partitions and partitions.by != entry.get("by"):
             return self._read(entry).where(partitions.condition)
-        paths = [self._path(part) for part in entry["parts"] if not partitions or _partition_of(part) in partitions]
+        paths = [self._path(part) for part in entry["parts"] if not partitions or partition_of(part) in partitions]
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
     def _stage(self, name: str, write: Write, version: int) -> dict[str, Any]:
         """Write one new folder and return the table's next manifest entry."""
-        folder, rows = f"{name}/{version:010d}-{uuid.uuid4().hex[:8]}", write.rows
-        stored, schema = self._manifest["tables"].get(name), rows.schema.jsonValue()
-        if isinstance(write, Replace) and write.partitions:
-            return {"schema": schema, "by": write.partitions.by, "parts": self._stage_partitions(stored, write, folder)}
-
-        entry = stored if stored and isinstance(write, Append) else {"schema": schema, "parts": []}
-        if (held := _column_types(StructType.fromJson(entry["schema"]))) != _column_types(rows.schema):
-            raise SchemaMismatch(f"table {name} holds {held}, not {_column_types(rows.schema)}")
-        rows.write.parquet(self._path(folder))
-        return {"schema": entry["schema"], "parts": [*entry["parts"], folder]}
-
-    def _stage_partitions(self, stored: Mapping[str, Any] | None, write: Replace, folder: str) -> list[str]:
-        """Write some partitions and list all. A table that was partitioned otherwise is rewritten whole."""
-        rows, partitions, kept = write.rows, write.partitions, []
-        if stored and stored.get("by") == partitions.by:
-            kept = [part for part in stored["parts"] if _partition_of(part) not in partitions]
-        elif stored:
-            rows = rows.unionByName(self._read(stored).where(~partitions.condition))
+        rows, schema, layout, kept = write.rows, write.rows.schema, self.layout(name), []
+        if isinstance(write, Append) and name in self:
+            schema, kept = self.schema(name), [part for part in self.folders(name) if part not in write.instead_of]
+            if _column_types(schema) != _column_types(rows.schema):
+                raise SchemaMismatch(f"table {name} holds {_column_types(schema)}, not {_column_types(rows.schema)}")
+        elif isinstance(write, Replace):
+            if write.partitions and layout == write.partitions.only(None):
+                kept = [part for part in self.folders(name) if partition_of(part) not in write.partitions]
+            elif write.partitions and write.partitions.values is not None and name in self:
+                rows = rows.unionByName(self.read(name).where(~write.partitions.condition))
+            layout = write.partitions
+
+        folder = f"{name}/{version:010d}-{uuid.uuid4().hex[:8]}"
+        if not layout:
+            rows.write.parquet(self._path(folder))
+            return {"schema": schema.jsonValue(), "parts": [*kept, folder]}
         # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
-        rows = rows.withColumn(_PART, partitions.column).hint("rebalance", _PART)
+        rows = rows.withColumn(_PART, layout.column).hint("rebalance", _PART)
         rows.write.parquet(self._path(folder), partitionBy=_PART)
-        return kept + self._partitions_in(folder)
+        return {"schema": schema.jsonValue(), "by": layout.by, "parts": kept + self._partitions_in(folder)}
 
 
 def overwrite_table(store: TableStore, name: str, rows: DataFrame, **others: DataFrame) -> DataFrame:

@@ -1,48 +1,91 @@
-"""Running an update step for each micro-batch of a stream.
+"""Running a stream into a store, with each micro-batch applied exactly once.
 
-Calls may arrive days late and must still count, so there is no watermark to expire state by. State
-therefore lives in the store's Parquet tables rather than on the executors. Those are partitioned by period
-or by key bucket. A step reads and replaces only the partitions that its batch touches, and commits state
-and results together. Every step ignores what it has already seen, so a batch that Spark replays after a
-failure changes nothing.
+What a stream must remember about the rows that it has met lives in Spark's state store, keyed and without a timeout,
+since a call may be days late and must still count. A batch therefore reads and writes only the state of its own keys.
+Its effect on the tables is committed with its number, so a batch that Spark repeats after a failure is skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylight.sources.scratch import scratch_scope
+from tallylight.sources.excerpts import CROWDED_FOLDERS, tidied
+from tallylight.sources.journal import Update
+from tallylight.sources.scratch import scratch_path, scratch_scope
 from tallylight.sources.store import TableStore
 
-Step = Callable[[TableStore, DataFrame], None]
+# Tables are tidied whenever a stream starts, and then after so many batches.
+BATCHES_PER_TIDYING = 2 * CROWDED_FOLDERS
 
+_QUERY_ID = "sql.streaming.queryId"
 
-def start(stream: DataFrame, store: TableStore, step: Step, name: str, every: str | None = None) -> StreamingQuery:
-    """Feed `stream` to `step`, checkpointing under the store's folder by `name`.
 
-    With an interval such as "1 minute" in `every`, the query runs until stopped. Without one, it
-    works off what has arrived and ends.
+@dataclass(frozen=True)
+class Batch:
+    """The stored `rows` of a micro-batch, and the id of the `query` whose state they have passed through."""
+
+    rows: DataFrame
+    query: str | None = None
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job. `remember` is its stateful part, and `step` says what a batch of that part's output changes.
+
+    `bucket_keys` names the tables that the steps look into, with their keys. `derive`, if given, brings tables that
+    follow from the others up to date after each batch.
     """
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(store.spark):
-            step(store, batch)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", store.checkpoint_location(name))
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def catch_up(stream: DataFrame, store: TableStore, step: Step, name: str) -> DataFrame:
-    """Work off all that has arrived, and return the store's table `name`."""
-    start(stream, store, step, name).awaitTermination()
-    if name not in store:
-        step(store, store.spark.createDataFrame([], stream.schema))
-    return store.read(name)
+    name: str
+    remember: Callable[[DataFrame], DataFrame]
+    step: Callable[[TableStore, Batch], Update]
+    bucket_keys: Mapping[str, str] = field(default_factory=dict)
+    derive: Callable[[TableStore], None] | None = None
+
+    def start(self, source: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+        """Feed the stream from `source`, checkpointing under the store's folder.
+
+        With an interval such as "1 minute" in `every`, the query runs until stopped. Without one, it
+        works off what has arrived and ends.
+        """
+        self._tidy(store)
+        return (
+            self.remember(source)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda rows, number: self._apply(store, rows, number))
+            .option("checkpointLocation", store.checkpoint_location(self.name))
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
+            .start()
+        )
+
+    def catch_up(self, source: DataFrame, store: TableStore) -> TableStore:
+        """Work off all that has arrived. The stream's tables exist afterwards, even if nothing has."""
+        self.start(source, store).awaitTermination()
+        if self.name not in store.properties:
+            self._apply(store, self.remember(store.spark.createDataFrame([], source.schema)), -1)
+        if self.derive:
+            self.derive(store)
+        return store
+
+    def _tidy(self, store: TableStore) -> None:
+        if writes := tidied(store, self.bucket_keys):
+            store.commit(writes)
+
+    def _apply(self, store: TableStore, rows: DataFrame, number: int) -> None:
+        spark = store.spark
+        query = spark.sparkContext.getLocalProperty(_QUERY_ID)
+        with scratch_scope(spark):
+            # The state advances only if the batch is computed, even one that is skipped. Reading it back also
+            # leaves the stream's own session, in which Spark turns adaptive execution off.
+            rows.write.parquet(staged := scratch_path(spark))
+            if store.properties.get(self.name) != [query, number]:
+                update = self.step(store, Batch(spark.read.schema(rows.schema).parquet(staged), query))
+                store.commit(*update.plus(properties={self.name: [query, number]}))
+            if number and not number % BATCHES_PER_TIDYING:
+                self._tidy(store)
+            if self.derive:
+                self.derive(store)

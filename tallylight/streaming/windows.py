@@ -1,31 +1,30 @@
-"""Steps that keep time-based tables, and correct them when a row arrives late."""
+"""Streams that keep time-based tables, and correct them when a row arrives late."""
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylight.functions.columns import floor_div, from_seconds, seconds_between, to_seconds, total
+from tallylight.functions.columns import floor_div, from_seconds, seconds_between, to_seconds
 from tallylight.functions.frames import matching, union_all
 from tallylight.operators.attribution import CREDIT_SECONDS, credit_follows, tune_ins_and_follows
 from tallylight.operators.calls import with_op
 from tallylight.session import STATE_SECONDS
 from tallylight.snapshot import Snapshot
-from tallylight.sources.journal import Journal
-from tallylight.sources.partitions import buckets, periods
+from tallylight.sources.excerpts import Excerpt
+from tallylight.sources.journal import Update
+from tallylight.sources.partitions import BUCKET_KEYS, Partitions, buckets, periods
 from tallylight.sources.scratch import materialize
-from tallylight.sources.store import Replace, TableStore
-from tallylight.streaming.state import focus, superseding
+from tallylight.sources.store import Append, Replace, TableStore, Write, installing
+from tallylight.streaming.runner import Batch, Stream
 
 CHAT_RATE = "chat_rate"
-CHAT_RATE_SENDERS = "chat_rate_senders"
 CHAT_SESSIONS = "chat_sessions"
 FOLLOW_CREDITS = "follow_credits"
 FOLLOW_CREDIT_CALLS = "follow_credit_calls"
-CHAT_RATE_CALLS = Journal("chat_rate_calls")
-CHAT_SESSION_MESSAGES = Journal("chat_session_messages", key="id", time="sent_at")
 
 # Rate windows start every five minutes and last ten.
 SLIDE_SECONDS = 300
@@ -37,32 +36,35 @@ _WINDOW = ["media_id", "window_start"]
 _CHATTER = ["sender_id", "media_id"]
 
 
-def update_chat_rate(store: TableStore, batch: DataFrame) -> None:
-    """Update (media_id, window_start, attempts, senders) from a batch's chat attempts.
+def _upserted(store: TableStore, name: str, rows: DataFrame, key: list[str], layout: Partitions) -> dict[str, Write]:
+    """The write that puts stored `rows` in place of those with their keys. A new table gets `layout`."""
+    if name not in store:
+        return {name: Replace(rows, layout)}
+    return Excerpt.of(store, name, rows.select(*key)).replaced_by(rows)
 
-    Remembering who has written in which window keeps the distinct count exact and additive.
-    """
-    attempts = with_op(batch, "post_message").where(F.isnotnull("media_id")).select("seq", "ts", "media_id", "user_id")
-    attempts, entries = CHAT_RATE_CALLS.admit(store, attempts.distinct())
-    slide = floor_div(to_seconds("ts"), SLIDE_SECONDS)
-    windowed = attempts.withColumn("slide", F.explode(F.sequence(slide - WINDOWS_PER_CALL + 1, slide)))
-    windowed = windowed.withColumn("window_start", from_seconds(F.col("slide") * SLIDE_SECONDS))
-    windowed, touched = periods(store.spark, "window_start").materialize(windowed)
-
-    senders = windowed.select(*_WINDOW, "user_id").dropna().distinct()
-    known = store.read_like(CHAT_RATE_SENDERS, senders, touched)
-    newcomers = materialize(senders.join(matching(known, senders), senders.columns, "left_anti"))
-    additions = [windowed.withColumn("attempts", F.lit(1)), newcomers.withColumn("senders", F.lit(1))]
-    if CHAT_RATE in store:
-        additions.append(store.read(CHAT_RATE, touched))
-    sums = [total(name).alias(name) for name in ("attempts", "senders")]
-    store.commit(
-        {
-            CHAT_RATE: Replace(union_all(additions).groupBy(*_WINDOW).agg(*sums), touched),
-            CHAT_RATE_SENDERS: Replace(known.unionByName(newcomers), touched),
-            **entries,
-        }
-    )
+
+def _count_windows(log: DataFrame) -> DataFrame:
+    """The new totals of the windows that calls reach. Remembering who has written in each keeps the senders exact."""
+
+    def windowed(calls: DataFrame) -> DataFrame:
+        slide = floor_div(to_seconds("ts"), SLIDE_SECONDS)
+        slides = calls.withColumn("slide", F.explode(F.sequence(slide - WINDOWS_PER_CALL + 1, slide)))
+        return slides.withColumn("window_start", from_seconds(F.col("slide") * SLIDE_SECONDS))
+
+    calls = with_op(log, "post_message").where(F.isnotnull("media_id")).select("seq", "ts", "media_id", "user_id")
+    attempts = windowed(calls.dropDuplicates(["seq"])).select(*_WINDOW, "seq")
+    senders = windowed(calls).select(*_WINDOW, "user_id").dropna().dropDuplicates()
+    counts = [F.count("seq").alias("attempts"), F.count("user_id").alias("senders")]
+    return union_all([attempts, senders]).groupBy(*_WINDOW).agg(*counts)
+
+
+def _store_windows(store: TableStore, batch: Batch) -> Update:
+    return Update(_upserted(store, CHAT_RATE, batch.rows, _WINDOW, periods(store.spark, "window_start")))
+
+
+def chat_rate() -> Stream:
+    """Keeps (media_id, window_start, attempts, senders) from the chat attempts."""
+    return Stream(CHAT_RATE, _count_windows, _store_windows)
 
 
 def _merge_stretches(stretches: DataFrame) -> DataFrame:
@@ -88,46 +90,58 @@ def _summarise(stretches: DataFrame, part: str) -> DataFrame:
     )
 
 
-def update_chat_sessions(store: TableStore, batch: DataFrame) -> None:
-    """Update (sender_id, media_id, first_at, last_at, message_count) from a batch of messages.
+def _new_lines(messages: DataFrame) -> DataFrame:
+    return messages.select("id", *_CHATTER, "sent_at").where(F.isnotnull("sent_at")).dropDuplicates(["id"])
+
+
+def _extend_sessions(store: TableStore, batch: Batch) -> Update:
+    """Messages in one gap-long cell of the clock always share a session, so they are added up first.
 
-    Messages in one gap-long cell of the clock always share a session, so they are added up first.
     However much a sender floods a chat, the window then sees one row per ten minutes.
     """
-    lines = batch.select("id", *_CHATTER, "sent_at").where(F.col("sent_at").isNotNull())
-    lines, entries = CHAT_SESSION_MESSAGES.admit(store, lines.distinct())
     sent_at = F.col("sent_at")
     cell = floor_div(to_seconds(sent_at), SESSION_GAP_SECONDS)
-    stretches = _summarise(
-        lines.withColumns({"first_at": sent_at, "last_at": sent_at, "message_count": F.lit(1), "cell": cell}), "cell"
-    )
+    lines = batch.rows.withColumns({"first_at": sent_at, "last_at": sent_at, "message_count": F.lit(1), "cell": cell})
+    stretches = _summarise(lines, "cell")
+    if CHAT_SESSIONS not in store:
+        return Update({CHAT_SESSIONS: Replace(_merge_stretches(stretches), buckets(lines, "sender_id"))})
+    held = Excerpt.of(store, CHAT_SESSIONS, lines.select(*_CHATTER))
+    return Update(held.replaced_by(_merge_stretches(stretches.unionByName(held.rows))))
+
+
+def chat_sessions() -> Stream:
+    """Keeps (sender_id, media_id, first_at, last_at, message_count) from a stream of messages."""
+    return Stream(CHAT_SESSIONS, _new_lines, _extend_sessions, {CHAT_SESSIONS: "sender_id"})
+
 
-    touched, chatters = buckets(store.spark, "sender_id").of(lines), lines.select(*_CHATTER).distinct()
-    held = store.read_like(CHAT_SESSIONS, stretches, touched)
-    sessions = _merge_stretches(stretches.unionByName(matching(held, chatters)))
-    untouched = held.join(chatters, _CHATTER, "left_anti")
-    store.commit({CHAT_SESSIONS: Replace(sessions.unionByName(untouched), touched), **entries})
+def _new_watches_and_follows(log: DataFrame) -> DataFrame:
+    return with_op(log, "watch", "follow").drop("text").dropDuplicates(["seq"])
 
 
-def update_follow_credits(site: Snapshot, store: TableStore, batch: DataFrame) -> None:
+def _credit(base: Snapshot, store: TableStore, batch: Batch) -> Update:
     """Credit a batch's follows, and credit again the stored follows that its watch calls can reach."""
-    batch = materialize(with_op(batch, "watch", "follow").drop("text"))
-    arrivals = tune_ins_and_follows(focus(site, store, batch, media=["media_id"]), batch)
+    if "media" in store:
+        media, writes = Excerpt.of(store, "media", batch.rows.select(F.col("media_id").alias("id"))).rows, {}
+    else:
+        media, writes = base["media"], installing({"media": base["media"]})
+    arrivals = materialize(tune_ins_and_follows(base.replace(media=media), batch.rows))
     every = periods(store.spark, "ts")
-    arrivals, own = every.materialize(arrivals)
 
     # A watch can earn the credit of a follow in a later period, whose other watches may lie in an earlier one.
     reach = range(math.ceil(CREDIT_SECONDS / STATE_SECONDS.of(store.spark)) + 1)
-    affected = every.only(period + step for period in own.values for step in reach)
+    affected = every.only(period + step for period in every.of(arrivals).values for step in reach)
     needed = every.only(period - step for period in affected.values for step in reach)
     nearby = store.read_like(FOLLOW_CREDIT_CALLS, arrivals, needed)
     in_play = nearby.where((F.col("op") == "watch") | affected.condition)
-    calls = materialize(arrivals.union(matching(in_play, arrivals.select("user_id", "streamer_id"))).distinct())
-
-    credits, users = buckets(store.spark, "user_id").materialize(credit_follows(calls))
-    store.commit(
-        {
-            FOLLOW_CREDITS: superseding(store, FOLLOW_CREDITS, credits, ["follow_seq"], users),
-            FOLLOW_CREDIT_CALLS: superseding(store, FOLLOW_CREDIT_CALLS, arrivals, ["seq"], own),
-        }
-    )
+    calls = materialize(arrivals.union(matching(in_play, arrivals.select("user_id", "streamer_id"))))
+
+    credits = materialize(credit_follows(calls))
+    writes[FOLLOW_CREDIT_CALLS] = Append(arrivals) if FOLLOW_CREDIT_CALLS in store else Replace(arrivals, every)
+    writes |= _upserted(store, FOLLOW_CREDITS, credits, ["follow_seq", "user_id"], buckets(credits, "user_id"))
+    return Update(writes)
+
+
+def follow_credits(base: Snapshot) -> Stream:
+    """Keeps each follow's credit to the broadcast that its user had just tuned in to."""
+    bucket_keys = {"media": BUCKET_KEYS["media"], FOLLOW_CREDITS: "user_id"}
+    return Stream(FOLLOW_CREDITS, _new_watches_and_follows, partial(_credit, base), bucket_keys)

@@ -15,6 +15,23 @@ class Work:
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    rows_written: int = 0
+
+    def add_group(self, spark: SparkSession, group: str) -> Work:
+        """Add the work of a job group. A streaming query's group is its run id."""
+        context = spark.sparkContext
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = tracker.getJobIdsForGroup(group)
+        self.jobs += len(jobs)
+        stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        # A long session forgets skipped stages first, and those did no work.
+        for stage_id in filter(tracker.getStageInfo, stages):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            self.rows_read += stage.inputRecords()
+            self.rows_shuffled += stage.shuffleWriteRecords()
+            self.rows_written += stage.outputRecords()
+        return self
 
 
 @contextmanager
@@ -26,12 +43,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = tracker.getJobIdsForGroup(group)
-    work.jobs = len(jobs)
-    # A long session forgets skipped stages first, and those did no work.
-    for stage_id in filter(tracker.getStageInfo, {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}):
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
-        work.rows_read += stage.inputRecords()
-        work.rows_shuffled += stage.shuffleWriteRecords()
+    work.add_group(spark, group)

@@ -9,12 +9,26 @@ from tallylight.operators.counters import reconcile_counters, repair_counters
 from tallylight.operators.deletes import delete_cascade
 from tallylight.operators.integrity import check_foreign_keys
 from tallylight.operators.replay import replay
-from tallylight.plans import deletes
+from tallylight.plans import audits, deletes, loading
 from tallylight.schema import EXPORTS
 from tallylight.sources.exports import read_call_log
 from tests.support.compare import assert_rows, bag, by_key
-from tests.support.rows import account, at, follow, frame, friendship, media, message, snapshot, table
+from tests.support.rows import (
+    account,
+    at,
+    call,
+    follow,
+    frame,
+    friendship,
+    media,
+    message,
+    numbered,
+    snapshot,
+    table,
+    write_exports,
+)
 from tests.support.sequential import SequentialSite
+from tests.support.work import measured
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +77,42 @@ def test_a_deleted_tag_leaves_lists_links_and_vocabulary(spark, site):
     assert_rows(after["tags"], [("board",)])
 
 
+def test_tags_that_fold_in_unusual_ways_can_be_deleted_after_a_load(spark, tmp_path):
+    log = numbered(call("delete_tag", text=tag) for tag in ("ΚΟΣ", "İzmir", "Plain"))
+    site = {"media": [media(1, tags=["ΚΟΣ", "κος", "κοσ", "İzmir", "Plain", "İstanbul"])], "call_log": log}
+    data_dir, out_dir = write_exports(tmp_path / "data", site), tmp_path / "out"
+    loading.load_snapshot(spark, data_dir, out_dir)
+
+    assert_rows(deletes.delete_tags_cascade(spark, data_dir, out_dir), [("media", 1, 3, ["istanbul"])])
+    assert_rows(TableStore(spark, out_dir).read("media_tags"), [(1, "istanbul")])
+    assert_rows(TableStore(spark, out_dir).read("tags"), [("istanbul",)])
+    assert_rows(audits.check_unique(spark, data_dir), [("media", "tags", "1:κοσ", 3)])
+
+
+def test_one_deleted_broadcast_rewrites_only_the_buckets_that_it_hits(spark, tmp_path):
+    site = {
+        "accounts": [account(id, watching_id=id) for id in range(200)],
+        "media": [media(id, tags=["chess"]) for id in range(200)],
+        "messages": [message(id, at(id), media_id=id % 200) for id in range(20_000)],
+        "call_log": numbered([call("delete_media", media_id=7)]),
+    }
+    data_dir, out_dir = write_exports(tmp_path / "data", site), tmp_path / "out"
+    loading.load_snapshot(spark, data_dir, out_dir)
+    before = TableStore(spark, out_dir)
+
+    with measured(spark) as work:
+        report = deletes.delete_media_cascade(spark, data_dir, out_dir)
+
+    after = TableStore(spark, out_dir)
+    replaced = {name: len(set(before.folders(name)) - set(after.folders(name))) for name in before.names}
+    assert {name: count for name, count in replaced.items() if count} == dict.fromkeys(
+        ["accounts", "media", "media_tags", "messages"], 1
+    )
+    assert work.rows_read < 5_000 and work.rows_written < 2_500
+    assert_rows(report, [(7, 100, 0, 1, 1, 0)])
+    assert after.read("messages").count() == 19_900
+
+
 def test_a_link_to_a_missing_tag_is_reported(spark, site):
     found = check_foreign_keys(site.replace(tags=table(spark, name=["board"])))
     assert_rows(found, [("media_tags", "tag_name", "10:blitz", None), ("category_tags", "tag_name", "1:blitz", None)])

@@ -12,7 +12,8 @@ from tests.support.ahead import run_ahead
 from tests.support.compare import EVERYTHING_IS_HOT, assert_matches_sql, settings
 
 WITH_SQL = sorted(path.name.removesuffix(".sql") for path in (resources.files("tallylight.plans") / "sql").iterdir())
-WITHOUT_SQL = sorted(set(JOBS) - {*WITH_SQL, "import_insert_dump", "import_site_dump"})
+WITH_OTHER_INPUT = ["import_insert_dump", "import_site_dump", "migrate_source_dump", "diff_snapshots"]
+WITHOUT_SQL = sorted(set(JOBS) - {*WITH_SQL, *WITH_OTHER_INPUT})
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "empty_dir"])

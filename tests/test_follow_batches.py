@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from itertools import groupby
 
 from tallylight import TableStore
 from tallylight.plans.loading import bulk_append_follows
-from tests.support.compare import assert_rows
-from tests.support.rows import Tables, account, follow, rows_in, write_exports
+from tallylight.session import HOT_KEY_ROWS
+from tests.support.compare import assert_rows, settings
+from tests.support.rows import Tables, account, at, deliver, follow, rows_in, write_exports
+from tests.support.work import measured
 
 
 def one_batch_at_a_time(tables: Tables) -> list[tuple]:
@@ -56,3 +59,55 @@ def test_in_a_chain_of_overlapping_batches_a_refused_one_blocks_nothing(spark, t
 
     assert {row.batch_id for row in report if row.outcome == "appended"} == {0, 2, 5, 7}
     assert_rows(report, one_batch_at_a_time(tables))
+
+
+def site_with(offers: list[dict], accounts: int) -> Tables:
+    offered = [{**row, "id": id} for id, row in enumerate(offers)]
+    return {"accounts": [account(id) for id in range(accounts)], "user_follows": [], "follow_batches": offered}
+
+
+def test_a_chain_of_two_thousand_batches_is_settled_in_one_walk(spark, tmp_path):
+    tables = site_with([follow(batch + step, 1, batch_id=batch) for batch in range(2_000) for step in (0, 1)], 2_001)
+
+    with measured(spark) as work:
+        report = bulk_append_follows(spark, write_exports(tmp_path, tables)).collect()
+
+    assert_rows(report, one_batch_at_a_time(tables))
+    assert work.jobs < 150
+
+
+def test_a_group_too_large_for_one_task_is_walked_in_stretches(spark, tmp_path):
+    chain = [follow(batch + step, 1, batch_id=2 * batch) for batch in range(40) for step in (0, 1)]
+    huge = [follow(user, star, batch_id=batch) for batch, star in ((31, 2), (33, 2), (35, 1)) for user in range(41)]
+    tables = site_with([*chain, *huge, follow(17, 1, batch_id=31)], 41)
+
+    with settings(spark, {HOT_KEY_ROWS.key: 30}):
+        assert_rows(bulk_append_follows(spark, write_exports(tmp_path, tables)), one_batch_at_a_time(tables))
+
+
+def test_late_rows_share_the_fate_of_their_batch(spark, tmp_path):
+    on_time = [follow(1, None, batch_id=1), follow(2, 1, at(2), batch_id=2), follow(2, 1, at(3), batch_id=3)]
+    late = [follow(1, 2, batch_id=1), follow(2, 99, batch_id=2), follow(0, 1, at(3), batch_id=3)]
+    tables = site_with(on_time + late, 3)
+    data_dir = write_exports(tmp_path / "data", {**tables, "follow_batches": tables["follow_batches"][:3]})
+    bulk_append_follows(spark, data_dir, tmp_path / "out")
+    deliver(data_dir, "follow_batches", tables["follow_batches"][2:])
+
+    assert_rows(bulk_append_follows(spark, data_dir, tmp_path / "out"), one_batch_at_a_time(tables))
+    assert_rows(TableStore(spark, tmp_path / "out").read("user_follows"), [(2, 1, at(3)), (0, 1, at(3))])
+
+
+def test_the_sample_in_random_halves_gives_the_rows_of_one_run(spark, sample_dir, tmp_path):
+    tables = rows_in(sample_dir, "accounts", "user_follows", "follow_batches")
+    rows = random.Random(0).sample(tables["follow_batches"], len(tables["follow_batches"]))
+    data_dir = write_exports(tmp_path / "data", {**tables, "follow_batches": []})
+
+    for half in (rows[::2], rows[1::2]):
+        deliver(data_dir, "follow_batches", half)
+        report = bulk_append_follows(spark, data_dir, tmp_path / "out")
+
+    assert_rows(report, expected := one_batch_at_a_time(tables))
+    appended = {row[0] for row in expected if row[2] == "appended"}
+    follows = [*tables["user_follows"], *[row for row in rows if row["id"] in appended]]
+    stored = TableStore(spark, tmp_path / "out").snapshot().once("user_follows")
+    assert_rows(stored, {(row["follower_id"], row["streamer_id"], row["begin_at"]) for row in follows})

@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-import random
-from datetime import date
-
 import pytest
 
 from tallylight import TableStore
-from tallylight.operators.replay import WRITE_OPS
 from tallylight.plans import audits, deletes, streams, writes
 from tallylight.plans.catalog import JOBS
 from tallylight.schema import EXPORTS
 from tallylight.sources.site import read_site
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_rows, bag
-from tests.support.rows import account, at, call, deliver, write_exports
-from tests.support.sequential import SequentialSite
+from tests.support.rows import account, at, call, write_exports
 from tests.support.work import measured
 
-OPS = {
-    "end_lives": ("end_live",),
-    "send_friend_requests": ("friend_request",),
-    "apply_watch_changes": ("watch",),
-    "apply_follows": ("follow",),
-    "apply_follow_log": ("follow", "unfollow"),
-    "replay_call_log": WRITE_OPS,
-}
 RETRIED = ["replay_call_log", "replay_with_deletes", "post_messages", "append_posted_messages", "send_friend_requests"]
 
 
@@ -56,50 +43,6 @@ def test_a_run_without_new_calls_writes_nothing(spark, messy_dir, tmp_path):
     assert set(tmp_path.rglob("*")) == written
 
 
-@pytest.fixture(scope="module")
-def stores_after_late_calls(request, spark, messy, tmp_path_factory):
-    root = tmp_path_factory.mktemp("late")
-
-    def deliver_late(job: str) -> TableStore:
-        calls = random.Random(job).sample(messy["call_log"], len(messy["call_log"]))
-        data_dir = write_exports(root / job / "data", {**messy, "call_log": []})
-        for delivery in (calls[::2], calls):
-            deliver(data_dir, "call_log", delivery)
-            JOBS[job](spark, data_dir, root / job / "out")
-        return TableStore(spark, root / job / "out")
-
-    return run_ahead(request, deliver_late)
-
-
-@pytest.mark.parametrize("job", OPS)
-def test_every_late_call_takes_effect_in_its_turn_or_is_listed(spark, messy, stores_after_late_calls, job):
-    store = stores_after_late_calls[job].result()
-    late = {row.seq for row in store.read("rejected_calls").where("reason = 'late'").collect()}
-    in_time = [row for row in messy["call_log"] if row["seq"] not in late]
-    expected, site = SequentialSite(messy).replay(in_time, OPS[job]), read_site(spark, store.root)
-
-    for name in ("accounts", "media", "user_follows", "friendships"):
-        rows = site.once(name).fillna(0, list({"followers", "viewers"}.intersection(site[name].columns)))
-        assert_rows(rows, expected.tables[name].values())
-    lines = [list(row.values())[1:] for row in expected.tables["messages"].values()]
-    assert_rows(site.once("messages").drop("id"), lines)
-
-
-def test_late_calls_of_a_finished_day_count_for_it_unless_overtaken(spark, tmp_path):
-    def tie(op: str, seq: int, day: int, user_id: int) -> dict:
-        return call(op, seq=seq, ts=at(day * 86_400), user_id=user_id, peer_id=1)
-
-    on_time = [tie("follow", 1, 0, 2), tie("follow", 9, 1, 3)]
-    data_dir = write_exports(tmp_path / "data", {"accounts": [account(id) for id in range(1, 5)], "call_log": on_time})
-    writes.resume_daily_follow_batches(spark, data_dir, tmp_path / "out")
-    deliver(data_dir, "call_log", [*on_time, tie("follow", 2, 0, 4), tie("unfollow", 3, 0, 3)])
-
-    report = writes.resume_daily_follow_batches(spark, data_dir, tmp_path / "out")
-
-    assert_rows(report, [(date(2024, 6, 1), 1, 2, 0, 2), (date(2024, 6, 2), 1, 1, 0, 3)])
-    assert_rows(TableStore(spark, tmp_path / "out").read("rejected_calls"), [(3, "unfollow", "late")])
-
-
 def test_erasure_is_complete_whether_it_comes_before_or_after_the_repair(spark, messy_dir, tmp_path):
     jobs = [deletes.repair_counters_after_deletes, deletes.delete_users_cascade]
     for name, ordered in (("one", jobs), ("other", jobs[::-1])):

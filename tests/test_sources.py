@@ -121,7 +121,7 @@ def test_a_table_that_is_laid_out_otherwise_is_filtered_and_then_rewritten(spark
     store.commit({"numbers": Replace(table(spark, n=[7]), odd)})
 
     assert_rows(store.read("numbers"), [(2,), (4,), (7,)])
-    assert store.is_partitioned("numbers", odd)
+    assert store.layout("numbers") == odd.only(None)
 
 
 def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
@@ -145,8 +145,9 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert not on_disk(outside)
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster)
 

@@ -1,48 +1,56 @@
-"""A small micro-batch costs what it touches, however much is stored."""
+"""A micro-batch costs what it touches, however much has come before it."""
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
 
 import pytest
-from pyspark.sql import DataFrameReader
 
 from tallylight import TableStore, read_exports
 from tallylight.session import STATE_BUCKETS
-from tallylight.streaming import counters, windows, writes
+from tallylight.sources.exports import stream_table
+from tallylight.streaming import calls, directory, ingest, windows
 from tests.support.ahead import run_ahead
 from tests.support.compare import settings
-from tests.support.rows import account, at, call, follow, frame, friendship, media, message, write_exports
-from tests.support.work import Work, measured
-
-ROWS, DAYS, BUCKETS = 4_000, 40, 40
-
-# Each step, whether it needs the site, and the op of the calls that it acts on. Sessions read messages instead.
-STEPS = {
-    "ingest": (writes.ingest_calls, False, "watch"),
-    "chat gate": (writes.gate_chat, True, "post_message"),
-    "friend requests": (writes.merge_friend_requests, True, "friend_request"),
-    "viewers": (counters.count_viewers, True, "watch"),
-    "followers": (counters.count_followers, True, "follow"),
-    "directory": (counters.update_live_directory, True, "watch"),
-    "chat rate": (windows.update_chat_rate, False, "post_message"),
-    "sessions": (windows.update_chat_sessions, False, None),
-    "credits": (windows.update_follow_credits, True, "watch"),
+from tests.support.rows import account, at, call, deliver, follow, friendship, media, message, write_exports
+from tests.support.work import Work
+
+ROWS, HOURS, BUCKETS = 4_000, 40, 40
+
+# Each stream, and the op of the calls that it acts on. Sessions read messages instead.
+STREAMS = {
+    "followers": (calls.follower_counts, "follow"),
+    "viewers": (calls.viewer_counts, "watch"),
+    "chat gate": (calls.chat_gate, "post_message"),
+    "friend requests": (calls.pending_friendships, "friend_request"),
+    "ingest": (lambda _: ingest.landed_calls(), "watch"),
+    "directory": (directory.live_directory, "watch"),
+    "chat rate": (lambda _: windows.chat_rate(), "post_message"),
+    "sessions": (lambda _: windows.chat_sessions(), None),
+    "credits": (windows.follow_credits, "watch"),
 }
 
 
-def arrival(op: str | None, number: int) -> dict:
-    user, other, time = number % ROWS, (number + number // ROWS + 7) % ROWS, at(number % DAYS * 86_400 + 40_000)
+@dataclass
+class Cost:
+    work: Work
+    state_rows: int
+    rewritten: set[str]
+
+
+def arrival(op: str | None, number: int, distance: int = 7) -> dict:
+    user, other, time = number % ROWS, (number + distance) % ROWS, at(number % HOURS * 10_800 + 1_800)
     if op is None:
         return message(number, time, sender_id=user, media_id=other)
     # The chat line is made up.
-    return call(op, seq=number, ts=time, user_id=user, peer_id=other, media_id=other, text="hi")
+    return call(op, seq=2 * number, ts=time, user_id=user, peer_id=other, media_id=other, text="hi")
 
 
 @pytest.fixture(scope="module")
-def exports(tmp_path_factory) -> str:
-    ids = range(ROWS)
-    site = {
+def cost_of_last(spark, tmp_path_factory):
+    """A function that feeds some deliveries to a stream, and returns what the last one cost."""
+    ids, root = range(ROWS), tmp_path_factory.mktemp("costs")
+    tables = {
         "accounts": [account(id) for id in ids],
         "media": [media(id, streamer_id=id) for id in ids],
         "categories": [{"id": 1}],
@@ -50,39 +58,61 @@ def exports(tmp_path_factory) -> str:
         "friendships": [friendship(id, id + 1) for id in ids],
         "messages": [arrival(None, id) for id in ids],
     }
-    return write_exports(tmp_path_factory.mktemp("wide"), site)
+    exports = write_exports(root / "exports", tables)
+
+    def feed(job: str, *deliveries: list[dict]) -> Cost:
+        (stream, op), folder = STREAMS[job], root / "-".join([*job.split(), *[str(len(rows)) for rows in deliveries]])
+        store, source = TableStore(spark, folder / "out"), "call_log" if op else "messages"
+        for rows in deliveries:
+            before = {name: set(store.folders(name)) for name in store.names}
+            deliver(folder, source, rows)
+            query = stream(read_exports(spark, exports)).start(stream_table(spark, str(folder), source), store)
+            query.awaitTermination()
+        return Cost(
+            Work().add_group(spark, str(query.runId)),
+            sum(state["numRowsUpdated"] for state in query.lastProgress["stateOperators"]),
+            {name for name, folders in before.items() if not folders.issubset(store.folders(name))},
+        )
+
+    with settings(spark, {STATE_BUCKETS.key: BUCKETS, "spark.sql.shuffle.partitions": 2}):
+        yield feed
+
+
+@pytest.fixture(scope="module")
+def costs_of_one_row(request, cost_of_last):
+    def measure(job: str) -> Cost:
+        op = STREAMS[job][1]
+        return cost_of_last(job, [arrival(op, number) for number in range(ROWS)], [arrival(op, ROWS, distance=8)])
+
+    return run_ahead(request, measure)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_batch_of_one_row_reads_its_own_partitions(costs_of_one_row, job):
+    cost = costs_of_one_row[job].result()
+    # Up to six partitions' worth of rows, each read once to look into it and once to rewrite it.
+    assert 0 < cost.work.rows_read < 2 * 6 * ROWS / BUCKETS and cost.work.rows_shuffled < ROWS / 5
+    assert 0 < cost.state_rows <= 5
 
 
 @pytest.fixture(scope="module")
-def costs(request, spark, exports):
-    """For each step, the work and the number of stored folders opened by two batches of one row after a backlog."""
-    opened, read = [], DataFrameReader.parquet
-
-    def recording(reader, *paths):
-        opened.extend(paths)
-        return read(reader, *paths)
-
-    def measure(job: str) -> list[tuple[Work, int]]:
-        (step, needs_site, op), store, batches = STEPS[job], TableStore(spark), []
-        run = partial(step, read_exports(spark, exports), store) if needs_site else partial(step, store)
-        batch_of = partial(frame, spark, "call_log" if op else "messages")
-        run(batch_of(arrival(op, number) for number in range(ROWS)))
-        for number in (ROWS, 2 * ROWS):
-            earlier = len(opened)
-            with measured(spark) as work:
-                run(batch_of([{**arrival(op, ROWS), "seq" if op else "id": number}]))
-            batches.append((work, sum(path.startswith(store.root) for path in opened[earlier:])))
-        return batches
-
-    with settings(spark, {STATE_BUCKETS.key: BUCKETS}), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameReader, "parquet", recording)
-        return run_ahead(request, measure)
-
-
-@pytest.mark.parametrize("job", STEPS)
-def test_a_batch_of_one_row_reads_its_own_partitions(costs, job):
-    works, folders = zip(*costs[job].result())
-    for work in works:
-        # Up to six partitions' worth of rows, each read once to look into it and once to rewrite it.
-        assert 0 < work.rows_read < 2 * 6 * ROWS / BUCKETS and work.rows_shuffled < ROWS / 5
-    assert 0 < folders[1] <= folders[0] < 15
+def costs_after_histories(request, cost_of_last):
+    def measure(job: str) -> list[Cost]:
+        op = STREAMS[job][1]
+        batch = [arrival(op, 10 * ROWS + 37 * step, distance=9) for step in range(100)]
+        # As in any real batch, some calls are long overdue and one was delivered before.
+        batch[:3] = {**batch[0], "seq": 1}, {**batch[1], "seq": 3}, arrival(op, 2)
+        return [cost_of_last(job, [arrival(op, number) for number in range(times * ROWS)], batch) for times in (1, 10)]
+
+    return run_ahead(request, measure)
+
+
+@pytest.mark.parametrize("job", list(STREAMS)[:5])
+def test_a_batch_of_a_hundred_calls_costs_the_same_after_ten_times_the_history(costs_after_histories, job):
+    short, long = costs_after_histories[job].result()
+
+    # One row of state for each call's seq, and at most one for its subject.
+    assert 99 <= short.state_rows == long.state_rows <= 200
+    assert long.work.rows_read <= 1.05 * short.work.rows_read
+    assert long.work.rows_written <= 1.05 * short.work.rows_written
+    assert long.rewritten == {"followers": {"accounts"}, "viewers": {"accounts", "media"}}.get(job, set())

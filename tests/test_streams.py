@@ -3,33 +3,19 @@
 from __future__ import annotations
 
 import random
-from functools import partial
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallylight import TableStore, read_exports
-from tallylight.operators.chat import CHAT_VERDICTS
-from tallylight.plans import equivalent_sql, streams
+from tallylight.plans import deletes, discovery, equivalent_sql, loading, streams, writes
 from tallylight.plans.catalog import JOBS
 from tallylight.sources.exports import stream_table
-from tallylight.streaming import counters, runner, windows, writes
+from tallylight.streaming import calls, ingest
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_sql, assert_rows, bag
-from tests.support.rows import (
-    account,
-    at,
-    call,
-    deliver,
-    frame,
-    friendship,
-    log_of,
-    media,
-    message,
-    numbered,
-    snapshot,
-    write_exports,
-)
+from tests.support.rows import account, at, call, deliver, follow, friendship, media, message, numbered, write_exports
 
 
 @pytest.fixture(scope="module")
@@ -60,13 +46,12 @@ def test_a_batch_that_fails_after_its_commit_is_not_applied_twice(spark, tmp_pat
     site = {"accounts": [account(1)], "media": [media(1)], "messages": [message(7, at(0))], "call_log": attempts}
     data_dir, out_dir = write_exports(tmp_path / "data", site), tmp_path / "out"
 
-    def commit_then_fail(store, batch):
-        writes.gate_chat(read_exports(spark, data_dir), store, batch)
+    def fail_after_the_commit(_):
         raise RuntimeError("made-up crash")
 
+    failing = replace(calls.chat_gate(read_exports(spark, data_dir)), derive=fail_after_the_commit)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        log = stream_table(spark, data_dir, "call_log")
-        runner.catch_up(log, TableStore(spark, out_dir), commit_then_fail, CHAT_VERDICTS)
+        failing.catch_up(stream_table(spark, data_dir, "call_log"), TableStore(spark, out_dir))
     deliver(data_dir, "call_log", [attempts[0], {**attempts[0], "seq": 0}])
     streams.stream_chat_gate(spark, data_dir, out_dir)
 
@@ -75,22 +60,51 @@ def test_a_batch_that_fails_after_its_commit_is_not_applied_twice(spark, tmp_pat
     assert_rows(store.read("rejected_calls"), [(2, "post_message", "unknown_media")])
 
 
-def test_a_running_query_takes_files_one_batch_at_a_time(spark, tmp_path):
-    data_dir = write_exports(tmp_path / "data", {"accounts": [account(1)], "media": [media(1), media(2)]})
-    store = TableStore(spark, tmp_path / "out")
-    step = partial(counters.count_viewers, read_exports(spark, data_dir))
+def test_the_lookups_see_each_batch_of_a_running_query(spark, tmp_path):
+    topics = [{"id": 1}, {"id": 2}]
+    site = {"accounts": [account(1)], "media": [media(1), media(2, category_id=2)], "categories": topics}
+    data_dir, store = write_exports(tmp_path / "data", site), TableStore(spark, tmp_path / "out", tmp_path / "data")
     log = stream_table(spark, data_dir, "call_log", files_per_batch=1)
+    # In turn, overtaken, refused, and late but overtaken only by the refused one.
+    arrivals = [(5, 1, [1, 0]), (3, 2, [1, 0]), (9, 99, [1, 0]), (8, 2, [0, 1])]
 
-    query = runner.start(log, store, step, counters.VIEWER_COUNTS, every="100 milliseconds")
+    query = calls.viewer_counts(read_exports(spark, data_dir)).start(log, store, every="100 milliseconds")
     try:
-        for seq, media_id, counts in ((5, 1, [(1, 1), (2, 0)]), (3, 2, [(1, 1), (2, 0)]), (8, 2, [(1, 0), (2, 1)])):
+        for seq, media_id, audiences in arrivals:
             deliver(data_dir, "call_log", numbered([call("watch", seq=seq, user_id=1, media_id=media_id)]))
             query.processAllAvailable()
-            assert_rows(store.read(counters.VIEWER_COUNTS), counts)
+            assert_rows(discovery.category_viewers(spark, store.root).select("id", "views"), enumerate(audiences, 1))
     finally:
         query.stop()
 
 
+def test_a_stream_starts_from_the_loads_and_deletes_of_its_store(spark, tmp_path):
+    log = numbered([call("delete_user", user_id=3), *[call("follow", user_id=id, peer_id=2) for id in (3, 1)]])
+    site = {"accounts": [account(id) for id in (1, 2, 3)], "user_follows": [follow(2, 1)], "call_log": log}
+    data_dir, out_dir = write_exports(tmp_path / "data", site), str(tmp_path / "out")
+    loading.load_snapshot(spark, data_dir, out_dir)
+    deletes.delete_users_cascade(spark, data_dir, out_dir)
+
+    assert_rows(streams.stream_follower_counts(spark, out_dir, out_dir), [(1, 1), (2, 1)])
+
+
+def test_a_stream_and_a_batch_job_with_another_log_give_each_others_calls_their_turn(spark, tmp_path):
+    site = {"accounts": [account(1)], "media": [media(id) for id in (1, 2, 3)]}
+    data_dir, other_dir, out_dir = write_exports(tmp_path / "data", site), str(tmp_path / "other"), tmp_path / "out"
+
+    def watch(folder: str, *moves: tuple[int, int]) -> None:
+        deliver(folder, "call_log", numbered(call("watch", seq=seq, user_id=1, media_id=to) for seq, to in moves))
+
+    watch(data_dir, (2, 1))
+    streams.stream_viewer_counts(spark, data_dir, out_dir)
+    watch(other_dir, (1, 3), (9, 2))
+    writes.replay_call_log(spark, data_dir, out_dir, log_dir=other_dir)
+    watch(data_dir, (1, 3), (5, 3))
+
+    assert_rows(streams.stream_viewer_counts(spark, data_dir, out_dir), [(1, 0), (2, 1), (3, 0)])
+    assert_rows(TableStore(spark, out_dir).read("handled_calls").select("seq"), [(1,), (2,), (5,), (9,)])
+
+
 def test_a_stream_reads_everything_again_after_its_store_starts_over(spark, tmp_path):
     data_dir, out_dir = write_exports(tmp_path / "data", {"messages": [message(1, at(0))]}), tmp_path / "out"
     streams.stream_chat_sessions(spark, data_dir, out_dir)
@@ -108,47 +122,49 @@ def test_a_stream_without_files_gives_the_stored_counters(spark, tmp_path):
     assert_rows(streams.stream_viewer_counts(spark, str(tmp_path)), [(1, 4)])
 
 
-def test_a_late_message_joins_two_sessions_and_leaves_no_stale_row(spark):
-    store = TableStore(spark)
+def test_a_late_message_joins_two_sessions_and_leaves_no_stale_row(spark, tmp_path):
+    deliver(tmp_path, "messages", [message(1, at(0)), message(2, at(1_200))])
+    assert streams.stream_chat_sessions(spark, str(tmp_path), tmp_path / "out").count() == 2
 
-    windows.update_chat_sessions(store, frame(spark, "messages", [message(1, at(0)), message(2, at(1_200))]))
-    assert store.read(windows.CHAT_SESSIONS).count() == 2
+    deliver(tmp_path, "messages", [message(3, at(600)), message(4, at(1_801))])
+    sessions = streams.stream_chat_sessions(spark, str(tmp_path), tmp_path / "out")
+    assert_rows(sessions, [(1, 1, at(0), at(1_200), 3), (1, 1, at(1_801), at(1_801), 1)])
 
-    windows.update_chat_sessions(store, frame(spark, "messages", [message(3, at(600)), message(4, at(1_801))]))
-    assert_rows(store.read(windows.CHAT_SESSIONS), [(1, 1, at(0), at(1_200), 3), (1, 1, at(1_801), at(1_801), 1)])
 
+def test_new_pairs_are_appended_and_only_a_turned_one_is_rewritten(spark, tmp_path):
+    site = {"accounts": [account(id) for id in (1, 2, 3)], "friendships": [friendship(3, 1)]}
+    data_dir, out_dir, folders = write_exports(tmp_path / "data", site), tmp_path / "out", []
 
-def test_a_late_earlier_request_turns_the_friendship_about(spark):
-    site = snapshot(spark, {"accounts": [account(id) for id in (1, 2, 3)], "friendships": [friendship(3, 1)]})
-    store = TableStore(spark)
+    for batch in ([(9, 1, 2)], [(7, 1, 2), (8, 2, 1), (1, 1, 3), (2, 1, 99), (10, 2, 3)], [(4, 2, 1), (2, 1, 99)]):
+        sent = (call("friend_request", seq=seq, user_id=sender, peer_id=receiver) for seq, sender, receiver in batch)
+        deliver(data_dir, "call_log", numbered(sent))
+        pending = streams.stream_friend_requests(spark, data_dir, out_dir)
+        folders.append(set((store := TableStore(spark, out_dir)).folders("friendships")))
 
-    for seq, sender, receiver in ((9, 1, 2), (4, 2, 1), (6, 1, 2), (1, 1, 3), (2, 1, 99), (2, 1, 99)):
-        batch = log_of(spark, call("friend_request", seq=seq, user_id=sender, peer_id=receiver))
-        writes.merge_friend_requests(site, store, batch)
+    assert folders[0] < folders[1] and len(folders[1] - folders[2]) == 1
+    assert_rows(pending, [(2, 1, 4, False), (2, 3, 10, False)])
+    assert_rows(store.read("friendships"), [(3, 1, True), (2, 1, False), (2, 3, False)])
+    refusals = [(2, "invalid_row"), *[(seq, "exists") for seq in (1, 7, 8, 9)]]
+    assert_rows(store.read("rejected_calls").drop("op"), refusals)
 
-    assert_rows(store.read("friendships"), [(3, 1, True), (2, 1, False)])
-    assert_rows(store.read("rejected_calls"), [(2, "friend_request", "invalid_row")])
 
-
-def test_credit_reaches_exactly_an_hour_back_at_every_alignment(spark):
-    site, store = snapshot(spark, {"media": [media(1)]}), TableStore(spark)
+def test_credit_reaches_exactly_an_hour_back_at_every_alignment(spark, tmp_path):
     waits = (-1, 0, 1, 1_023, 1_800, 3_599, 3_600, 3_601)
     cases = list(enumerate((second, wait) for second in range(0, 4_096, 37) for wait in waits))
     watches = [call("watch", user_id=user, media_id=1, ts=at(second - wait)) for user, (second, wait) in cases]
     follows = [call("follow", user_id=user, peer_id=1, ts=at(second)) for user, (second, _) in cases]
+    data_dir = write_exports(tmp_path, {"media": [media(1)], "call_log": numbered([*watches, *follows])})
 
-    windows.update_follow_credits(site, store, log_of(spark, *watches, *follows))
+    credits = streams.stream_watch_to_follow(spark, data_dir).select("user_id", "wait_seconds")
 
-    credits = store.read(windows.FOLLOW_CREDITS).select("user_id", "wait_seconds")
     assert_rows(credits, [(user, wait) for user, (_, wait) in cases if 0 <= wait <= 3_600])
 
 
-def test_malformed_calls_are_quarantined_with_a_reason(spark):
-    store = TableStore(spark)
-    batch = log_of(spark, call("watch", user_id=1), call("WATCH", user_id=1), call("end_live", media_id=1))
-
-    writes.ingest_calls(store, batch)
+def test_malformed_calls_are_quarantined_with_a_reason(spark, tmp_path):
+    log = numbered([call("watch", user_id=1), call("WATCH", user_id=1), call("end_live", media_id=1)])
+    streams.stream_ingest_calls(spark, write_exports(tmp_path / "data", {"call_log": log}), tmp_path / "out")
 
-    assert set(bag(store.read(writes.ACCEPTED_CALLS).select("seq"))) == {(1,)}
-    quarantined = store.read(writes.QUARANTINED_CALLS).select("seq", "reason")
+    store = TableStore(spark, tmp_path / "out")
+    assert set(bag(store.read(ingest.ACCEPTED_CALLS).select("seq"))) == {(1,)}
+    quarantined = store.read(ingest.QUARANTINED_CALLS).select("seq", "reason")
     assert_rows(quarantined, [(2, "unknown_op"), (3, "missing_publish")])
