@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A sieve has at most this many rows of 64 bits, whatever the number of keys, so it can always be broadcast.
-WORDS = 1 << 19
-
-
-def _word(key: Column) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(WORDS))
-
+from tallylight.session import SIEVE_BYTES
 
-def _bit(key: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+# With so many bits for each key, of which it sets four, about one row in two hundred passes by mistake.
+BITS_PER_KEY, MOST_HASHES = 16, 4
+# A row of the sieve holds so many words of 64 bits.
+_ROW_WORDS = 16
 
 
 class Sieve:
-    """A one-hash Bloom filter over a one-column table, built and probed with DataFrame functions alone.
+    """A Bloom filter over a one-column table, built and probed with DataFrame functions alone. The keys are read twice.
 
-    It lets through every row that has one of the keys, and a few others. With very many keys it lets
-    through all rows, so whatever follows it must be exact.
+    It lets through every row that has one of the keys, and a few others, so whatever follows it must be exact.
+    It grows with the number of keys up to the session's bound, so it can always be broadcast. Beyond that, each
+    key sets fewer bits and more rows pass.
     """
 
     def __init__(self, keys: DataFrame):
-        (self._key,) = keys.schema
-        key = F.col(self._key.name)
-        self._words = keys.groupBy(_word(key).alias("word")).agg(F.bit_or(_bit(key)).alias("bits"))
+        (self._key,), count, row_bits = keys.schema, max(keys.count(), 1), 64 * _ROW_WORDS
+        self._rows = math.ceil(min(count * BITS_PER_KEY, 8 * SIEVE_BYTES.of(keys.sparkSession)) / row_bits)
+        self._hashes = min(max(self._rows * row_bits // (2 * count), 1), MOST_HASHES)
+        places = keys.select(*self._place(F.col(self._key.name))).toDF("row", "word", "bits")
+        words = [F.bit_or(F.when(F.col("word") == word, F.col("bits")).otherwise(0)) for word in range(_ROW_WORDS)]
+        self._table = places.groupBy("row").agg(F.array(*words).alias("words"))
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """The rows that may have one of the keys."""
@@ -37,6 +40,17 @@ class Sieve:
         """All other rows. None of them has one of the keys."""
         return self._probe(rows, "left_anti")
 
+    def _place(self, key: Column) -> tuple[Column, Column, Column]:
+        """A key's row, its word in that row, and its bits in that word. Each takes its own part of one hash."""
+
+        def part(lowest_bit: int, values: int) -> Column:
+            return (F.shiftrightunsigned(F.xxhash64(key), lowest_bit) % values).cast("int")
+
+        one = F.lit(1).cast("long")
+        bits = [F.call_function("shiftleft", one, part(6 * number, 64)) for number in range(self._hashes)]
+        return part(32, self._rows), part(6 * MOST_HASHES, _ROW_WORDS), reduce(Column.bitwiseOR, bits)
+
     def _probe(self, rows: DataFrame, how: str) -> DataFrame:
-        key, words = rows[self._key.name].cast(self._key.dataType), F.broadcast(self._words)
-        return rows.join(words, (_word(key) == words["word"]) & (words["bits"].bitwiseAND(_bit(key)) != 0), how)
+        (row, word, bits), table = self._place(rows[self._key.name].cast(self._key.dataType)), F.broadcast(self._table)
+        none_missing = F.bitwise_not(table["words"][word]).bitwiseAND(bits) == 0
+        return rows.join(table, (row == table["row"]) & none_missing, how)

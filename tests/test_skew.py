@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallylight.functions import overlap
 from tallylight.functions.frames import asked_for, lookup, regroup, top_k
+from tallylight.functions.sieve import Sieve
 from tallylight.functions.timeline import Timeline
 from tallylight.plans.catalog import JOBS
-from tallylight.session import HOT_KEY_ROWS, HUB_MEMBERS
+from tallylight.session import HOT_KEY_ROWS, HUB_MEMBERS, SIEVE_BYTES
 from tallylight.sources.scratch import materialize
 from tests.support.compare import assert_rows, settings
 from tests.support.rows import table
@@ -79,6 +80,14 @@ def test_a_small_batch_cuts_a_stored_table_down_before_it_is_deduplicated(spark)
     assert outermost_step(large) == "Join"
 
 
+@pytest.mark.parametrize(("keys", "limit", "passing"), [(0, 1, 0), (35_000_000, None, 0.01), (100_000, 25_000, 0.45)])
+def test_a_sieve_grows_with_its_keys_and_still_sheds_rows_at_its_limit(spark, keys, limit, passing):
+    with settings(spark, {SIEVE_BYTES.key: limit or SIEVE_BYTES.default}):
+        sieve = Sieve(spark.range(keys))
+    passed = dict(sieve.hits(spark.range(-50_000, min(keys, 50_000))).groupBy(F.col("id") >= 0).count().collect())
+    assert passed.get(True, 0) == min(keys, 50_000) and passed.get(False, 0) <= passing * 50_000
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     plan = executed_plan(top_k(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], 2))
     assert "row_number(), 2, Partial" in plan
