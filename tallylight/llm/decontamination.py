@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, by SimHash of item-sized windows and without Python on executors.
 
-Documents are fingerprinted every few words, once for each size of item. An item is fingerprinted at every
-offset, with a window just so much shorter than itself that a copy of it must hold one of the document's
-windows whole. A multi-index finds all pairs of fingerprints within a Hamming radius. Each pair says where
+Documents are fingerprinted once for each size of item, at that size's own stride. An item is fingerprinted at
+every offset, with the largest size of window that a copy of it must hold whole, however long the item
+is. A multi-index finds all pairs of fingerprints within a Hamming radius. Each pair says where
 the item would begin in the document, and that passage is compared with the item exactly.
 
 An item that stays similar after an edit inside it, or when the document's edge cuts it short, is also filed under
@@ -16,17 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import lookup
+from tallylight.functions.frames import lookup, spread
+from tallylight.functions.sieve import Sieve
 from tallylight.llm.corpus import identified, store, store_counted, whole_text, with_texts, without
-from tallylight.llm.simhash import block_keys, multi_index, window_fingerprints
+from tallylight.llm.simhash import HALVES, WindowSize, block_keys, multi_index, window_fingerprints, window_sizes
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-# Window sizes in words; they are odd, so that no bit is tied. A longer item is covered by windows of the largest.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31)
-MAX_STRIDE = 4
-# An index with more rows than this is joined by shuffle instead of being broadcast.
+# Inserted and missing words move a passage away from where a window puts it, so it is also tried so far to each side.
+DRIFT_WORDS = 2
+# An index with more rows than this is not broadcast. A sieve of its keys is, and the windows that pass are shuffled.
 MAX_BROADCAST_KEYS = 2_000_000
 
+_SIZE_PARTS = ("words", "stride", "needs")
+
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0).alias("words")
@@ -53,30 +55,35 @@ def _intact_runs(threshold: float, shingle_words: int) -> Column:
     return F.array(*[shingles + F.size("words") - n_shingles for shingles in in_a_row]).alias("intact")
 
 
+def _index(items: DataFrame, radius: int) -> tuple[DataFrame, list[WindowSize]]:
+    """(block_key, item, n_words, offset, wanted) for the largest windows that `intact` runs hold; and their sizes."""
+    # Distinct lengths are few: there cannot be more of them than twice the root of the benchmark's words.
+    runs = items.select(F.explode("intact").alias("run")).agg(F.collect_set("run")).first()[0] or [1]
+    sizes = sorted({window_sizes(run)[-1] for run in runs})
+    table = F.array(*[F.struct(*[F.lit(getattr(size, name)).alias(name) for name in _SIZE_PARTS]) for size in sizes])
+    own = F.transform("intact", lambda run: F.element_at(F.filter(table, lambda size: size["needs"] <= run), -1))
+
+    # Dropping the first few words moves the windows that start at a multiple of the stride to every other offset.
+    shifts = F.explode(F.sequence(F.lit(0), F.array_max("own.stride") - 1)).alias("shift")
+    shifted = spread(items).withColumns({"n_words": F.size("words"), "own": own}).drop("intact").select("*", shifts)
+    windows = window_fingerprints(shifted.withColumn("words", F.slice("words", F.col("shift") + 1, "n_words")), sizes)
+    is_own = F.exists("own", lambda size: (size["words"] == F.col("size")) & (F.col("shift") < size["stride"]))
+    offset = (F.col("start") + F.col("shift")).alias("offset")
+    filed = multi_index(windows.where(is_own), radius)
+    return filed.select("block_key", "item", "n_words", offset, F.col("fingerprint").alias("wanted")), sizes
+
+
 def _candidates(texts: DataFrame, items: DataFrame, threshold: float, shingle_words: int, radius: int) -> DataFrame:
     """(doc_id, item, n_words, start): the passages with a window near one of an item's. `start` may be negative."""
-    items = items.select("item", "words", F.size("words").alias("n_words"), _intact_runs(threshold, shingle_words))
-    runs = items.select(F.explode("intact").alias("words"))
-    runs = runs.agg(F.collect_set(F.least("words", F.lit(WINDOW_SIZES[-1] + MAX_STRIDE)))).first()[0] or [1]
-    stride = min(MAX_STRIDE, max(1, min(runs) // 4))
-    sizes = sorted({max(size for size in WINDOW_SIZES if size + stride - 1 <= words) for words in runs})
-
-    def size_number(words: Column) -> Column:
-        return F.size(F.filter(F.lit(sizes), lambda size: size + stride - 1 <= words)) - 1
-
-    items = items.withColumn("own_sizes", F.transform("intact", size_number))
-    item_windows = window_fingerprints(items, sizes, 1).where(F.array_contains("own_sizes", F.col("size_number")))
-    index = multi_index(item_windows, radius).select(
-        "block_key", "item", "n_words", F.col("start").alias("offset"), F.col("fingerprint").alias("wanted")
-    )
+    index, sizes = _index(items.select("item", "words", _intact_runs(threshold, shingle_words)), radius)
     index, n_keys = store_counted(index)
-
-    windows = window_fingerprints(texts.select("doc_id", _words()), sizes, stride).select("*", block_keys())
-    return (
-        windows.join(index.hint("broadcast" if n_keys <= MAX_BROADCAST_KEYS else "merge"), "block_key")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius)
-        .select("doc_id", "item", "n_words", (F.col("start") - F.col("offset")).alias("start"))
-    )
+    windows = window_fingerprints(texts.select("doc_id", _words()), sizes).select("*", block_keys())
+    if n_keys <= MAX_BROADCAST_KEYS:
+        met = windows.join(F.broadcast(index), "block_key")
+    else:
+        met = Sieve(index.select("block_key")).hits(windows).join(index.hint("merge"), "block_key")
+    near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius // HALVES)
+    return near.select("doc_id", "item", "n_words", (F.col("start") - F.col("offset")).alias("start"))
 
 
 def _similarities(passages: DataFrame, items: DataFrame, n_items: int, shingle_words: int) -> DataFrame:
@@ -102,7 +109,7 @@ def _similarities(passages: DataFrame, items: DataFrame, n_items: int, shingle_w
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5, radius: int = 7
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5, radius: int = 3
 ) -> DataFrame:
     """(doc_id, item_id, start_word, similarity) for each item of `benchmark` (item_id, text) in each document.
 
@@ -126,6 +133,8 @@ def find_leaks(
         with_texts(places, texts)
         .select("doc_id", "at", _words())
         .select("doc_id", "words", F.inline("at"))
+        .withColumn("start", F.explode(F.sequence(F.col("start") - DRIFT_WORDS, F.col("start") + DRIFT_WORDS)))
+        .where(F.col("start") + F.col("n_words") > 0)
         .select("doc_id", "item", "start", passage.alias("passage"))
         .distinct()
     )

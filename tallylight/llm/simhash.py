@@ -1,19 +1,64 @@
-"""64-bit SimHash of word windows, and multi-index search by Hamming distance, as plain column arithmetic."""
+"""128-bit SimHash of word windows of any length, and multi-index search by Hamming distance, as column arithmetic.
+
+A feature is a pair of neighbouring words, wherever in the window it stands, and a fingerprint's bit is the majority of
+that bit among the features' hashes. The counters are bit-sliced: plane `d` holds binary digit `d` of 64 of them, so a
+few bitwise operations add them all. Features are summed into tiles of 2, 4, 8 and so on, each from two of the level
+below, and a window is two or three tiles. So a text costs about the same however long its windows are.
+
+The two halves of a fingerprint are computed alike, in a row each.
+"""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import combinations, count, takewhile, zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKS, BLOCK_BITS = 4, 16
+HALVES, BLOCKS, BLOCK_BITS = 2, 4, 32
+
+# Up to this level, tiles lie end to end. Larger ones overlap, so that windows are never further apart.
+_LAST_ABUTTING_LEVEL = 3
+
+
+class WindowSize(NamedTuple):
+    """A window of some `tiles` of 2 ** `level` features. At level 0, for the shortest, a feature is a single word."""
+
+    level: int
+    tiles: int
+
+    @property
+    def words(self) -> int:
+        return (self.tiles << self.level) + (self.level > 0)
 
+    @property
+    def stride(self) -> int:
+        return 1 << min(self.level, _LAST_ABUTTING_LEVEL)
 
-def _place_hash(place: int) -> int:
-    return int.from_bytes(hashlib.sha256(bytes([place])).digest()[:8], signed=True)
+    @property
+    def needs(self) -> int:
+        """The fewest words in a row that hold such a window wherever they begin."""
+        return self.words + self.stride - 1
+
+
+def window_sizes(words: int) -> list[WindowSize]:
+    """All sizes that fit into so many words, rising. The last covers at least half of them."""
+
+    def every_size() -> Iterator[WindowSize]:
+        yield WindowSize(0, 1)
+        yield from (WindowSize(level, tiles) for level in count() for tiles in (2, 3))
+
+    return list(takewhile(lambda size: size.needs <= words, every_size()))
+
+
+def _added(one: Sequence[str], other: Sequence[str]) -> list[str]:
+    """SQL for the planes of the sum of two counters, lowest first."""
+    planes, carry = [f"({one[0]} ^ {other[0]})"], f"({one[0]} & {other[0]})"
+    for a, b in zip_longest(one[1:], other[1:], fillvalue="0L"):
+        planes, carry = [*planes, f"({a} ^ {b} ^ {carry})"], f"(({a} & {b}) | ({carry} & ({a} | {b})))"
+    return [*planes, carry]
 
 
 def _at_least(planes: Sequence[str], count: int) -> str:
@@ -24,51 +69,76 @@ def _at_least(planes: Sequence[str], count: int) -> str:
     return reached
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """Turn the list `words` into (start, size_number, fingerprint) for each window of each odd size.
-
-    A feature is a word at its place in the window, so the repeats of a frequent word cannot outvote the rest.
-    A fingerprint's bit is the majority of that bit among the features' hashes. The 64 counters are bit-sliced:
-    plane `d` holds binary digit `d` of them all, so a few bitwise operations add two more words to every
-    counter. Windows with one start share that work, and all of it runs as generated code.
+def _tiles(level: int) -> str:
+    """SQL for a level's tiles, one for each stride, from those below. A tile lists its planes, highest first."""
+    below = f"level{level - 1}" if level > 1 else "pairs"
+    stride_below = WindowSize(level - 1, 1).stride
+    step, gap = WindowSize(level, 1).stride // stride_below, (1 << level - 1) // stride_below
+    firsts = f"sequence(0, greatest(size({below}) - {gap + 1}, 0), {step})"
+    parts = [f"transform({firsts}, at -> get({below}, at + {offset}))" for offset in (0, gap)]
+    planes = [[f"{part}[{digit}]" for digit in reversed(range(level))] if level > 1 else [part] for part in "ab"]
+    return f"zip_with({', '.join(parts)}, (a, b) -> array({', '.join(reversed(_added(*planes)))})) AS level{level}"
+
+
+def _with_tiles(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Replace `words` by a row for each `half` and `level`, with all its `tiles` and the text's `length` in words."""
+    kept = [*(name for name in rows.columns if name != "words"), "half", "length"]
+    hashed = rows.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
+    tiled = hashed.select("*", F.size("words").alias("length"), F.explode(F.lit(list(range(HALVES)))).alias("half"))
+    tiled = tiled.selectExpr(
+        *kept,
+        "transform(words, word -> array(xxhash64(word, half))) AS level0",
+        "zip_with(words, slice(words, 2, length), (a, b) -> xxhash64(a, b, half)) AS pairs",
+    )
+    for level in range(1, max(levels) + 1):
+        tiled = tiled.selectExpr("*", _tiles(level))
+    each = [F.struct(F.lit(level).alias("level"), F.col(f"level{level}").alias("tiles")) for level in levels]
+    return tiled.select(*kept, F.inline_outer(F.array(*each)))
+
+
+def window_fingerprints(rows: DataFrame, sizes: Sequence[WindowSize]) -> DataFrame:
+    """Turn the list `words` into (start, size, half, fingerprint) for the windows of each size, given in words.
+
+    Windows start at every multiple of their size's stride. A bit that half of the features have is not set.
     """
-    others = [name for name in rows.columns if name != "words"]
-    hashed = rows.select(*others, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - min(sizes), F.lit(0)), F.lit(stride))
-    windows = hashed.select("*", F.explode(starts).alias("start"))
-    windows = windows.withColumn("ahead", F.slice("hashes", F.col("start") + 1, max(sizes)))
-
-    def word(step: int) -> str:
-        return f"coalesce(get(ahead, {step}), 0L) ^ {_place_hash(step)}L"
-
-    carried, planes = [*others, "ahead", "start"], ["plane0"]
-    windows = windows.selectExpr(*carried, f"{word(0)} AS plane0")
-    for size in range(1, max(sizes) + 1, 2):
-        if size > 1:
-            windows = windows.selectExpr("*", f"{word(size - 2)} AS one", f"{word(size - 1)} AS two")
-            sums, carry = ["plane0 ^ one ^ two"], "((one & two) | (plane0 & (one | two)))"
-            for plane in planes[1:]:
-                sums, carry = [*sums, f"{plane} ^ {carry}"], f"({plane} & {carry})"
-            planes = [f"plane{digit}" for digit in range(size.bit_length())]
-            windows = windows.selectExpr(*carried, *map("{} AS {}".format, [*sums, carry], planes))
-        if size in sizes:
-            windows = windows.selectExpr("*", f"{_at_least(planes, size // 2 + 1)} AS majority{size}")
-            carried.append(f"majority{size}")
-
-    each = F.posexplode(F.array(*[f"majority{size}" for size in sizes])).alias("size_number", "fingerprint")
-    fingerprints = windows.select(*others, "start", F.size("ahead").alias("room"), each)
-    return fingerprints.where(F.lit(list(sizes))[F.col("size_number")] <= F.col("room")).drop("room")
+    others, top = [name for name in rows.columns if name != "words"], max(sizes).level
+    windows = _with_tiles(rows, sorted({size.level for size in sizes}))
+    windows = windows.selectExpr("*", "explode(sequence(0, greatest(size(tiles) - 1, 0))) AS at")
+    kept = [*others, "half", "length", "level", "at"]
+    further = f"greatest(level - {_LAST_ABUTTING_LEVEL}, 0)"
+    tiles = [f"tile{number}" for number in range(max(size.tiles for size in sizes))]
+    picked = [f"get(tiles, at + ({number} << {further})) AS {tile}" for number, tile in enumerate(tiles)]
+    windows = windows.selectExpr(*kept, *picked)
+
+    planes: list[str] = []
+    for number, tile in enumerate(tiles, 1):
+        # A lower level has fewer planes. Filling up its low end scales its counts, so one threshold serves all levels.
+        digits = {f"{tile}_{digit}": f"coalesce(get({tile}, {top - digit}), 0L)" for digit in range(top + 1)}
+        sums = _added(planes, list(digits)) if planes else list(digits)
+        planes = [f"sum{number}_{digit}" for digit in range((number << top).bit_length())]
+        windows = windows.selectExpr("*", *[f"{value} AS {name}" for name, value in digits.items()])
+        windows = windows.selectExpr("*", *map("{} AS {}".format, sums, planes))
+        windows = windows.selectExpr("*", f"{_at_least(planes, (number << top) // 2 + 1)} AS majority{number}")
+
+    majorities = ", ".join(f"majority{number + 1}" for number in range(len(tiles)))
+    fingerprints = windows.selectExpr(*kept, f"posexplode(array({majorities})) AS (more_tiles, fingerprint)")
+    is_wanted = (F.col("level") * len(tiles) + F.col("more_tiles")).isin(
+        *[size.level * len(tiles) + size.tiles - 1 for size in sizes]
+    )
+    start = F.expr(f"at << least(level, {_LAST_ABUTTING_LEVEL})").alias("start")
+    words = F.expr("((more_tiles + 1) << level) + least(level, 1)").alias("size")
+    whole = fingerprints.where(is_wanted & (start + words <= F.col("length")))
+    return whole.select(*others, start, words, "half", "fingerprint")
 
 
 def block_keys() -> Column:
-    """One join key for each block of `fingerprint`. Keys of different blocks or window sizes differ."""
-    block_range = 1 << BLOCK_BITS
+    """One join key for each block in a half of `fingerprint`. Keys of different blocks or window sizes differ."""
+    per_half = BLOCKS // HALVES
     keys = [
         F.shiftright("fingerprint", block * BLOCK_BITS)
-        .bitwiseAND(block_range - 1)
-        .bitwiseOR(block * block_range)
-        .bitwiseOR(F.shiftleft("size_number", (BLOCKS * block_range - 1).bit_length()))
-        for block in range(BLOCKS)
+        .bitwiseAND((1 << BLOCK_BITS) - 1)
+        .bitwiseOR(F.shiftleft(F.col("size").cast("long") * BLOCKS + F.col("half") * per_half + block, BLOCK_BITS))
+        for block in range(per_half)
     ]
     return F.explode(F.array(*keys)).alias("block_key")
 
@@ -76,13 +146,14 @@ def block_keys() -> Column:
 def multi_index(fingerprints: DataFrame, radius: int) -> DataFrame:
     """File each fingerprint under so many block keys that it shares one with any other within `radius` bits.
 
-    If two fingerprints differ in at most `radius` bits, then in some block they differ in at most
-    `radius // BLOCKS` (Norouzi, Punjani and Fleet, 2012). So the other side need only look up its own blocks.
+    If two fingerprints differ in at most `radius` bits, then in some half they differ in at most `radius // HALVES`,
+    and in one of its blocks in at most `radius // BLOCKS` (Norouzi, Punjani and Fleet, 2012). So the other side need
+    only look up its own blocks, and up to a radius of three each block is filed once.
     """
     flips = [
         sum(1 << bit for bit in bits)
-        for count in range(radius // BLOCKS + 1)
-        for bits in combinations(range(BLOCK_BITS), count)
+        for flipped in range(radius // BLOCKS + 1)
+        for bits in combinations(range(BLOCK_BITS), flipped)
     ]
     filed = fingerprints.select("*", block_keys()).withColumn("flip", F.explode(F.lit(flips)))
     return filed.withColumn("block_key", F.col("block_key").bitwiseXOR(F.col("flip"))).drop("flip")

@@ -1,16 +1,17 @@
-import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallylight.llm import decontamination, queries
-from tallylight.llm.decontamination import WINDOW_SIZES, drop_leaks, find_leaks
-from tallylight.llm.simhash import block_keys, multi_index, window_fingerprints
+from tallylight.llm.decontamination import drop_leaks, find_leaks
+from tallylight.llm.simhash import block_keys, multi_index, window_fingerprints, window_sizes
 from tests.llm.support import corpus, edited, prose, texts_in
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, bag
+from tests.support.work import measured
 
 
 def benchmark(spark, items):
@@ -22,40 +23,61 @@ def signed(bits: int) -> int:
 
 
 def test_fingerprints_are_bitwise_majorities(spark):
-    rows = spark.createDataFrame([(prose(1, 50).split(),)], "words array<string>")
-    (hashes,) = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()
+    rows, sizes = spark.createDataFrame([(prose(1, 150).split(),)], "words array<string>"), window_sizes(140)
 
-    def majority(words: list[int]) -> int:
-        window = [word ^ int.from_bytes(hashlib.sha256(bytes([at])).digest()[:8]) for at, word in enumerate(words)]
+    def features(half: int, pairs: bool) -> list[int]:
+        following = "xxhash64(get(words, at + 1)), " if pairs else ""
+        return rows.selectExpr(f"transform(words, (one, at) -> xxhash64(xxhash64(one), {following}{half}))").first()[0]
+
+    def majority(window: list[int]) -> int:
         return signed(sum((2 * sum(each >> bit & 1 for each in window) > len(window)) << bit for bit in range(64)))
 
-    windows = [(at, number, size) for number, size in enumerate(WINDOW_SIZES) for at in range(0, 51 - size, 3)]
-    expected = [(at, number, majority(hashes[at : at + size])) for at, number, size in windows]
-    assert_rows(window_fingerprints(rows, WINDOW_SIZES, 3), expected)
+    hashes = {(half, pairs): features(half, pairs) for half in (0, 1) for pairs in (False, True)}
+    expected = [
+        (at, size.words, half, majority(hashes[half, size.level > 0][at : at + (size.tiles << size.level)]))
+        for size in sizes
+        for at in range(0, 151 - size.words, size.stride)
+        for half in (0, 1)
+    ]
+    assert_rows(window_fingerprints(rows, sizes), expected)
+
+
+def test_windows_grow_with_the_item_and_an_inserted_word_moves_few_bits(spark):
+    assert all(words / 2 < window_sizes(words)[-1].words <= words for words in range(1, 5_000))
+    words, size = prose(1, 300).split(), window_sizes(300)[-1]
+    rows = spark.createDataFrame([(words,), ([words[0], "inserted", *words[1:]],)], "words array<string>")
+
+    first = window_fingerprints(rows, [size]).where("start = 0")
+    halves = first.groupBy("half").agg(F.bit_count(F.bit_xor("fingerprint")).alias("apart"))
+
+    assert size.words == 257 and sum(row.apart for row in halves.collect()) < 16
 
 
 def test_the_generated_code_is_small_enough_to_be_compiled(spark, capsys):
     rows = spark.range(1).select("id", F.split(F.col("id").cast("string"), " ").alias("words"))
-    window_fingerprints(rows, WINDOW_SIZES, 1).select("*", block_keys()).explain("codegen")
+    window_fingerprints(rows, window_sizes(2_000)).select("*", block_keys()).explain("codegen")
     # The JVM only interprets a method of more than 8,000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7_500
 
 
 @pytest.mark.parametrize("radius", [3, 7, 11])
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
-    draw, schema = random.Random(radius), "size_number int, fingerprint long"
-    centre = draw.getrandbits(64)
-    near = {signed(centre ^ sum(1 << bit for bit in draw.sample(range(64), radius))) for _ in range(2_000)}
-    index = multi_index(spark.createDataFrame([(2, signed(centre))], schema), radius)
-    probes = spark.createDataFrame([(2, each) for each in near], schema).select("fingerprint", block_keys())
-    assert {row.fingerprint for row in probes.join(index, "block_key", "left_semi").collect()} == near
+    def in_halves(fingerprints: list[int]):
+        rows = [(at, 9, half, signed(each >> 64 * half)) for at, each in enumerate(fingerprints) for half in (0, 1)]
+        return spark.createDataFrame(rows, "number int, size int, half int, fingerprint long")
+
+    draw = random.Random(radius)
+    centre = draw.getrandbits(128)
+    near = [centre ^ sum(1 << bit for bit in draw.sample(range(128), radius)) for _ in range(2_000)]
+    probes, index = in_halves(near).select("number", block_keys()), multi_index(in_halves([centre]), radius)
+    assert {row.number for row in probes.join(index, "block_key", "left_semi").collect()} == set(range(2_000))
 
 
-@pytest.mark.parametrize(("lengths", "broadcast"), [(range(17, 90), 2_000_000), (range(1, 20), 0)])
+@pytest.mark.parametrize(("lengths", "broadcast"), [([*range(17, 90), 136, 263, 700], 2_000_000), (range(1, 20), 0)])
 def test_verbatim_items_are_found_at_every_length_and_offset(spark, monkeypatch, lengths, broadcast):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", broadcast)
     items = {length: edited(prose(0, length), length, length) for length in lengths}
-    places = [(length, offset) for length in lengths for offset in range(5)]
+    places = [(length, offset) for length in lengths for offset in range(9)]
     docs = [f"{prose(1, offset)} {items[length].upper()}!! {prose(2, offset % 2)}" for length, offset in places]
     leaks = find_leaks(corpus(spark, enumerate(docs)), benchmark(spark, items.items()))
     assert_rows(leaks, [(doc_id, *place, 1.0) for doc_id, place in enumerate(places)])
@@ -68,7 +90,7 @@ def test_items_cut_by_the_edge_of_a_document_are_found_at_every_alignment(spark,
     for length, item in items.items():
         words, fewest = item.split(), math.ceil(0.75 * (length - 4)) + 4
         for kept in (fewest - 1, fewest, fewest + 1):
-            at_the_end = [(offset, [prose(1, offset), *words[:kept]]) for offset in range(12, 16)]
+            at_the_end = [(offset, [prose(1, offset), *words[:kept]]) for offset in range(12, 20)]
             for offset, text in [*at_the_end, (0, [*words[-kept:], prose(2, 12)]), (0, words[:kept])]:
                 if kept >= fewest:
                     expected.append((len(docs), length, offset, (kept - 4) / (length - 4)))
@@ -91,6 +113,63 @@ def test_every_lightly_edited_item_is_found_and_no_heavily_edited_one(spark):
     assert_rows(leaks.select("doc_id", "item_id"), [(number, number) for number in range(120)])
 
 
+def sliding_weighted_jaccard(docs: list[str], items: list[str]) -> set[tuple[int, int]]:
+    def shingles(words: list[str]) -> set:
+        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+
+    sets = [shingles(item.split()) for item in items]
+    holders = Counter(shingle for own in sets for shingle in own)
+
+    def weight(some: set) -> int:
+        return sum(round(1000 * math.log1p(len(items) / max(holders[shingle], 1))) for shingle in some)
+
+    def holds(words: list[str], own: set, length: int) -> bool:
+        passages = (shingles(words[max(start, 0) : start + length]) for start in range(1 - length, len(words)))
+        return any(weight(own & other) >= 0.75 * weight(own | other) for other in passages)
+
+    return {
+        (doc_id, item_id)
+        for doc_id, words in enumerate(map(str.split, docs))
+        for item_id, own in enumerate(sets)
+        if weight(own & shingles(words)) >= 0.75 * weight(own) and holds(words, own, len(items[item_id].split()))
+    }
+
+
+def test_recall_on_edited_and_templated_items_against_sliding_comparison(spark):
+    draw = random.Random(5)
+    items = [f"{prose(0, 12) * (seed % 2)} {prose(seed, draw.randint(10, 300))}".strip() for seed in range(1, 81)]
+
+    def roughly(item: str) -> str:
+        words = item.split()
+        for place in draw.sample(range(len(words)), draw.randint(0, 1 + len(words) // 30)):
+            words[place : place + 1] = draw.choice([["changed"], [], [*words[place : place + 1], "added"]])
+        return " ".join(words)
+
+    docs = [f"{prose(100, draw.randrange(9))} {roughly(item)} {prose(101, draw.randrange(3))}" for item in items * 2]
+    leaks = find_leaks(corpus(spark, enumerate(docs)), benchmark(spark, enumerate(items)))
+
+    found, expected = bag(leaks.select("doc_id", "item_id")), sliding_weighted_jaccard(docs, items)
+    assert len(expected) > 100 and found.keys() <= expected and len(found) >= 0.97 * len(expected)
+
+
+def test_a_short_item_changes_no_other_items_candidates(spark):
+    items = [(number, prose(number, 20 + number).split()) for number in range(1, 30)]
+    texts = corpus(spark, [(number, edited(" ".join(words), number, 2)) for number, words in items])
+
+    def candidates(listed: list):
+        return decontamination._candidates(texts, spark.createDataFrame(listed, ["item", "words"]), 0.75, 5, 3)
+
+    assert_rows(candidates([*items, (0, ["one", "two", "three"])]), candidates(items))
+
+
+def test_a_benchmark_too_large_to_broadcast_has_few_of_the_corpus_windows_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", 0)
+    docs, items = corpus(spark, [(seed, prose(seed, 2_000)) for seed in range(100)]), [(1, prose(7, 40))]
+    with measured(spark) as work:
+        assert_rows(find_leaks(docs, benchmark(spark, items)), [(7, 1, 0, 1.0)])
+    assert work.rows_shuffled < 200_000 / 20
+
+
 def test_shingles_that_many_items_share_weigh_less(spark):
     instruction = prose(1, 40)
     items = [(number, f"{instruction} {edited('a b c d', number, 4)}") for number in range(30)]
