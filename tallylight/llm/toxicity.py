@@ -4,8 +4,9 @@ Moderation confirms that some texts are toxic, and says nothing about the rest.
 texts, the loss on the clean ones can still be estimated: it is the loss on unlabelled text, less the toxic
 texts' part in it. That estimate is kept from turning negative, which is how such a model overfits.
 
-Spark counts over the whole corpus which words and word stems are over-represented in the toxic examples.
-A linear model on those is fitted on a bounded sample, and scores every text in one pass without a shuffle.
+Words and word stems are hashed to a fixed number of features. Spark counts over the whole corpus which of those
+are over-represented in the toxic examples. A linear model on all of them is fitted on a bounded sample, and scores
+every text in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,15 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylight.functions.sieve import Sieve
 from tallylight.llm.adam import Adam
 from tallylight.llm.buffers import Texts, WideReader, changes, mix, offsets_of, word_slices
 from tallylight.llm.corpus import draw, share_for, store, store_counted, whole_text
 from tallylight.llm.workers import CHUNK_BYTES, Batches, map_batches, of_text
 
 STEM_BYTES = 5
-# Features are counted over the corpus if so many toxic texts have them.
-MIN_EXAMPLES = 3
+# Hashing to so many bits bounds the counts and the model, however many words the corpus has.
+FEATURE_BITS = 22
 # Counts become rates per so many words. As many are added to a text's length, which steadies short texts.
 RATE_WORDS = 100
 LEARNING_RATE, SHRINKAGE = 0.15, 2e-6
@@ -37,16 +37,17 @@ LEARNING_RATE, SHRINKAGE = 0.15, 2e-6
 SPARSITY = 0.1
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+_CELL = ["column", "value"]
 
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, hash) for every lower-cased word and every stem of a longer word, and each text's number of words."""
+    """(text, feature) for every lower-cased word and every stem of a longer word, and each text's number of words."""
     lowered = Texts.of(pc.utf8_lower(texts.to_arrow().view(pa.large_string())))
     starts, lengths, offsets = word_slices(lowered, _IN_WORD)
     reader, owners = WideReader(lowered.data), np.repeat(np.arange(len(texts)), np.diff(offsets))
     long = np.flatnonzero(lengths > STEM_BYTES)
     hashes = np.concatenate([reader.hash(starts, lengths), mix(reader.read(starts[long], STEM_BYTES))])
-    return np.concatenate([owners, owners[long]]), hashes.view(np.int64), np.diff(offsets)
+    return np.concatenate([owners, owners[long]]), (hashes >> 64 - FEATURE_BITS).view(np.int64), np.diff(offsets)
 
 
 class _Rates(NamedTuple):
@@ -96,47 +97,52 @@ class ToxicityModel:
         return pa.array(_logistic(self.lexicon.rates(texts).times(self.weights) + self.bias))
 
 
-def _partial_counts(rows: DataFrame) -> DataFrame:
-    """(feature, texts): how many texts have each feature, in parts that are still to be summed."""
+def _texts_per_feature(rows: DataFrame, wanted: np.ndarray | None = None) -> pd.Series:
+    """How many texts have each feature, or each of the `wanted` ones. Features that no text has are left out."""
+    shared = rows.sparkSession.sparkContext.broadcast(wanted)
 
-    def distinct_features(batches: Batches) -> Batches:
-        for texts in (chunk for batch in batches for chunk in Texts.of(batch["text"]).chunks(8 * CHUNK_BYTES)):
-            owners, hashes, _ = _features(texts)
-            numbers, distinct = pd.factorize(hashes)
-            cells = np.sort(numbers << 32 | owners)
-            yield pa.record_batch({"feature": distinct, "texts": np.bincount(cells[changes(cells)] >> 32)})
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(1 << FEATURE_BITS, np.uint32)
+        for texts in (chunk for batch in batches for chunk in Texts.of(batch["text"]).chunks(CHUNK_BYTES)):
+            owners, features, _ = _features(texts)
+            cells = np.sort(features << 32 | owners)
+            np.add.at(counts, cells[changes(cells)] >> 32, np.uint32(1))
+        seen = np.flatnonzero(counts) if shared.value is None else shared.value[counts[shared.value] > 0]
+        yield pa.record_batch({"feature": seen, "texts": counts[seen].astype(np.int64)})
 
-    return map_batches(rows, distinct_features, "feature long, texts long")
+    totals = map_batches(rows, count, "feature long, texts long").groupBy("feature").sum("texts").toArrow()
+    return pd.Series(totals[1].to_numpy(), totals[0].to_numpy()).sort_index()
 
 
-def _telling_features(toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, least: float, limit: int) -> _Lexicon:
-    """The `limit` features most over-represented in the toxic texts. Spark ranks them all; only those are collected."""
-    in_toxic = _partial_counts(toxic).groupBy("feature").agg(F.sum("texts").alias("in_toxic"))
-    candidates = store(in_toxic.where(F.col("in_toxic") >= MIN_EXAMPLES))
-    seen = Sieve(candidates.select("feature")).hits(_partial_counts(unlabelled))
-    in_corpus = seen.groupBy("feature").agg(F.sum("texts").alias("in_corpus"))
+def _telling_features(toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, least: float) -> _Lexicon:
+    """All features that the toxic texts have `least` standard deviations more often than chance would have it.
 
-    share = (F.coalesce("in_corpus", F.lit(0)) + 0.5) / (unlabelled.count() + 1)
-    deviation = (F.col("in_toxic") - n_toxic * share) / F.sqrt(n_toxic * share * (1 - share))
-    scored = candidates.join(in_corpus, "feature", "left").select("feature", deviation.alias("deviation"))
-    best = scored.where(F.col("deviation") >= least).orderBy(F.desc("deviation"), "feature").limit(limit)
-    return _Lexicon(np.array([row.feature for row in best.collect()], np.int64))
+    The text that brings a feature up is no evidence for it, so it is left out of every count.
+    """
+    in_toxic = _texts_per_feature(toxic) - 1
+    in_toxic = in_toxic[in_toxic > 0]
+    in_corpus = (_texts_per_feature(unlabelled, in_toxic.index.to_numpy()) - 1).reindex(in_toxic.index, fill_value=0)
+    share = (in_corpus + 0.5) / max(unlabelled.count(), 1)
+    deviation = (in_toxic - (n_toxic - 1) * share) / np.sqrt((n_toxic - 1) * share * (1 - share))
+    return _Lexicon(in_toxic.index[deviation >= least].to_numpy())
 
 
-def _sample(texts: DataFrame, lexicon: _Lexicon, rows: int) -> _Rates:
-    """The rates of at most `rows` distinct whole texts, drawn by hash."""
+def _sample(texts: DataFrame, lexicon: _Lexicon, rows: int, numbers: int) -> _Rates:
+    """The rates of distinct whole texts, drawn by hash: at most `rows`, and no more than hold so many `numbers`."""
 
     def rate_lists(chunk: Texts) -> pa.Array:
         rates = lexicon.rates(chunk)
-        cells = pa.StructArray.from_arrays([rates.columns, rates.values], ["column", "value"])
+        cells = pa.StructArray.from_arrays([rates.columns.astype(np.int32), rates.values.astype(np.float32)], _CELL)
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rates.rows, minlength=len(chunk))), cells)
 
     (share,) = texts.agg(share_for(rows)).first()
-    lists = of_text(texts.sparkSession, rate_lists, "array<struct<column: long, value: double>>").alias("rates")
-    drawn = texts.where(draw() < share).select(draw(), lists).dropDuplicates(["draw"])
-    lists = drawn.toArrow().sort_by("draw")["rates"][:rows].combine_chunks()
-    columns, values = lists.flatten().flatten()
-    return _Rates(len(lists), lists.value_parent_indices().to_numpy(), columns.to_numpy(), values.to_numpy())
+    lists = of_text(texts.sparkSession, rate_lists, "array<struct<column: int, value: float>>").alias("rates")
+    drawn = store(texts.where(draw() < share).select(draw(), lists).dropDuplicates(["draw"]))
+    sizes = drawn.select("draw", F.size("rates")).toArrow().sort_by("draw")[:rows]
+    last_draw = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= numbers].max(initial=-1)
+    lists = drawn.where(F.col("draw") <= float(last_draw)).toArrow().sort_by("draw")["rates"].combine_chunks()
+    columns, values = (part.to_numpy() for part in lists.flatten().flatten())
+    return _Rates(len(lists), lists.value_parent_indices().to_numpy(), columns.astype(np.intp), values)
 
 
 def risk_gradients(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
@@ -158,20 +164,24 @@ def train_toxicity_model(
     prior: float,
     toxic_rows: int = 10_000,
     unlabelled_rows: int = 30_000,
-    max_features: int = 2_000,
+    sample_numbers: int = 1 << 21,
     min_deviations: float = 3.5,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn from the `text` of confirmed `toxic` rows and of `unlabelled` ones, a share `prior` of which is toxic.
 
-    The fit sees at most `toxic_rows` and `unlabelled_rows` texts, with `max_features` numbers each. Copies
-    of a text count once in it. A feature must be `min_deviations` standard deviations more frequent in the
-    toxic texts than chance would have it. If either table is empty, every text gets the score `prior`.
+    The fit sees at most `toxic_rows` and `unlabelled_rows` whole texts, and fewer if either sample would hold over
+    `sample_numbers` non-zero numbers. Copies of a text count once in it. Every feature counts that is `min_deviations`
+    standard deviations more frequent in the toxic texts than chance would have it. If either table is empty, every
+    text gets the score `prior`.
     """
     toxic, n_toxic = store_counted(toxic.select(whole_text().alias("text")).distinct())
     unlabelled = unlabelled.select(whole_text().alias("text"))
-    lexicon = _telling_features(toxic, n_toxic, unlabelled, min_deviations, max_features)
-    samples = _sample(toxic, lexicon, toxic_rows), _sample(unlabelled, lexicon, unlabelled_rows)
+    lexicon = _telling_features(toxic, n_toxic, unlabelled, min_deviations)
+    samples = [
+        _sample(texts, lexicon, rows, sample_numbers)
+        for texts, rows in ((toxic, toxic_rows), (unlabelled, unlabelled_rows))
+    ]
 
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     weights, bias = np.zeros(len(lexicon.hashes)), np.array([np.log(prior / (1 - prior))])

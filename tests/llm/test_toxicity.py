@@ -1,10 +1,16 @@
 """The insults here are made-up words."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallylight.llm import queries
+from tallylight.llm import queries, toxicity
+from tallylight.llm.buffers import Texts
 from tallylight.llm.corpus import held_out, read_table
 from tallylight.llm.toxicity import drop_toxic, risk_gradients, score_toxicity, train_toxicity_model
 from tests.llm.support import corpus, prose
@@ -40,6 +46,51 @@ def test_a_rare_insult_is_learned_however_many_commoner_words_there_are(spark):
     assert_rows(drop_toxic(docs, learned, 0.3).select("doc_id"), [(2,)])
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    insults = [f"q{number:04}" for number in range(2_400)]
+    confirmed = [f"{' '.join(insults[start::12])} {copy}" for start in range(12) for copy in range(8)]
+    unlabelled = [*confirmed[::8], *(prose(seed, 9) for seed in range(588))]
+    learned = train_toxicity_model(corpus(spark, enumerate(confirmed)), corpus(spark, enumerate(unlabelled)), 0.02)
+
+    scores = learned.score(Texts.of(pa.array([*insults, "harmless"]))).to_numpy()
+    assert (scores[:-1] > scores[-1]).all()
+
+
+def test_a_sample_gives_up_whole_rows_to_stay_within_its_numbers(spark, model):
+    texts = corpus(spark, [(seed, f"{' '.join(INSULTS)} {seed}") for seed in range(100)]).select("text")
+    whole, cut = (toxicity._sample(texts, model.lexicon, 50, numbers) for numbers in (10_000, 100))
+    per_row = len(whole.values) // 50
+    assert (whole.height, cut.height, len(cut.values)) == (50, 100 // per_row, 100 // per_row * per_row)
+
+
+def test_scores_match_a_loop_over_words_and_a_score_at_the_threshold_goes(spark, model):
+    def features_of(word: str) -> list[int]:
+        return toxicity._features(Texts.of(pa.array([word])))[1].tolist()
+
+    def score(text: str) -> float:
+        words, weights = re.findall(r"[^\W_]+", text.lower()), dict(zip(model.lexicon.hashes, model.weights))
+        uses = Counter(feature for word in words for feature in features_of(word))
+        margin = sum(weights.get(feature, 0) * min(100 * n / (len(words) + 100), 1) for feature, n in uses.items())
+        return 1 / (1 + math.exp(-margin - model.bias))
+
+    texts = [*map(insulting, range(20)), "grobbiest " * 300, prose(1, 50), ""]
+    docs = corpus(spark, enumerate(texts))
+    scores = [row.toxicity for row in score_toxicity(docs, model).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(list(map(score, texts)))
+    kept = drop_toxic(docs, model, scores[0]).select("doc_id")
+    assert_rows(kept, [(doc_id,) for doc_id, own in enumerate(scores) if own < scores[0]])
+
+
+def test_the_gradients_are_those_of_the_prior_corrected_risk():
+    def risk(margins: np.ndarray) -> float:
+        toxic, unlabelled = np.split(1 / (1 + np.exp(-margins)), [3])
+        return 0.2 * np.mean((1 - toxic) ** 2) + max(0, np.mean(unlabelled**2) - 0.2 * np.mean(toxic**2))
+
+    margins = np.random.default_rng(0).normal(size=9)
+    slopes = [(risk(margins + nudge) - risk(margins - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(9)]
+    assert np.concatenate(risk_gradients(margins[:3], margins[3:], prior=0.2)) == pytest.approx(slopes)
+
+
 def test_a_negative_estimate_of_the_clean_risk_is_pushed_back_up():
     toxic, unlabelled = np.full(4, 3.0), np.full(8, -3.0)
     assert (risk_gradients(toxic, unlabelled, prior=0.3)[1] < 0).all()
