@@ -25,11 +25,13 @@ from tallylight.llm.buffers import Texts, offsets_of
 from tallylight.llm.corpus import store
 from tallylight.llm.shingles import each_set, shingle_sets
 from tallylight.llm.workers import CHUNK_BYTES, Batches, map_batches, of_text
+from tallylight.sources.files import input_bytes
 from tallylight.sources.scratch import release
 
 # Shingles are counted in so many hashed slots. The counts only order the shingles, and any order is exact.
 SLOTS, SLOTS_PER_ROW = 1 << 22, 1 << 12
-PARTITIONS_PER_CENSUS = 16
+# The most input that one task counts, and so the most that a lost one repeats.
+CENSUS_BYTES = 512 << 20
 
 _CENSUS = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "slots": pa.int64(), "counts": pa.binary()}
@@ -65,9 +67,7 @@ def census(texts: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
             yield pa.record_batch({"slots": [number], "levels": [(1000 * np.log1p(total)).astype("<u2").tobytes()]})
 
     # Every task sends all its counts, so each takes many partitions, as long as that leaves no core idle.
-    spark = texts.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, partitions // PARTITIONS_PER_CENSUS)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, min(input_bytes(texts) // CENSUS_BYTES, 2**30))
     schema = "doc_id long, n_shingles long, digest binary, slots long, counts binary"
     counted = store(map_batches(texts.coalesce(tasks), look, schema))
     partial = counted.where(F.col("slots").isNotNull()).select("slots", "counts").repartition("slots")
