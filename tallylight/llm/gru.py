@@ -1,18 +1,29 @@
 """A bidirectional gated recurrent network that labels every byte, with backpropagation through time.
 
 Sequences are the columns of a matrix of symbols, so one step of the network advances all of them. A column
-may end in `PAD`, which leaves the state as it is and gets no label.
+may end in `PAD`, which leaves the state as it is and gets no label. A long sequence takes several columns,
+its windows, and each of those starts from the states that one pass over the whole sequence has there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 PAD = 256
 RESET, UPDATE, CANDIDATE = range(3)
+# So many windows pass through the network side by side.
+WINDOWS_AT_ONCE = 1024
+# States are carried through a long sequence from every so many windows at once.
+WINDOWS_PER_LANE = 16
+# States that differ by less are the same but for rounding.
+SAME_STATE = 1e-6
+
+# Gives the columns of symbols of the windows with the given numbers.
+Windows = Callable[[np.ndarray], np.ndarray]
 
 
 class _Step(NamedTuple):
@@ -22,6 +33,10 @@ class _Step(NamedTuple):
     state: np.ndarray
 
 
+def _few(numbers: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(numbers, -(-len(numbers) // WINDOWS_AT_ONCE)) if len(numbers) else []
+
+
 class _Direction:
     """One recurrent layer, and the weights from its state to the labels."""
 
@@ -31,8 +46,9 @@ class _Direction:
         self.recurrent = random.normal(0, 0.5 * hidden**-0.5, (3, hidden, hidden)).astype(np.float32)
         self.outputs = random.normal(0, hidden**-0.5, (labels, hidden)).astype(np.float32)
 
-    def run(self, symbols: np.ndarray) -> Iterator[_Step]:
-        state = np.zeros((symbols.shape[1], self.outputs.shape[1]), np.float32)
+    def run(self, symbols: np.ndarray, state: np.ndarray | None = None) -> Iterator[_Step]:
+        if state is None:
+            state = np.zeros((symbols.shape[1], self.outputs.shape[1]), np.float32)
         for row in symbols:
             before, recurrent, gates = state, state @ self.recurrent, self.inputs.take(row, axis=1, mode="clip")
             # (1 + tanh x) / 2 is the logistic function of 2x, and far quicker to compute.
@@ -48,6 +64,24 @@ class _Direction:
             state += before
             yield _Step(before, recurrent[CANDIDATE], gates, state)
 
+    def carry(self, windows: Windows, continues: np.ndarray) -> np.ndarray:
+        """The state on entering each window, where `continues` marks those that go on from the window before.
+
+        Lanes of windows start side by side from a guess. A lane that runs into the next one corrects it, and keeps
+        going until it arrives at a window in the state that is already there.
+        """
+        entering = np.zeros((len(continues), self.outputs.shape[1]), np.float32)
+        untried, hands_on = np.ones(len(continues), bool), np.roll(continues, -1)
+        front = np.flatnonzero(hands_on & (~continues | (np.arange(len(continues)) % WINDOWS_PER_LANE == 0)))
+        while len(front):
+            untried[front] = False
+            last_steps = (deque(self.run(windows(some), entering[some]), maxlen=1)[0] for some in _few(front))
+            leaving = np.concatenate([step.state for step in last_steps])
+            moved = untried[front + 1] | (np.abs(leaving - entering[front + 1]).max(axis=1) > SAME_STATE)
+            entering[front + 1] = leaving
+            front = front[moved & hands_on[front + 1]] + 1
+        return entering
+
     def gradients(self, symbols: np.ndarray, steps: list[_Step], d_logits: np.ndarray) -> list[np.ndarray]:
         """The gradients of (inputs, recurrent, outputs), given those of the logits at every step."""
         d_recurrent, d_outputs = np.zeros_like(self.recurrent), np.zeros_like(self.outputs)
@@ -97,6 +131,18 @@ class BidirectionalGru:
         """(position, label, column): how likely each label is at each byte. All are 0 at `PAD`."""
         return self._label(symbols, self._forward.run(symbols), self._backward.run(symbols[::-1]))
 
+    def label_totals(self, windows: Windows, continues: np.ndarray) -> np.ndarray:
+        """(window, label): the summed probabilities of a window's bytes, as one pass over its sequence gives them."""
+        last = len(continues) - 1
+        forward = self._forward.carry(windows, continues)
+        backward = self._backward.carry(lambda some: windows(last - some)[::-1], np.roll(continues, -1)[::-1])[::-1]
+        totals = np.zeros((len(continues), len(self._bias)))
+        for some in _few(np.arange(len(continues))):
+            symbols = windows(some)
+            passes = self._forward.run(symbols, forward[some]), self._backward.run(symbols[::-1], backward[some])
+            totals[some] = self._label(symbols, *passes).sum(axis=0).T
+        return totals
+
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The gradients of the mean cross-entropy over all bytes, where each column has one true label."""
         forward, backward = list(self._forward.run(symbols)), list(self._backward.run(symbols[::-1]))

@@ -1,7 +1,7 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
-The network is fitted on a bounded sample. It then labels every byte of every text, a window at a time, and
-a document's probabilities are the mean over its bytes. Prediction is one pass without a shuffle.
+The network is fitted on a bounded sample. It then labels every byte of every text from all the bytes around it,
+and a document's probabilities are the mean over its bytes. Prediction is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import top_k
 from tallylight.llm.adam import Adam
 from tallylight.llm.buffers import Texts, expand
-from tallylight.llm.corpus import draw, excerpt, share_for
+from tallylight.llm.corpus import draw, share_for, store, store_counted
 from tallylight.llm.gru import PAD, BidirectionalGru
 from tallylight.llm.workers import of_text
 from tallylight.sources.scratch import small_side
 
 UNDETERMINED = "und"
-EXCERPT_CHARACTERS = 400
-# Texts are cut into windows of so many bytes, and so many windows pass through the network side by side.
-WINDOW_BYTES, WINDOWS_AT_ONCE = 128, 1024
+# Texts pass through the network in windows of so many bytes, which changes no result.
+WINDOW_BYTES = 128
+# A step of training backpropagates through so many bytes of so many texts.
 TRAINING_BYTES, TRAINING_WINDOWS = 32, 96
 LEARNING_RATE = 0.04
 
@@ -46,11 +46,11 @@ class LanguageModel:
     def _pooled(self, texts: Texts) -> np.ndarray:
         owners, numbers = expand(-(-texts.lengths // WINDOW_BYTES))
         starts, ends = texts.starts[owners] + numbers * WINDOW_BYTES, texts.offsets[owners + 1]
+        per_window = self.network.label_totals(
+            lambda some: _windows(texts.data, starts[some], ends[some], WINDOW_BYTES), continues=numbers > 0
+        )
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), WINDOWS_AT_ONCE):
-            part = slice(first, first + WINDOWS_AT_ONCE)
-            probabilities = self.network.probabilities(_windows(texts.data, starts[part], ends[part], WINDOW_BYTES))
-            np.add.at(totals, owners[part], probabilities.sum(axis=0).T)
+        np.add.at(totals, owners, per_window)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1)
 
     def predict(self, texts: Texts) -> pa.StructArray:
@@ -62,6 +62,15 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), pa.array(scores)], ["label", "score"])
 
 
+def _training_windows(sample: DataFrame, per_text: int) -> pa.Table:
+    """(lang, window) in random order: so many stretches of bytes from anywhere in each text."""
+    numbered = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(per_text))).alias("number"))
+    places = F.greatest(F.length("data") - TRAINING_BYTES + 1, F.lit(1))
+    window = F.col("data").substr(F.pmod(F.hash("draw", "number"), places) + 1, F.lit(TRAINING_BYTES))
+    windows = numbered.select("lang", window.alias("window"), F.xxhash64("lang", "draw", "number").alias("turn"))
+    return windows.toArrow().sort_by("turn")
+
+
 def train_language_model(
     examples: DataFrame,
     rows_per_language: int = 1_000,
@@ -72,25 +81,26 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn `lang` from `text`. Rows without a language or without a letter teach nothing.
 
-    The sample holds an excerpt each from at most `rows_per_language` rows of a language and `max_rows` rows
-    in all. It is drawn by hash, so the model does not depend on partitioning. Raise `hidden` and `steps` to
-    tell dozens of languages apart; the cost of prediction grows in step with `hidden`.
+    The sample holds at most `rows_per_language` whole texts of a language and `max_rows` in all, and every step
+    trains on new windows from anywhere in them. Both are drawn by hash, so the model does not depend on partitioning.
+    Raise `hidden` and `steps` to tell dozens of languages apart; the cost of prediction grows in step with `hidden`.
     """
     texts = examples.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.join(small_side(usable.groupBy("lang").agg(share_for(rows_per_language))), "lang")
     drawn = drawn.where(draw() < F.col("share"))
-    excerpts = drawn.select("lang", draw(), excerpt(EXCERPT_CHARACTERS).alias("text")).distinct()
-    sample = top_k(excerpts, ["lang"], ["draw"], rows_per_language).orderBy("place", "lang").take(max_rows)
-
-    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
-    random = np.random.default_rng(seed)
-    network = BidirectionalGru(hidden, len(languages), random)
-    optimiser, texts = Adam(network.parameters), Texts.of(pa.array([row.text for row in sample], pa.string()))
-    for step in range(steps if sample else 0):
-        rows = random.integers(len(sample), size=TRAINING_WINDOWS)
-        starts = texts.starts[rows] + random.integers(np.maximum(texts.lengths[rows] - TRAINING_BYTES, 0) + 1)
-        symbols = _windows(texts.data, starts, texts.offsets[rows + 1], TRAINING_BYTES)
+    drawn = store(drawn.select("lang", draw(), F.col("text").cast("binary").alias("data")).distinct())
+    ranked = top_k(drawn.select("lang", "draw"), ["lang"], ["draw"], rows_per_language)
+    chosen, n_chosen = store_counted(ranked.orderBy("place", "lang").limit(max_rows))
+    sample = drawn.join(chosen, ["lang", "draw"], "left_semi")
+    windows = _training_windows(sample, steps * TRAINING_WINDOWS // max(n_chosen, 1) + 1)
+
+    languages, labels = np.unique(windows["lang"].to_pylist(), return_inverse=True)
+    network = BidirectionalGru(hidden, len(languages), np.random.default_rng(seed))
+    optimiser, texts = Adam(network.parameters), Texts.of(windows["window"].combine_chunks())
+    for step in range(steps if len(windows) else 0):
+        rows = step * TRAINING_WINDOWS + np.arange(TRAINING_WINDOWS)
+        symbols = _windows(texts.data, texts.starts[rows], texts.offsets[rows + 1], TRAINING_BYTES)
         optimiser.step(network.gradients(symbols, labels[rows]), LEARNING_RATE * (1 - step / steps))
     return LanguageModel(languages.tolist(), network)
 

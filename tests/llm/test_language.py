@@ -1,13 +1,15 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallylight.llm import queries
+from tallylight.llm.buffers import Texts
 from tallylight.llm.corpus import read_table
-from tallylight.llm.gru import PAD, BidirectionalGru
-from tallylight.llm.language import identify_language, train_language_model
+from tallylight.llm.gru import PAD, UPDATE, BidirectionalGru
+from tallylight.llm.language import LanguageModel, identify_language, train_language_model
 from tests.llm.support import corpus, prose
 from tests.support.compare import assert_rows, by_key
 
@@ -48,6 +50,50 @@ def test_every_byte_is_labelled_from_both_sides_and_padding_changes_nothing():
     assert len(set(padded[1, 0])) == 3
 
 
+def one_pass(network: BidirectionalGru, text: str) -> np.ndarray:
+    """The mean probabilities of a text's bytes, one byte after the other."""
+    *layers, bias = network.parameters
+
+    def logits(data: bytes, inputs, recurrent, outputs):
+        state = np.zeros(len(recurrent[0]))
+        for byte in data:
+            reset, update = 1 / (1 + np.exp(-2 * (inputs[:2, byte] + state @ recurrent[:2])))
+            state = state + update * (np.tanh(inputs[2, byte] + reset * (state @ recurrent[2])) - state)
+            yield outputs @ state
+
+    forward, backward = list(logits(text.encode(), *layers[:3])), list(logits(text.encode()[::-1], *layers[3:]))
+    odds = np.exp(np.add(forward, backward[::-1]) + bias.T)
+    return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+@pytest.mark.parametrize("inertia", [0, 4])
+def test_predictions_equal_one_pass_over_the_whole_text_however_long_the_network_remembers(inertia):
+    network = BidirectionalGru(4, 3, np.random.default_rng(2))
+    for inputs in network.parameters[0:4:3]:
+        inputs[UPDATE] -= inertia
+    texts = ["a", "é" * 64, "b" * 129, "z" * 3_000 + prose(1, 900), prose(2, 30), prose(3, 400)]
+
+    found = LanguageModel(["x", "y", "z"], network).predict(Texts.of(pa.array(texts))).to_pylist()
+
+    pooled = [one_pass(network, text) for text in texts]
+    assert found == [{"label": "xyz"[own.argmax()], "score": pytest.approx(own.max(), abs=1e-4)} for own in pooled]
+
+
+def test_of_equally_likely_languages_the_first_by_name_wins():
+    network = BidirectionalGru(4, 2, np.random.default_rng(2))
+    for outputs in network.parameters[2::3]:
+        outputs[:] = 0
+    found = LanguageModel(["x", "y"], network).predict(Texts.of(pa.array(["word", "1"])))
+    assert found.to_pylist() == [{"label": "x", "score": 0.5}, {"label": "und", "score": 0.0}]
+
+
+def test_training_reads_all_parts_of_a_long_text(spark):
+    rows = [("".join(letter * 5_000 for letter in letters), letters) for letters in ("abcdef", "uvwxyz")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), steps=60)
+    found = model.predict(Texts.of(pa.array([letter * 20 for letter in "abcdefuvwxyz"]))).to_pylist()
+    assert [row["label"] for row in found if row["score"] > 0.9] == ["abcdef"] * 6 + ["uvwxyz"] * 6
+
+
 def test_odd_rows_and_whole_texts(spark, examples):
     model = train_language_model(examples, steps=150)
     assert model.languages == ["back", "forth"]
