@@ -21,8 +21,6 @@ from tallylight.llm.spans import SPANS
 from tallylight.llm.workers import of_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
-# How many layers of encoding are taken off, as in a key file that is stored in base64 once more.
-LAYERS = 3
 
 _ASSIGNED_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]"""
 _ASSIGN = re.compile(_ASSIGNED_NAME + r""" *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -37,6 +35,8 @@ _LINE_BREAK = re.compile(r"\r?\n|(?:\\r)?\\n")
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 Span = tuple[str, int, int]
+# What each run of a text has decoded to so far, and the kind of secret that is.
+Judged = dict[bytes, str | None]
 
 
 def _from_base64(encoded: str) -> bytes:
@@ -64,14 +64,15 @@ def _pattern_spans(text: str) -> Iterator[Span]:
     yield from (("hex", *found.span()) for found in _HEX.finditer(text))
 
 
-def _decoded_kind(data: bytes, layers: int) -> str | None:
-    if kind := key_kind(data):
-        return kind
-    inner = _confirmed_spans(data.decode(), layers - 1) if layers > 1 and data.isascii() else ()
-    return next((kind for kind, _, _ in inner), None)
+def _decoded_kind(data: bytes, judged: Judged) -> str | None:
+    """Takes off layer after layer of encoding. Each is shorter than the one around it, and none is opened twice."""
+    if data not in judged:
+        inner = _confirmed_spans(data.decode(), judged) if data.isascii() else ()
+        judged[data] = key_kind(data) or next((kind for kind, _, _ in inner), None)
+    return judged[data]
 
 
-def _judged_candidates(text: str, layers: int) -> Iterator[tuple[re.Match, str | None]]:
+def _judged_candidates(text: str, judged: Judged) -> Iterator[tuple[re.Match, str | None]]:
     for block in _ARMOURED.finditer(text):
         data = _from_base64(_ARMOUR_NOISE.sub("", _LINE_BREAK.sub("\n", block[2])))
         # The older form of encryption hides all structure but the cipher's block size.
@@ -80,12 +81,12 @@ def _judged_candidates(text: str, layers: int) -> Iterator[tuple[re.Match, str |
     for token in _TOKEN.finditer(text):
         yield token, "signed_token" if is_signed_token(*map(_from_base64, token.groups())) else None
     for pattern, decode in _ENCODED_RUNS:
-        yield from ((run, _decoded_kind(decode(run[0]), layers)) for run in pattern.finditer(text))
+        yield from ((run, _decoded_kind(decode(run[0]), judged)) for run in pattern.finditer(text))
 
 
-def _confirmed_spans(text: str, layers: int = LAYERS) -> Iterator[Span]:
+def _confirmed_spans(text: str, judged: Judged) -> Iterator[Span]:
     reported = bytearray(len(text))
-    for candidate, kind in _judged_candidates(text, layers):
+    for candidate, kind in _judged_candidates(text, judged):
         start, end = candidate.span()
         if kind and not reported[start]:
             reported[start:end] = b"\1" * (end - start)
@@ -94,7 +95,7 @@ def _confirmed_spans(text: str, layers: int = LAYERS) -> Iterator[Span]:
 
 def secret_spans(text: str) -> list[Span]:
     """(kind, start, end) by start. Where two begin together, the pattern kinds come first, in their order."""
-    return sorted([*_pattern_spans(text), *_confirmed_spans(text)], key=lambda span: span[1])
+    return sorted([*_pattern_spans(text), *_confirmed_spans(text, {})], key=lambda span: span[1])
 
 
 def _scan(texts: Texts) -> pa.Array:

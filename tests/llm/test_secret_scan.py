@@ -79,6 +79,29 @@ def test_a_key_whose_lengths_do_not_add_up_is_not_reported(kind):
     assert confirmed(armoured("PRIVATE KEY", KEYS[kind][:-3])) == []
 
 
+@pytest.mark.parametrize("layers", [5, 25])
+def test_a_key_is_found_under_any_number_of_layers_and_noise_under_none(layers):
+    key, other = KEYS["ec_key"].hex().upper(), noise(40).hex().upper()
+    for _ in range(layers):
+        key, other = b64(key.encode()), b64(other.encode())
+    assert confirmed(f"{other} {key} {key}") == [("ec_key", key)] * 2
+
+
+def test_the_confirmed_spans_of_a_corpus_are_those_that_were_planted(spark):
+    draw, rows, expected = random.Random(0), [], []
+    secrets = [(kind, encode(key)) for kind, key in KEYS.items() for encode in (b64, lambda key: armoured("KEY", key))]
+    for doc_id in range(200):
+        text = ""
+        for kind, piece in draw.choices([*secrets, ("signed_token", TOKEN), (None, b64(noise(90)))], k=doc_id % 4):
+            text += f"{prose(doc_id, draw.randrange(9))} "
+            expected += [(doc_id, kind, len(text), len(text) + len(piece))] if kind else []
+            text += f"{piece} "
+        rows.append((doc_id, text))
+
+    found = find_secrets(corpus(spark, rows)).selectExpr("doc_id", "inline(secrets)")
+    assert_rows(found.where(~found["kind"].isin(*PATTERN_KINDS)), expected)
+
+
 def test_look_alikes_are_not_reported():
     look_alikes = [
         armoured("PUBLIC KEY", der(0x30, CURVE, der(3, noise(33)))),
