@@ -143,7 +143,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`: the bytes that `token_ids` spell, which are not valid UTF-8 for every list of ids.
 
-    A null or empty list gives no bytes. An id that is null or not in the vocabulary is an error.
+    A null or empty list gives no bytes. An id that is null or not in the vocabulary is an error. Every row is
+    returned, repeated ones too, with its other columns; one named `decoded` is replaced. An empty table stays empty.
     """
     prepare_workers(encoded.sparkSession)
     tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)

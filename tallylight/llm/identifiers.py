@@ -15,11 +15,17 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_IN_TERM = r"\p{L}\p{M}\p{N}"
+TERM = f"[{_IN_TERM}]+"
 
 
-def _reach(text: Column, spaces: int) -> Column:
-    """`text` up to so many runs of spaces from its start or, if `spaces` is negative, from its end."""
-    return F.substring_index(F.regexp_replace(text, "  +", " "), " ", spaces)
+def _first_words(text: Column, words: int) -> Column:
+    """`text` up to the term that follows its first few, whatever parts them."""
+    return F.regexp_extract(text, rf"\A(?:[^{_IN_TERM}]*+{TERM}+){{0,{words}}}+[^{_IN_TERM}]*+", 0)
+
+
+def _last_words(text: Column, words: int) -> Column:
+    return F.reverse(_first_words(F.reverse(text), words))
 
 
 def _pieces(texts: DataFrame, patterns: Mapping[str, str], context_words: int) -> DataFrame:
@@ -37,10 +43,10 @@ def _pieces(texts: DataFrame, patterns: Mapping[str, str], context_words: int) -
 
     every = F.concat(*[matches(kind, pattern) for kind, pattern in patterns.items()])
     pieces = texts.select("doc_id", F.posexplode(every)).select("doc_id", "pos", "col.*")
-    head, tail = _reach(F.col("gap"), context_words + 1), _reach(F.col("gap"), -context_words - 1)
-    is_short = head == _reach(F.col("gap"), context_words + 2)
-    ends = F.when(is_short, head).otherwise(F.concat_ws(" ", head, tail))
-    pieces = pieces.withColumns({"gap_length": F.length("gap"), "gap": ends})
+    head, tail = (reach(F.col("gap"), context_words) for reach in (_first_words, _last_words))
+    pieces = pieces.withColumns({"gap_length": F.length("gap"), "ends": F.concat_ws(" ", head, tail)})
+    shorter = F.when(F.length("ends") > F.col("gap_length"), F.col("gap")).otherwise(F.col("ends"))
+    pieces = pieces.withColumn("gap", shorter if context_words else F.lit("")).drop("ends")
 
     end = F.sum(F.col("gap_length") + F.length("value")).over(_in_order().rowsBetween(Window.unboundedPreceding, 0))
     pieces = pieces.repartition("doc_id").dropDuplicates(["doc_id", "kind", "pos"])
@@ -79,7 +85,7 @@ def _keep_matches(pieces: DataFrame, valid: Column) -> DataFrame:
 def _context(words: int) -> Column:
     """So many words on both sides of a piece's match, read across its neighbours.
 
-    A neighbour is a word even if no space sets it off, so a long list of addresses takes linear time too.
+    Every neighbour has a word, so only that many are looked at, and a long list of addresses takes linear time too.
     """
 
     def joined(first: int, last: int) -> Column:
@@ -88,7 +94,7 @@ def _context(words: int) -> Column:
 
     before = F.concat(joined(-words, -1), "gap")
     after = F.concat_ws("", joined(1, words), F.lead("gap", words + 1).over(_in_order()))
-    return F.concat_ws(" ", _reach(before, -words - 1), _reach(after, words + 1)).alias("context")
+    return F.concat_ws(" ", _last_words(before, words), _first_words(after, words)).alias("context")
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -103,6 +109,7 @@ def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
     """The matches of `PATTERNS` in (doc_id, text), less those whose digits cannot be what they look like.
 
     Each is given as by `locate`, and with a `context` of the `context_words` words on both sides of it.
+    A word is a run of letters, marks and digits.
     """
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
     valid = (

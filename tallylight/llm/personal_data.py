@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import lookup
 from tallylight.functions.sieve import Sieve
 from tallylight.llm.corpus import identified, store, with_texts
-from tallylight.llm.identifiers import PATTERNS, find_identifiers, locate
+from tallylight.llm.identifiers import PATTERNS, TERM, find_identifiers, locate
 
 IDENTIFIER_KINDS = tuple(PATTERNS)
 KINDS = (*IDENTIFIER_KINDS, "generalised", "removed")
-TERM = r"[\p{L}\p{M}\p{N}]+"
 
 Generaliser = Callable[[Column], Column]
 
@@ -114,7 +113,11 @@ def find_personal_data(
 
 
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """(doc_id, text) for every document, with its spans replaced. Overlapping spans go as one, under the first."""
+    """(doc_id, text) for every document, with its spans replaced. Overlapping spans go as one, under the first.
+
+    A null text comes back empty, a repeated row is repeated, and an empty table stays empty. Rows without `doc_id`
+    and all other columns are left out.
+    """
     edit = F.struct("start", "covered", "end", "replacement")
     edits = spans.withColumn("covered", _covered_until()).groupBy("doc_id")
     edits = store(edits.agg(F.array_sort(F.collect_list(edit)).alias("edits"), F.max("end").alias("last")))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ CLINIC = [
 ]
 
 
+def terms_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text)
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     rules = PLAIN_RULES.items()
     return [(kind, *at.span()) for kind, (pattern, valid) in rules for at in re.finditer(pattern, text) if valid(at[0])]
@@ -59,20 +64,49 @@ def test_context_reads_across_neighbouring_and_rejected_matches(spark, words):
     draw = random.Random(words)
     parts = ["42,", "a@b.c", "(1.2.3.4)", "1.2.3.256", "4111 1111 1111 1111;", "+1 555 010 0199,", "10/" * 12, "😀  "]
     parts += [prose(length, length) for length in (1, 3, 8, 9, 20)]
-    rows = [(number, " ".join(draw.choices(parts, k=draw.randrange(14)))) for number in range(500)]
+    rows = [(number, draw.choice(" \n\t,").join(draw.choices(parts, k=draw.randrange(14)))) for number in range(500)]
 
-    def context(text: str, start: int, end: int) -> str:
-        return " ".join(re.split(" +", text[:start])[-words - 1 :] + re.split(" +", text[end:])[: words + 1])
+    def context(text: str, start: int, end: int) -> list[str]:
+        return terms_of(text[:start])[::-1][:words][::-1] + terms_of(text[end:])[:words]
 
     expected = [(doc_id, *span, context(text, *span[1:])) for doc_id, text in rows for span in plain_spans(text)]
-    assert_rows(find_identifiers(identified(corpus(spark, rows)), words).drop("value"), expected)
+    found = find_identifiers(identified(corpus(spark, rows)), words).drop("value").collect()
+    assert_rows([(*row[:-1], terms_of(row.context)) for row in found], expected)
 
 
-def test_addresses_without_spaces_between_them_are_a_word_each(spark):
+def test_addresses_without_spaces_between_them_are_read_word_by_word(spark):
     addresses = [f"user{number}@example.org" for number in range(2_000)]
-    found = find_identifiers(identified(corpus(spark, [(1, ",".join(addresses))])), 8)
+    found = find_identifiers(identified(corpus(spark, [(1, ",".join(addresses))])), 9)
     contexts = by_key(found, "value", "context")
-    assert re.findall("[^, ]+", contexts[addresses[100]]) == addresses[92:100] + addresses[101:109]
+    assert terms_of(contexts[addresses[100]]) == terms_of(" ".join(addresses[97:100] + addresses[101:104]))
+
+
+def test_line_breaks_part_words_as_spaces_do(spark):
+    rows = [(at, gap.join([*(f"w{at}x{n}" for n in range(500)), f"a{at}@b.c"])) for at, gap in enumerate(" \n\t")]
+    assert_rows(find_personal_data(corpus(spark, rows)).groupBy("doc_id").count(), [(0, 9), (1, 9), (2, 9)])
+
+
+def test_the_spans_of_terms_match_a_plain_recount_and_a_term_at_the_threshold_discloses(spark, sample_dir):
+    texts = {doc_id: text for doc_id, text in texts_in(sample_dir).items() if len(text) < 2_000}
+    holders = Counter(term for text in texts.values() for term in set(terms_of(text.lower())))
+    meetings = defaultdict(set)
+    for doc_id, text in texts.items():
+        for kind, start, end in plain_spans(text):
+            for term in terms_of(text[:start].lower())[-8:] + terms_of(text[end:].lower())[:8]:
+                meetings[(kind, text[start:end].lower()), term].add(doc_id)
+    # A term tells all there is to tell about an entity if it never occurs without it.
+    disclosing = {term for (_, term), met in meetings.items() if len(met) >= holders[term]}
+    expected = [
+        (doc_id, *word.span())
+        for doc_id, text in texts.items()
+        for word in re.finditer(r"[^\W_]+", text)
+        if word[0].lower() in disclosing
+        and not any(a <= word.start() and word.end() <= b for _, a, b in plain_spans(text))
+    ]
+
+    found = find_personal_data(corpus(spark, texts.items()), max_disclosure=1.0)
+    assert expected
+    assert_rows(found.where(~F.col("kind").isin(*IDENTIFIER_KINDS)).select("doc_id", "start", "end"), expected)
 
 
 def test_a_number_does_not_part_a_name_from_a_card(spark):
