@@ -1,7 +1,8 @@
 """An exact self-join of sets in Jaccard space, region by region (after Silva and Reed, 2012).
 
-A region that fits a task is joined there. A larger one is split across the cluster: pivots make Voronoi
-cells, sets near a border are copied to the cell beyond it, and the cells are the next round's regions.
+Pivots make Voronoi cells, sets near a border are copied to the cell beyond it, and the cells are split in turn.
+Regions that fit a task are pooled and split there. A larger one is split across the cluster, and its cells are the
+next round's regions.
 
 A huge group of near copies cannot be split that way, but it need not be. Each task also joins the slice that
 it is splitting, which connects most of the group to its centre. Two such members need no comparison, and nor
@@ -11,6 +12,7 @@ are compared with their whole cell, in tiles of bounded size. Links form spannin
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.frames import top_k, union_all
+from tallylight.llm.buffers import changes, offsets_of
 from tallylight.llm.corpus import store, store_measured
 from tallylight.llm.voronoi import PIVOTS, Space, join_region, partition
 from tallylight.llm.workers import Batches, map_groups
@@ -79,6 +82,23 @@ def _split(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     return cells.withColumn("region", region).withColumnRenamed("work", "parent_work").drop("cell")
 
 
+def join_spaces(percent: int, task_load: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
+    """Links among (node, shingles) rows, which lie in tiles between `bounds`.
+
+    Tiles are pooled up to a task's load. In that space nothing but their distances to pivots places the sets.
+    """
+    nodes, sets, links = batch["node"].to_numpy(), batch["shingles"], []
+    pools = offsets_of(sets.value_lengths().to_numpy() + ROW_WEIGHT)[bounds[:-1]] // task_load
+    for first, stop in pairwise([*bounds[:-1][changes(pools)].tolist(), len(batch)]):
+        own = nodes[first:stop]
+        labels = _components(Space(sets[first:stop], percent), own)
+        smallest = own.copy()
+        np.minimum.at(smallest, labels, own)
+        links.append((own, smallest[labels]))
+    nodes, neighbours = np.concatenate(links, axis=1)
+    yield pa.record_batch({"node": nodes, "neighbour": neighbours}).filter(nodes != neighbours)
+
+
 def _join_tiles(members: DataFrame, percent: int, task_load: int) -> DataFrame:
     """Links within each region. A large one is cut into slices, and each pair of slices that needs it is a tile."""
     slice_load = F.least(F.greatest(F.col("load") / FEW_SLICES, F.lit(task_load / 2)), F.lit(task_load * SLICE_GROWTH))
@@ -92,19 +112,7 @@ def _join_tiles(members: DataFrame, percent: int, task_load: int) -> DataFrame:
         "node",
         "shingles",
     )
-
-    def join(batch: pa.RecordBatch, bounds: np.ndarray) -> Batches:
-        nodes, sets, links = batch["node"].to_numpy(), batch["shingles"], []
-        for first, stop in pairwise(bounds.tolist()):
-            own = nodes[first:stop]
-            labels = _components(Space(sets[first:stop], percent), own)
-            smallest = own.copy()
-            np.minimum.at(smallest, labels, own)
-            links.append((own, smallest[labels]))
-        nodes, neighbours = np.concatenate(links, axis=1)
-        yield pa.record_batch({"node": nodes, "neighbour": neighbours}).filter(nodes != neighbours)
-
-    return map_groups(tiled, "tile", join, "node long, neighbour long")
+    return map_groups(tiled, "tile", partial(join_spaces, percent, task_load), "node long, neighbour long")
 
 
 def spanning_links(members: DataFrame, percent: int, task_load: int) -> DataFrame:

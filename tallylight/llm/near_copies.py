@@ -1,7 +1,8 @@
 """Grouping near copies by an exact Jaccard join of their word shingles.
 
-Documents with equal sets are represented by one of them. The representatives go to the neighbourhoods of a
-few pivots, a metric-space join links them within each, and the links are closed into connected components.
+Documents with equal sets are represented by one of them. A prefix filter sheds the representatives that can link
+with nothing, and says which of the others must meet in a task. A metric-space join links them there, and the links
+are closed into connected components.
 Nothing is sampled or capped: two documents are in one component exactly if a chain of similar pairs joins them.
 """
 
@@ -18,8 +19,12 @@ from tallylight.llm.neighbourhoods import census, neighbourhoods
 from tallylight.llm.shingles import shingle_sets
 from tallylight.llm.workers import of_text
 
+TASK_LOAD = 1 << 18
 
-def find_near_copies(docs: DataFrame, percent: int = 75, shingle_words: int = 5, task_load: int = 1 << 18) -> DataFrame:
+
+def find_near_copies(
+    docs: DataFrame, percent: int = 75, shingle_words: int = 5, task_load: int = TASK_LOAD
+) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document; a component is named by its smallest `doc_id`.
 
     Two documents link when their sets of shingles have a Jaccard index of `percent` or more. Words are split

@@ -85,11 +85,11 @@ def partition(distances: np.ndarray, pivots: list[int], radius: float) -> tuple[
 def join_region(space: Space, labels: np.ndarray) -> None:
     """Unite the `labels` of all linked sets, by splitting the region into cells recursively.
 
-    Sets that already share a label need no comparison, so pivots are drawn from outside the largest
+    Sets that already share a label need no comparison, so pivots are drawn at random from outside the largest
     component, and a cell is finished once it has only one. A pivot has met every set of its cell and
     leaves it, so the recursion ends even where the cells would not get smaller.
     """
-    pending = [np.arange(len(labels))]
+    pending = [np.random.default_rng(0).permutation(len(labels))]
     while pending:
         members = pending.pop()
         largest = np.bincount(labels[members]).argmax()

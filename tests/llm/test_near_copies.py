@@ -5,10 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallylight.llm import queries
+from tallylight.llm import queries, voronoi
+from tallylight.llm.buffers import Texts
 from tallylight.llm.corpus import identified
-from tallylight.llm.near_copies import drop_near_copies, find_near_copies
+from tallylight.llm.metric_join import join_spaces
+from tallylight.llm.near_copies import TASK_LOAD, drop_near_copies, find_near_copies
 from tallylight.llm.neighbourhoods import census, neighbourhoods
+from tallylight.llm.shingles import shingle_sets
 from tallylight.llm.voronoi import Space, join_region, partition
 from tests.llm.support import assert_matches_sql, corpus, edited, prose
 from tests.support.compare import assert_rows
@@ -60,6 +63,27 @@ def test_linked_sets_share_a_cell_and_a_label(seed, percent):
     assert labels.tolist() == components_of(sets, list(range(len(sets))), percent)
 
 
+def test_at_default_settings_the_links_need_both_the_cells_and_their_window_copies(monkeypatch):
+    texts = []
+    for seed in range(450):
+        texts.append(edited(texts[-1], seed, 2) if seed % 9 else prose(seed, 90))
+    sets = shingle_sets(Texts.of(pa.array(texts)), 5)
+    batch, families = pa.record_batch({"node": np.arange(450), "shingles": sets}), np.arange(0, 451, 9)
+
+    def components(cut) -> list[int]:
+        monkeypatch.setattr(voronoi, "partition", lambda *arguments: (None, cut(partition(*arguments)[1])))
+        (links,) = join_spaces(75, TASK_LOAD, batch, families)
+        smallest = dict(zip(*links.to_pydict().values()))
+        return [smallest.get(node, node) for node in range(450)]
+
+    def without_copies(cells: np.ndarray) -> np.ndarray:
+        return cells & (np.cumsum(cells, axis=0) == 1)
+
+    expected = components_of([shingles_of(text, 5) for text in texts], list(range(450)), 75)
+    assert components(lambda cells: cells) == expected
+    assert components(without_copies) != expected and components(lambda cells: cells[-1:]) != expected
+
+
 def test_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.near_copies(spark, sample_dir), sample_dir, queries.equivalent_sql("near_copies"))
 
