@@ -98,7 +98,7 @@ def find_exact_copies(docs: DataFrame, salts: int = 256, digest: Digest = sha256
 
     texts = identified(docs)
     digests = store(texts.select("doc_id", of_text(docs.sparkSession, digest_each, "string").alias("text_sha256")))
-    repeated = digests.groupBy("text_sha256").count().where(F.col("count") > 1).select("text_sha256")
+    repeated = store(digests.groupBy("text_sha256").count().where(F.col("count") > 1).select("text_sha256"))
     suspects = Sieve(store(Sieve(repeated).hits(digests).select("doc_id")))
 
     alone = suspects.misses(digests).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
