@@ -21,9 +21,14 @@ from tallylight.operators.calls import Lifetimes, accepted, calls_of, with_op
 from tallylight.operators.common import broadcasts, existing, follow_pairs, friends, lives, most_watched
 from tallylight.operators.discovery import TOP_FOLLOWED_LIVES, category_viewers
 from tallylight.snapshot import Snapshot
-from tallylight.sources.scratch import materialize
+from tallylight.sources.scratch import materialize, materialize_counted
 
 READ_OPS = ("category_viewers", "friends_watching", "top_followed_live")
+# A user who asks for their top lives more often than this gets a shortlist for each stretch of their calls.
+FREQUENT_CALLS = 32
+
+_PAIR = ["user_id", "streamer_id"]
+_STRETCH = ["user_id", "stretch"]
 
 
 def _ask(questions: DataFrame, changes: DataFrame, keys: list[str], **scans: dict[str, Column]) -> DataFrame:
@@ -77,18 +82,56 @@ def _watching_friends(site: Snapshot, asked: DataFrame, moves: DataFrame) -> Dat
     )
 
 
+def _shortlisted(asked: DataFrame, ever: DataFrame, ties: DataFrame, on_air: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each call beside the rows of `ever` whose streamer can make its list. `asked` has its user's number of `calls`.
+
+    The calls are cut into about as many stretches as each has calls. Over a stretch, a counter stays within its churn
+    of where it began. A live that cannot reach the lowest points of ten that are followed throughout is left out.
+    """
+    numbered = Timeline.fit(asked, ["user_id"], "seq").annotate(asked, totals={"nth": F.lit(1)})
+    numbered = materialize(numbered.select("seq", "user_id", F.floor(F.col("nth") / F.sqrt("calls")).alias("stretch")))
+    stretches = numbered.groupBy(*_STRETCH).agg(F.min("seq").alias("seq"), F.max("seq").alias("until"))
+
+    scans = {"before": {"now": F.col("follows")}, "after": {"changed": F.when(F.isnotnull("follows"), F.col("seq"))}}
+    tied = _ask(lookup(stretches, ever, "user_id", "inner"), ties, _PAIR, **scans)
+    wavers, ends = (is_true(F.col(event) < F.col("until")) for event in ("changed", "ended"))
+    at_both_ends = (
+        lookup(tied.where(F.coalesce("now", "at_first") | wavers), on_air, "streamer_id", "inner")
+        .where(~is_true(F.col("ended") < F.col("seq")))
+        .withColumn("steady", ~wavers & ~ends)
+        .withColumn("seq", F.explode(F.array("seq", "until")))
+    )
+    counted = _ask(at_both_ends, steps, ["media_id"], totals={"net": F.col("step"), "churn": F.abs("step")})
+    start, churn = F.min_by(F.col("viewers") + or_zero("net"), "seq"), F.max(or_zero("churn")) - F.min(or_zero("churn"))
+    ranges = counted.groupBy(*_STRETCH, "streamer_id", "at_first", "media_id", "steady")
+    ranges = materialize(ranges.agg((start - churn).alias("viewers"), (start + churn).alias("highest")))
+
+    def standing(viewers: str) -> Column:
+        return F.struct(F.col(viewers).alias("viewers"), F.bitwise_not("media_id").alias("earlier"))
+
+    certain = top_k(ranges.where("steady"), _STRETCH, most_watched(), TOP_FOLLOWED_LIVES)
+    bars = certain.where(F.col("place") == TOP_FOLLOWED_LIVES).select(*_STRETCH, standing("viewers").alias("bar"))
+    hopeful = lookup(ranges, bars, _STRETCH).where(~is_true(standing("highest") < F.col("bar")))
+    return numbered.join(hopeful.select("stretch", *ever.columns).distinct(), _STRETCH).drop("stretch")
+
+
 def _top_lives(site: Snapshot, asked: DataFrame, log: DataFrame, steps: DataFrame, endings: DataFrame) -> DataFrame:
-    pair = ["user_id", "streamer_id"]
     on_air = existing(lives(site), "streamer_id", site, "accounts").select("media_id", "streamer_id", "viewers")
     on_air = materialize(on_air.join(endings.groupBy("media_id").agg(F.min("seq").alias("ended")), "media_id", "left"))
 
     calls = following.with_intent(calls_of(log, following.FOLLOW_OPS, "op", "user_id", "peer_id"), Lifetimes(site))
-    changes = calls.select("seq", "user_id", "peer_id", "follows").toDF("seq", *pair, "follows").dropna()
-    ties = union_all([changes, follow_pairs(site).toDF(*pair)])
+    changes = calls.select("seq", "user_id", "peer_id", "follows").toDF("seq", *_PAIR, "follows").dropna()
+    ties = union_all([changes, follow_pairs(site).toDF(*_PAIR)])
     ties = materialize(matching(matching(ties, on_air.select("streamer_id")), asked.select("user_id")))
-    ever = ties.groupBy(*pair).agg(F.bool_or(F.isnull("seq")).alias("at_first"))
-    questions = lookup(asked.select("seq", "user_id"), ever, "user_id", "inner")
-    followed = _ask(questions, ties.dropna(), pair, before={"now": F.col("follows")})
+    ever = ties.groupBy(*_PAIR).agg(F.bool_or(F.isnull("seq")).alias("at_first"))
+    askers = asked.groupBy("user_id").agg(F.count("user_id").alias("calls"))
+    frequent, any_frequent = materialize_counted(askers.where(F.col("calls") > FREQUENT_CALLS))
+    asked = asked.select("seq", "user_id")
+    questions = lookup(asked.join(frequent, "user_id", "left_anti"), ever, "user_id", "inner")
+    if any_frequent:
+        shortlisted = _shortlisted(asked.join(frequent, "user_id"), ever, ties.dropna(), on_air, steps)
+        questions = questions.unionByName(shortlisted)
+    followed = _ask(questions, ties.dropna(), _PAIR, before={"now": F.col("follows")})
     followed = followed.where(F.coalesce("now", "at_first"))
 
     candidates = lookup(followed, on_air, "streamer_id", "inner").where(~is_true(F.col("ended") < F.col("seq")))

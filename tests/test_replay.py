@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -16,8 +17,9 @@ from tallylight.sources import files
 from tallylight.sources.site import read_site
 from tests.support.compare import assert_matches_sql, assert_rows, bag, by_key
 from tests.support.messy import messy_site
-from tests.support.rows import account, call, follow, log_of, media, rows_in, snapshot, write_exports
+from tests.support.rows import account, call, follow, log_of, media, numbered, rows_in, snapshot, whole, write_exports
 from tests.support.sequential import SequentialSite
+from tests.support.work import measured
 
 
 def assert_same_site(spark, data_dir: str, out_dir, expected: SequentialSite) -> None:
@@ -127,6 +129,28 @@ def test_lookups_are_answered_on_the_state_at_their_own_seq(request, spark, data
     assert_rows(discovery.replay_read_calls(spark, folder), expected.answers)
 
 
+def test_a_bot_that_follows_many_and_asks_often_is_not_answered_follow_by_follow(spark, tmp_path):
+    dice, stars, asks = random.Random(0), range(1, 1_001), 1_000
+    kinds = ["top_followed_live"] * asks + ["watch"] * 600 + ["follow", "unfollow"] * 15 + ["end_live"] * 5
+    log = [
+        call(op, user_id=dice.choice(stars) * (op == "watch"), peer_id=star, media_id=star, publish=True)
+        for op in dice.sample(kinds, len(kinds))
+        for star in [dice.choice(stars[-25:])]
+    ]
+    site = {
+        "accounts": [account(id) for id in (0, *stars)],
+        "media": [media(id, streamer_id=id, viewers=id // 4) for id in stars],
+        "user_follows": [follow(0, id) for id in stars],
+        "call_log": numbered(log),
+    }
+    with measured(spark) as work:
+        answers = discovery.replay_read_calls(spark, write_exports(tmp_path, site)).collect()
+
+    tables = {name: [whole(name, row) for row in rows] for name, rows in {**site, "messages": []}.items()}
+    assert_rows(answers, SequentialSite(tables).replay(tables["call_log"], tuple(kinds)).answers)
+    assert work.rows_written < asks * len(stars) / 4
+
+
 def test_load_replay_audit_shows_the_drift_that_erasures_add(spark, sample_dir, tmp_path):
     def audit(site: SequentialSite) -> dict:
         watchers = Counter(user["watching_id"] for user in site.accounts.values())
