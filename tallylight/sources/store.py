@@ -100,6 +100,11 @@ class TableStore:
         is_other = origin and files.qualified(spark, str(origin)) != files.qualified(spark, self.root)
         self.origin: str | None = files.qualified(spark, str(origin)) if is_other else self._manifest.get("origin")
 
+    def refresh(self) -> None:
+        """Take up the commits that other jobs have made since."""
+        while files.exists(self.spark, newer := f"{self._commits}/{self._manifest['version'] + 1:010d}.json"):
+            self._manifest = json.loads(files.read_text(self.spark, newer))
+
     def __contains__(self, name: str) -> bool:
         return name in self._manifest["tables"]
 

@@ -50,7 +50,7 @@ class Stream:
         """Feed the stream from `source`, checkpointing under the store's folder.
 
         With an interval such as "1 minute" in `every`, the query runs until stopped. Without one, it
-        works off what has arrived and ends.
+        works off what has arrived and ends. Other jobs may write to the store between two batches.
         """
         self._tidy(store)
         return (
@@ -82,6 +82,7 @@ class Stream:
             # The state advances only if the batch is computed, even one that is skipped. Reading it back also
             # leaves the stream's own session, in which Spark turns adaptive execution off.
             rows.write.parquet(staged := scratch_path(spark))
+            store.refresh()
             if store.properties.get(self.name) != [query, number]:
                 update = self.step(store, Batch(spark.read.schema(rows.schema).parquet(staged), query))
                 store.commit(*update.plus(properties={self.name: [query, number]}))

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 import pytest
 
-from tallylight import TableStore, read_exports
-from tallylight.session import STATE_BUCKETS
+from tallylight import Snapshot, TableStore, read_exports
+from tallylight.session import BUCKET_BYTES, STATE_BUCKETS
 from tallylight.sources.exports import stream_table
+from tallylight.sources.scratch import materialize
 from tallylight.streaming import calls, directory, ingest, windows
 from tests.support.ahead import run_ahead
 from tests.support.compare import settings
@@ -116,3 +117,22 @@ def test_a_batch_of_a_hundred_calls_costs_the_same_after_ten_times_the_history(c
     assert long.work.rows_read <= 1.05 * short.work.rows_read
     assert long.work.rows_written <= 1.05 * short.work.rows_written
     assert long.rewritten == {"followers": {"accounts"}, "viewers": {"accounts", "media"}}.get(job, set())
+
+
+def test_a_batch_costs_about_the_same_on_tables_eight_times_as_large(spark, tmp_path):
+    def work_with(users: int) -> Work:
+        ids, folder = spark.range(0, users, 1, 1), tmp_path / str(users)
+        accounts = materialize(ids.selectExpr("id", "0L AS followers"))
+        follows = ids.selectExpr("id follower_id", "id + 7 streamer_id", "CAST(NULL AS TIMESTAMP_NTZ) begin_at")
+        stream = calls.follower_counts(Snapshot({"accounts": accounts, "user_follows": materialize(follows)}))
+        store = TableStore(spark, folder / "out")
+        for batch in ([], [arrival("unfollow", 1), arrival("follow", 2, distance=3)]):
+            deliver(folder, "call_log", batch)
+            query = stream.start(stream_table(spark, str(folder), "call_log"), store)
+            query.awaitTermination()
+        return Work().add_group(spark, str(query.runId))
+
+    with settings(spark, {STATE_BUCKETS.key: 1, BUCKET_BYTES.key: 30_000}):
+        small, large = work_with(20_000), work_with(160_000)
+
+    assert large.rows_read < 1.5 * small.rows_read and 0 < large.rows_written < 1.5 * small.rows_written

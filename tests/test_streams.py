@@ -60,7 +60,7 @@ def test_a_batch_that_fails_after_its_commit_is_not_applied_twice(spark, tmp_pat
     assert_rows(store.read("rejected_calls"), [(2, "post_message", "unknown_media")])
 
 
-def test_the_lookups_see_each_batch_of_a_running_query(spark, tmp_path):
+def test_the_lookups_see_each_batch_of_a_running_query_and_the_query_sees_a_delete(spark, tmp_path):
     topics = [{"id": 1}, {"id": 2}]
     site = {"accounts": [account(1)], "media": [media(1), media(2, category_id=2)], "categories": topics}
     data_dir, store = write_exports(tmp_path / "data", site), TableStore(spark, tmp_path / "out", tmp_path / "data")
@@ -74,6 +74,13 @@ def test_the_lookups_see_each_batch_of_a_running_query(spark, tmp_path):
             deliver(data_dir, "call_log", numbered([call("watch", seq=seq, user_id=1, media_id=media_id)]))
             query.processAllAvailable()
             assert_rows(discovery.category_viewers(spark, store.root).select("id", "views"), enumerate(audiences, 1))
+
+        deliver(data_dir, "call_log", numbered([call("delete_media", seq=10, media_id=1)]))
+        query.processAllAvailable()
+        deletes.delete_media_cascade(spark, data_dir, store.root)
+        deliver(data_dir, "call_log", numbered([call("watch", seq=11, user_id=1, media_id=1)]))
+        query.processAllAvailable()
+        assert_rows(discovery.category_viewers(spark, store.root).select("id", "views"), [(2, 1)])
     finally:
         query.stop()
 
