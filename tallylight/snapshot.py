@@ -38,7 +38,7 @@ class LazyTables(Mapping):
 class Edit:
     """A change that `apply` makes to any part of a table, row by row.
 
-    It leaves alone all rows but those that match one of `keys`, each a stored table of some of their columns.
+    It leaves alone all rows but those that match one of `keys`, each a table of some of their columns.
     """
 
     keys: Sequence[DataFrame]

@@ -6,7 +6,6 @@ readers never have to merge anything.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +17,8 @@ from tallylight.functions.frames import matching, union_all
 from tallylight.functions.parallel import concurrently
 from tallylight.schema import LONG
 from tallylight.snapshot import Edit
-from tallylight.sources.partitions import roomy_buckets
 from tallylight.sources.scratch import materialize_counted, materialize_measured
-from tallylight.sources.store import Append, Replace, TableStore, Write, folder_of_row, partition_of
-
-# A bucket that appends have spread over more folders than this is worth merging.
-CROWDED_FOLDERS = 16
+from tallylight.sources.store import Append, TableStore, Write, folder_of_row
 
 _FOLDER = "_folder"
 
@@ -98,21 +93,3 @@ def swapped(excerpts: Mapping[str, Excerpt], contents: Mapping[str, DataFrame])
         return {}
     spark = next(iter(excerpts.values())).store.spark
     return {name: writes[name] for name, writes in concurrently(spark, swaps).items() if writes}
-
-
-def tidied(store: TableStore, bucket_keys: Mapping[str, str]) -> dict[str, Write]:
-    """The writes that keep lookups in the given tables cheap.
-
-    A table that is not in buckets by its key, or has outgrown them, is dealt anew. Otherwise only its crowded buckets
-    are merged. Bucket counts double, so over a table's life each row is dealt about twice.
-    """
-    writes: dict[str, Write] = {}
-    for name in filter(store.__contains__, bucket_keys):
-        rows, layout = store.read(name), store.layout(name)
-        if layout not in (roomy := roomy_buckets(rows, bucket_keys[name])):
-            writes[name] = Replace(rows, roomy[0])
-            continue
-        folders = Counter(map(partition_of, store.folders(name)))
-        if (crowded := layout.only(bucket for bucket in folders if folders[bucket] > CROWDED_FOLDERS)).values:
-            writes[name] = Replace(store.read(name, crowded), crowded)
-    return writes

@@ -79,6 +79,11 @@ def partition_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def version_of(folder: str) -> int:
+    """The number of the commit that wrote a folder."""
+    return int(folder.split("/")[1].partition("-")[0])
+
+
 def folder_of_row() -> Column:
     """In a scan of a stored table, the folder that holds each row."""
     return F.regexp_extract("_metadata.file_path", rf"/([^/]+/[^/=]+(?:/{_PART}=[^/]+)?)/[^/]+$", 1)

@@ -22,9 +22,9 @@ from tallylight.settling import Operator, Procedure, tables_of
 from tallylight.snapshot import Snapshot
 from tallylight.sources.excerpts import Excerpt
 from tallylight.sources.journal import JOURNAL_WRITER, Update, as_entries, handled_since, highest_seq, unhandled
-from tallylight.sources.partitions import BUCKET_KEYS, site_layout
+from tallylight.sources.partitions import BUCKET_KEYS
 from tallylight.sources.scratch import materialize, materialize_counted
-from tallylight.sources.store import Replace, TableStore
+from tallylight.sources.store import TableStore, installing
 from tallylight.streaming.runner import Batch, Stream
 
 
@@ -97,16 +97,16 @@ def _step(procedure: Procedure, base: Snapshot, store: TableStore, batch: Batch)
 
     _, update = procedure.settle(store, base, calls, last_seq, handled, laid_out=procedure.narrowed)
     # Tables that the calls only read are taken into the store too, so that later batches can look into their buckets.
-    unread = [name for name in procedure.narrowed if name not in store and name not in update.writes]
-    copies = {name: Replace(base[name], site_layout(name, base[name])) for name in unread}
-    return update.plus(copies, {JOURNAL_WRITER: [batch.query, unseen_until]})
+    copies = {name: base[name] for name in procedure.narrowed if name not in store and name not in update.writes}
+    return update.plus(installing(copies), {JOURNAL_WRITER: [batch.query, unseen_until]})
 
 
 def call_stream(name: str, base: Snapshot, ops: Sequence[str], operator: Operator) -> Stream:
     """A stream that has `operator` make the calls of `ops`. `base` supplies the tables that the store lacks."""
     tables = tables_of(ops)
     step = partial(_step, Procedure(ops, operator, narrowed=tables), base)
-    return Stream(name, partial(_remember, ops), step, {table: BUCKET_KEYS[table] for table in tables})
+    looked_into = {table: BUCKET_KEYS[table] for table in tables if table != "messages"}
+    return Stream(name, partial(_remember, ops), step, looked_into)
 
 
 def viewer_counts(base: Snapshot) -> Stream:

@@ -13,12 +13,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylight.sources.excerpts import CROWDED_FOLDERS, tidied
 from tallylight.sources.journal import Update
 from tallylight.sources.scratch import scratch_path, scratch_scope
 from tallylight.sources.store import TableStore
+from tallylight.sources.upkeep import CROWDED_FOLDERS, tidy
 
-# Tables are tidied whenever a stream starts, and then after so many batches.
+# The tables that a stream looks into are tidied whenever it starts, and then after so many batches.
 BATCHES_PER_TIDYING = 2 * CROWDED_FOLDERS
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -52,7 +52,7 @@ class Stream:
         With an interval such as "1 minute" in `every`, the query runs until stopped. Without one, it
         works off what has arrived and ends. Other jobs may write to the store between two batches.
         """
-        self._tidy(store)
+        tidy(store, self.bucket_keys)
         return (
             self.remember(source)
             .writeStream.outputMode("update")
@@ -71,10 +71,6 @@ class Stream:
             self.derive(store)
         return store
 
-    def _tidy(self, store: TableStore) -> None:
-        if writes := tidied(store, self.bucket_keys):
-            store.commit(writes)
-
     def _apply(self, store: TableStore, rows: DataFrame, number: int) -> None:
         spark = store.spark
         query = spark.sparkContext.getLocalProperty(_QUERY_ID)
@@ -87,6 +83,6 @@ class Stream:
                 update = self.step(store, Batch(spark.read.schema(rows.schema).parquet(staged), query))
                 store.commit(*update.plus(properties={self.name: [query, number]}))
             if number and not number % BATCHES_PER_TIDYING:
-                self._tidy(store)
+                tidy(store, self.bucket_keys)
             if self.derive:
                 self.derive(store)

@@ -1,13 +1,16 @@
-"""Finding and changing a few rows of a stored table."""
+"""Finding and changing a few rows of a stored table, and keeping its folders in order."""
 
 from __future__ import annotations
 
 from tallylight import TableStore
 from tallylight.session import BUCKET_BYTES, STATE_BUCKETS
-from tallylight.sources import excerpts
-from tallylight.sources.excerpts import Excerpt, tidied
+from tallylight.snapshot import Change
+from tallylight.sources import upkeep
+from tallylight.sources.excerpts import Excerpt
+from tallylight.sources.journal import HANDLED_CALLS, as_entries, commit_change, handled_since
 from tallylight.sources.partitions import Partitions
 from tallylight.sources.store import Append, Replace
+from tallylight.sources.upkeep import tidy
 from tests.support.compare import assert_rows, settings
 from tests.support.rows import table
 
@@ -39,20 +42,33 @@ def test_rows_are_found_by_any_column_and_in_tables_without_partitions(spark):
     assert store.folders("notes")[0] == untouched
 
 
-def test_buckets_multiply_as_a_table_grows_and_crowded_ones_are_merged(spark, monkeypatch):
+def test_buckets_multiply_as_a_table_grows(spark):
     store, keys = TableStore(spark), {"numbers": "id"}
     store.commit({"numbers": Append(spark.range(0, 20_000, 1, 1))})
 
     with settings(spark, {STATE_BUCKETS.key: 2}):
-        store.commit(tidied(store, keys))
-        assert len(store.folders("numbers")) == 2 and tidied(store, keys) == {}
+        tidy(store, keys)
+        assert len(store.folders("numbers")) == 2
         with settings(spark, {BUCKET_BYTES.key: 16_000}):
-            store.commit(tidied(store, keys))
-        assert len(grown := set(store.folders("numbers"))) == 8
+            tidy(store, keys)
+        grown = store.folders("numbers")
+        tidy(store, keys)
 
-        monkeypatch.setattr(excerpts, "CROWDED_FOLDERS", 1)
-        store.commit({"numbers": Append(spark.range(-1, 0))})
-        store.commit(tidied(store, keys))
+    assert len(grown) == 8 and store.folders("numbers") == grown
+    assert store.read("numbers").distinct().count() == store.read("numbers").count() == 20_000
 
-    assert len(store.folders("numbers")) == 8 and len(grown.intersection(store.folders("numbers"))) == 7
-    assert store.read("numbers").distinct().count() == store.read("numbers").count() == 20_001
+
+def test_tidying_merges_small_appends_and_leaves_what_it_merged_before(spark, monkeypatch):
+    monkeypatch.setattr(upkeep, "CROWDED_FOLDERS", 3)
+    store, tidied = TableStore(spark), []
+    for seq in range(9):
+        row = table(spark, seq=[seq])
+        commit_change(store, Change(row, {}, records={"notes": row, HANDLED_CALLS: as_entries(row, seq)}))
+        if seq in (5, 8):
+            tidy(store)
+            tidied.append(store.folders("notes"))
+
+    assert list(map(len, tidied)) == [2, 3] and tidied[1][:2] == tidied[0]
+    assert_rows(store.read("notes"), zip(range(9)))
+    assert len(store.folders(HANDLED_CALLS)) == 3 and handled_since(store, 9) is None
+    assert_rows(handled_since(store, 4).select("seq"), zip(range(4, 9)))
