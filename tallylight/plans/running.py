@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tallylight.operators.calls import with_op
 from tallylight.settling import TABLES_OF, Operator, Procedure, tables_of
 from tallylight.snapshot import Change, Snapshot
-from tallylight.sources.journal import handled_since, unhandled
+from tallylight.sources.journal import Update, handled_since, unhandled
 from tallylight.sources.scratch import materialize_measured
 from tallylight.sources.site import open_site, read_log
-from tallylight.sources.store import TableStore
+from tallylight.sources.store import Replace, TableStore
 
 # The jobs report on every row of these tables, so their operators see them whole.
 _REPORTED = ("accounts", "media")
@@ -37,6 +37,16 @@ class Run:
         return Snapshot({name: self.store.read(name) for name in self.change.tables})
 
 
+def _with_pruned_report(change: Change, site: Snapshot, store: TableStore, update: Update) -> Change:
+    """The change with a report that reads only the folders that its edits hit."""
+    writes = {name: update.writes.get(name) for name in change.edits}
+    hit = {name: write.instead_of if write else () for name, write in writes.items() if not isinstance(write, Replace)}
+    if not (hit and change.report_on):
+        return change
+    pruned = site.replace(**{name: store.read_folders(name, folders) for name, folders in hit.items()})
+    return change.but(report=change.report_on(pruned))
+
+
 def run_calls(
     spark: SparkSession,
     data_dir: str,
@@ -70,4 +80,4 @@ def run_calls(
     change, update = procedure.settle(store, site, calls, seqs["last"], handled_since(store, seqs["first"]))
     if seqs["last"] is not None or acts_without_calls or not all(name in store for name in update.writes):
         store.commit(*update)
-    return Run(store, change)
+    return Run(store, _with_pruned_report(change, site, store, update))

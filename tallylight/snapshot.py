@@ -51,6 +51,7 @@ class Change:
 
     `tables` holds the whole new contents of every changed table. So that a sink need not rewrite it all,
     `inserted` also holds the new rows of a table that only grew, and `edits` says how a delete changes one.
+    `report_on` makes the same report from any part of the earlier site that holds all edited rows.
     `rejected` lists what was refused and why, and `last_ids` the highest ids handed out. `records` are rows
     about the calls, by table, to be kept with the change so that a later run can still report on them.
     `verdicts` has each call once with its arguments, its `reason` and what it takes to undo it: an unfollow has
@@ -65,6 +66,7 @@ class Change:
     records: Mapping[str, DataFrame] = field(default_factory=dict)
     verdicts: DataFrame | None = None
     edits: Mapping[str, Edit] = field(default_factory=dict)
+    report_on: Callable[[Snapshot], DataFrame] | None = None
 
     def but(self, **parts) -> Change:
         """The same change with some parts swapped, such as a different report."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from tallylight import Snapshot, TableStore, read_exports
@@ -9,10 +11,13 @@ from tallylight.operators.counters import reconcile_counters, repair_counters
 from tallylight.operators.deletes import delete_cascade
 from tallylight.operators.integrity import check_foreign_keys
 from tallylight.operators.replay import replay
-from tallylight.plans import audits, deletes, loading
+from tallylight.plans import audits, deletes, equivalent_sql, loading
+from tallylight.plans.catalog import JOBS
 from tallylight.schema import EXPORTS
 from tallylight.sources.exports import read_call_log
-from tests.support.compare import assert_rows, bag, by_key
+from tallylight.sources.store import installing
+from tests.support.ahead import run_ahead
+from tests.support.compare import assert_matches_sql, assert_rows, bag, by_key
 from tests.support.rows import (
     account,
     at,
@@ -30,6 +35,14 @@ from tests.support.rows import (
 from tests.support.sequential import SequentialSite
 from tests.support.work import measured
 
+DELETE_JOBS = {
+    "delete_media_cascade": "delete_media",
+    "delete_users_cascade": "delete_user",
+    "delete_categories_cascade": "delete_category",
+    "delete_teams": "delete_team",
+    "delete_tags_cascade": "delete_tag",
+}
+
 
 @pytest.fixture(scope="module")
 def site(spark) -> Snapshot:
@@ -101,7 +114,7 @@ def test_one_deleted_broadcast_rewrites_only_the_buckets_that_it_hits(spark, tmp
     before = TableStore(spark, out_dir)
 
     with measured(spark) as work:
-        report = deletes.delete_media_cascade(spark, data_dir, out_dir)
+        report = deletes.delete_media_cascade(spark, data_dir, out_dir).collect()
 
     after = TableStore(spark, out_dir)
     replaced = {name: len(set(before.folders(name)) - set(after.folders(name))) for name in before.names}
@@ -113,6 +126,28 @@ def test_one_deleted_broadcast_rewrites_only_the_buckets_that_it_hits(spark, tmp
     assert after.read("messages").count() == 19_900
 
 
+@pytest.fixture(scope="module")
+def runs_on_buckets(request, spark, messy_dir, tmp_path_factory):
+    loaded, root = TableStore(spark, tmp_path_factory.mktemp("bucketed")), tmp_path_factory.mktemp("copies")
+    loaded.commit(installing(read_exports(spark, messy_dir).tables))
+
+    def run(job: str):
+        return JOBS[job](spark, messy_dir, shutil.copytree(loaded.root, root / job)), TableStore(spark, root / job)
+
+    return run_ahead(request, run)
+
+
+@pytest.mark.parametrize("job", DELETE_JOBS)
+def test_on_tables_in_buckets_a_delete_reports_and_leaves_the_same(messy, messy_dir, runs_on_buckets, job):
+    report, store = runs_on_buckets[job].result()
+
+    assert_matches_sql(report, messy_dir, equivalent_sql(job))
+    expected = SequentialSite(messy).replay(messy["call_log"], (DELETE_JOBS[job],))
+    for export in EXPORTS:
+        rows = store.read(export.name).fillna(0, list({"followers", "viewers"}.intersection(export.columns)))
+        assert_rows(set(bag(rows)), expected.tables[export.name].values())
+
+
 def test_a_link_to_a_missing_tag_is_reported(spark, site):
     found = check_foreign_keys(site.replace(tags=table(spark, name=["board"])))
     assert_rows(found, [("media_tags", "tag_name", "10:blitz", None), ("category_tags", "tag_name", "1:blitz", None)])
@@ -120,14 +155,8 @@ def test_a_link_to_a_missing_tag_is_reported(spark, site):
 
 def test_delete_jobs_write_what_deleting_one_row_at_a_time_leaves(spark, messy, messy_dir, tmp_path):
     expected = SequentialSite(messy)
-    for job, op in (
-        (deletes.delete_media_cascade, "delete_media"),
-        (deletes.delete_users_cascade, "delete_user"),
-        (deletes.delete_categories_cascade, "delete_category"),
-        (deletes.delete_teams, "delete_team"),
-        (deletes.delete_tags_cascade, "delete_tag"),
-    ):
-        job(spark, messy_dir, tmp_path)
+    for job, op in DELETE_JOBS.items():
+        JOBS[job](spark, messy_dir, tmp_path)
         expected.replay(messy["call_log"], (op,))
 
     written = TableStore(spark, tmp_path).snapshot(read_exports(spark, messy_dir))
