@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true
 from tallylight.functions.frames import lookup, regroup, union_all
-from tallylight.operators.calls import NEEDED_ARGUMENTS, OK, Lifetimes, accepted, with_op
+from tallylight.operators.calls import NEEDED_ARGUMENTS, OK, Lifetimes, accepted, rejections, with_op
 from tallylight.operators.chat import FINAL_REFUSALS, POSTED_MESSAGES
 from tallylight.operators.following import FOLLOW_OPS, PAIR, insert_follows, remove_follows
 from tallylight.schema import CALL_LOG
@@ -177,8 +177,10 @@ class Revision:
 
     def amend(self, change: Change) -> Change:
         """A change made on the rewound site, without the stand-in watch calls, and with lines under their old ids."""
-        verdicts = change.verdicts.join(with_op(self.entries, "watch").select("seq"), "seq", "left_anti")
-        change = change.but(verdicts=verdicts, inserted={})
+        change = change.but(inserted={})
+        if "watch" in self.ops:
+            verdicts = change.verdicts.join(with_op(self.entries, "watch").select("seq"), "seq", "left_anti")
+            change = change.but(verdicts=verdicts, rejected=rejections(verdicts))
         if "post_message" not in self.ops:
             return change
         posted = change.records[POSTED_MESSAGES]

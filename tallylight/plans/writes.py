@@ -129,13 +129,13 @@ def resume_daily_follow_batches(
     log = with_op(read_log(spark, data_dir), *ops)
     journal = partial(store.read_like, HANDLED_CALLS, as_entries(log, None))
     # The days are taken in order, so only what earlier runs have handled can have overtaken a call.
-    earlier_runs = journal() if HANDLED_CALLS in store else None
+    resumes = HANDLED_CALLS in store
     log = materialize(log.join(journal(), "seq", "left_anti").withColumn("day", daily_follows.call_day()), "day")
 
     for day, last_seq in sorted(log.where(F.col("day") <= last_day.isoformat()).groupBy("day").max("seq").collect()):
         with scratch_scope(spark):
             calls, dawn = log.where(F.col("day") == day.isoformat()).drop("day"), datetime.combine(day, time.min)
-            handled = earlier_runs and earlier_runs.where(F.col("ts") >= time_literal(dawn))
+            handled = journal().where(F.col("ts") >= time_literal(dawn)) if resumes else None
             _, update = procedure.settle(store, site, calls, last_seq, handled, laid_out=procedure.narrowed)
             finished = sorted({*store.properties.get(FINISHED_DAYS, []), day.isoformat()})
             store.commit(*update.plus(properties={FINISHED_DAYS: finished}))

@@ -40,7 +40,9 @@ def fingerprint(*scans: DataFrame) -> str:
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that `rows` is computed from, as far as Spark has listed them. Nothing is read."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    sizes = [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
+    # Spark gives a source of unknown size the largest one there is.
+    return sum(size for size in sizes if size < 2**63 - 1)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -142,3 +142,9 @@ def test_late_calls_of_a_finished_day_count_for_it_and_correct_the_days_after(sp
 
     assert_rows(report, [(date(2024, 6, 1), 1, 3, 0, 3), (date(2024, 6, 2), 1, 1, 1, 3)])
     assert_rows(store.read("rejected_calls"), [(8, "follow", "exists")])
+
+
+def test_daily_batches_end_alike_if_calls_of_several_finished_days_come_late(spark, messy, messy_dir, tmp_path):
+    calls = random.Random(0).sample(messy["call_log"], len(messy["call_log"]))
+    report, _ = run_in_deliveries(spark, writes.resume_daily_follow_batches, tmp_path, messy, calls[::2], calls)
+    assert_matches_sql(report, messy_dir, equivalent_sql("resume_daily_follow_batches"))
