@@ -21,6 +21,7 @@ from tallylight.llm.near_copies import drop_near_copies
 from tallylight.llm.queries import RANK_FILE, TOXIC_FROM, learn_toxicity
 from tallylight.llm.toxicity import drop_toxic
 from tallylight.llm.vocabulary import load_vocabulary, tokenizer_file
+from tallylight.llm.workers import release_memory
 from tallylight.sources.files import fingerprint
 from tallylight.sources.scratch import release, scratch_scope
 from tallylight.sources.store import Replace, TableStore
@@ -70,6 +71,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         earlier, docs = docs, store_outcome(spark, partial(stage, spark, docs, data_dir))
+        release_memory()
         if number:
             release(earlier)
     return docs
@@ -87,6 +89,7 @@ def resume(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         if results.properties.get(name) != source:
             with scratch_scope(spark):
                 results.commit({name: Replace(stage(spark, docs, data_dir))}, {name: source})
+            release_memory()
         docs = results.read(name)
     return docs
 

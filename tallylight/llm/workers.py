@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import typing
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -19,7 +20,7 @@ from tallylight.sources import files
 from tallylight.sources.scratch import application_path
 
 # A worker receives at most this many bytes of rows at a time, unless the session says otherwise.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # It works through them in chunks whose temporary arrays stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
@@ -49,10 +50,21 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A process outlives its step, and would keep the peak of each allocator."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` on prepared workers."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches)
+        release_memory()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -84,8 +96,10 @@ def of_text(
     prepare_workers(spark)
 
     @F.arrow_udf(result_type)
-    def per_text(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in Texts.of(column).chunks(chunk_bytes)])
+    def per_text(columns: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
+        for column in columns:
+            yield pa.concat_arrays([compute(chunk) for chunk in Texts.of(column).chunks(chunk_bytes)])
+        release_memory()
 
     # The mark keeps the optimiser from copying the call into every filter and column that uses its result.
     return per_text.asNondeterministic()(F.col("text").cast("string"))

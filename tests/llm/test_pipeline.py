@@ -94,6 +94,13 @@ def test_empty_table(spark, folder, stage):
     assert stage(spark, corpus(spark, []), folder).collect() == []
 
 
+@pytest.mark.parametrize(("emptied", "kept"), [(["documents"], 0), (["labels", "benchmark"], 344)])
+def test_a_whole_run_with_empty_inputs(spark, folder, tmp_path, emptied, kept):
+    for name in corpus_pipeline.INPUTS:
+        read_table(spark, folder, name).where(F.lit(name not in emptied)).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == kept
+
+
 @pytest.mark.parametrize("query", [queries.personal_data, queries.benchmark_leaks])
 def test_native_operators_run_no_python_on_executors(spark, folder, monkeypatch, query):
     plans, materialize = [], scratch.materialize
