@@ -20,7 +20,7 @@ from tallylight.llm.language import identify_language, train_language_model
 from tallylight.llm.licences import scan_licences
 from tallylight.llm.near_copies import find_near_copies
 from tallylight.llm.personal_data import IDENTIFIER_KINDS, KINDS, find_personal_data
-from tallylight.llm.repeats import remove_repeats
+from tallylight.llm.repeats import holding_repeats, remove_repeats
 from tallylight.llm.secret_scan import PATTERN_KINDS, find_secrets
 from tallylight.llm.spans import listing, of_kinds
 from tallylight.llm.token_counts import count_tokens
@@ -32,6 +32,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 TOXIC_FROM = 0.3
+# Fifty words of prose take at least about so many bytes, which is too few for a passage to be cut out.
+PASSAGE_BYTES = 250
 # Embeddings are reported on a grid of integers, on which equal vectors and their sums are exact.
 GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
@@ -54,15 +56,22 @@ def _span_report(spans: str, kinds: tuple[str, ...]) -> list[Column]:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest.
+
+    `holds_repeat` is 1 if the document has such a passage of 250 bytes or more, cut out or not, and else 0.
+    """
+    docs = read_table(spark, data_dir, "documents")
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    report = remove_repeats(docs).select(
         "doc_id",
         (F.length("kept") + n_removed).alias("n_bytes"),
         n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    report = store(report)
+    holders = holding_repeats(docs, PASSAGE_BYTES, known=report.where(F.col("n_removed") > 0))
+    return report.join(holders.withColumn("holds_repeat", F.lit(1)), "doc_id", "left").fillna(0, "holds_repeat")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,12 +147,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _on_grid(embeddings: DataFrame) -> DataFrame:
     """(vec_id, embedding) as integers, without the vectors that are not finite or do not fit 64 bits."""
-
-    def cell(entry: Column) -> Column:
-        scaled = entry.cast("double") * GRID_STEPS
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_ORIGIN)
-
-    return embeddings.select("vec_id", F.transform("embedding", cell).alias("embedding")).where(is_usable("embedding"))
+    cells = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS) + GRID_ORIGIN)
+    return embeddings.where(is_usable("embedding", 2**62 / GRID_STEPS)).select("vec_id", cells.alias("embedding"))
 
 
 def _deviation(points: DataFrame, count: int) -> Column:

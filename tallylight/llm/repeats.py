@@ -86,12 +86,22 @@ def _mark(segments: DataFrame, window: int) -> DataFrame:
     return map_groups(segments, "anchor", mark, "anchor long, digest long, start long, end long")
 
 
-def _repeated_ranges(texts: DataFrame, window: int, anchor_lengths: Sequence[int], anchor_bytes: int) -> DataFrame:
-    """(id, start, end): overlapping ranges that cover the repeated windows of (id, data, copies)."""
+def _repeated_ranges(
+    texts: DataFrame, window: int, anchor_lengths: Sequence[int], anchor_bytes: int, settled: DataFrame | None = None
+) -> DataFrame:
+    """(id, start, end): overlapping ranges that cover the repeated windows of (id, data, copies).
+
+    Windows that only the texts with an id in `settled` share may be left out.
+    """
     anchor_length, *longer = anchor_lengths
     cuts = store(_cut(texts, window, anchor_length))
     uses = F.sum(F.col("copies") + F.col("periodic")).alias("uses")
-    recurring = cuts.groupBy("anchor").agg(uses).where(F.col("uses") > 1).select("anchor")
+    if settled is None:
+        anchors = cuts.groupBy("anchor").agg(uses)
+    else:
+        owners = cuts.join(settled.select("id", F.lit(True).alias("settled")), "id", "left")
+        anchors = owners.groupBy("anchor").agg(uses, F.bool_or(F.isnull("settled")).alias("open")).where("open")
+    recurring = store(anchors.where(F.col("uses") > 1).select("anchor"))
 
     # Two copies prove a repeat as well as any larger number.
     copies = F.least(F.sum("copies"), F.lit(2)).alias("copies")
@@ -111,7 +121,7 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor_lengths: Sequence[int
         again = segments.where("crowded").select(F.struct(*_SEGMENT).alias("id"), "data", "copies")
         marks = marks.union(_repeated_ranges(again, window, longer, anchor_bytes).select("id.*", "start", "end"))
     marks = store(marks.toDF(*_SEGMENT, "first", "stop"))
-    release(distinct, wanted, segments)
+    release(recurring, distinct, wanted, segments)
     start = F.col("start")
     marked = Sieve(marks.select("digest")).hits(cuts).join(marks, _SEGMENT)
     return marked.select("id", (start + F.col("first")).alias("start"), (start + F.col("stop")).alias("end"))
@@ -135,6 +145,27 @@ def _cut_out(batches: Batches) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "removed", "kept"])
 
 
+def _as_bytes(docs: DataFrame) -> DataFrame:
+    return identified(docs).select(
+        F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
+    )
+
+
+def _anchor_lengths(window: int) -> list[int]:
+    return sorted({-(-window // 4), window - window // 25, window})
+
+
+def holding_repeats(docs: DataFrame, min_bytes: int, known: DataFrame) -> DataFrame:
+    """Each `doc_id` once whose text has a string of `min_bytes` bytes that also starts anywhere else in the input.
+
+    `known` is a stored table of the `doc_id`s that are known to, such as those from which longer passages were
+    removed. What only they share is not indexed again. Odd rows are treated as by `remove_repeats`.
+    """
+    settled = known.select(F.col("doc_id").alias("id")).distinct()
+    ranges = _repeated_ranges(_as_bytes(docs), min_bytes, _anchor_lengths(min_bytes), MAX_ANCHOR_BYTES, settled)
+    return ranges.select("id").union(settled).distinct().toDF("doc_id")
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_bytes: int = MAX_ANCHOR_BYTES) -> DataFrame:
     """(doc_id, removed, kept) for every document: the maximal (start, end) byte ranges removed, and the bytes left.
 
@@ -146,11 +177,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, anchor_bytes: int = MA
     of its text and repeats its result row. Rows without `doc_id` are left out, other columns are ignored, and
     an empty table gives an empty result.
     """
-    texts = identified(docs).select(
-        F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
-    )
-    anchor_lengths = sorted({-(-min_bytes // 4), min_bytes - min_bytes // 25, min_bytes})
-    ranges = _repeated_ranges(texts, min_bytes, anchor_lengths, anchor_bytes)
+    texts = _as_bytes(docs)
+    ranges = _repeated_ranges(texts, min_bytes, _anchor_lengths(min_bytes), anchor_bytes)
     ranges = store(ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ranges")))
 
     sieve = Sieve(ranges.select("id"))

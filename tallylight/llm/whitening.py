@@ -1,11 +1,12 @@
 """Whitening embeddings: projecting them on their leading components, scaled to unit variance.
 
 The executors add up the mean and then the centred covariance, so a large common offset costs no precision. Only that
-matrix, of the dimension squared, reaches the driver. Its leading components go back out as a broadcast.
+matrix, of the dimension squared, is collected. Its leading components go back out as a broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -51,10 +52,11 @@ class Whitening:
         return (vectors - self.origin - self.offset) @ self.components / np.sqrt(self.variances)
 
 
-def is_usable(vector: Column | str) -> Column:
-    """Whether a vector has entries, and all of them are finite numbers."""
-    finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return is_true((F.size(vector) > 0) & finite)
+def is_usable(vector: Column | str, limit: float = math.inf) -> Column:
+    """Whether a vector has entries, and all of them are numbers of a size below `limit`."""
+    # A search that finds nothing gives null if there is a null entry. Unlike `forall`, these run as generated code.
+    has_only_numbers = ~F.array_contains(vector, math.nan)
+    return is_true(has_only_numbers & (F.array_max(vector) < limit) & (F.array_min(vector) > -limit))
 
 
 def _fitting(column: str, dimensions: int) -> Column:
@@ -77,7 +79,7 @@ def _numbered_rows(numbers: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
 def _summed(rows: DataFrame, column: str, dimensions: int, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of the matrices that `summary` makes of batches of vectors.
 
-    Each task sends one matrix, and each of its rows is added up by another task, so the driver receives just the sum.
+    Each task sends one matrix, and each of its rows is added up by another task, so just the sum is collected.
     """
     shape = summary(np.zeros((0, dimensions))).shape
 

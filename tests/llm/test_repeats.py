@@ -113,7 +113,9 @@ def test_sample_matches_brute_force(spark, sample_dir):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), by_brute_force(list(texts.values()), 400))
     ]
-    assert_rows(queries.repeated_passages(spark, sample_dir), expected)
+    holding = [int(bool(spans)) for spans, _ in by_brute_force(list(texts.values()), 250)]
+    assert sum(holding) > sum(row[2] > 0 for row in expected)
+    assert_rows(queries.repeated_passages(spark, sample_dir), [(*row, holds) for row, holds in zip(expected, holding)])
 
 
 def test_empty_table(spark):
