@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import lookup, spread
 from tallylight.functions.sieve import Sieve
 from tallylight.llm.corpus import identified, store, store_counted, whole_text, with_texts, without
-from tallylight.llm.simhash import HALVES, WindowSize, block_keys, multi_index, window_fingerprints, window_sizes
+from tallylight.llm.simhash import WindowSize, block_keys, window_fingerprints, window_sizes
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Inserted and missing words move a passage away from where a window puts it, so it is also tried so far to each side.
@@ -69,7 +69,7 @@ def _index(items: DataFrame, radius: int) -> tuple[DataFrame, list[WindowSize]]:
     windows = window_fingerprints(shifted.withColumn("words", F.slice("words", F.col("shift") + 1, "n_words")), sizes)
     is_own = F.exists("own", lambda size: (size["words"] == F.col("size")) & (F.col("shift") < size["stride"]))
     offset = (F.col("start") + F.col("shift")).alias("offset")
-    filed = multi_index(windows.where(is_own), radius)
+    filed = windows.where(is_own).select("*", block_keys(radius))
     return filed.select("block_key", "item", "n_words", offset, F.col("fingerprint").alias("wanted")), sizes
 
 
@@ -77,12 +77,12 @@ def _candidates(texts: DataFrame, items: DataFrame, threshold: float, shingle_wo
     """(doc_id, item, n_words, start): the passages with a window near one of an item's. `start` may be negative."""
     index, sizes = _index(items.select("item", "words", _intact_runs(threshold, shingle_words)), radius)
     index, n_keys = store_counted(index)
-    windows = window_fingerprints(texts.select("doc_id", _words()), sizes).select("*", block_keys())
+    windows = window_fingerprints(texts.select("doc_id", _words()), sizes).select("*", block_keys(radius))
     if n_keys <= MAX_BROADCAST_KEYS:
         met = windows.join(F.broadcast(index), "block_key")
     else:
         met = Sieve(index.select("block_key")).hits(windows).join(index.hint("merge"), "block_key")
-    near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius // HALVES)
+    near = met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius)
     return near.select("doc_id", "item", "n_words", (F.col("start") - F.col("offset")).alias("start"))
 
 
@@ -109,7 +109,7 @@ def _similarities(passages: DataFrame, items: DataFrame, n_items: int, shingle_w
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5, radius: int = 3
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5, radius: int = 2
 ) -> DataFrame:
     """(doc_id, item_id, start_word, similarity) for each item of `benchmark` (item_id, text) in each document.
 

@@ -1,11 +1,9 @@
-"""128-bit SimHash of word windows of any length, and multi-index search by Hamming distance, as column arithmetic.
+"""64-bit SimHash of word windows of any length, and multi-index search by Hamming distance, as column arithmetic.
 
 A feature is a pair of neighbouring words, wherever in the window it stands, and a fingerprint's bit is the majority of
 that bit among the features' hashes. The counters are bit-sliced: plane `d` holds binary digit `d` of 64 of them, so a
 few bitwise operations add them all. Features are summed into tiles of 2, 4, 8 and so on, each from two of the level
 below, and a window is two or three tiles. So a text costs about the same however long its windows are.
-
-The two halves of a fingerprint are computed alike, in a row each.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HALVES, BLOCKS, BLOCK_BITS = 2, 4, 32
+BITS = 64
 
 # Up to this level, tiles lie end to end. Larger ones overlap, so that windows are never further apart.
 _LAST_ABUTTING_LEVEL = 3
@@ -81,14 +79,13 @@ def _tiles(level: int) -> str:
 
 
 def _with_tiles(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
-    """Replace `words` by a row for each `half` and `level`, with all its `tiles` and the text's `length` in words."""
-    kept = [*(name for name in rows.columns if name != "words"), "half", "length"]
+    """Replace `words` by a row for each `level`, with all its `tiles` and the text's `length` in words."""
+    kept = [*(name for name in rows.columns if name != "words"), "length"]
     hashed = rows.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
-    tiled = hashed.select("*", F.size("words").alias("length"), F.explode(F.lit(list(range(HALVES)))).alias("half"))
-    tiled = tiled.selectExpr(
+    tiled = hashed.withColumn("length", F.size("words")).selectExpr(
         *kept,
-        "transform(words, word -> array(xxhash64(word, half))) AS level0",
-        "zip_with(words, slice(words, 2, length), (a, b) -> xxhash64(a, b, half)) AS pairs",
+        "transform(words, word -> array(word)) AS level0",
+        "zip_with(words, slice(words, 2, length), (a, b) -> xxhash64(a, b)) AS pairs",
     )
     for level in range(1, max(levels) + 1):
         tiled = tiled.selectExpr("*", _tiles(level))
@@ -97,14 +94,14 @@ def _with_tiles(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[WindowSize]) -> DataFrame:
-    """Turn the list `words` into (start, size, half, fingerprint) for the windows of each size, given in words.
+    """Turn the list `words` into (start, size, fingerprint) for the windows of each size, given in words.
 
     Windows start at every multiple of their size's stride. A bit that half of the features have is not set.
     """
     others, top = [name for name in rows.columns if name != "words"], max(sizes).level
     windows = _with_tiles(rows, sorted({size.level for size in sizes}))
     windows = windows.selectExpr("*", "explode(sequence(0, greatest(size(tiles) - 1, 0))) AS at")
-    kept = [*others, "half", "length", "level", "at"]
+    kept = [*others, "length", "level", "at"]
     further = f"greatest(level - {_LAST_ABUTTING_LEVEL}, 0)"
     tiles = [f"tile{number}" for number in range(max(size.tiles for size in sizes))]
     picked = [f"get(tiles, at + ({number} << {further})) AS {tile}" for number, tile in enumerate(tiles)]
@@ -128,32 +125,16 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[WindowSize]) -> DataFra
     start = F.expr(f"at << least(level, {_LAST_ABUTTING_LEVEL})").alias("start")
     words = F.expr("((more_tiles + 1) << level) + least(level, 1)").alias("size")
     whole = fingerprints.where(is_wanted & (start + words <= F.col("length")))
-    return whole.select(*others, start, words, "half", "fingerprint")
-
-
-def block_keys() -> Column:
-    """One join key for each block in a half of `fingerprint`. Keys of different blocks or window sizes differ."""
-    per_half = BLOCKS // HALVES
-    keys = [
-        F.shiftright("fingerprint", block * BLOCK_BITS)
-        .bitwiseAND((1 << BLOCK_BITS) - 1)
-        .bitwiseOR(F.shiftleft(F.col("size").cast("long") * BLOCKS + F.col("half") * per_half + block, BLOCK_BITS))
-        for block in range(per_half)
-    ]
-    return F.explode(F.array(*keys)).alias("block_key")
+    return whole.select(*others, start, words, "fingerprint")
 
 
-def multi_index(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """File each fingerprint under so many block keys that it shares one with any other within `radius` bits.
+def block_keys(radius: int) -> Column:
+    """So many join keys of `fingerprint` that it shares one with any other of its `size` within `radius` bits.
 
-    If two fingerprints differ in at most `radius` bits, then in some half they differ in at most `radius // HALVES`,
-    and in one of its blocks in at most `radius // BLOCKS` (Norouzi, Punjani and Fleet, 2012). So the other side need
-    only look up its own blocks, and up to a radius of three each block is filed once.
+    It is cut into two blocks more than the radius. Each differing bit spoils one block at most, so some two blocks
+    are equal, and each two make a key (Manku, Jain and Das Sarma, 2007). At a radius of two, a key has 32 bits.
     """
-    flips = [
-        sum(1 << bit for bit in bits)
-        for flipped in range(radius // BLOCKS + 1)
-        for bits in combinations(range(BLOCK_BITS), flipped)
-    ]
-    filed = fingerprints.select("*", block_keys()).withColumn("flip", F.explode(F.lit(flips)))
-    return filed.withColumn("block_key", F.col("block_key").bitwiseXOR(F.col("flip"))).drop("flip")
+    blocks = [sum(1 << bit for bit in range(first, BITS, radius + 2)) for first in range(radius + 2)]
+    masks = [int.from_bytes((one | other).to_bytes(8), signed=True) for one, other in combinations(blocks, 2)]
+    keys = [F.xxhash64("size", F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+    return F.explode(F.array(*keys)).alias("block_key")

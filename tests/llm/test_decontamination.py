@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylight.llm import decontamination, queries
 from tallylight.llm.decontamination import drop_leaks, find_leaks
-from tallylight.llm.simhash import block_keys, multi_index, window_fingerprints, window_sizes
+from tallylight.llm.simhash import block_keys, window_fingerprints, window_sizes
 from tests.llm.support import corpus, edited, prose, texts_in
 from tests.support.compare import assert_rows, bag
 from tests.support.work import measured
@@ -25,19 +25,16 @@ def signed(bits: int) -> int:
 def test_fingerprints_are_bitwise_majorities(spark):
     rows, sizes = spark.createDataFrame([(prose(1, 150).split(),)], "words array<string>"), window_sizes(140)
 
-    def features(half: int, pairs: bool) -> list[int]:
-        following = "xxhash64(get(words, at + 1)), " if pairs else ""
-        return rows.selectExpr(f"transform(words, (one, at) -> xxhash64(xxhash64(one), {following}{half}))").first()[0]
+    features = ["xxhash64(word)", "xxhash64(xxhash64(word), xxhash64(get(words, at + 1)))"]
+    hashes = rows.selectExpr(*[f"transform(words, (word, at) -> {feature})" for feature in features]).first()
 
     def majority(window: list[int]) -> int:
         return signed(sum((2 * sum(each >> bit & 1 for each in window) > len(window)) << bit for bit in range(64)))
 
-    hashes = {(half, pairs): features(half, pairs) for half in (0, 1) for pairs in (False, True)}
     expected = [
-        (at, size.words, half, majority(hashes[half, size.level > 0][at : at + (size.tiles << size.level)]))
+        (at, size.words, majority(hashes[size.level > 0][at : at + (size.tiles << size.level)]))
         for size in sizes
         for at in range(0, 151 - size.words, size.stride)
-        for half in (0, 1)
     ]
     assert_rows(window_fingerprints(rows, sizes), expected)
 
@@ -48,29 +45,28 @@ def test_windows_grow_with_the_item_and_an_inserted_word_moves_few_bits(spark):
     rows = spark.createDataFrame([(words,), ([words[0], "inserted", *words[1:]],)], "words array<string>")
 
     first = window_fingerprints(rows, [size]).where("start = 0")
-    halves = first.groupBy("half").agg(F.bit_count(F.bit_xor("fingerprint")).alias("apart"))
+    (apart,) = first.agg(F.bit_count(F.bit_xor("fingerprint"))).first()
 
-    assert size.words == 257 and sum(row.apart for row in halves.collect()) < 16
+    assert size.words == 257 and apart < 8
 
 
 def test_the_generated_code_is_small_enough_to_be_compiled(spark, capsys):
     rows = spark.range(1).select("id", F.split(F.col("id").cast("string"), " ").alias("words"))
-    window_fingerprints(rows, window_sizes(2_000)).select("*", block_keys()).explain("codegen")
+    window_fingerprints(rows, window_sizes(2_000)).select("*", block_keys(2)).explain("codegen")
     # The JVM only interprets a method of more than 8,000 bytes.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 7_500
 
 
 @pytest.mark.parametrize("radius", [3, 7, 11])
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius):
-    def in_halves(fingerprints: list[int]):
-        rows = [(at, 9, half, signed(each >> 64 * half)) for at, each in enumerate(fingerprints) for half in (0, 1)]
-        return spark.createDataFrame(rows, "number int, size int, half int, fingerprint long")
+    def filed(fingerprints: set[int]):
+        rows = spark.createDataFrame([(9, each) for each in fingerprints], "size int, fingerprint long")
+        return rows.select("fingerprint", block_keys(radius))
 
     draw = random.Random(radius)
-    centre = draw.getrandbits(128)
-    near = [centre ^ sum(1 << bit for bit in draw.sample(range(128), radius)) for _ in range(2_000)]
-    probes, index = in_halves(near).select("number", block_keys()), multi_index(in_halves([centre]), radius)
-    assert {row.number for row in probes.join(index, "block_key", "left_semi").collect()} == set(range(2_000))
+    centre = draw.getrandbits(64)
+    near = {signed(centre ^ sum(1 << bit for bit in draw.sample(range(64), radius))) for _ in range(2_000)}
+    assert {row.fingerprint for row in filed(near).join(filed({signed(centre)}), "block_key", "semi").collect()} == near
 
 
 @pytest.mark.parametrize(("lengths", "broadcast"), [([*range(17, 90), 136, 263, 700], 2_000_000), (range(1, 20), 0)])
