@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import top_k
 from tallylight.llm.corpus import store
 from tallylight.llm.phrase_counts import ROUTE_LOAD, count_phrases
+from tallylight.sources.scratch import small_side
 
 # A score is in thousandths: this is what a phrase gets that is exactly as frequent as chance would make it.
 CHANCE_SCORE = 1_000
@@ -58,7 +59,7 @@ def score_phrases(counts: DataFrame, absorb_percent: int = 100) -> DataFrame:
     cuts, totals = store(_cuts(counts)), counts.where(F.col("words") == 0).select("lang", F.col("count").alias("n"))
     score = F.call_function("div", CHANCE_SCORE * _exact("a") * _exact("n"), _exact("l") * _exact("r"))
     return (
-        cuts.join(totals, "lang")
+        cuts.join(small_side(totals), "lang")
         .groupBy("lang", "phrase", "a", "n")
         .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("weakest"))
         .join(_absorbed(cuts, absorb_percent), ["lang", "phrase"], "left_anti")
