@@ -160,6 +160,11 @@ def _blocks(lang: str, suffixes: _Suffixes, depth: int, bounds: np.ndarray) -> p
     )
 
 
+def deal_routes(blocks: DataFrame, routes: int) -> DataFrame:
+    """Deal so many routes to tasks in turn. Hashing would give some tasks several times the routes of others."""
+    return blocks.repartitionById(math.ceil(routes / _ROUTES_PER_TASK), F.col("route").cast("int"))
+
+
 def _each_route(batches: Batches) -> Iterator[tuple[tuple[int, str], Iterable[pa.RecordBatch]]]:
     """Blocks that are sorted by route and language, grouped by the two."""
 
@@ -238,8 +243,7 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, route_load: i
             yield from _counted(lang, suffixes, weights, partial, min_count)
 
     blocks = map_batches(texts, send, "route long, lang string, lines binary, repeats array<long>")
-    tasks = len(bounds.value) // _ROUTES_PER_TASK + 1
-    routed = blocks.repartition(tasks, "route").sortWithinPartitions("route", "lang")
+    routed = deal_routes(blocks, len(bounds.value) + 1).sortWithinPartitions("route", "lang")
     parts = map_batches(routed, sort, "lang string, phrase binary, words long, count long")
     totals = parts.groupBy("lang", F.col("phrase").cast("string"), "words").agg(F.sum("count").alias("count"))
     return store(totals.where(F.col("count") >= min_count))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallylight.llm import phrase_counts, queries
 from tallylight.llm.collocations import find_collocations, score_phrases, strongest
-from tallylight.llm.phrase_counts import count_phrases
+from tallylight.llm.phrase_counts import count_phrases, deal_routes
 from tallylight.llm.suffix_sort import frequent_prefixes
 from tests.llm.support import CLASHING, assert_matches_sql
 from tests.support.compare import assert_rows
@@ -144,3 +144,10 @@ def test_no_words_give_no_rows(spark, rows):
 
 def test_the_report_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.collocations(spark, sample_dir), sample_dir, queries.equivalent_sql("collocations"))
+
+
+def test_every_task_gets_as_many_whole_routes_as_any_other(spark):
+    blocks = spark.range(600).selectExpr("id % 200 AS route")
+    placed = deal_routes(blocks, 200).selectExpr("route", "spark_partition_id() AS task").collect()
+
+    assert Counter(task for _, task in set(placed)) == dict.fromkeys(range(50), 4)
