@@ -143,6 +143,28 @@ def test_a_disclosing_term_goes_wherever_it_stands_and_a_taxonomy_may_generalise
     assert (cleaned[2], cleaned[60]) == ("the thing of , <email>", "Ask .")
 
 
+@pytest.mark.parametrize(("max_disclosure", "recall"), [(0.95, 0.75), (0.85, 1.0)])
+def test_planted_names_are_found_and_few_other_words_go(spark, record_property, max_disclosure, recall):
+    draw, vocabulary = random.Random(0), list(dict.fromkeys(prose(0, 3_000).split()))
+    frequencies = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+
+    def around(words: str) -> str:
+        filler = draw.choices(vocabulary, frequencies, k=100)
+        return " ".join([*filler[:50], words, *filler[50:]])
+
+    names = [f"Person{number}" for number in range(40)]
+    signed = [f"{name} box{number}@example.org" for number, name in enumerate(names) for _ in range(1 + number % 3)]
+    # A quarter of the names also stand once without their address, which makes them tell less about it.
+    texts = dict(enumerate(map(around, [*signed, *names[:10], *[""] * 500])))
+
+    spans = find_personal_data(corpus(spark, texts.items()), max_disclosure).collect()
+    gone = [texts[span.doc_id][span.start : span.end] for span in spans if span.kind not in IDENTIFIER_KINDS]
+    precision = sum(word in names for word in gone) / len(gone)
+    record_property("precision", precision)
+
+    assert len(set(names).intersection(gone)) / len(names) == recall and precision >= 0.8
+
+
 def test_odd_rows(spark):
     long = f"{'a' * 200_000} {'1 ' * 50_000}, x@y{'.z' * 50_000}"
     rows = [(1, None), (2, ""), *[(3, "é 10.0.0.1@example.org!")] * 2, (4, long), (None, "a@b.c")]
