@@ -57,6 +57,8 @@ SUBJECTS = (
 # A call that is made again is late for the kinds further on in this order, and draws them in too.
 _WAVES = (("post_message",), ("end_live", "friend_request", *FOLLOW_OPS), ("watch",))
 _NAMED_TABLES = {"user_id": "accounts", "peer_id": "accounts", "media_id": "media"}
+# The most calls whose ids are listed in a filter. With more, hardly a file of the journal could be skipped.
+MAX_LISTED_CALLS = 1_000
 
 
 def subjects_of(ops: Collection[str]) -> list[Subject]:
@@ -75,6 +77,22 @@ def each_subject(subjects: Sequence[Subject], role: str) -> Column:
     return F.explode(F.array_compact(F.array(*map(named, subjects)))).alias("subject")
 
 
+def bears_on(calls: DataFrame, ops: Collection[str]) -> Column:
+    """A filter that keeps the journal's entries of `calls`, and all of `ops` that they can draw into a revision.
+
+    It lists plain ids, so that the scan skips the files that have none of them. It keeps everything if the calls are
+    too many to list, or if chat attempts can be revised, since those lead on to other users and broadcasts.
+    """
+    listed = calls.select("seq", "op", "user_id", "peer_id", "media_id").take(MAX_LISTED_CALLS + 1)
+    if len(listed) > MAX_LISTED_CALLS or ("post_message" in ops and subjects_of(ops)):
+        return F.lit(True)
+    users = {call.user_id for call in listed} | {call.peer_id for call in listed if call.op == "friend_request"}
+    users, media = users - {None}, {call.media_id for call in listed if "end_live" in ops} - {None}
+    # A seq in the filter keeps Parquet from using its Bloom filters, so it stands only for calls without those ids.
+    nameless = {call.seq for call in listed if call.user_id not in users and call.media_id not in media}
+    return F.col("user_id").isin(*users) | F.col("media_id").isin(*media) | F.col("seq").isin(*nameless)
+
+
 def _overtaking(handled: DataFrame, calls: DataFrame, subjects: Sequence[Subject], order: Column) -> DataFrame:
     """The `handled` calls that touched a subject on which an earlier one of `calls` yields."""
     first = calls.select(each_subject(subjects, "yielding"), order.alias("turn")).groupBy("subject").agg(F.min("turn"))

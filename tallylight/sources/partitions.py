@@ -28,6 +28,8 @@ BUCKET_KEYS = {
 }
 # Bounds what a manifest lists for one table. Beyond this, buckets grow instead of multiplying.
 MAX_BUCKETS = 1 << 16
+# Tables that only grow at their end, and so cannot be bucketed, with the columns by which they are searched.
+SEARCHED_COLUMNS = {"handled_calls": ("user_id", "media_id")}
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,17 @@ def site_layout(name: str, rows: DataFrame) -> Partitions | None:
     return buckets(rows, BUCKET_KEYS[name]) if name in BUCKET_KEYS else None
 
 
+def file_options(name: str) -> dict[str, str]:
+    """The Parquet options that give a table's searched columns Bloom filters, each as large as its ids need."""
+    options = {"enabled": "true", "candidates.number": "8"}
+    per_column = {
+        f"parquet.bloom.filter.{option}#{column}": value
+        for column in SEARCHED_COLUMNS.get(name, ())
+        for option, value in options.items()
+    }
+    return {"parquet.bloom.filter.adaptive.enabled": "true", **per_column}
+
+
 def periods(spark: SparkSession, time: str) -> Partitions:
     """Partitions by stretches of a time, given as SQL: hours, unless the session says otherwise."""
     seconds = f"CAST({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT)"

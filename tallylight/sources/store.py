@@ -30,7 +30,7 @@ from tallylight.functions.parallel import concurrently
 from tallylight.schema import SITE_TABLES, SchemaMismatch
 from tallylight.snapshot import LazyTables, Snapshot
 from tallylight.sources import files
-from tallylight.sources.partitions import Partitions, site_layout
+from tallylight.sources.partitions import Partitions, file_options, site_layout
 from tallylight.sources.scratch import scratch_path
 
 # The property that holds, per table, the highest id handed out so far.
@@ -233,7 +233,7 @@ class TableStore:
             return {"schema": schema.jsonValue(), "parts": [*kept, folder]}
         # Rebalancing gives a small partition one file, and still splits a large one over many tasks.
         rows = rows.withColumn(_PART, layout.column).hint("rebalance", _PART)
-        rows.write.parquet(self._path(folder), partitionBy=_PART)
+        rows.write.options(**file_options(name)).parquet(self._path(folder), partitionBy=_PART)
         return {"schema": schema.jsonValue(), "by": layout.by, "parts": kept + self._partitions_in(folder)}
 
 

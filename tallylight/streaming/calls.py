@@ -3,6 +3,7 @@
 Spark's state store holds the seq of every call met, and the latest call on every subject, such as an account's
 position or a pair's follow. So a repeated call is dropped, and a late one is known to be harmless, without a look at
 the journal. Only if a call really was overtaken are its subject's later calls fetched from there and made again.
+Of the journal's files, just those are read whose Bloom filters know the subject.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tallylight.functions.frames import lookup, union_all
 from tallylight.operators import chat, following, friend_requests, replay, watching
 from tallylight.operators.calls import OK, Lifetimes, with_op
-from tallylight.operators.lateness import POSITION, Subject, each_subject, subjects_of
+from tallylight.operators.lateness import POSITION, Subject, bears_on, each_subject, subjects_of
 from tallylight.schema import CALL_LOG
 from tallylight.settling import Operator, Procedure, tables_of
 from tallylight.snapshot import Snapshot
@@ -79,6 +80,7 @@ def _history(
 
     entries = []
     if (handled := handled_since(store, doubtful.agg(F.min("seq")).first()[0])) is not None:
+        handled = handled.where(bears_on(late.join(doubtful, "seq", "left_semi"), ops))
         calls = materialize(unhandled(calls, handled))
         entries.append(handled)
     if deciding is not None:

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 
 from tallylight import TableStore
+from tallylight.operators import lateness
 from tallylight.operators.replay import AUDIENCE_OPS, VIEWING_OPS, WRITE_OPS
 from tallylight.plans import equivalent_sql, writes
 from tallylight.plans.catalog import JOBS
@@ -15,7 +16,19 @@ from tallylight.schema import EXPORTS
 from tallylight.sources.site import read_site
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_sql, assert_rows, by_key
-from tests.support.rows import Tables, account, at, call, deliver, follow, media, numbered, rows_in, write_exports
+from tests.support.rows import (
+    Tables,
+    account,
+    at,
+    call,
+    deliver,
+    follow,
+    log_of,
+    media,
+    numbered,
+    rows_in,
+    write_exports,
+)
 from tests.support.sequential import SequentialSite
 
 OPS = {
@@ -79,6 +92,28 @@ def test_the_sample_in_two_halves_of_arrival_gives_the_rows_of_one_run(reports,
     assert_matches_sql(reports[job].result(), sample_dir, equivalent_sql(job))
 
 
+@pytest.mark.parametrize(
+    ("late", "ops", "kept"),
+    [
+        ([call("follow", seq=0, user_id=1, peer_id=2)], OPS["apply_follow_log"], [1]),
+        ([call("friend_request", seq=0, user_id=1, peer_id=2)], ["friend_request"], [1, 2]),
+        ([call("watch", seq=4, media_id=7)], ["watch"], [4]),
+        ([call("end_live", seq=0, media_id=7)], AUDIENCE_OPS, [3]),
+        ([call("end_live", seq=0, media_id=7)], WRITE_OPS, [1, 2, 3, 4]),
+        ([call("watch", seq=-seq) for seq in range(lateness.MAX_LISTED_CALLS + 1)], ["watch"], [1, 2, 3, 4]),
+    ],
+)
+def test_which_entries_bear_on_late_calls(spark, late, ops, kept):
+    entries = log_of(
+        spark,
+        call("follow", user_id=1, peer_id=2),
+        call("friend_request", user_id=2, peer_id=1),
+        call("watch", user_id=3, media_id=7),
+        call("watch"),
+    )
+    assert_rows(entries.where(lateness.bears_on(log_of(spark, *late), ops)).select("seq"), zip(kept))
+
+
 def test_a_refused_call_overtakes_nothing(spark, tmp_path):
     valid, refused = numbered([call("watch", user_id=1, media_id=1), call("watch", user_id=1, media_id=99)])
     site = {"accounts": [account(1)], "media": [media(1)]}

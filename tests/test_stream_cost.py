@@ -119,6 +119,24 @@ def test_a_batch_of_a_hundred_calls_costs_the_same_after_ten_times_the_history(c
     assert long.rewritten == {"followers": {"accounts"}, "viewers": {"accounts", "media"}}.get(job, set())
 
 
+@pytest.fixture(scope="module")
+def costs_of_an_overtaken_call(request, cost_of_last):
+    def measure(job: str) -> Cost:
+        op = STREAMS[job][1]
+        overtaking = arrival(op, ROWS // 2)
+        pair = overtaking["user_id"], overtaking["peer_id"]
+        others = [arrival(op, ROWS + user, distance=9) for user in range(ROWS) if user not in pair]
+        return cost_of_last(job, [overtaking], others, [{**overtaking, "seq": 1}])
+
+    return run_ahead(request, measure)
+
+
+@pytest.mark.parametrize("job", ["followers", "friend requests"])
+def test_an_overtaken_call_skips_the_runs_that_do_not_name_its_users(costs_of_an_overtaken_call, job):
+    cost = costs_of_an_overtaken_call[job].result()
+    assert "handled_calls" in cost.rewritten and 0 < cost.work.rows_read < ROWS / 4
+
+
 def test_a_batch_costs_about_the_same_on_tables_eight_times_as_large(spark, tmp_path):
     def work_with(users: int) -> Work:
         ids, folder = spark.range(0, users, 1, 1), tmp_path / str(users)
