@@ -2,6 +2,7 @@
 
 A popular streamer or category has a huge audience, so its items are cut to the length of the list
 before they are joined to its followers. An item beyond that is outranked for every one of them.
+That join still multiplies the follows, so its rows are merged and ranked in tasks that are sized by their number.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylight.functions.columns import is_true, time_literal, total
-from tallylight.functions.frames import lookup, top_k, union_all
+from tallylight.functions.frames import deal, lookup, top_k, top_k_in_place, union_all
 from tallylight.functions.overlap import top_partners
 from tallylight.operators.common import existing, friend_graph, friends, lives, most_watched
 from tallylight.operators.discovery import online_watchers
@@ -37,6 +38,10 @@ def _to_followers(site: Snapshot, items: DataFrame, order: list, k: int) -> Data
     )
 
 
+def _follow_count(site: Snapshot) -> int:
+    return sum(site[table].count() for table in _FOLLOW_TABLES.values())
+
+
 def home_feed(site: Snapshot, k: int = 10) -> DataFrame:
     """Each account's `k` lives: followed streamers first, then by friends watching, then by viewers."""
     on_air = lives(site).select("media_id", "streamer_id", "category_id", "viewers")
@@ -48,8 +53,9 @@ def home_feed(site: Snapshot, k: int = 10) -> DataFrame:
         .agg(F.count("*").alias("friends_watching"))
     )
     with_friends = lookup(with_friends, _interests(site, "streamer"), ["user_id", "streamer_id"])
+    offered = union_all([_to_followers(site, on_air, most_watched(), k), with_friends])
     candidates = (
-        union_all([_to_followers(site, on_air, most_watched(), k), with_friends])
+        deal(offered, k * _follow_count(site) + 2 * site["friendships"].count(), "user_id")
         .groupBy("user_id", "media_id", "category_id", "viewers")
         .agg(
             is_true(F.max("follows_streamer")).alias("follows_streamer"),
@@ -57,7 +63,7 @@ def home_feed(site: Snapshot, k: int = 10) -> DataFrame:
         )
     )
     order = [F.desc("follows_streamer"), F.desc("friends_watching"), *most_watched()]
-    feed = existing(top_k(candidates, ["user_id"], order, k), "user_id", site, "accounts")
+    feed = existing(top_k_in_place(candidates, ["user_id"], order, k), "user_id", site, "accounts")
     return (
         lookup(feed, _interests(site, "category"), ["user_id", "category_id"])
         .withColumn("follows_category", is_true("follows_category"))

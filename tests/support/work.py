@@ -16,6 +16,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_tasks: int = 0
 
     def add_group(self, spark: SparkSession, group: str) -> Work:
         """Add the work of a job group. A streaming query's group is its run id."""
@@ -31,6 +32,7 @@ class Work:
             self.rows_read += stage.inputRecords()
             self.rows_shuffled += stage.shuffleWriteRecords()
             self.rows_written += stage.outputRecords()
+            self.most_tasks = max(self.most_tasks, stage.numCompleteTasks())
         return self
 
 
