@@ -39,6 +39,7 @@ def _core_scores(core: DataFrame, edges: DataFrame, tolerance: float) -> DataFra
     Each pass starts from the blend of earlier results whose errors cancel best (Anderson, JACM 1965),
     which saves most of the steps that tight cycles of mutual follows would need. The state keeps
     those results and errors per node, newest first; only their inner products leave the cluster.
+    The joins are sort-merged, since a broadcast would take all scores or links through the driver at every step.
     """
     # A loop on each node that carries its base makes a step one join and one aggregation.
     loops = core.selectExpr("node", "node AS target", "0D AS share", "base")
@@ -52,11 +53,12 @@ def _core_scores(core: DataFrame, edges: DataFrame, tolerance: float) -> DataFra
         state = state.withColumn("start", blended)
         scores = state.selectExpr("node", "start AS score")
         for _ in range(STEPS_PER_PASS):
-            scores = lookup(links, scores, "node", "inner").groupBy("target").agg(received).toDF("node", "score")
+            sent = lookup(links.hint("merge"), scores, "node", "inner")
+            scores = sent.groupBy("target").agg(received).toDF("node", "score")
 
         kept = min(len(products) + 1, BLENDED_PASSES)
         state, measured = materialize_measured(
-            scores.join(state, "node").selectExpr(
+            scores.join(state.hint("merge"), "node").selectExpr(
                 "node",
                 f"slice(array(score) || results, 1, {kept}) AS results",
                 f"slice(array(score - start) || errors, 1, {kept}) AS errors",

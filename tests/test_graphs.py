@@ -98,3 +98,18 @@ def test_influence_is_the_solution_of_the_pagerank_equations(spark, pairs):
 
 def test_without_follows_everybody_scores_one(spark):
     assert set(by_key(influence.follow_influence(site_of(spark, [])), "user_id", "score").values()) == {1.0}
+
+
+def test_no_pass_of_the_influence_scores_broadcasts_a_table(spark, monkeypatch):
+    plans, store = [], influence.materialize_measured
+
+    def recording(rows, **measures):
+        if "moved" in measures:
+            rows.collect()
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, **measures)
+
+    monkeypatch.setattr(influence, "materialize_measured", recording)
+    influence.follow_influence(site_of(spark, [(1, 2), (2, 3), (3, 1), (4, 1)]))
+
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
