@@ -17,15 +17,14 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylight.functions.frames import lookup, union_all
-from tallylight.functions.parallel import concurrently
+from tallylight.functions.frames import union_all
+from tallylight.functions.stretches import carry_forward
 from tallylight.schema import BINARY, BOOLEAN, LONG, STRING, TABLES, Field, SchemaMismatch, Table
-from tallylight.sources.scratch import materialize, materialize_counted
+from tallylight.sources.scratch import materialize, materialize_counted, small_side
 
 ROWS_PER_STATEMENT = 1_000
 
@@ -146,53 +145,53 @@ def _statement(header: Column, name_map: NameMap) -> Column:
     return F.struct(name_map.table(table).alias("target"), columns.alias("columns"))
 
 
+def _no_statement() -> Column:
+    return _statement(F.lit(""), NameMap())
+
+
 def _lines_in_statements(spark: SparkSession, path: str, name_map: NameMap) -> DataFrame:
-    """Each line that should hold a `row`, with the `statement` that it stands in, or null if none came before.
+    """(file, line, statement, edge): each line with the statement that it stands in, as far as its file split tells.
 
-    Lines are ordered within the file split that they were read from, which bounds the window. A
-    statement that crosses splits is handed on through a summary with one row per split.
+    Lines before a split's first header have no statement yet, but an `edge` for `_lines_at_edges`. So has one more
+    row per split, without a line, that says which statement the split leaves open.
     """
     line = F.col("line")
     own = F.when(line.rlike(_STATEMENT_START), _statement(line, name_map))
-    opens = F.when(line.contains(";") & line.rlike(_STATEMENT_END), _statement(F.lit(""), NameMap())).otherwise(own)
+    opens = F.when(line.contains(";") & line.rlike(_STATEMENT_END), _no_statement()).otherwise(own)
     lines = (
         spark.read.text(path)
         .select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),
         )
         .where(~line.rlike(_BLANK_OR_COMMENT))
         .withColumn("opens", opens)
     )
-
-    def still_open(keys: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("opens", ignorenulls=True).over(earlier)
-
-    inherited = (
-        lines.groupBy("file", "split", "opens")
-        .agg(F.max(F.when(F.isnotnull("opens"), F.col("position"))).alias("position"))
-        .groupBy("file", "split")
-        .agg(F.max_by("opens", "position").alias("opens"))
-        .select("file", "split", still_open(["file"], "split").alias("inherited"))
-    )
-    statement = F.coalesce(own, still_open(["split", "file"], "position"), "inherited")
     return (
-        lookup(lines, inherited, ["file", "split"])
-        .select("file", "line", F.regexp_replace(line, _HEADER, "").alias("row"), statement.alias("statement"))
-        .where(F.col("row") != "")
+        carry_forward(lines, ["file", "split"], "opens")
+        .withColumn("statement", F.when(line.isNotNull(), F.coalesce(own, "opens")))
+        .select("file", "line", "statement", F.when(F.isnull("statement"), F.struct(*lines.columns)).alias("edge"))
     )
 
 
+def _lines_at_edges(edges: DataFrame) -> DataFrame:
+    """The lines that begin a split, with the statement that the file's earlier splits have left open."""
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    still_open = F.coalesce(F.last("opens", ignorenulls=True).over(earlier), _no_statement())
+    inherited = edges.where(F.isnull("line")).select("file", "split", still_open.alias("statement"))
+    lines = edges.where(F.isnotnull("line")).join(small_side(inherited), ["file", "split"])
+    return lines.select("file", "line", "statement")
+
+
 def _tokenised(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """(file, line, target, tokens, reason) for lines that may be of the given tables. Tokens are in column order."""
+    """The lines that may be rows of the given tables, with `tokens` in column order and a `target` or `reason`."""
     target, columns, values = F.col("statement.target"), F.col("statement.columns"), F.col("values")
     declared = F.coalesce(*[F.when(target == table.name, F.lit(table.columns)) for table in tables])
     reason = (
-        F.when(~F.col("row").rlike(_ROW), "not_a_row")
-        .when(target.isNull() | (target == ""), "outside_statement")
+        F.when(target.isNull(), None)
+        .when(~F.col("row").rlike(_ROW), "not_a_row")
+        .when(target == "", "outside_statement")
         .when(~target.isin(*TABLES), "unknown_table")
         .when(F.size(F.array_intersect(columns, declared)) != F.size(columns), "bad_column_list")
         .when(F.size(values) != F.size(columns), "wrong_value_count")
@@ -200,37 +199,61 @@ def _tokenised(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
     tokens = F.transform(declared, lambda name: F.get(values, F.array_position(columns, name).cast("int") - 1))
     return (
         lines.where(target.isNull() | ~target.isin(*TABLES) | declared.isNotNull())
+        .withColumn("row", F.regexp_replace("line", _HEADER, ""))
+        .where(~F.col("row").eqNullSafe(""))
         .withColumn("values", F.regexp_extract_all("row", F.lit(f"(?s){_VALUE}"), 0))
-        .select("file", "line", target, tokens.alias("tokens"), reason.alias("reason"))
-        .withColumn("target", F.when(F.isnull("reason"), F.col("target")))
+        .select(*lines.columns, tokens.alias("tokens"), reason.alias("reason"))
+        .withColumn("target", F.when(F.isnull("reason"), target))
     )
 
 
-def _typed(lines: DataFrame, table: Table, now: datetime | None) -> DataFrame:
-    """One table's tokenised lines as its columns, and a `_problem` where a value does not fit its type."""
-    values, bad_values = {}, []
+def _typed(table: Table, now: datetime | None) -> Column:
+    """A tokenised line as a struct of the table's columns, or null if it is no row of that table."""
+    values = []
     for index, field in enumerate(table.fields):
-        token = F.col("tokens")[index]
-        values[field.name] = F.when(token.isNull(), field.default_value(now)).otherwise(_value(token, field))
-        bad_values.append(F.when(F.isnull(field.name) & ~token.isin("NULL", "null"), f"bad_value:{field.name}"))
-    typed = lines.where(F.col("target") == table.name).withColumns(values).withColumn("reason", F.coalesce(*bad_values))
+        token = F.get("tokens", index)
+        value = F.when(token.isNull(), field.default_value(now)).otherwise(_value(token, field))
+        values.append(value.alias(field.name))
+    return F.when(F.col("target") == table.name, F.struct(*values))
+
+
+def _bad_value(table: Table) -> Column:
+    """The reason to set a typed line of the table aside, if one of its tokens does not fit its column's type."""
+    row = F.col(table.name)
+    reasons = [
+        F.when(row[name].isNull() & ~F.get("tokens", index).isin("NULL", "null"), f"bad_value:{name}")
+        for index, name in enumerate(table.columns)
+    ]
+    return F.when(row.isNotNull(), F.coalesce(*reasons))
+
+
+def _parsed(lines: DataFrame, typed: Mapping[str, Column], *kept: str) -> DataFrame:
+    """Store each line as a row in the column of its table or, only if it cannot be read, as text in `problem`.
+
+    Parquet keeps columns apart, so a table is read without the others' values, and nothing has to be sorted by table.
+    """
+    tables = [TABLES[name] for name in typed]
+    lines = _tokenised(lines, tables).withColumns(typed)
+    lines = lines.withColumn("reason", F.coalesce("reason", *map(_bad_value, tables)))
+    rows = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in typed]
     problem = F.when(F.isnotnull("reason"), F.struct("file", "line", "reason"))
-    return materialize(typed.select(*table.columns, problem.alias("_problem")))
+    return materialize(lines.select(*rows, problem.alias("problem"), *kept))
 
 
 def read_insert_dump(
     spark: SparkSession, path: str, *names: str, now: datetime | None = None, name_map: NameMap | None = None
 ) -> Dump:
-    """Read the rows of the named tables from a dump file or folder, all at once and with their declared schemas.
+    """Read the rows of the named tables from a dump file or folder, in one pass and with their declared schemas.
 
     Values are matched to columns by each statement's own column list, read through `name_map`, and omitted columns
     take their defaults. Comments, blank lines and the rows of the site's other tables are skipped.
     """
-    lines = _lines_in_statements(spark, path, name_map or NameMap())
-    lines = materialize(_tokenised(lines, [TABLES[name] for name in names]), "target")
-    typed = concurrently(spark, {name: partial(_typed, lines, TABLES[name], now) for name in names})
-    problems = [rows.where(F.isnotnull("_problem")).select("_problem.*") for rows in typed.values()]
-    return Dump(
-        tables={name: rows.where(F.isnull("_problem")).drop("_problem") for name, rows in typed.items()},
-        unreadable=union_all([lines.where(F.isnull("target")).select("file", "line", "reason"), *problems]),
-    )
+    typed = {name: _typed(TABLES[name], now) for name in names}
+    inside = _parsed(_lines_in_statements(spark, path, name_map or NameMap()), typed, "edge")
+    at_edges = _parsed(_lines_at_edges(_unpacked(inside, "edge")), typed)
+    lines = inside.drop("edge").unionByName(at_edges)
+    return Dump(tables={name: _unpacked(lines, name) for name in names}, unreadable=_unpacked(lines, "problem"))
+
+
+def _unpacked(lines: DataFrame, column: str) -> DataFrame:
+    return lines.where(F.isnotnull(column)).select(f"{column}.*")

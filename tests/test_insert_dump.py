@@ -12,6 +12,7 @@ from tallylight.plans.loading import import_insert_dump, import_site_dump
 from tallylight.sources.insert_dump import read_insert_dump, write_insert_dump
 from tests.support.compare import assert_rows, settings
 from tests.support.rows import at, frame, message
+from tests.support.work import measured
 
 
 def test_awkward_texts_survive_when_statements_span_file_splits(spark, tmp_path):
@@ -106,3 +107,27 @@ def test_a_whole_site_is_restored_from_one_dump(spark, tmp_path):
     unreadable = TableStore(spark, tmp_path / "out").read("unreadable_lines")
     assert_rows(unreadable.select("reason"), [("outside_statement",), ("unknown_table",)])
     assert_rows(search_media(spark, str(tmp_path / "out"), "Chess"), [("Chess", 7, "é")])
+
+
+@pytest.mark.parametrize("split_bytes", [30_000, 10_000_000])
+def test_lines_find_their_statement_without_being_shuffled(spark, tmp_path, split_bytes):
+    count, insert = 25_000, "INSERT INTO friendships"
+    rows = ",\n".join(f"({number}, -1)" for number in range(count))
+    (tmp_path / "a.sql").write_text(f"{insert} (sender_id, receiver_id) VALUES\n{rows},\n(x, 1),\n")
+    (tmp_path / "b.sql").write_text(f"(0, 0),\n{insert} (receiver_id, sender_id) VALUES {rows};\n(1, 1);")
+    splits = {"maxPartitionBytes": split_bytes, "minPartitionNum": 1, "openCostInBytes": 1}
+
+    with settings(spark, {f"spark.sql.files.{key}": value for key, value in splits.items()}), measured(spark) as work:
+        dump = read_insert_dump(spark, str(tmp_path), "friendships")
+
+    pairs = [pair for number in range(count) for pair in ((number, -1), (-1, number))]
+    assert_rows(dump.tables["friendships"], [(*pair, False) for pair in pairs])
+    assert_rows(
+        [(file[-5:], line, reason) for file, line, reason in dump.unreadable.collect()],
+        [
+            ("a.sql", "(x, 1),", "bad_value:sender_id"),
+            ("b.sql", "(0, 0),", "outside_statement"),
+            ("b.sql", "(1, 1);", "outside_statement"),
+        ],
+    )
+    assert work.rows_shuffled < 100
