@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylight.functions.frames import union_all
+from tallylight.functions.parallel import concurrently
 from tallylight.functions.stretches import carry_forward
 from tallylight.schema import BINARY, BOOLEAN, LONG, STRING, TABLES, Field, SchemaMismatch, Table
-from tallylight.sources.scratch import materialize, materialize_counted, small_side
+from tallylight.sources.scratch import materialize, small_side
 
 ROWS_PER_STATEMENT = 1_000
 
@@ -119,20 +120,37 @@ def _value(token: Column, field: Field) -> Column:
     return F.btrim(token, F.lit("'")).try_cast(field.dtype)
 
 
-def insert_statements(rows: DataFrame, name: str, rows_per_statement: int = ROWS_PER_STATEMENT) -> DataFrame:
-    """A column `statement` that holds each distinct row of table `name` once, with the columns that `rows` has."""
+def _line(name: str, columns: Sequence[str]) -> Column:
     declared = {field.name: field for field in TABLES[name].fields}
-    values = F.concat_ws(", ", *[_literal(declared[column]) for column in rows.columns])
-    lines, count = materialize_counted(rows.select(F.concat(F.lit("("), values, F.lit(")")).alias("line")))
-    statement = F.pmod(F.xxhash64("line"), F.lit(max(1, math.ceil(count / rows_per_statement))))
-    header = f"INSERT INTO `{name}` ({', '.join(f'`{column}`' for column in rows.columns)}) VALUES\n"
+    return F.concat(F.lit("("), F.concat_ws(", ", *[_literal(declared[column]) for column in columns]), F.lit(")"))
+
+
+def mixed_statements(parts: Sequence[tuple[str, DataFrame]], rows_per_statement: int = ROWS_PER_STATEMENT) -> DataFrame:
+    """The `insert_statements` of several (table name, rows), mixed by the one shuffle that gathers their lines.
+
+    The rows are counted first, so they should be cheap to read twice.
+    """
+    counts = concurrently(parts[0][1].sparkSession, {str(index): rows.count for index, (_, rows) in enumerate(parts)})
+    headers, lines = [], []
+    for index, ((name, rows), count) in enumerate(zip(parts, counts.values())):
+        headers.append(f"INSERT INTO `{name}` ({', '.join(f'`{column}`' for column in rows.columns)}) VALUES\n")
+        # The parts take turns in the numbering, so a statement's number also tells its header.
+        number = F.pmod(F.xxhash64("line"), F.lit(max(1, math.ceil(count / rows_per_statement)))) * len(parts) + index
+        lines.append(rows.select(_line(name, rows.columns).alias("line")).withColumn("number", number))
+    header = F.lit(headers)[(F.col("number") % len(parts)).cast("int")]
     return (
-        lines.groupBy(statement)
+        union_all(lines)
+        .groupBy("number")
         .agg(F.array_join(F.collect_set("line"), ",\n").alias("body"))
-        .select(F.concat(F.lit(header), "body", F.lit(";")).alias("statement"))
+        .select(F.concat(header, "body", F.lit(";")).alias("statement"))
     )
 
 
+def insert_statements(rows: DataFrame, name: str, rows_per_statement: int = ROWS_PER_STATEMENT) -> DataFrame:
+    """A column `statement` that holds each distinct row of table `name` once, with the columns that `rows` has."""
+    return mixed_statements([(name, rows)], rows_per_statement)
+
+
 def write_insert_dump(rows: DataFrame, name: str, folder: str, rows_per_statement: int = ROWS_PER_STATEMENT) -> None:
     """Dump one table's `insert_statements` into a new folder."""
     insert_statements(rows, name, rows_per_statement).write.text(folder)

@@ -9,9 +9,9 @@ import pytest
 from tallylight import TableStore
 from tallylight.plans.discovery import search_media
 from tallylight.plans.loading import import_insert_dump, import_site_dump
-from tallylight.sources.insert_dump import read_insert_dump, write_insert_dump
+from tallylight.sources.insert_dump import mixed_statements, read_insert_dump, write_insert_dump
 from tests.support.compare import assert_rows, settings
-from tests.support.rows import at, frame, message
+from tests.support.rows import at, follow, frame, message
 from tests.support.work import measured
 
 
@@ -131,3 +131,20 @@ def test_lines_find_their_statement_without_being_shuffled(spark, tmp_path, spli
         ],
     )
     assert work.rows_shuffled < 100
+
+
+def test_a_mixed_dump_takes_one_shuffle_to_write_and_one_stored_copy_to_read(spark, tmp_path):
+    count, folder = 1_000, tmp_path / "dump"
+    tables = {
+        "messages": frame(spark, "messages", [message(id, at(id)) for id in range(count)]),
+        "user_follows": frame(spark, "user_follows", [follow(id, 1) for id in range(count)]),
+    }
+
+    with measured(spark) as work:
+        mixed_statements(list(tables.items()), rows_per_statement=20).write.text(str(folder))
+        dump = read_insert_dump(spark, str(folder), *tables)
+
+    for name, rows in tables.items():
+        assert_rows(dump.tables[name], rows)
+    assert any(all(f"`{name}`" in file.read_text() for name in tables) for file in folder.glob("part-*"))
+    assert work.rows_shuffled < 2.2 * count and work.rows_written < 2.2 * count
