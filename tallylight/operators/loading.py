@@ -130,8 +130,12 @@ def restore_site(dumped: Snapshot) -> tuple[dict[str, DataFrame], DataFrame]:
 
 
 def with_links_folded(site: Snapshot) -> dict[str, DataFrame]:
-    """Media and categories with the sorted lists of the tags that the link tables give them."""
-    return {owner: with_lists(site[owner], site[link], site[owner].select("id")) for owner, link in TAG_LINKS.items()}
+    """Media and categories with the sorted lists of the tags that the link tables give them.
+
+    The links are never broadcast: those of a dump share their files with other tables, so Spark cannot tell their size.
+    """
+    links = {owner: site[link].hint("merge") for owner, link in TAG_LINKS.items()}
+    return {owner: with_lists(site[owner], links[owner], site[owner].select("id")) for owner in TAG_LINKS}
 
 
 def row_listing(site: Snapshot) -> DataFrame:

@@ -18,6 +18,7 @@ from tallylight.sources.insert_dump import NameMap
 from tests.support.compare import assert_rows
 from tests.support.rows import Tables, media, snapshot, write_exports
 from tests.support.sequential import SequentialSite
+from tests.support.work import measured
 
 
 def compared_row_by_row(earlier: Tables, later: Tables) -> list[tuple]:
@@ -107,3 +108,16 @@ def test_a_dump_in_other_names_becomes_exports_that_the_jobs_accept(spark, tmp_p
 def test_a_name_map_must_lead_to_the_sites_names():
     with pytest.raises(SchemaMismatch, match="acounts, begins_at"):
         NameMap.from_json('{"tables": {"member": "acounts"}, "columns": {"starts": "begins_at"}}')
+
+
+def test_a_migration_stores_a_row_once_on_its_way_to_the_exports_and_never_shuffles_it(spark, tmp_path):
+    count = 2_000
+    rows = ",\n".join(f"({number}, -1)" for number in range(count))
+    (tmp_path / "dump.sql").write_text(f"INSERT INTO friend (sender_id, receiver_id) VALUES\n{rows};\n")
+    (tmp_path / "names.json").write_text(json.dumps({"tables": {"friend": "friendships"}}))
+
+    with measured(spark) as work:
+        listing = migrate_source_dump(spark, str(tmp_path / "dump.sql"), tmp_path / "names.json")
+
+    assert_rows(listing, [("friendships", f"{number}:-1", [str(number), "-1", "0"], None) for number in range(count)])
+    assert work.rows_shuffled < 100 and work.rows_written < 2.1 * count
