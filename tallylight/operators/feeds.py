@@ -81,8 +81,9 @@ def upcoming_followed_events(site: Snapshot, now: datetime, k: int = 5) -> DataF
     order = ["begin_at", "event_id"]
     by_streamer, by_category = F.max("follows_streamer"), F.max("follows_category")
     via = F.when(by_streamer & by_category, "both").when(by_streamer, "streamer").otherwise("category")
-    reached = _to_followers(site, events, order, k).groupBy("user_id", *order).agg(via.alias("via"))
-    upcoming = existing(top_k(reached, ["user_id"], order, k), "user_id", site, "accounts")
+    offered = deal(_to_followers(site, events, order, k), k * _follow_count(site), "user_id")
+    reached = offered.groupBy("user_id", *order).agg(via.alias("via"))
+    upcoming = existing(top_k_in_place(reached, ["user_id"], order, k), "user_id", site, "accounts")
     return upcoming.select("user_id", "place", "event_id", "begin_at", "via")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tallylight.operators import feeds
 from tallylight.session import TASK_ROWS
 from tests.support.compare import assert_rows, settings
-from tests.support.rows import account, media, snapshot
+from tests.support.rows import account, at, media, snapshot
 from tests.support.work import measured
 
 USERS, CATEGORIES, ITEMS = range(100), range(10), range(200)
@@ -29,3 +29,15 @@ def test_the_front_page_shuffles_its_candidates_once_and_to_enough_tasks(spark):
     assert_rows(feed, [(user, id + 1, id, False, True, 0, 0) for user in USERS for id in range(10)])
     assert work.most_tasks >= candidates / 100
     assert work.rows_shuffled < 1.6 * candidates
+
+
+def test_upcoming_events_shuffle_their_candidates_once_and_to_enough_tasks(spark):
+    events = [{"id": id, "begin_at": at(id), "streamer_id": 1, "category_id": id % len(CATEGORIES)} for id in ITEMS]
+    site, candidates = site_with(spark, planned_events=events), len(USERS) * len(CATEGORIES) * 5
+
+    with settings(spark, {TASK_ROWS.key: 50}), measured(spark) as work:
+        upcoming = feeds.upcoming_followed_events(site, at(0)).collect()
+
+    assert_rows(upcoming, [(user, id + 1, id, at(id), "category") for user in USERS for id in range(5)])
+    assert work.most_tasks >= candidates / 50
+    assert work.rows_shuffled < 1.6 * candidates
