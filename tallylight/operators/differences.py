@@ -24,16 +24,19 @@ def _meaning(table: Table, field: Field, side: str) -> Column:
     return or_zero(value) if COUNTER_TABLES.get(field.name) == table.name else value
 
 
+def _by_key(rows: DataFrame, table: Table, side: str) -> DataFrame:
+    """The key, and each distinct row as the struct `side`. One shuffle serves both to drop copies and to match rows."""
+    rows = rows.select(*table.columns).repartition(*table.key)
+    return (rows.distinct() if table.has_copies else rows).select(*table.key, F.struct(*table.columns).alias(side))
+
+
 def changed_rows(earlier: Snapshot, later: Snapshot, name: str) -> DataFrame:
     """One table's key columns, `change`, `changed_columns`, and the `old` and `new` row, wherever the two differ.
 
     Rows match by primary key, and repeated rows count once. Only an update has changed columns.
     """
     table = TABLES[name]
-    old, new = (
-        site.once(name).select(*table.key, F.struct(*table.columns).alias(side))
-        for side, site in (("old", earlier), ("new", later))
-    )
+    old, new = _by_key(earlier[name], table, "old"), _by_key(later[name], table, "new")
     differing = [
         F.when(~_meaning(table, field, "old").eqNullSafe(_meaning(table, field, "new")), field.name)
         for field in table.fields

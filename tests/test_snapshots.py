@@ -16,7 +16,7 @@ from tallylight.schema import EXPORTS, SchemaMismatch
 from tallylight.sources.exports import verify_exports
 from tallylight.sources.insert_dump import NameMap
 from tests.support.compare import assert_rows
-from tests.support.rows import Tables, media, snapshot, write_exports
+from tests.support.rows import Tables, at, media, message, snapshot, write_exports
 from tests.support.sequential import SequentialSite
 from tests.support.work import measured
 
@@ -60,6 +60,18 @@ def test_only_a_difference_in_meaning_is_a_change(spark):
     assert_rows(changes.select("id", "change", "changed_columns", "old.views", "new.views"), expected)
 
 
+def test_a_comparison_shuffles_each_row_once_though_rows_repeat(spark):
+    lines = [message(id, at(id)) for id in range(1_000)]
+    before, after = lines[:-1] + lines[:10], lines[1:] + lines[-10:]
+    earlier, later = (snapshot(spark, {"messages": rows}) for rows in (before, after))
+
+    with measured(spark) as work:
+        changes = differences.changed_rows(earlier, later, "messages").collect()
+
+    assert_rows([(row.id, row.change) for row in changes], [(0, "deleted"), (999, "inserted")])
+    assert work.rows_shuffled <= len(before) + len(after)
+
+
 def test_a_copy_that_does_not_catch_up_is_not_published(spark, empty_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(differences, "catch_up", lambda rows, *_: rows)
     with pytest.raises(RuntimeError, match="up to date: media"):
